@@ -11,6 +11,11 @@ Query = Callable[[SparkSession, str], DataFrame]
 _MODULES = (
     "callpulse.plans.reports.queries",
     "callpulse.plans.reports.steps",
+    "callpulse.plans.quality.queries",
+    "callpulse.plans.trends.queries",
+    "callpulse.plans.companies.queries",
+    "callpulse.plans.calls.queries",
+    "callpulse.plans.topics.queries",
 )
 
 

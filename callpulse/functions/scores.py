@@ -1,6 +1,6 @@
 """Stress scores: which of them count, the three report measures, and sums that can be regrouped."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from callpulse.functions import ColumnOrName, as_column
@@ -48,13 +48,11 @@ def score_sums(score: ColumnOrName = SCORE) -> list[Column]:
     ]
 
 
-def merged_sums() -> list[Column]:
-    """Aggregates that add up rows of `score_sums`, under the same names."""
-    return [
-        *(F.sum(name).alias(name) for name in (COUNT, "score_sum", "score_square_sum")),
-        F.min("least_score").alias("least_score"),
-        F.max("greatest_score").alias("greatest_score"),
-    ]
+def merged_sums(over: WindowSpec | None = None) -> list[Column]:
+    """Aggregates, or window columns, that add up rows of `score_sums` under the same names."""
+    merged = {name: F.sum(name) for name in (COUNT, "score_sum", "score_square_sum")}
+    merged |= {"least_score": F.min("least_score"), "greatest_score": F.max("greatest_score")}
+    return [(column if over is None else column.over(over)).alias(name) for name, column in merged.items()]
 
 
 def measures_of_sums() -> list[Column]:

@@ -1,9 +1,13 @@
 """Words, digests and display forms."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from callpulse.functions import ColumnOrName
+from callpulse.functions import ColumnOrName, as_column
 
 
 def words(text: ColumnOrName = "text") -> Column:
@@ -16,6 +20,17 @@ def distinct_words(text: ColumnOrName = "text") -> Column:
     return F.array_distinct(words(text))
 
 
+def used_words(text: ColumnOrName, wanted: Sequence[str]) -> Column:
+    """Those of the `wanted` words that are among the text's `words`, in lower case.
+
+    Only a text that contains one of them somewhere is split into words.
+    """
+    wanted = [word.lower() for word in wanted]
+    lowered = F.lower(text)
+    may_match = reduce(or_, (lowered.contains(word) for word in wanted), F.lit(False))
+    return F.array_intersect(F.lit(wanted).cast("array<string>"), words(F.when(may_match, as_column(text))))
+
+
 def text_digest(text: ColumnOrName = "text") -> Column:
     """The SHA-256 of the whole text; null for null.
 

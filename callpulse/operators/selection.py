@@ -54,12 +54,19 @@ def confident_tags(df: DataFrame, labels: Values, threshold: float = DEFAULT_THR
     return filter_topic_labels(filter_topic_score(explode_topics(df), threshold), labels)
 
 
-def mark_qualifying_tags(df: DataFrame, topics: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def mark_listed(df: DataFrame, column: str, values: Values, flag: str) -> DataFrame:
+    """Add `flag`, never null: whether `column` is in the list, or in the table's column of that name."""
+    if not isinstance(values, DataFrame):
+        return df.withColumn(flag, F.coalesce(F.col(column).isin(list(values)), F.lit(False)))
+    listed = values.select(F.col(column).alias(flag)).distinct()
+    return join_lookup(df, listed, F.col(column) == F.col(flag), "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def mark_qualifying_tags(df: DataFrame, labels: Values, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """One row per tag, with `qualifies` telling whether `confident_tags` would keep it."""
-    selected = topics.select(F.col("topic").alias("_selected")).distinct()
-    tags = join_lookup(explode_topics(df), selected, F.col("topic_label") == F.col("_selected"), "left")
-    qualifies = F.col("_selected").isNotNull() & (F.col("topic_score") >= threshold)
-    return tags.withColumn("qualifies", F.coalesce(qualifies, F.lit(False))).drop("_selected")
+    tags = mark_listed(explode_topics(df).withColumn("topic", F.col("topic_label")), "topic", labels, "qualifies")
+    confident = F.coalesce(F.col("topic_score") >= threshold, F.lit(False))
+    return tags.withColumn("qualifies", F.col("qualifies") & confident).drop("topic")
 
 
 def in_valid_quarter(df: DataFrame) -> DataFrame:

@@ -1,0 +1,127 @@
+"""The course of a call: its summary, its questions and answers, and its stretches of high stress.
+
+No window here holds a whole call, which may be of any length. Positions are first handled in blocks of
+`block_size` sequence numbers, and only what lies at the edge of a block meets the call's other blocks.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from callpulse.functions.scores import finite, is_finite
+from callpulse.operators.dedup import first_copies
+from callpulse.schema import SCORE
+
+BLOCK_SIZE = 4096
+
+
+def call_summary(utterances: DataFrame) -> DataFrame:
+    """Per call: its size, its mean and peak stress, and stress in prepared remarks and in answers."""
+    passages = first_copies(utterances.dropna(subset="id"), ["id", "sequence", "ticker", "label", "date", "speaker", SCORE])
+    score = finite()
+    placed_peak = F.min(F.when(is_finite() & F.col("sequence").isNotNull(), F.struct((-score).alias("depth"), "sequence")))
+    return passages.groupBy("id").agg(
+        F.min("ticker").alias("ticker"),
+        F.min("date").alias("date"),
+        F.count("*").alias("passage_count"),
+        F.count_distinct("speaker").alias("speaker_count"),
+        F.avg(score).alias("mean_score"),
+        F.max(score).alias("peak_score"),
+        F.when(-placed_peak["depth"] == F.max(score), placed_peak["sequence"]).alias("peak_sequence"),
+        F.avg(F.when(F.col("label") == "presentation", score)).alias("presentation_mean"),
+        F.avg(F.when(F.col("label") == "answer", score)).alias("answer_mean"),
+    )
+
+
+def _block(sequence: Column, block_size: int) -> Column:
+    return F.call_function("div", sequence, F.lit(block_size))
+
+
+def _across_blocks(at_edge: Column, position: str) -> WindowSpec:
+    """A window over the rows of a call that are `at_edge` of their block; every other row is alone in its own."""
+    return Window.partitionBy("id", F.when(~at_edge, F.col(position))).orderBy(position)
+
+
+def question_answer_stress(utterances: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Per questioner, the number and stress of the answers. An answer replies to the last question before it."""
+    passages = first_copies(utterances.dropna(subset="id"), ["id", "sequence", "label", "speaker", SCORE])
+    is_question, is_answer = F.col("label") == "question", (F.col("label") == "answer") & is_finite()
+    answer = F.when(is_answer, F.col(SCORE))
+    positions = (
+        passages.where(F.col("sequence").isNotNull() & (is_question | is_answer))
+        .groupBy("id", "sequence")
+        .agg(
+            F.min(F.when(is_question, F.struct("sequence", "speaker"))).alias("asked"),
+            F.count(answer).alias("answers"),
+            F.sum(answer).alias("total"),
+            F.max(answer).alias("peak"),
+        )
+        .withColumn("block", _block(F.col("sequence"), block_size))
+    )
+    totals = [F.sum("answers").alias("answers"), F.sum("total").alias("total"), F.max("peak").alias("peak")]
+
+    # A stretch runs from just after one question up to and including the next, which it holds as `asked`.
+    block = Window.partitionBy("id", "block")
+    earlier = block.orderBy("sequence").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (
+        positions.withColumns({"question": F.max("asked").over(earlier), "last_asked": F.max("asked").over(block)})
+        .groupBy("id", "block", "question", "last_asked")
+        .agg(F.min("sequence").alias("start"), *totals)
+    )
+
+    # Each block opens with one stretch without a question. It replies to the last question of an earlier block.
+    opening = _across_blocks(F.col("question").isNull(), "start").rowsBetween(Window.unboundedPreceding, -1)
+    answered = (
+        stretches.withColumn("question", F.coalesce("question", F.max("last_asked").over(opening)))
+        .where(F.col("question.speaker").isNotNull() & (F.col("answers") > 0))
+        .groupBy("id", F.col("question.speaker").alias("questioner"))
+        .agg(F.count_distinct("question.sequence").alias("questions"), *totals)
+    )
+    return answered.groupBy("questioner").agg(
+        F.count("*").alias("call_count"),
+        F.sum("questions").alias("question_count"),
+        F.sum("answers").alias("answer_count"),
+        (F.sum("total") / F.sum("answers")).alias("mean_answer_score"),
+        F.max("peak").alias("max_answer_score"),
+    )
+
+
+def _join_runs(runs: DataFrame, scope: Column) -> DataFrame:
+    """Join the runs of a call that follow each other without a gap and have the same `scope`."""
+    in_order = Window.partitionBy("id", "scope").orderBy("first_sequence")
+    continues = F.lag("last_sequence").over(in_order) + 1 == F.col("first_sequence")
+    return (
+        runs.withColumn("scope", scope)
+        .withColumn("starts", F.when(continues, 0).otherwise(1))
+        .withColumn("run", F.sum("starts").over(in_order))
+        .groupBy("id", "scope", "run")
+        .agg(
+            F.min("first_sequence").alias("first_sequence"),
+            F.max("last_sequence").alias("last_sequence"),
+            F.sum("total").alias("total"),
+            F.max("peak_score").alias("peak_score"),
+        )
+        .drop("scope", "run")
+    )
+
+
+def stress_episodes(
+    utterances: DataFrame, level: float = 3.0, min_length: int = 3, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """The runs of at least `min_length` consecutive positions of a call whose highest score reaches `level`."""
+    first, last = F.col("first_sequence"), F.col("last_sequence")
+    positions = (
+        utterances.where(is_finite() & (F.col(SCORE) >= level))
+        .dropna(subset=["id", "sequence"])
+        .groupBy("id", F.col("sequence").alias("first_sequence"))
+        .agg(F.max(SCORE).alias("peak_score"))
+        .withColumns({"last_sequence": first, "total": F.col("peak_score")})
+    )
+    length = last - first + 1
+    inside_block = _block(F.try_subtract(first, F.lit(1)), block_size) == _block(F.try_add(last, F.lit(1)), block_size)
+    within_blocks = _join_runs(positions, _block(first, block_size))
+    may_qualify = within_blocks.where(F.when(inside_block, length >= min_length).otherwise(True))
+    return (
+        _join_runs(may_qualify, F.when(inside_block, first))
+        .where(length >= min_length)
+        .select("id", first, last, length.alias("position_count"), (F.col("total") / length).alias("mean_score"), "peak_score")
+    )
