@@ -22,10 +22,10 @@ def digest_texts(df: DataFrame) -> DataFrame:
     return df.withColumn("text", text_digest())
 
 
-def tag_order(per: Sequence[str] = ()) -> WindowSpec:
+def tag_order(per: Sequence[str] = (), ties: Sequence[str] = ()) -> WindowSpec:
     """The tags of one passage, best first: earliest copy, highest confidence, lowest label, lowest rest."""
     return Window.partitionBy(*PASSAGE_KEY, *per).orderBy(
-        "sequence", F.desc("topic_score"), "topic_label", *_RANKING_COLUMNS[1:]
+        "sequence", F.desc("topic_score"), "topic_label", *_RANKING_COLUMNS[1:], *ties
     )
 
 

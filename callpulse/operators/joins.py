@@ -1,10 +1,14 @@
 """Joins against lookups that may grow with the data."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from callpulse.sources.workspace import materialize
+
 JoinCondition = str | list[str] | Column
 
 
@@ -12,12 +16,16 @@ def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _measured_bytes(df: DataFrame) -> int:
+    return df.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+
+
 def _broadcast_limit(df: DataFrame) -> int:
     return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: JoinCondition, how: str = "inner", size: int | None = None
+    rows: DataFrame, lookup: DataFrame, on: JoinCondition, how: str = "inner", measure: bool = False
 ) -> DataFrame:
     """Join `rows`, in which one key may be very hot, with a lookup of any size.
 
@@ -25,31 +33,32 @@ def join_lookup(
     sides are shuffled and adaptive execution splits the hot keys. It can do so only where each side comes
     straight from a shuffle, which is why a lookup that was aggregated by the join key is rebalanced.
 
-    Pass a measured `size` in bytes for a lookup made by exploding lists, which Spark underestimates.
+    The size is Spark's estimate from the input files. With `measure` the lookup is computed and measured
+    now, which is worth it where that estimate is far off: after exploding lists, or after a large input
+    has shrunk to a few keys.
     """
-    if (_estimated_bytes(lookup) if size is None else size) <= _broadcast_limit(lookup):
+    if measure:
+        lookup = materialize(lookup)
+    if (_measured_bytes(lookup) if measure else _estimated_bytes(lookup)) <= _broadcast_limit(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     lookup = lookup.hint("rebalance")
-    return rows.join(lookup if size is None else lookup.hint("merge"), on, how)
+    return rows.join(lookup.hint("merge") if measure else lookup, on, how)
 
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    names = keys.columns
-    wanted = keys.distinct().toDF(*(f"_wanted_{name}" for name in names))
-    condition = F.lit(True)
-    for name in names:
-        condition &= F.col(name).eqNullSafe(F.col(f"_wanted_{name}"))
-    return join_lookup(rows, wanted, condition, how)
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, measure: bool) -> DataFrame:
+    wanted = keys.distinct().toDF(*(f"_wanted_{name}" for name in keys.columns))
+    condition = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns))
+    return join_lookup(rows, wanted, condition, how, measure)
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame, measure: bool = False) -> DataFrame:
     """The rows that agree with some row of `keys` in all its columns; null equals null."""
-    return _filter_by_keys(rows, keys, "left_semi")
+    return _filter_by_keys(rows, keys, "left_semi", measure)
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, measure: bool = False) -> DataFrame:
     """The rows that `with_keys` leaves out."""
-    return _filter_by_keys(rows, keys, "left_anti")
+    return _filter_by_keys(rows, keys, "left_anti", measure)
 
 
 def attach_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

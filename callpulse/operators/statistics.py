@@ -3,8 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from callpulse.functions.scores import measures
+from callpulse.functions.scores import measures, measures_of_sums, merged_sums, score_sums
 from callpulse.schema import CALENDAR, PERIOD
 
 TOPIC = ("topics",)
@@ -39,3 +40,21 @@ def stats_by_group(detail: DataFrame) -> DataFrame:
 def stats_by_group_topic(detail: DataFrame) -> DataFrame:
     """Statistics per quarter, group and topic, in time order."""
     return sort_stats(quarterly_stats(detail, GROUP_AND_TOPIC), GROUP_AND_TOPIC)
+
+
+def stats_all_levels(detail: DataFrame) -> DataFrame:
+    """The measures and the number of tickers per quarter, per year and overall, under each grouping and none.
+
+    A column that a level doesn't use is null. Passages are summed per ticker before the twelve levels fan out.
+    """
+    quarter = ("calendar_year", "calendar_quarter")
+    keys = (*quarter, *GROUP_AND_TOPIC)
+    levels = [(*time, *dims) for time in (quarter, quarter[:1], ()) for dims in (GROUP_AND_TOPIC, GROUP, TOPIC, ())]
+    return (
+        detail.dropna(subset=[*CALENDAR, *GROUP_AND_TOPIC])
+        .groupBy(*keys, "ticker")
+        .agg(*score_sums())
+        .groupingSets(levels, *keys)
+        .agg(*merged_sums(), F.count_distinct("ticker").alias("ticker_count"))
+        .select(*keys, *measures_of_sums(), "ticker_count")
+    )

@@ -17,10 +17,6 @@ from callpulse.schema import DETAIL_COLUMNS, MEAN, MEASURES, PERIOD, UTTERANCE_C
 
 _SETTINGS = ("request_id", "start_key", "end_key", "threshold", "measure", "grouping_by")
 
-# Generous sizes in memory of a row of `_SETTINGS` with a ticker and a group, and of an entry of a list.
-_ROW_BYTES = 256
-_ENTRY_BYTES = 16
-
 
 def _bound(side: str) -> Column:
     year, quarter = F.col(f"{side}_year"), F.col(f"{side}_quarter")
@@ -75,22 +71,15 @@ def _winning_tags(utterances: DataFrame, requests: DataFrame, keep_text: bool) -
     """
     require_columns(utterances, UTTERANCE_COLUMNS)
     requests = _answerable(requests)
-    topic_bytes = F.octet_length(F.array_join("wanted_topics", "")) + F.size("wanted_topics") * _ENTRY_BYTES
-    reach = requests.agg(
-        F.min("start_key").alias("start"),
-        F.max("end_key").alias("end"),
-        F.zeroifnull(F.min("threshold")).alias("threshold"),
-        F.zeroifnull(F.sum(F.size("tickers").cast("long") * (topic_bytes + _ROW_BYTES))).alias("bytes"),
-    ).first()
-
+    start, end, threshold = requests.agg(F.min("start_key"), F.max("end_key"), F.zeroifnull(F.min("threshold"))).first()
     settings = (*_SETTINGS, "wanted_topics")
     listings = requests.select(*settings, F.posexplode("ticker_groups").alias("group_no", "_group")).select(
         *settings, "group_no", F.col("_group.name").alias("group_name"), F.explode("_group.tickers").alias("ticker")
     )
-    rows = filter_quarter_range(utterances.select(*UTTERANCE_COLUMNS), reach["start"], reach["end"])
-    tags = filter_topic_score(explode_topics(rows), reach["threshold"])
+    rows = filter_quarter_range(utterances.select(*UTTERANCE_COLUMNS), start, end)
+    tags = filter_topic_score(explode_topics(rows), threshold)
     offered = join_lookup(
-        tags if keep_text else digest_texts(tags), group_membership(listings, settings), "ticker", size=reach["bytes"]
+        tags if keep_text else digest_texts(tags), group_membership(listings, settings), "ticker", measure=True
     )
     qualifying = offered.where(
         F.col(PERIOD).between(F.col("start_key"), F.col("end_key"))

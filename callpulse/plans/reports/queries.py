@@ -61,6 +61,11 @@ def stats_by_group_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.stats_by_group_topic(standard_facts(spark, data_dir))
 
 
+def stats_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics under every grouping, by quarter, by year and overall, with totals."""
+    return statistics.stats_all_levels(standard_facts(spark, data_dir))
+
+
 def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """All three measures for every group, topic and quarter, null where there are no passages."""
     return panel.dense_panel(standard_facts(spark, data_dir), statistics.GROUP_AND_TOPIC)

@@ -1,4 +1,4 @@
-"""Column names and types of the labeled table, and the checks that jobs run on their inputs."""
+"""Column names and types of the input tables, and the checks that jobs run on their inputs."""
 
 from collections.abc import Iterable
 
@@ -50,6 +50,42 @@ UTTERANCES = StructType(
     ]
 )
 
+REVISIONS = StructType(
+    [
+        StructField("revision_id", LongType()),
+        StructField("change_kind", StringType()),
+        StructField("revised_at", TimestampNTZType()),
+        *UTTERANCES,
+    ]
+)
+
+FEED_LINES = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("received_at", TimestampNTZType()),
+        StructField("payload", StringType()),
+    ]
+)
+
+TICKER_GROUP = StructType([StructField("name", StringType()), StructField("tickers", ArrayType(StringType()))])
+
+SAVED_REQUESTS = StructType(
+    [
+        StructField("request_id", LongType()),
+        StructField("submitted_at", TimestampNTZType()),
+        StructField("ticker_groups", ArrayType(TICKER_GROUP)),
+        StructField("topics", ArrayType(StringType())),
+        StructField("start_year", IntegerType()),
+        StructField("start_quarter", StringType()),
+        StructField("end_year", IntegerType()),
+        StructField("end_quarter", StringType()),
+        StructField("threshold", DoubleType()),
+        StructField("measure", StringType()),
+        StructField("grouping_by", StringType()),
+    ]
+)
+
 UTTERANCE_COLUMNS = tuple(UTTERANCES.names)
 SCALAR_COLUMNS = UTTERANCE_COLUMNS[:-1]
 

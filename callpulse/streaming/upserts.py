@@ -1,0 +1,62 @@
+"""The sink for streams that change and delete rows by key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from callpulse.operators.joins import without_keys
+from callpulse.sources.versioned import WHOLE, VersionedTable
+from callpulse.streaming.job import batch_part
+
+
+class UpsertTable:
+    """A table in which each micro-batch writes only the rows that it changes.
+
+    Reading lays the changes over the settled rows. Every `fold_every` batches they are folded into the
+    settled rows, provided they have grown to a quarter of their size. So the table is rewritten in
+    proportion to what arrives, not once per batch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], fold_every: int = 16):
+        self.storage = VersionedTable(spark, root)
+        self.key = key
+        self.fold_every = fold_every
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give a new table its first rows, among which a key may repeat. An existing table stays as it is."""
+        if not self.storage.exists():
+            self.storage.replace(self._stamped(rows, -1))
+
+    def holds(self, batch_id: int) -> bool:
+        """Whether that batch has been stored."""
+        last_batch = self.storage.version().mark
+        return last_batch is not None and last_batch >= batch_id
+
+    def upsert(self, changes: DataFrame, batch_id: int, deleted: str | None = None) -> None:
+        """Replace all rows of each key in `changes` by its one row there, or by none if that row is `deleted`."""
+        stamped = self._stamped(changes, batch_id, F.col(deleted)).drop(deleted) if deleted else self._stamped(changes, batch_id)
+        self.storage.put(batch_part(batch_id), stamped, mark=batch_id)
+        if (batch_id + 1) % self.fold_every == 0 and self._worth_folding():
+            self.storage.replace(self._stamped(self.read(), batch_id), mark=batch_id)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        version = self.storage.version()
+        batches = [part for part in version.parts if part != WHOLE]
+        rows = changes = self.storage.read(batches, version)
+        if len(batches) > 1:
+            latest_first = Window.partitionBy(*self.key).orderBy(F.desc("_batch"))
+            rows = changes.withColumn("_place", F.row_number().over(latest_first)).where("_place = 1").drop("_place")
+        if WHOLE in version.parts:
+            rows = rows.unionByName(without_keys(self.storage.read([WHOLE], version), changes.select(*self.key)))
+        return rows.where("NOT _deleted").drop("_batch", "_deleted")
+
+    @staticmethod
+    def _stamped(rows: DataFrame, batch_id: int, deleted: Column | bool = False) -> DataFrame:
+        return rows.withColumns({"_batch": F.lit(batch_id).cast("long"), "_deleted": F.lit(deleted)})
+
+    def _worth_folding(self) -> bool:
+        sizes = {part: self.storage.folder.size(folder) for part, folder in self.storage.version().parts.items()}
+        settled = sizes.pop(WHOLE, 0)
+        return 4 * sum(sizes.values()) >= settled
