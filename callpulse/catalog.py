@@ -16,6 +16,7 @@ _MODULES = (
     "callpulse.plans.companies.queries",
     "callpulse.plans.calls.queries",
     "callpulse.plans.topics.queries",
+    "callpulse.plans.models.queries",
     "callpulse.plans.maintenance.queries",
     "callpulse.streaming.queries",
 )

@@ -50,11 +50,10 @@ def dedup_utterances(tags: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return tags.withColumn("_place", F.row_number().over(tag_order(per))).where("_place = 1").drop("_place")
 
 
-def first_copies(utterances: DataFrame, columns: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """The given `columns` of each passage's earliest copy, whatever its tags; `copies` may be among them.
+def first_copies(utterances: DataFrame, columns: Sequence[str], **over_copies: Column) -> DataFrame:
+    """The given `columns` of each passage's earliest copy, whatever its tags, and aggregates `over_copies`.
 
     Only the columns that can decide the wanted ones are read, and the text is shuffled only if it is wanted.
-    `carried` names further columns to return, which must be equal in all copies.
     """
     last = max((place for place, name in enumerate(_RANKING_COLUMNS) if name in columns), default=0)
     ranking = _RANKING_COLUMNS[: last + 1]
@@ -62,12 +61,11 @@ def first_copies(utterances: DataFrame, columns: Sequence[str], carried: Sequenc
     rows = utterances if "text" in columns else digest_texts(utterances)
     return (
         rows.groupBy(*PASSAGE_KEY)
-        .agg(F.min(F.struct(*ranking, *carried)).alias("_first"), F.count("*").alias("copies"))
-        .select(*PASSAGE_KEY, "_first.*", "copies")
-        .select(*columns, *carried)
+        .agg(F.min(F.struct(*ranking)).alias("_first"), *(value.alias(name) for name, value in over_copies.items()))
+        .select(*(name if name in PASSAGE_KEY else f"_first.{name}" for name in columns), *over_copies)
     )
 
 
 def distinct_passages(utterances: DataFrame) -> DataFrame:
     """The scalar columns of each passage's earliest copy, and its number of `copies`."""
-    return first_copies(utterances, (*SCALAR_COLUMNS, "copies"))
+    return first_copies(utterances, SCALAR_COLUMNS, copies=F.count("*"))

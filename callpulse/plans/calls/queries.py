@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callpulse.plans.calls import baseline, flow
+from callpulse.plans.calls import baseline, flow, identity
 from callpulse.sources.tables import read_utterances
 
 
@@ -24,3 +24,8 @@ def stress_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def speaker_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company speaker's stress in a call against that speaker's earlier calls."""
     return baseline.speaker_baseline(read_utterances(spark, data_dir))
+
+
+def speaker_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each speaker of each call, across spellings and tickers, with that person's baseline."""
+    return identity.speaker_identities(read_utterances(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callpulse.plans.companies import classification, coverage, history, lineage, ranking
+from callpulse.plans.companies import classification, coverage, history, lineage, profiles, ranking
 from callpulse.plans.standard import standard_facts
 from callpulse.sources.tables import read_table, read_utterances
 
@@ -51,3 +51,13 @@ def renamed_company_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def analyst_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of companies that are linked by sharing at least three analysts."""
     return coverage.analyst_peer_groups(read_utterances(spark, data_dir))
+
+
+def similar_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five companies whose mix of topics is closest to each company's."""
+    return profiles.similar_companies(standard_facts(spark, data_dir))
+
+
+def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five proposed company groups, from what the companies talk about."""
+    return profiles.company_clusters(standard_facts(spark, data_dir))

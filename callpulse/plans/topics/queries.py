@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callpulse.plans.standard import standard_detail, standard_facts
-from callpulse.plans.topics import relations, wording
+from callpulse.plans.topics import discovery, relations, wording
 from callpulse.sources.tables import read_table, read_utterances
 
 
@@ -35,3 +35,8 @@ def keyword_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def stress_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty words that go with the highest stress within each topic."""
     return wording.stress_words(standard_detail(spark, data_dir))
+
+
+def topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Themes in the passages that no catalog topic covers, with their quarterly volume and stress."""
+    return discovery.topic_discovery(read_utterances(spark, data_dir), read_table(spark, data_dir, "topic_catalog"))

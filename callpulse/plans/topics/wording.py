@@ -28,7 +28,7 @@ def keyword_trend(utterances: DataFrame, keywords: Sequence[str] = KEYWORDS) ->
     is_total = F.col("keyword") == _ANY_WORD
     all_passages = F.max("passage_count").over(Window.partitionBy(PERIOD))
     return (
-        in_valid_quarter(first_copies(searched, ["ticker", PERIOD, SCORE], carried=["found"]))
+        in_valid_quarter(first_copies(searched, ["ticker", PERIOD, SCORE], found=F.first("found")))
         .withColumn("keyword", F.explode(F.array_append("found", _ANY_WORD)))
         .groupBy("keyword", PERIOD)
         .agg(
