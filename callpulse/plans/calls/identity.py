@@ -31,7 +31,7 @@ def plain_name(name: str) -> Column:
     def decomposed(names: pd.Series) -> pd.Series:
         return names.str.normalize("NFKD").str.casefold()
 
-    unmarked = F.regexp_replace(decomposed(name), r"[̀-ͯ\p{Cf}'’]", "")
+    unmarked = F.regexp_replace(decomposed(name), r"[\p{InCombiningDiacriticalMarks}\p{Cf}'’]", "")
     return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
