@@ -30,7 +30,7 @@ def follow_successors(links: DataFrame) -> DataFrame:
     while not paths.where("open").isEmpty():
         ahead = paths.select(F.col("node").alias("end"), F.struct("end", "hops", "lowest", "open").alias("ahead"))
         cycle = F.col("ahead.open") & (F.col("lowest") == F.col("ahead.lowest"))
-        longer = join_lookup(paths.where("open"), ahead, "end").select(
+        longer = join_lookup(paths.where("open"), ahead, ["end"]).select(
             "node",
             F.when(cycle, F.col("lowest")).otherwise(F.col("ahead.end")).alias("end"),
             F.when(~cycle, F.col("hops") + F.col("ahead.hops")).alias("hops"),
@@ -43,7 +43,7 @@ def follow_successors(links: DataFrame) -> DataFrame:
 
 def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))
-    return join_lookup(df, lookup, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+    return join_lookup(df, lookup, [column], "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,4 +68,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
     roots = materialize(reduce(lambda upper, lower: _relabel(lower, "leader", upper), reversed(levels)))
     names = roots.groupBy("leader").agg(F.min("node").alias("component"))
-    return join_lookup(roots, names, "leader").select("node", "component")
+    return join_lookup(roots, names, ["leader"]).select("node", "component")

@@ -1,72 +1,80 @@
-"""Joins against lookups that may grow with the data."""
+"""Joins of rows with hot keys against lookups that may grow with the data."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callpulse.sources.workspace import materialize
+# A lookup of this size, such as the topic catalog, is broadcast even where automatic broadcasts are turned off.
+ALWAYS_BROADCAST_BYTES = 1 << 20
 
-JoinCondition = str | list[str] | Column
+# The salts for a lookup that is hundreds of times smaller than the rows, as a list of companies is.
+MANY_SALTS = 64
 
 
 def _estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _measured_bytes(df: DataFrame) -> int:
-    return df.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()[0]
+def _broadcast_limit(df: DataFrame) -> int:
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return max(settings.autoBroadcastJoinThreshold(), ALWAYS_BROADCAST_BYTES)
 
 
-def _broadcast_limit(df: DataFrame) -> int:
-    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
+    if not nulls_match:
+        return rows.join(lookup, list(keys), how)
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return rows.join(lookup.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: JoinCondition, how: str = "inner", measure: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    salts: int = 2,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Join `rows`, in which one key may be very hot, with a lookup of any size.
-
-    The lookup is broadcast only if it is within `spark.sql.autoBroadcastJoinThreshold`. Otherwise both
-    sides are shuffled and adaptive execution splits the hot keys. It can do so only where each side comes
-    straight from a shuffle, which is why a lookup that was aggregated by the join key is rebalanced.
-
-    The size is Spark's estimate from the input files. With `measure` the lookup is computed and measured
-    now, which is worth it where that estimate is far off: after exploding lists, or after a large input
-    has shrunk to a few keys.
+    """Join `rows` with a lookup of any size: by broadcast if it is small, else by a salted shuffle.
+
+    The limit is `spark.sql.autoBroadcastJoinThreshold`. Beyond it, each key is spread over `salts` tasks. The
+    salt also gives the join a shuffle of its own, which adaptive execution needs to split a task further.
+    A row's salt is the number of its partition, so a task that is run again sends it to the same place.
+
+    Args:
+        how: `inner`, `left`, `left_semi` or `left_anti`.
+        nulls_match: Whether a null key equals a null key.
+        salts: How often the lookup is repeated if it has to be shuffled.
+        lookup_bytes: The lookup's size, where it is larger than the files it is read from, as after exploding
+            lists. By default the size is Spark's estimate from those files.
     """
-    if measure:
-        lookup = materialize(lookup)
-    if (_measured_bytes(lookup) if measure else _estimated_bytes(lookup)) <= _broadcast_limit(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
-    lookup = lookup.hint("rebalance")
-    return rows.join(lookup.hint("merge") if measure else lookup, on, how)
+    size = _estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes
+    if size <= _broadcast_limit(lookup):
+        return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
 
+    rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if lookup_bytes is not None:
+        # Going by its own estimate, Spark might still broadcast it.
+        lookup = lookup.hint("merge")
+    return _join(rows, lookup, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
-def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, measure: bool) -> DataFrame:
-    wanted = keys.distinct().toDF(*(f"_wanted_{name}" for name in keys.columns))
-    condition = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in keys.columns))
-    return join_lookup(rows, wanted, condition, how, measure)
 
-
-def with_keys(rows: DataFrame, keys: DataFrame, measure: bool = False) -> DataFrame:
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all its columns; null equals null."""
-    return _filter_by_keys(rows, keys, "left_semi", measure)
+    return join_lookup(rows, keys.distinct(), keys.columns, "left_semi", nulls_match=True)
 
 
-def without_keys(rows: DataFrame, keys: DataFrame, measure: bool = False) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `with_keys` leaves out."""
-    return _filter_by_keys(rows, keys, "left_anti", measure)
-
+    return join_lookup(rows, keys.distinct(), keys.columns, "left_anti", nulls_match=True)
 
-def attach_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add the columns of `totals`, which has one row per `keys`, or a single row without keys.
 
-    This takes the place of a window over a whole group, which would send the group to one task.
-    """
-    if keys:
-        return join_lookup(rows, totals, list(keys))
+def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add the columns of `totals`, an aggregate with a single row, to every row."""
     only_row = totals.select(F.struct("*")).scalar()
     return rows.withColumn("_totals", only_row).select(*rows.columns, "_totals.*")

@@ -1,127 +1,139 @@
-"""Exact nearest neighbours by cosine, searched cell by cell.
+"""Nearest neighbours by cosine, without comparing every point with every other.
 
-Points are split into cells around a bounded set of pivots. A point first meets its own block of its cell,
-which gives it a similarity to beat. It then visits only the cells whose geometry allows a better one. Blocks
-are compared as matrices inside a task, and only the best few matches of each point ever leave it.
+A sample of bounded size is searched exactly; for few points that is the whole answer. Many points are split
+into cells around pivots, and each visits only the cells of its closest pivots (the inverted file of Jégou et al.,
+"Product quantization for nearest neighbor search", 2011). The number of visits is not fixed: it is what the sample
+needs to find its true neighbours, and all cells if the points have no structure.
+
+Points are compared as matrices inside a task, and only the best few matches of each ever leave it.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callpulse.sources.workspace import materialize
 
-_MOST_PIVOTS = 4096
-_VISITORS_PER_TASK = 8192
+SAMPLE_SIZE = 2048
+TILE_SIZE = 4096
+
+_MOST_PIVOTS = 1 << 15
+_ROWS_PER_PRODUCT = 512
+_MATCH = "key string, peer string, similarity double"
+
+
+def _most_similar(vectors: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, the numbers of the `count` most similar `others` and their similarities, in no order."""
+    count = min(count, len(others))
+    numbers, similarities = [], []
+    for start in range(0, len(vectors), _ROWS_PER_PRODUCT):
+        products = vectors[start : start + _ROWS_PER_PRODUCT] @ others.T
+        best = np.argpartition(products, -count, axis=1)[:, -count:].copy()
+        numbers.append(best)
+        similarities.append(np.take_along_axis(products, best, axis=1))
+    return np.concatenate(numbers), np.concatenate(similarities)
+
+
+def _best_matches(visitors: pd.DataFrame, hosts: pd.DataFrame, count: int) -> pd.DataFrame:
+    """At least the `count` best matches of each visitor among the hosts other than itself."""
+    if visitors.empty or hosts.empty:
+        return pd.DataFrame(columns=["key", "peer", "similarity"])
+    numbers, similarities = _most_similar(np.stack(visitors["vector"]), np.stack(hosts["vector"]), count + 1)
+    matches = pd.DataFrame(
+        {
+            "key": np.repeat(visitors["key"].to_numpy(), numbers.shape[1]),
+            "peer": hosts["key"].to_numpy()[numbers.ravel()],
+            "similarity": np.minimum(similarities.ravel(), 1.0),
+        }
+    )
+    return matches[matches["key"] != matches["peer"]]
+
+
+def _first_places(matches: DataFrame, count: int) -> DataFrame:
+    best_first = Window.partitionBy("key").orderBy(F.desc("similarity"), "peer")
+    ranked = matches.select("key", "peer", F.row_number().over(best_first).alias("place"), "similarity")
+    return ranked.where(F.col("place") <= count)
 
-# A cell is skipped unless it could improve on a point's matches by more than this.
-_TOLERANCE = 1e-12
 
+def _draw(points: DataFrame, size: int, seed: int) -> pd.DataFrame:
+    return points.orderBy(F.xxhash64(F.lit(seed), "key"), "key").limit(size).toPandas()
 
-def _pivots(points: DataFrame, count: int) -> np.ndarray:
-    drawn = points.orderBy(F.xxhash64("key"), "key").limit(count).select("vector").collect()
-    return np.unique(np.array([row["vector"] for row in drawn]), axis=0)
 
+def _exact_neighbours(sample: pd.DataFrame, hosts: DataFrame, count: int) -> DataFrame:
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _best_matches(sample, batch, count)
 
-def _place(points: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add each point's `cell`, that of its closest pivot, and its `distance` from that pivot."""
+    return _first_places(hosts.mapInPandas(search, _MATCH), count)
 
-    @F.pandas_udf("cell int, distance double")
-    def closest(vectors: pd.Series) -> pd.DataFrame:
-        matrix = np.stack(vectors)
-        cell = (matrix @ pivots.T).argmax(axis=1)
-        return pd.DataFrame({"cell": cell, "distance": np.linalg.norm(matrix - pivots[cell], axis=1)})
 
-    return points.withColumn("closest", closest("vector")).select("key", "vector", "closest.*")
+def _closest_cells(pivots: np.ndarray, count: int) -> Column:
+    @F.pandas_udf("array<int>")
+    def closest(vectors: pd.Series) -> pd.Series:
+        return pd.Series(list(_most_similar(np.stack(vectors), pivots, count)[0]))
 
+    return closest("vector")
 
-def _cells_to_visit(pivots: np.ndarray, radii: np.ndarray):
-    """A function of a point and the similarity to beat that lists the cells which might beat it.
 
-    A cell's members lie within its radius of its pivot, and on its side of the plane halfway between that
-    pivot and the point's own. Each fact gives a least distance from the point.
-    """
+def _visits_needed(sample: pd.DataFrame, hosts: DataFrame, pivots: np.ndarray, count: int, recall: float) -> int:
+    """How many cells, closest first, the sampled points must visit to meet the share `recall` of their neighbours."""
+    true_matches = F.broadcast(_exact_neighbours(sample, hosts, count))
+    wanted = hosts.select(F.col("key").alias("peer"), "cell").join(true_matches, "peer").collect()
+    vectors = dict(zip(sample["key"], sample["vector"]))
+    visits = []
+    for match in wanted:
+        similarities = pivots @ vectors[match["key"]]
+        visits.append(np.count_nonzero(similarities >= similarities[match["cell"]]))
+    return max(int(np.quantile(visits, recall, method="higher")), count + 1)
 
-    @F.pandas_udf("array<int>")
-    def cells(vectors: pd.Series, to_beat: pd.Series) -> pd.Series:
-        def distance(similarity: np.ndarray) -> np.ndarray:
-            return np.sqrt(np.maximum(2 - 2 * similarity, 0))
-
-        similarity = np.stack(vectors) @ pivots.T
-        between_pivots = distance(pivots[similarity.argmax(axis=1)] @ pivots.T)
-        beyond_plane = (similarity.max(axis=1, keepdims=True) - similarity) / np.maximum(between_pivots, 1e-6)
-        least = np.maximum(distance(similarity) - radii, beyond_plane)
-        promising = 1 - least**2 / 2 > to_beat.to_numpy()[:, None] + _TOLERANCE
-        return pd.Series([np.flatnonzero(row) for row in promising])
-
-    return cells
-
-
-def _best_matches(visitors: DataFrame, members: DataFrame, keys: list[str], count: int) -> DataFrame:
-    """For each visitor, its `count` best `(key, peer, similarity)` among the members with the same `keys`."""
-
-    def compare(visiting: pd.DataFrame, resident: pd.DataFrame) -> pd.DataFrame:
-        if visiting.empty or resident.empty:
-            return pd.DataFrame()
-        similarity = np.stack(visiting["vector"]) @ np.stack(resident["vector"]).T
-        itself = pd.Index(resident["key"]).get_indexer(visiting["key"])
-        similarity[itself >= 0, itself[itself >= 0]] = -np.inf
-        wanted = min(count, len(resident))
-        rows = np.repeat(np.arange(len(visiting)), wanted)
-        columns = np.argpartition(similarity, -wanted, axis=1)[:, -wanted:].ravel()
-        matches = pd.DataFrame(
-            {
-                "key": visiting["key"].to_numpy()[rows],
-                "peer": resident["key"].to_numpy()[columns],
-                "similarity": similarity[rows, columns],
-            }
+
+def _search_cells(visitors: DataFrame, hosts: DataFrame, count: int, tile_size: int) -> DataFrame:
+    """Match the visitors of each cell with its hosts, in tiles of about `tile_size` rows a side."""
+
+    def slices(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
+
+    # One row per pivot.
+    grid = F.broadcast(materialize(slices(visitors, "row").join(slices(hosts, "column"), "cell")))
+
+    def tiles(side: DataFrame, own: str, other: str):
+        return (
+            side.join(grid, "cell")
+            .withColumn(own, F.pmod(F.xxhash64("key"), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .groupBy("cell", "row", "column")
         )
-        return matches[matches["similarity"] > visiting["to_beat"].to_numpy()[rows]]
 
-    # The two sides often derive from one table; renaming to the same names makes their columns distinct.
-    members = members.toDF(*members.columns)
-    return visitors.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInPandas(compare, "key string, peer string, similarity double")
+    paired = tiles(visitors, "row", "column").cogroup(tiles(hosts, "column", "row"))
+    return paired.applyInPandas(lambda visiting, hosting: _best_matches(visiting, hosting, count), _MATCH)
 
 
-def nearest_neighbours(points: DataFrame, count: int, block_size: int = 1024) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, count: int, recall: float = 0.98, sample_size: int = SAMPLE_SIZE, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """For `(key, vector)` rows with unit vectors, return each key's `count` closest other keys.
 
-    The result has `key`, `peer`, `place` from 1 and `similarity`. A crowded cell, such as many equal points,
-    is split into blocks of about `block_size`.
+    The result has `key`, `peer`, `place` from 1 and the exact `similarity`. Up to `sample_size` points it holds
+    all true neighbours, and beyond that about the share `recall` of them.
     """
     points = materialize(points.select("key", "vector"))
-    total = points.count()
-    if total == 0:
-        return points.sparkSession.createDataFrame([], "key string, peer string, place int, similarity double")
-
-    pivots = _pivots(points, min(math.ceil(math.sqrt(total) / 2), _MOST_PIVOTS))
-    placed = materialize(_place(points, pivots))
-    radii, block_counts = np.zeros(len(pivots)), np.ones(len(pivots), dtype=np.int32)
-    for cell, size, radius in placed.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-        radii[cell], block_counts[cell] = radius, math.ceil(size / block_size)
-    blocks = F.lit(block_counts)[F.col("cell")]
-    members = placed.select("key", "vector", "cell", F.pmod(F.hash("key"), blocks).alias("block"))
-
-    anything = F.lit(-2.0)
-    at_home = materialize(_best_matches(members.withColumn("to_beat", anything), members, ["cell", "block"], count))
-    bars = at_home.groupBy("key").agg(F.when(F.count("*") == count, F.min("similarity")).alias("to_beat"))
-    shares = math.ceil(total / _VISITORS_PER_TASK)
-    visitors = (
-        members.join(bars, "key", "left")
-        .withColumns({"to_beat": F.coalesce("to_beat", anything), "home": F.struct("cell", "block")})
-        .withColumn("cell", F.explode(_cells_to_visit(pivots, radii)("vector", "to_beat")))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .where(F.struct("cell", "block") != F.col("home"))
-        .select("key", "vector", "to_beat", "cell", "block", F.pmod(F.xxhash64("key"), shares).cast("int").alias("share"))
-    )
-    hosts = members.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
-    best_first = Window.partitionBy("key").orderBy(F.desc("similarity"), "peer")
-    return (
-        at_home.union(_best_matches(visitors, hosts, ["cell", "block", "share"], count))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= count)
-        .select("key", "peer", "place", F.least("similarity", F.lit(1.0)).alias("similarity"))
-    )
+    sample = _draw(points, sample_size + 1, seed=0)
+    if len(sample) <= sample_size:
+        return _exact_neighbours(sample, points, count)
+
+    # Nobody needs more than `count` of the points that share one vector, besides itself.
+    among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("key"))
+    hosts = points.withColumn("copy", among_equals).where(F.col("copy") <= count + 1).drop("copy")
+    pivot_count = min(2 * math.isqrt(points.count()), _MOST_PIVOTS)
+    pivots = np.unique(np.stack(_draw(hosts, pivot_count, seed=1)["vector"]).round(6), axis=0)
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+
+    hosts = materialize(hosts.withColumn("cell", _closest_cells(pivots, 1)[0]))
+    visits = _visits_needed(sample, hosts, pivots, count, recall)
+    routes = materialize(points.withColumn("cells", _closest_cells(pivots, visits)))
+    visitors = routes.select("key", "vector", F.explode("cells").alias("cell"))
+    return _first_places(_search_cells(visitors, hosts, count, tile_size), count)

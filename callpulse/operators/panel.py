@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import quarters_of_years
 from callpulse.functions.scores import measures
-from callpulse.operators.joins import attach_totals
+from callpulse.operators.joins import attach_totals, join_lookup
 from callpulse.schema import CALENDAR, PERIOD
 from callpulse.sources.workspace import materialize
 
@@ -36,7 +36,8 @@ def dimension_grid(stats: DataFrame, dims: Sequence[str], spine: DataFrame, per:
     grid = stats.select(*per, dims[0]).distinct()
     for source, name in [*((stats, dim) for dim in dims[1:]), (spine, PERIOD)]:
         axis = source.groupBy(*per).agg(F.collect_set(F.struct(name)).alias("_axis"))
-        grid = attach_totals(grid, axis, per).select(*grid.columns, F.inline("_axis"))
+        with_axis = join_lookup(grid, axis, per) if per else attach_totals(grid, axis)
+        grid = with_axis.select(*grid.columns, F.inline("_axis"))
     return grid
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import is_quarter_key
 from callpulse.functions.scores import is_finite
-from callpulse.operators.joins import join_lookup
+from callpulse.operators.joins import MANY_SALTS, join_lookup
 from callpulse.request import DEFAULT_THRESHOLD
 from callpulse.schema import PERIOD
 
@@ -16,8 +16,8 @@ Values = Sequence[str] | DataFrame
 
 def _keep_listed(df: DataFrame, column: str, values: Values, listed_as: str) -> DataFrame:
     if isinstance(values, DataFrame):
-        listed = values.select(F.col(listed_as).alias("_listed"))
-        return join_lookup(df, listed, F.col(column) == F.col("_listed"), "left_semi")
+        listed = values.select(F.col(listed_as).alias(column))
+        return join_lookup(df, listed, [column], "left_semi", salts=MANY_SALTS).select(*df.columns)
     return df.where(F.col(column).isin(list(values)))
 
 
@@ -58,8 +58,9 @@ def mark_listed(df: DataFrame, column: str, values: Values, flag: str) -> DataFr
     """Add `flag`, never null: whether `column` is in the list, or in the table's column of that name."""
     if not isinstance(values, DataFrame):
         return df.withColumn(flag, F.coalesce(F.col(column).isin(list(values)), F.lit(False)))
-    listed = values.select(F.col(column).alias(flag)).distinct()
-    return join_lookup(df, listed, F.col(column) == F.col(flag), "left").withColumn(flag, F.col(flag).isNotNull())
+    listed = values.select(column).distinct().withColumn(flag, F.lit(True))
+    marked = join_lookup(df, listed, [column], "left", salts=MANY_SALTS)
+    return marked.select(*df.columns, F.col(flag).isNotNull().alias(flag))
 
 
 def mark_qualifying_tags(df: DataFrame, labels: Values, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.scores import is_finite, measures_of_sums, merged_sums, score_sums
 from callpulse.operators.dedup import first_copies
-from callpulse.operators.joins import attach_totals
+from callpulse.operators.joins import join_lookup
 from callpulse.schema import COUNT, DEVIATION, MEAN, SCORE
 from callpulse.sources.workspace import materialize
 
@@ -35,6 +35,6 @@ def speaker_baseline(utterances: DataFrame) -> DataFrame:
     )
     mean = F.col("score_sum") / F.col(COUNT)
     z_score = F.try_divide(mean - F.col("prior_mean"), "prior_std")
-    return attach_totals(calls, history, _SPEAKER_DAY).select(
+    return join_lookup(calls, history, _SPEAKER_DAY).select(
         *keys, COUNT, mean.alias("mean_score"), "prior_count", "prior_mean", "prior_std", z_score.alias("z_score")
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from callpulse.functions.scores import finite, measures_of_sums, merged_sums, score_sums
 from callpulse.operators.dedup import first_copies
 from callpulse.operators.graph import connected_components
-from callpulse.operators.joins import attach_totals, join_lookup
+from callpulse.operators.joins import join_lookup
 from callpulse.plans.calls.baseline import COMPANY_LABELS
 from callpulse.schema import COUNT, DEVIATION, MEAN, SCORE
 from callpulse.sources.workspace import materialize
@@ -55,7 +55,7 @@ def _with_roles(appearances: DataFrame) -> DataFrame:
     """Add the `role` that a name plays most at its place, officer if in doubt."""
     votes = (F.struct(F.sum(role), F.lit(role == OFFICER), F.lit(role).alias("role")) for role in ROLE_LABELS)
     roles = appearances.groupBy("name", "place").agg(F.greatest(*votes)["role"].alias("role"))
-    return attach_totals(appearances, roles, ["name", "place"]).drop(*ROLE_LABELS)
+    return join_lookup(appearances, roles, ["name", "place"]).drop(*ROLE_LABELS)
 
 
 def _companies(officers: DataFrame) -> DataFrame:
@@ -70,8 +70,8 @@ def _companies(officers: DataFrame) -> DataFrame:
         lambda colleague: F.concat_ws("&", F.least("name", colleague), F.greatest("name", colleague)),
     )
     clue = F.explode(F.array_append(duos, F.col("id").cast("string"))).alias("clue")
-    clues = materialize(attach_totals(officers, colleagues, ["id"]).select(F.col("place").alias("a"), clue).distinct())
-    edges = attach_totals(clues, clues.groupBy("clue").agg(F.min("a").alias("b")), ["clue"]).where("a != b")
+    clues = materialize(join_lookup(officers, colleagues, ["id"]).select(F.col("place").alias("a"), clue).distinct())
+    edges = join_lookup(clues, clues.groupBy("clue").agg(F.min("a").alias("b")), ["clue"]).where("a != b")
     return connected_components(edges.select("a", "b").distinct()).toDF("place", "company")
 
 
@@ -81,7 +81,7 @@ def speaker_identities(utterances: DataFrame) -> DataFrame:
     is_officer = F.col("role") == OFFICER
     scope = F.when(is_officer, F.coalesce("company", "place")).otherwise(F.col("role"))
     resolved = materialize(
-        join_lookup(appearances, _companies(appearances.where(is_officer)), "place", "left").withColumn(
+        join_lookup(appearances, _companies(appearances.where(is_officer)), ["place"], "left").withColumn(
             "person_id", F.concat("name", F.lit("@"), scope)
         )
     )
@@ -93,7 +93,7 @@ def speaker_identities(utterances: DataFrame) -> DataFrame:
         .select("person_id", "person_name", *measures_of_sums())
         .withColumnsRenamed({COUNT: "baseline_count", MEAN: "baseline_mean", DEVIATION: "baseline_std"})
     )
-    return attach_totals(resolved, people, ["person_id"]).select(
+    return join_lookup(resolved, people, ["person_id"]).select(
         *("id", "ticker", "speaker", "person_id", "person_name", "role", "passage_count"),
         F.try_divide("score_sum", COUNT).alias("mean_score"),
         *("baseline_count", "baseline_mean", "baseline_std"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.scores import measures_of_sums, merged_sums, score_sums
-from callpulse.operators.joins import attach_totals, join_lookup
+from callpulse.operators.joins import join_lookup
 from callpulse.plans.companies.history import company_scores
 from callpulse.schema import COUNT, PERIOD
 from callpulse.sources.workspace import materialize
@@ -17,19 +17,15 @@ def _classified_sums(scores: DataFrame, companies: DataFrame, *keys: str) -> Dat
     first, so the range join sees a company's call days and not its passages.
     """
     days = scores.groupBy("ticker", "date", *keys).agg(F.struct(*score_sums()).alias("sums"))
-    periods = companies.select(
-        F.col("ticker").alias("listed"), "valid_from", "valid_to", "sector", "industry"
-    ).distinct()
-    date = F.col("date")
-    covers = (
-        (F.col("ticker") == F.col("listed"))
-        & (F.coalesce("valid_from", date) <= date)
-        & (F.col("valid_to").isNull() | (date < F.col("valid_to")))
+    periods = companies.groupBy("ticker", "valid_from", "valid_to").agg(
+        F.max(F.struct("valid_from", "sector", "industry")).alias("period")
     )
+    date = F.col("date")
+    covers = (F.coalesce("valid_from", date) <= date) & (F.col("valid_to").isNull() | (date < F.col("valid_to")))
     return (
-        join_lookup(days, periods, covers, "left")
+        join_lookup(days, periods, ["ticker"], "left")
         .groupBy("ticker", "date", *keys)
-        .agg(F.max(F.struct("valid_from", "sector", "industry")).alias("period"), F.first("sums").alias("sums"))
+        .agg(F.max(F.when(covers, F.col("period"))).alias("period"), F.first("sums").alias("sums"))
         .select("ticker", *keys, "period.sector", "period.industry", "sums.*")
     )
 
@@ -37,7 +33,7 @@ def _classified_sums(scores: DataFrame, companies: DataFrame, *keys: str) -> Dat
 def sector_trend(detail: DataFrame, companies: DataFrame, catalog: DataFrame) -> DataFrame:
     """The measures per sector, topic family and quarter. Unclassified passages form the null sector."""
     families = catalog.select(F.col("topic").alias("topics"), "topic_family")
-    scores = join_lookup(detail.dropna(subset=PERIOD), families, "topics", "left")
+    scores = join_lookup(detail.dropna(subset=PERIOD), families, ["topics"], "left")
     keys = ("sector", "topic_family", PERIOD)
     sums = _classified_sums(scores, companies, "topic_family", PERIOD).groupBy(*keys).agg(*merged_sums())
     return sums.select(*keys, *measures_of_sums())
@@ -56,7 +52,7 @@ def industry_peer_gap(utterances: DataFrame, companies: DataFrame) -> DataFrame:
     )
     own_mean = F.col("score_sum") / F.col(COUNT)
     peer_mean = F.try_divide(F.col("all_sum") - F.col("score_sum"), F.col("all_count") - F.col(COUNT))
-    return attach_totals(own, industries, ["industry", PERIOD]).select(
+    return join_lookup(own, industries, ["industry", PERIOD]).select(
         "ticker",
         "industry",
         PERIOD,

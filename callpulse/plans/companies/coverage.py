@@ -34,7 +34,7 @@ def _links_through_narrow(narrow: DataFrame, companies: DataFrame, min_shared: i
         .agg(F.count("*").alias("narrow_in_common"))
     )
     for side in "ab":
-        pairs = join_lookup(pairs, _side(companies, side), f"ticker_{side}")
+        pairs = join_lookup(pairs, _side(companies, side), [f"ticker_{side}"])
     wide = _wide_in_common()
     return pairs.where((wide < min_shared) & (wide + F.col("narrow_in_common") >= min_shared))
 
@@ -86,7 +86,7 @@ def analyst_peer_groups(utterances: DataFrame, min_shared: int = 3, wide_above:
         )
         class_links = materialize(_links_between_classes(classes, min_shared))
         reach = class_links.groupBy(F.col("head_a").alias("head")).agg((F.sum("members_b") - 1).alias("links"))
-        members = join_lookup(widely_followed, classes.join(reach, "head"), "wide")
+        members = join_lookup(widely_followed, classes.join(reach, "head"), ["wide"])
         edges = edges.union(members.select("ticker", "head")).union(class_links.select("head_a", "head_b"))
         link_counts = link_counts.union(members.select("ticker", "links"))
 
@@ -97,4 +97,4 @@ def analyst_peer_groups(utterances: DataFrame, min_shared: int = 3, wide_above:
         .select("ticker", F.coalesce("component", "ticker").alias("peer_group"), F.zeroifnull("links").alias("link_count"))
     )
     sizes = grouped.groupBy("peer_group").agg(F.count("*").alias("group_size"))
-    return join_lookup(grouped, sizes, "peer_group").select("ticker", "peer_group", "group_size", "link_count")
+    return join_lookup(grouped, sizes, ["peer_group"]).select("ticker", "peer_group", "group_size", "link_count")

@@ -36,7 +36,7 @@ def renamed_company_trend(utterances: DataFrame, changes: DataFrame) -> DataFram
     """The quarterly measures of each company under its present ticker, all its earlier tickers pooled."""
     sums = company_scores(utterances).groupBy("ticker", PERIOD).agg(*score_sums())
     return (
-        join_lookup(sums, ticker_lineage(changes), "ticker", "left")
+        join_lookup(sums, ticker_lineage(changes), ["ticker"], "left")
         .groupBy(F.coalesce("current_ticker", "ticker").alias("current_ticker"), PERIOD)
         .agg(F.count("*").alias("ticker_count"), *merged_sums())
         .select("current_ticker", PERIOD, "ticker_count", *measures_of_sums())

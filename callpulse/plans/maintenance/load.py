@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import is_quarter_key, named_quarter_key
 from callpulse.schema import PERIOD, UTTERANCE_COLUMNS, UTTERANCES, require_schema
-from callpulse.sources.files import Folder
+from callpulse.sources.files import Draft, Folder
 from callpulse.sources.versioned import VersionedTable
 
 LOADED = "loaded"
@@ -38,7 +38,7 @@ def load_utterances(utterances: DataFrame, table: str, folder: str) -> None:
         raise ValueError(f"{table} exists and is not an external table, so a load may not replace it")
 
     judged = utterances.select(*UTTERANCE_COLUMNS, _outcome().alias("outcome"))
-    location = Folder(spark, folder).draft("loads").path
+    location = Draft(Folder(spark, folder), "loads").root
     usable = judged.where(F.col("outcome") == LOADED).drop("outcome")
     clustered = usable.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, "ticker", "id", "sequence")
     clustered.write.partitionBy(PERIOD).parquet(location)

@@ -41,12 +41,12 @@ def publish_reports(utterances: DataFrame, request: ReportRequest, output: str)
     publication = VersionedTable(spark, output)
     draft = publication.draft()
     try:
-        content = f"{request.measure}:{_write_with_checksum(detail, f'{draft.path}/{DETAIL}')}"
+        content = f"{request.measure}:{_write_with_checksum(detail, draft.path(DETAIL))}"
         is_new = content != publication.version().mark
         if is_new:
-            written = spark.read.schema(detail.schema).parquet(f"{draft.path}/{DETAIL}")
+            written = spark.read.schema(detail.schema).parquet(draft.path(DETAIL))
             for name, trend in TRENDS.items():
-                trend(written, request.measure).write.parquet(f"{draft.path}/{name}")
+                trend(written, request.measure).write.parquet(draft.path(name))
     except Exception:
         draft.discard()
         raise

@@ -13,7 +13,7 @@ from callpulse.plans.maintenance.revisions import apply_revisions, is_usable, up
 from callpulse.request import ReportRequest
 from callpulse.schema import PERIOD
 from callpulse.sources.versioned import VersionedTable
-from callpulse.sources.workspace import new_folder
+from callpulse.sources.workspace import materialize, new_folder
 
 IRREGULAR = "irregular"
 
@@ -48,8 +48,8 @@ def refresh_stats(utterances: DataFrame, revisions: DataFrame, request: ReportRe
     touched = with_keys(filings(utterances), revised_calls).union(filings(upserted_rows(revisions)))
     parts = sorted(row["part"] for row in touched.select("part").distinct().collect())
     if parts:
-        calls = filings(merged).where(F.col("part").isin(parts)).select("id")
-        facts = detail_facts(with_keys(merged, calls, measure=True), request).where(_quarter_part().isin(parts))
+        calls = materialize(filings(merged).where(F.col("part").isin(parts)).select("id").distinct())
+        facts = detail_facts(with_keys(merged, calls), request).where(_quarter_part().isin(parts))
         _store_quarters(quarterly_stats(facts, GROUP_AND_TOPIC), store, parts)
     return parts
 

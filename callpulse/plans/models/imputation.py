@@ -33,12 +33,12 @@ def _add_personal_effects(passages: DataFrame) -> DataFrame:
     companies = residuals.groupBy("ticker").agg((F.sum("missed") / (F.sum("rows") + _SHRINKAGE)).alias("company_effect"))
     still_missed = F.col("missed") - F.col("rows") * F.zeroifnull("company_effect")
     speakers = (
-        join_lookup(residuals, companies, "ticker", "left")
+        join_lookup(residuals, companies, ["ticker"], "left")
         .groupBy("speaker")
         .agg((F.sum(still_missed) / (F.sum("rows") + _SHRINKAGE)).alias("speaker_effect"))
     )
     for key, effects in (("ticker", companies), ("speaker", speakers)):
-        passages = join_lookup(passages, effects, key, "left", measure=True)
+        passages = join_lookup(passages, materialize(effects), [key], "left")
     return passages.withColumn(
         "prediction", F.col("prediction") + F.zeroifnull("company_effect") + F.zeroifnull("speaker_effect")
     )

@@ -17,6 +17,9 @@ from callpulse.schema import DETAIL_COLUMNS, MEAN, MEASURES, PERIOD, UTTERANCE_C
 
 _SETTINGS = ("request_id", "start_key", "end_key", "threshold", "measure", "grouping_by")
 
+# A listing carries its request's settings, so it is repeated less often than a bare ticker would be.
+_REQUEST_SALTS = 16
+
 
 def _bound(side: str) -> Column:
     year, quarter = F.col(f"{side}_year"), F.col(f"{side}_quarter")
@@ -71,16 +74,21 @@ def _winning_tags(utterances: DataFrame, requests: DataFrame, keep_text: bool) -
     """
     require_columns(utterances, UTTERANCE_COLUMNS)
     requests = _answerable(requests)
-    start, end, threshold = requests.agg(F.min("start_key"), F.max("end_key"), F.zeroifnull(F.min("threshold"))).first()
     settings = (*_SETTINGS, "wanted_topics")
     listings = requests.select(*settings, F.posexplode("ticker_groups").alias("group_no", "_group")).select(
         *settings, "group_no", F.col("_group.name").alias("group_name"), F.explode("_group.tickers").alias("ticker")
     )
+    start, end, threshold, listed_bytes = listings.agg(
+        F.min("start_key"),
+        F.max("end_key"),
+        F.zeroifnull(F.min("threshold")),
+        F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))))),
+    ).first()
+
     rows = filter_quarter_range(utterances.select(*UTTERANCE_COLUMNS), start, end)
-    tags = filter_topic_score(explode_topics(rows), threshold)
-    offered = join_lookup(
-        tags if keep_text else digest_texts(tags), group_membership(listings, settings), "ticker", measure=True
-    )
+    tags = filter_topic_score(explode_topics(rows if keep_text else digest_texts(rows)), threshold)
+    membership = group_membership(listings, settings)
+    offered = join_lookup(tags, membership, ["ticker"], salts=_REQUEST_SALTS, lookup_bytes=listed_bytes)
     qualifying = offered.where(
         F.col(PERIOD).between(F.col("start_key"), F.col("end_key"))
         & (F.col("topic_score") >= F.col("threshold"))

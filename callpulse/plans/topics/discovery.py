@@ -51,7 +51,7 @@ def _novel_uses(passages: DataFrame) -> DataFrame:
         .select("word", "texts", rate.alias("rate"))
     )
     uses = texts.where("NOT covered").select(text_digest().alias("digest"), "text").withColumn("word", F.explode(distinct_words()))
-    return materialize(join_lookup(uses.drop("text"), novel, "word", measure=True))
+    return materialize(join_lookup(uses.drop("text"), materialize(novel), ["word"]))
 
 
 def _theme_words(uses: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def _theme_words(uses: DataFrame) -> DataFrame:
         .where(F.size("shown") >= MIN_THEME_WORDS)
         .select("theme", F.array_join("shown", ", ").alias("keywords"))
     )
-    return join_lookup(members.drop("texts"), themes, "theme")
+    return join_lookup(members.drop("texts"), themes, ["theme"])
 
 
 def topic_discovery(utterances: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def topic_discovery(utterances: DataFrame, catalog: DataFrame) -> DataFrame:
     passages = materialize(_passages(utterances, catalog))
     uses = _novel_uses(passages)
     text_themes = (
-        join_lookup(uses, _theme_words(uses), "word", measure=True)
+        join_lookup(uses, materialize(_theme_words(uses)), ["word"])
         .groupBy("digest", "theme", "keywords")
         .agg(F.count("*").alias("used"))
         .groupBy("digest")
@@ -103,7 +103,7 @@ def topic_discovery(utterances: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     uncovered = in_valid_quarter(passages.where("NOT covered")).select(text_digest().alias("digest"), "ticker", PERIOD, SCORE)
     return (
-        join_lookup(uncovered, text_themes, "digest")
+        join_lookup(uncovered, text_themes, ["digest"])
         .groupBy("best.theme", "best.keywords", PERIOD)
         .agg(
             F.count("*").alias("passage_count"),

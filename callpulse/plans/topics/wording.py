@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from callpulse.functions.scores import finite, is_finite
 from callpulse.functions.text import distinct_words, used_words
 from callpulse.operators.dedup import first_copies
-from callpulse.operators.joins import attach_totals
 from callpulse.operators.selection import in_valid_quarter
 from callpulse.schema import PERIOD, SCORE
 from callpulse.sources.workspace import materialize
@@ -52,10 +51,12 @@ def stress_words(detail: DataFrame, count: int = 20, min_passages: int = 10) ->
         .where(F.col("passage_count") >= min_passages)
     )
     is_total = F.col("word") == _ANY_WORD
+    # One row per selected topic.
     topics = usage.where(is_total).select("topics", F.col("mean_score").alias("topic_mean"))
     order = Window.partitionBy("topics").orderBy(F.desc("excess"), "word")
     return (
-        attach_totals(usage.where(~is_total), topics, ["topics"])
+        usage.where(~is_total)
+        .join(F.broadcast(topics), "topics")
         .withColumn("excess", (F.col("mean_score") - F.col("topic_mean")) * F.sqrt("passage_count"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= count)

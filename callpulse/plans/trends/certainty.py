@@ -1,7 +1,7 @@
 """How sure a figure is: tests between groups, and bands around topic means."""
 
 import math
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,10 @@ from callpulse.sources.workspace import materialize
 
 _CELL = ["topics", "calendar_year"]
 
-# The chance that a Poisson variable with mean 1 is at most 0, 1, ... 11.
-_POISSON_STEPS = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
+_POISSON_TICKETS = 4096
+
+# A row feeds this many resamples at once, which saves as many lookups of its cell.
+_RESAMPLES_PER_ROW = 16
 
 
 def group_comparison(detail: DataFrame) -> DataFrame:
@@ -44,13 +46,35 @@ def group_comparison(detail: DataFrame) -> DataFrame:
     )
 
 
-def _times_drawn(ticket: Column) -> Column:
-    """Turn a uniform 64-bit hash into a Poisson count with mean 1."""
-    limits = [int((2 * chance - 1) * 2**63) for chance in _POISSON_STEPS]
-    times = F.when(ticket < limits[0], 0)
-    for count, limit in enumerate(limits[1:], start=1):
-        times = times.when(ticket < limit, count)
-    return times.otherwise(len(limits))
+def _poisson_table() -> Column:
+    """An array in which each count has the share of places that a Poisson distribution with mean 1 gives it."""
+    chances = accumulate(math.exp(-1) / math.factorial(count) for count in range(8))
+    ends = [0, *(round(chance * _POISSON_TICKETS) for chance in chances)]
+    return F.concat(*(F.array_repeat(F.lit(count), end - start) for count, (start, end) in enumerate(pairwise(ends))))
+
+
+def _resampled_means(calls: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """One row per cell and resample with its `mean`, beside the cell's own `call_count`, count and `mean_score`."""
+    table = _poisson_table()
+    draws = {
+        f"times_{lane}": table[F.xxhash64("ticket", F.lit(lane)).bitwiseAND(_POISSON_TICKETS - 1)]
+        for lane in range(_RESAMPLES_PER_ROW)
+    }
+    rows, scores = F.col("rows"), F.col("scores")
+    means = [F.try_divide(F.sum(F.col(times) * scores), F.sum(F.col(times) * rows)) for times in draws]
+    return (
+        calls.withColumn("bundle", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(resamples / len(draws))))))
+        .withColumn("ticket", F.xxhash64(F.lit(seed), *_CELL, "id", "bundle"))
+        .withColumns(draws)
+        .groupBy(*_CELL, "bundle")
+        .agg(
+            F.count("*").alias("call_count"),
+            F.sum(rows).alias(COUNT),
+            (F.sum(scores) / F.sum(rows)).alias("mean_score"),
+            F.array(*means).alias("means"),
+        )
+        .withColumn("mean", F.explode("means"))
+    )
 
 
 def bootstrap_trend_intervals(detail: DataFrame, resamples: int = 256, seed: int = 0) -> DataFrame:
@@ -65,28 +89,16 @@ def bootstrap_trend_intervals(detail: DataFrame, resamples: int = 256, seed: int
         .dropna(subset=["id", "calendar_year"])
         .groupBy(*_CELL, "id")
         .agg(F.count("*").alias("rows"), F.sum(SCORE).alias("scores"))
-        .withColumn("call_seed", F.xxhash64(F.lit(seed), *_CELL, "id"))
     )
-    original = F.col("resample") == 0
-    means = (
-        calls.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("ticket", F.xxhash64("call_seed", "resample"))
-        .withColumn("times", F.when(original, 1).otherwise(_times_drawn(F.col("ticket"))))
-        .groupBy(*_CELL, "resample")
+    mean = F.when(F.col("call_count") > 1, F.col("mean"))
+    return (
+        _resampled_means(calls, resamples, seed)
+        .groupBy(*_CELL)
         .agg(
-            F.sum("times").alias("calls"),
-            F.sum(F.col("times") * F.col("rows")).alias("rows"),
-            F.sum(F.col("times") * F.col("scores")).alias("scores"),
+            *(F.max(name).alias(name) for name in ("call_count", COUNT, "mean_score")),
+            F.stddev_samp(mean).alias("std_error"),
+            F.percentile(mean, [0.025, 0.975]).alias("band"),
         )
-        .withColumn("mean", F.try_divide("scores", "rows"))
-    )
-    resampled = F.when(~original, F.col("mean"))
-    call_count = F.max(F.when(original, F.col("calls")))
-    return means.groupBy(*_CELL).agg(
-        call_count.alias("call_count"),
-        F.max(F.when(original, F.col("rows"))).alias(COUNT),
-        F.max(F.when(original, F.col("mean"))).alias("mean_score"),
-        F.when(call_count > 1, F.stddev_samp(resampled)).alias("std_error"),
-        F.when(call_count > 1, F.percentile(resampled, 0.025)).alias("band_low"),
-        F.when(call_count > 1, F.percentile(resampled, 0.975)).alias("band_high"),
+        .withColumns({"band_low": F.col("band")[0], "band_high": F.col("band")[1]})
+        .drop("band")
     )

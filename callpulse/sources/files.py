@@ -9,16 +9,17 @@ class Folder:
     """A folder on a local, distributed or object file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = str(root).rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path_class(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
         """The full path of an entry, for Spark's readers and writers."""
         return f"{self.root}/{name}"
 
     def _entry(self, name: str):
-        return self._path_class(self.path(name))
+        return self._hadoop_path(self.path(name))
 
     def exists(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
@@ -43,28 +44,27 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a text file that readers see whole or not at all. An existing file is an error."""
-        draft = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        unfinished = self._entry(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._system.create(unfinished, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._entry(name)):
+        if self.exists(name) or not self._system.rename(unfinished, self._entry(name)):
             raise FileExistsError(f"another writer has created {self.path(name)}")
 
-    def draft(self, parent: str) -> "Draft":
-        """A new subfolder of `parent` under a name that nobody else uses."""
-        return Draft(self, f"{parent}/{uuid.uuid4().hex}")
 
+class Draft(Folder):
+    """A new subfolder under a name that this run makes up. It is the only kind of folder that the library removes."""
 
-class Draft:
-    """A folder that this run has made up, and so the only kind that the library ever removes."""
-
-    def __init__(self, folder: Folder, name: str):
-        self._folder = folder
-        self.name = name
-        self.path = folder.path(name)
+    def __init__(self, parent: Folder, below: str):
+        self.name = f"{below}/{uuid.uuid4().hex}"
+        super().__init__(parent.spark, parent.path(self.name))
 
     def discard(self) -> None:
         """Remove the folder with all that was written to it."""
-        self._folder._system.delete(self._folder._entry(self.name), True)
+        self._system.delete(self._hadoop_path(self.root), True)
+
+    def discard_on_exit(self) -> None:
+        """Have the written folder removed when the application ends."""
+        self._system.deleteOnExit(self._hadoop_path(self.root))

@@ -67,7 +67,7 @@ class VersionedTable:
 
     def draft(self) -> Draft:
         """A new folder to write to. It becomes a part of the table through `commit`."""
-        return self.folder.draft("data")
+        return Draft(self.folder, "data")
 
     def commit(self, parts: dict[str, str], schema: StructType | None = None, mark: Mark = None) -> None:
         """Make `parts`, a mapping from names to written folders, the table's whole content."""
@@ -77,7 +77,7 @@ class VersionedTable:
 
     def _write(self, df: DataFrame) -> str:
         draft = self.draft()
-        df.write.parquet(draft.path)
+        df.write.parquet(draft.root)
         return draft.name
 
     def replace(self, df: DataFrame, mark: Mark = None) -> None:
@@ -94,7 +94,7 @@ class VersionedTable:
         A replaced part for which `df` has no rows disappears.
         """
         draft = self.draft()
-        df.withColumn("part", part).write.partitionBy("part").parquet(draft.path)
+        df.withColumn("part", part).write.partitionBy("part").parquet(draft.root)
         prefix = f"{draft.name}/part="
         written = {name.removeprefix(prefix): name for name in self.folder.children(draft.name) if name.startswith(prefix)}
         kept = {name: folder for name, folder in self.version().parts.items() if only is not None and name not in only}

@@ -6,11 +6,18 @@ Nothing is held on executors alone, so a job survives the loss of any of them.
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from callpulse.sources.files import Draft, Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_results: ContextVar[list[Draft] | None] = ContextVar("scoped_results", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -25,13 +32,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path below the shared folder that no other run uses."""
+    """A path below the shared folder that no other run uses, for a job that was given no output folder."""
     return f"{shared_folder(spark)}/callpulse/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` now and cut its lineage, for a result that several steps read."""
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    """Write `df` to the shared folder now and return it as read from there, which cuts its lineage.
+
+    A written table has a known size, by which later joins are planned. A checkpoint would keep the estimate
+    of its plan, and that multiplies with every join of an iteration.
+
+    The table lasts until the surrounding `scratch_scope` ends, or else until the application does.
+    """
+    spark = df.sparkSession
+    draft = Draft(Folder(spark, shared_folder(spark)), "callpulse/scratch")
+    df.write.parquet(draft.root)
+    scoped = _scoped_results.get()
+    if scoped is None:
+        draft.discard_on_exit()
+    else:
+        scoped.append(draft)
+    return spark.read.schema(df.schema).parquet(draft.root)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard on leaving what `materialize` has written inside, so that a long-lived application stays small."""
+    drafts: list[Draft] = []
+    token = _scoped_results.set(drafts)
+    try:
+        yield
+    finally:
+        _scoped_results.reset(token)
+        for draft in drafts:
+            draft.discard()

@@ -59,7 +59,7 @@ class DeliverySessions(StreamJob):
         reach = others.groupBy("ticker").agg(
             (F.min("first_at") - self._gap).alias("earliest"), (F.max("last_at") + self._gap).alias("latest")
         )
-        near = join_lookup(spans, reach, "ticker", measure=True).where("last_at >= earliest AND first_at <= latest")
+        near = join_lookup(spans, materialize(reach), ["ticker"]).where("last_at >= earliest AND first_at <= latest")
         return near.drop("earliest", "latest")
 
     def _deliveries(self, slots: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ class GroupTopicStats(StreamJob):
         if not self.moves.exists():
             return arrived
         # A passage's best recorded row is the one that counts now, and it keeps its place in a tie.
-        recorded = with_keys(self.moves.read(), batch.select("id"), measure=True)
+        recorded = with_keys(self.moves.read(), materialize(batch.select("id").distinct()))
         rivals = arrived.unionByName(dedup_utterances(recorded).withColumn("step", F.lit(-1)))
         newcomer_wins = F.first("step").over(tag_order(ties=["step"])) == 1
         return rivals.withColumn("moves", newcomer_wins).where("moves").drop("moves")

@@ -1,5 +1,7 @@
 """Every named query against its SQL definition: on ordinary, on awkward and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from callpulse.catalog import named_queries
@@ -8,15 +10,35 @@ from tests.compare import assert_same_rows, run_sql
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
+ESTIMATED = [name for name in QUERIES if not has_definition(name)]
+
+
+@pytest.fixture(scope="module")
+def folders(data_dir, awkward_dir, empty_dir):
+    return {"ordinary": data_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(spark, folders, request):
+    """The future result of each selected case. Small queries mostly wait for planning, so several run at once."""
+
+    def run(name: str, tables: str):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(definition(name), folder))
+def test_query_matches_its_definition(results, folders, name, tables):
+    expected = run_sql(definition(name), folders[tables])
+    assert_same_rows(results[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
-def test_estimates_and_models_accept_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", ESTIMATED)
+def test_estimates_and_models_accept_empty_tables(results, name, tables):
+    assert results[name, tables].result().num_rows == 0
