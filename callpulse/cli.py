@@ -6,6 +6,7 @@ import json
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from callpulse.catalog import named_queries
@@ -17,6 +18,8 @@ from callpulse.schema import UTTERANCE_COLUMNS
 from callpulse.session import build_session
 from callpulse.sources.tables import scan_utterances
 
+_SHOWN_CHARACTERS = 60
+
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, ReportRequest]:
     if args.request:
@@ -30,7 +33,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.rows)
+        result.show(args.rows, truncate=_SHOWN_CHARACTERS)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -106,5 +109,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.action(args)
-    except ValueError as error:
+    except (ValueError, OSError, AnalysisException) as error:
         parser.error(str(error))

@@ -25,6 +25,12 @@ def named_quarter_key(year: ColumnOrName, quarter_name: ColumnOrName) -> Column:
     return F.concat(as_column(year).cast("string"), F.lit(" "), quarter_name)
 
 
+def has_sound_calendar() -> Column:
+    """Whether a row's quarter key is well formed and agrees with its calendar year and quarter; never null."""
+    agrees = F.col(PERIOD) == named_quarter_key("calendar_year", "calendar_quarter")
+    return F.coalesce(is_quarter_key() & agrees, F.lit(False))
+
+
 def quarters_of_years(first_year: ColumnOrName, last_year: ColumnOrName) -> Column:
     """The keys of all four quarters of each year in the range, as an array in time order."""
     return F.flatten(

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from callpulse.functions import ColumnOrName, as_column
 from callpulse.schema import COUNT, DEVIATION, MEAN, SCORE
 
+# The columns of `score_sums` that tell whether all scores are equal.
+EXTREMES = ("least_score", "greatest_score")
+
 
 def present(score: ColumnOrName = SCORE) -> Column:
     """The score with NaN turned into null, so that aggregates skip both."""

@@ -1,8 +1,6 @@
 """Words, digests and display forms."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,9 +23,8 @@ def used_words(text: ColumnOrName, wanted: Sequence[str]) -> Column:
 
     Only a text that contains one of them somewhere is split into words.
     """
-    wanted = [word.lower() for word in wanted]
-    lowered = F.lower(text)
-    may_match = reduce(or_, (lowered.contains(word) for word in wanted), F.lit(False))
+    wanted = [word.lower() for word in wanted if word.isalpha()]
+    may_match = F.lower(text).rlike("|".join(wanted))
     return F.array_intersect(F.lit(wanted).cast("array<string>"), words(F.when(may_match, as_column(text))))
 
 
@@ -39,6 +36,11 @@ def text_digest(text: ColumnOrName = "text") -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def plain_ticker(ticker: ColumnOrName = "ticker") -> Column:
+    """The ticker in upper case and without white space; null if nothing is left."""
+    return F.nullif(F.upper(F.regexp_replace(ticker, r"[\s\p{Z}]", "")), F.lit(""))
+
+
 def whole_number_text(number: ColumnOrName) -> Column:
     """A number as plain digits, halves going to the even neighbour; null for null, NaN and infinity."""
     return F.bround(number, 0).try_cast("decimal(38,0)").cast("string")

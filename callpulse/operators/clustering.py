@@ -1,11 +1,15 @@
-"""K-means whose result doesn't depend on how the input is ordered or partitioned, with no cluster empty."""
+"""K-means whose result doesn't depend on how the input is ordered or partitioned, with no cluster empty.
+
+Spark's own `KMeans` gives neither guarantee, and proposed company groups must not change between runs.
+"""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-_SEED_SAMPLE = 256
-_SEED_STEPS = 20
+_SEED_SAMPLE = 1024
+_SEED_TRIALS = 8
+_SEED_STEPS = 30
 _MOST_STEPS = 200
 
 
@@ -22,54 +26,72 @@ def _squared_distances(centres: np.ndarray) -> Column:
 
 def _nearest(centres: np.ndarray) -> Column:
     # The last digits of a mean depend on the order of addition, and must not decide a tie.
-    ranked = F.transform(_squared_distances(centres.round(12)), lambda gap, number: F.struct(gap, number.alias("number")))
-    return F.array_min(ranked)["number"]
+    distances = _squared_distances(centres.round(12))
+    return F.array_min(F.transform(distances, lambda gap, number: F.struct(gap, number.alias("number"))))["number"]
 
 
-def _first_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
-    """Starting centres from a small, repeatable sample of the distinct vectors, spread as in k-means++."""
-    drawn = points.select("vector").distinct().orderBy(F.xxhash64(F.lit(seed), "vector")).limit(_SEED_SAMPLE).collect()
-    sample = np.array([row["vector"] for row in drawn])
-    if len(sample) <= count:
-        return sample
+def _fit_sample(sample: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+    """The squared error and the centres of one trial on a sample, started as in k-means++."""
 
     def gaps(centres: np.ndarray) -> np.ndarray:
         return ((sample[:, None] - centres) ** 2).sum(axis=2)
 
-    random, centres = np.random.default_rng(seed), sample[:1]
+    centres = random.choice(sample, size=1)
     while len(centres) < count:
         weights = gaps(centres).min(axis=1)
         centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
     for _ in range(_SEED_STEPS):
         nearest = gaps(centres).argmin(axis=1)
-        centres = np.array([sample[nearest == i].mean(axis=0) if i in nearest else centres[i] for i in range(count)])
-    return centres
+        for cluster in np.unique(nearest):
+            centres[cluster] = sample[nearest == cluster].mean(axis=0)
+    return gaps(centres).min(axis=1).sum(), centres
 
 
-def k_means(points: DataFrame, count: int, seed: int = 0, tolerance: float = 0.005) -> DataFrame:
+def _first_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Starting centres: the best of several trials on a small, repeatable sample of the distinct vectors."""
+    vectors = points.select("vector").distinct()
+    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "vector")).limit(_SEED_SAMPLE).collect()
+    sample = np.array([row["vector"] for row in drawn])
+    if len(sample) <= count:
+        return sample
+    random = np.random.default_rng(seed)
+    trials = (_fit_sample(sample, count, random) for _ in range(_SEED_TRIALS))
+    return min(trials, key=lambda trial: trial[0])[1]
+
+
+def _summarize(points: DataFrame, cluster: Column, earlier: Column, width: int) -> list[Row]:
+    """Per non-empty `cluster`, in order: its `mean`, its `size`, and how many points have `moved` into it."""
+    summary = (
+        points.select("vector", cluster.alias("cluster"), earlier.alias("earlier"))
+        .groupBy("cluster")
+        .agg(
+            F.array(*(F.avg(F.col("vector")[axis]) for axis in range(width))).alias("mean"),
+            F.count("*").alias("size"),
+            F.count_if(F.col("cluster") != F.col("earlier")).alias("moved"),
+        )
+    )
+    return sorted(summary.collect())
+
+
+def k_means(points: DataFrame, count: int, seed: int = 0, tolerance: float = 0.01) -> DataFrame:
     """Add `cluster` and `distance` from that cluster's mean to rows with a `vector`.
 
     There are `count` clusters, or one per distinct vector if those are fewer. Each step is one aggregation
     over `points`, which should be materialized. The steps end when at most the share `tolerance` would move.
+    A cluster that runs empty starts again from the point that lies farthest from all centres.
     """
     centres = _first_centres(points, count, seed)
     if not len(centres):
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    assigned = F.lit(-1)
+    assigned = unassigned = F.lit(-1)
     for _ in range(_MOST_STEPS):
         nearest = _nearest(centres)
-        means = F.array(*(F.avg(F.col("vector")[i]) for i in range(centres.shape[1])))
-        clusters = sorted(
-            points.select("vector", nearest.alias("cluster"), assigned.alias("earlier"))
-            .groupBy("cluster")
-            .agg(means.alias("mean"), F.count("*").alias("size"), F.count_if(F.expr("cluster != earlier")).alias("moved"))
-            .collect()
-        )
+        clusters = _summarize(points, nearest, assigned, centres.shape[1])
         if len(clusters) < len(centres):
             empty = min(set(range(len(centres))) - {row["cluster"] for row in clusters})
-            centres[empty] = points.orderBy(F.array_min(_squared_distances(centres)).desc(), "vector").first()["vector"]
-            assigned = F.lit(-1)
+            farthest = points.orderBy(F.array_min(_squared_distances(centres)).desc(), "vector").first()
+            assigned, centres[empty] = unassigned, farthest["vector"]
         elif sum(row["moved"] for row in clusters) > tolerance * sum(row["size"] for row in clusters):
             assigned, centres = nearest, np.array([row["mean"] for row in clusters])
         else:

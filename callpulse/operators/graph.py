@@ -1,14 +1,17 @@
 """Following links of any length. Both operators need a logarithmic number of passes and run to the end."""
 
-from functools import reduce
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.operators.joins import join_lookup
 from callpulse.sources.workspace import materialize
 
+EDGES_PER_TASK = 500_000
+
 
 def follow_successors(links: DataFrame) -> DataFrame:
     """For one `(node, successor)` row per node, return `(node, end, hops)`: where its path ends.
@@ -42,30 +45,59 @@ def follow_successors(links: DataFrame) -> DataFrame:
 
 
 def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in `column` by their leaders, where they have one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))
     return join_lookup(df, lookup, [column], "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected `(a, b)` edges, return `(node, component)` with the lowest node of each component.
+def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """`(node, leader)`: of each node and its neighbours, the one with the lowest hash."""
+    bids = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b"))
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*bids).alias("bid"))
+    return ends.groupBy("node").agg(F.min("bid")["node"].alias("leader"))
+
+
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The distinct links between different leaders."""
+    between = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a != b")
+    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _final_leaders(edges: DataFrame) -> DataFrame:
+    """`(node, leader)` with one leader per component, for edges that are known to fit in one task."""
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ends = [batch.to_numpy().ravel() for batch in batches]
+        if not ends:
+            return
+        numbers, nodes = pd.factorize(np.concatenate(ends))
+        pairs, leader = numbers.reshape(-1, 2), np.arange(len(nodes))
+        while (pairs[:, 0] != pairs[:, 1]).any():
+            np.minimum.at(leader, pairs.max(axis=1), pairs.min(axis=1))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+            pairs = leader[pairs]
+        yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+
+    return edges.coalesce(1).mapInPandas(merge, edges.toDF("node", "leader").schema)
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For undirected `(a, b)` edges, return `(node, component, size)`, a component being named by its lowest node.
 
     In each pass every node joins the neighbour with the lowest hash, and the graph shrinks to the links
     between these leaders (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    Neighbours are only ever aggregated, so a node may have any number of them.
+    Neighbours are only ever aggregated, so a node may have any number of them. Once no more than
+    `edges_per_task` edges are left, a single task saves the remaining passes.
     """
     edges = materialize(edges.select("a", "b"))
     levels = []
-    for level in count():
-        ends = edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.least(*(F.struct(F.xxhash64(F.lit(level), end), F.col(end).alias("node")) for end in "ab")).alias("bid"),
-        )
-        leaders = materialize(ends.groupBy("node").agg(F.min("bid")["node"].alias("leader")))
-        levels.append(leaders)
-        shrunk = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a != b")
-        edges = materialize(shrunk.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        if edges.isEmpty():
-            break
-    roots = materialize(reduce(lambda upper, lower: _relabel(lower, "leader", upper), reversed(levels)))
-    names = roots.groupBy("leader").agg(F.min("node").alias("component"))
-    return join_lookup(roots, names, ["leader"]).select("node", "component")
+    while edges.count() > edges_per_task:
+        levels.append(materialize(_nearby_leaders(edges, seed=len(levels))))
+        edges = materialize(_contract(edges, levels[-1]))
+
+    roots = materialize(_final_leaders(edges))
+    for leaders in reversed(levels):
+        roots = materialize(_relabel(leaders, "leader", roots))
+    names = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return join_lookup(roots, names, ["leader"]).select("node", "component", "size")

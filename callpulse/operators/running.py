@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callpulse.operators.joins import join_lookup
 from callpulse.sources.workspace import materialize
 
 
@@ -34,4 +33,4 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, amounts: Sequ
     before = {
         f"{name}_before": F.col(f"{name}_before") + F.zeroifnull(F.sum(name).over(earlier_rows)) for name in amounts
     }
-    return join_lookup(ranges, offsets, [*keys, "_range"]).withColumns(before).drop("_range")
+    return ranges.join(offsets, [*keys, "_range"]).withColumns(before).drop("_range")

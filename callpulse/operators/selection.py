@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import is_quarter_key
 from callpulse.functions.scores import is_finite
-from callpulse.operators.joins import MANY_SALTS, join_lookup
+from callpulse.operators.joins import MANY_SALTS, attach_totals, join_lookup
 from callpulse.request import DEFAULT_THRESHOLD
 from callpulse.schema import PERIOD
 
@@ -70,6 +70,11 @@ def mark_qualifying_tags(df: DataFrame, labels: Values, threshold: float = DEFAU
     return tags.withColumn("qualifies", F.col("qualifies") & confident).drop("topic")
 
 
+def with_catalog(df: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add `catalog`, the list of the catalog's few topics, for work on a row's tags that doesn't explode them."""
+    return attach_totals(df, catalog.agg(F.collect_set("topic").alias("catalog")))
+
+
 def in_valid_quarter(df: DataFrame) -> DataFrame:
     """Keep the rows whose quarter key is well formed, as arithmetic on quarters requires."""
     return df.where(is_quarter_key())

@@ -1,4 +1,4 @@
-"""The course of a call: its summary, its questions and answers, and its stretches of high stress.
+"""The course of a call: its summary, its arc, its questions and answers, and its stretches of high stress.
 
 No window here holds a whole call, which may be of any length. Positions are first handled in blocks of
 `block_size` sequence numbers, and only what lies at the edge of a block meets the call's other blocks.
@@ -7,8 +7,9 @@ No window here holds a whole call, which may be of any length. Positions are fir
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from callpulse.functions.scores import finite, is_finite
+from callpulse.functions.scores import finite, is_finite, measures
 from callpulse.operators.dedup import first_copies
+from callpulse.operators.joins import join_lookup
 from callpulse.schema import SCORE
 
 BLOCK_SIZE = 4096
@@ -16,9 +17,10 @@ BLOCK_SIZE = 4096
 
 def call_summary(utterances: DataFrame) -> DataFrame:
     """Per call: its size, its mean and peak stress, and stress in prepared remarks and in answers."""
-    passages = first_copies(utterances.dropna(subset="id"), ["id", "sequence", "ticker", "label", "date", "speaker", SCORE])
-    score = finite()
-    placed_peak = F.min(F.when(is_finite() & F.col("sequence").isNotNull(), F.struct((-score).alias("depth"), "sequence")))
+    needed = ["id", "sequence", "ticker", "label", "date", "speaker", SCORE]
+    passages = first_copies(utterances.dropna(subset="id"), needed)
+    score, is_placed = finite(), is_finite() & F.col("sequence").isNotNull()
+    placed_peak = F.min(F.when(is_placed, F.struct((-score).alias("depth"), "sequence")))
     return passages.groupBy("id").agg(
         F.min("ticker").alias("ticker"),
         F.min("date").alias("date"),
@@ -32,6 +34,22 @@ def call_summary(utterances: DataFrame) -> DataFrame:
     )
 
 
+def call_stress_arc(utterances: DataFrame, parts: int = 10) -> DataFrame:
+    """How stress develops from the start of a call to its end: the measures per kind of passage and `call_part`.
+
+    The positions from a call's first to its last are cut into `parts` equal parts, numbered from 1.
+    """
+    placed = utterances.dropna(subset=["id", "sequence"])
+    position = F.col("sequence").cast("double")
+    extents = placed.groupBy("id").agg(F.min(position).alias("first"), F.max(position).alias("last"))
+    part = F.floor((position - F.col("first")) * parts / (F.col("last") - F.col("first") + 1)) + 1
+    return (
+        join_lookup(first_copies(placed, ["id", "sequence", "label", SCORE]), extents, ["id"])
+        .groupBy("label", part.cast("int").alias("call_part"))
+        .agg(*measures())
+    )
+
+
 def _block(sequence: Column, block_size: int) -> Column:
     return F.call_function("div", sequence, F.lit(block_size))
 
@@ -123,5 +141,6 @@ def stress_episodes(
     return (
         _join_runs(may_qualify, F.when(inside_block, first))
         .where(length >= min_length)
-        .select("id", first, last, length.alias("position_count"), (F.col("total") / length).alias("mean_score"), "peak_score")
+        .withColumns({"position_count": length, "mean_score": F.col("total") / length})
+        .select("id", first, last, "position_count", "mean_score", "peak_score")
     )

@@ -1,9 +1,9 @@
 """Telling who is who among the speakers.
 
-Spellings that differ in case, spacing, punctuation, accents or Unicode form are one name. An analyst moves
-among companies, so analysts of one name are one person; so are operators. Officers of one name at different
-companies are namesakes. Two tickers are one company if a call is filed under both, or if two officers sit
-together at both, as after a renaming.
+Spellings that differ in case, spacing, punctuation, accents, Unicode form, a form of address or in putting
+the surname first are one name. An analyst moves among companies, so analysts of one name are one person; so are
+operators. Officers of one name at different companies are namesakes. Two tickers are one company if a call is
+filed under both, or if two officers sit together at both, as after a renaming.
 """
 
 import pandas as pd
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.scores import finite, measures_of_sums, merged_sums, score_sums
+from callpulse.functions.text import plain_ticker
 from callpulse.operators.dedup import first_copies
 from callpulse.operators.graph import connected_components
 from callpulse.operators.joins import join_lookup
@@ -23,22 +24,34 @@ OFFICER = "officer"
 # The kinds of passage that show each role.
 ROLE_LABELS = {OFFICER: COMPANY_LABELS, "analyst": ("question",), "operator": ("operator",)}
 
+# Words that may stand before a name without being part of it, and words that may follow it after a comma.
+FORMS_OF_ADDRESS = ("dr", "mr", "mrs", "ms", "prof")
+NAME_SUFFIXES = ("jr", "sr", "ii", "iii", "iv")
 
-def plain_name(name: str) -> Column:
-    """A name in lower case, without accents, its words separated by single spaces."""
+_NAME_REWRITES = (
+    (r"[\p{InCombiningDiacriticalMarks}\p{Cf}'’]", ""),
+    (rf"^\s*({'|'.join(FORMS_OF_ADDRESS)})[.\s]", ""),
+    (rf"^([^,]+),(?!\s*(?:{'|'.join(NAME_SUFFIXES)})\b)([^,]+)$", "$2 $1"),
+    (r"[^\p{L}\p{M}\p{N}]+", " "),
+)
+
+
+def plain_name(spelling: str) -> Column:
+    """A name in lower case, without accents or form of address, given name first, with single spaces."""
 
     @F.pandas_udf("string")
-    def decomposed(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFKD").str.casefold()
+    def decomposed(spellings: pd.Series) -> pd.Series:
+        return spellings.str.normalize("NFKD").str.casefold()
 
-    unmarked = F.regexp_replace(decomposed(name), r"[\p{InCombiningDiacriticalMarks}\p{Cf}'’]", "")
-    return F.trim(F.regexp_replace(unmarked, r"[^\p{L}\p{M}\p{N}]+", " "))
+    name = decomposed(spelling)
+    for pattern, replacement in _NAME_REWRITES:
+        name = F.regexp_replace(name, pattern, replacement)
+    return F.trim(name)
 
 
 def _appearances(utterances: DataFrame) -> DataFrame:
-    """One row per call, ticker and spelling, with its `name` and its `place`: the plain ticker, or else the call."""
+    """One row per call, ticker and spelling, with its `place`: the plain ticker, or else the call."""
     passages = first_copies(utterances.dropna(subset="speaker"), ["id", "ticker", "label", "speaker", SCORE])
-    plain_ticker = F.nullif(F.upper(F.regexp_replace("ticker", r"[\s\p{Z}]", "")), F.lit(""))
     return (
         passages.groupBy("id", "ticker", "speaker")
         .agg(
@@ -46,24 +59,27 @@ def _appearances(utterances: DataFrame) -> DataFrame:
             *(F.count_if(F.col("label").isin(*labels)).alias(role) for role, labels in ROLE_LABELS.items()),
             *score_sums(finite()),
         )
-        .withColumn("name", plain_name("speaker"))
-        .withColumn("place", F.coalesce(plain_ticker, F.concat_ws(" ", F.lit("call"), "id")))
+        .withColumn("place", F.coalesce(plain_ticker(), F.concat_ws(" ", F.lit("call"), "id")))
     )
 
 
-def _with_roles(appearances: DataFrame) -> DataFrame:
-    """Add the `role` that a name plays most at its place, officer if in doubt."""
+def _voices(appearances: DataFrame) -> DataFrame:
+    """One row per spelling and place, with its `name` and the `role` that this name plays most there."""
+    voices = materialize(
+        appearances.groupBy("speaker", "place")
+        .agg(*(F.sum(name).alias(name) for name in ("passage_count", *ROLE_LABELS)), *merged_sums())
+        .withColumn("name", plain_name("speaker"))
+    )
     votes = (F.struct(F.sum(role), F.lit(role == OFFICER), F.lit(role).alias("role")) for role in ROLE_LABELS)
-    roles = appearances.groupBy("name", "place").agg(F.greatest(*votes)["role"].alias("role"))
-    return join_lookup(appearances, roles, ["name", "place"]).drop(*ROLE_LABELS)
+    roles = voices.groupBy("name", "place").agg(F.greatest(*votes)["role"].alias("role"))
+    return join_lookup(voices.drop(*ROLE_LABELS), roles, ["name", "place"])
 
 
 def _companies(officers: DataFrame) -> DataFrame:
-    """`(place, company)` for the places that share a call or two officers with another place.
+    """From `(id, name, place)` rows, the `company` of each place that shares a call or two officers with another.
 
     Each officer is paired only with the call's first and last officer by name, which keeps the clues linear.
     """
-    officers = officers.dropna(subset="id").select("id", "name", "place")
     colleagues = officers.groupBy("id").agg(F.array(F.min("name"), F.max("name")).alias("colleagues"))
     duos = F.transform(
         F.array_remove("colleagues", F.col("name")),
@@ -72,19 +88,14 @@ def _companies(officers: DataFrame) -> DataFrame:
     clue = F.explode(F.array_append(duos, F.col("id").cast("string"))).alias("clue")
     clues = materialize(join_lookup(officers, colleagues, ["id"]).select(F.col("place").alias("a"), clue).distinct())
     edges = join_lookup(clues, clues.groupBy("clue").agg(F.min("a").alias("b")), ["clue"]).where("a != b")
-    return connected_components(edges.select("a", "b").distinct()).toDF("place", "company")
+    return connected_components(edges.select("a", "b").distinct()).drop("size").toDF("place", "company")
 
 
-def speaker_identities(utterances: DataFrame) -> DataFrame:
-    """Who speaks under each `(id, ticker, speaker)`: `person_id`, commonest spelling, role and whole baseline."""
-    appearances = materialize(_with_roles(materialize(_appearances(utterances))))
-    is_officer = F.col("role") == OFFICER
-    scope = F.when(is_officer, F.coalesce("company", "place")).otherwise(F.col("role"))
-    resolved = materialize(
-        join_lookup(appearances, _companies(appearances.where(is_officer)), ["place"], "left").withColumn(
-            "person_id", F.concat("name", F.lit("@"), scope)
-        )
-    )
+def _with_people(voices: DataFrame, companies: DataFrame) -> DataFrame:
+    """The `person_id` and `role` of each spelling and place, with that person's commonest spelling and baseline."""
+    scope = F.when(F.col("role") == OFFICER, F.coalesce("company", "place")).otherwise(F.col("role"))
+    person_id = F.concat("name", F.lit("@"), scope)
+    resolved = join_lookup(voices, companies, ["place"], "left").withColumn("person_id", person_id)
     people = (
         resolved.groupBy("person_id", "speaker")
         .agg(F.sum("passage_count").alias("uses"), *merged_sums())
@@ -93,7 +104,18 @@ def speaker_identities(utterances: DataFrame) -> DataFrame:
         .select("person_id", "person_name", *measures_of_sums())
         .withColumnsRenamed({COUNT: "baseline_count", MEAN: "baseline_mean", DEVIATION: "baseline_std"})
     )
-    return join_lookup(resolved, people, ["person_id"]).select(
+    return join_lookup(resolved.select("speaker", "place", "role", "person_id"), people, ["person_id"])
+
+
+def speaker_identities(utterances: DataFrame) -> DataFrame:
+    """Who speaks under each `(id, ticker, speaker)`: `person_id`, commonest spelling, role and whole baseline."""
+    voice = ["speaker", "place"]
+    appearances = materialize(_appearances(utterances))
+    voices = materialize(_voices(appearances))
+    officer_names = voices.where((F.col("role") == OFFICER) & (F.col("name") != "")).select(*voice, "name")
+    officers = materialize(join_lookup(appearances.select("id", *voice).dropna(), officer_names, voice))
+    people = materialize(_with_people(voices, materialize(_companies(officers))))
+    return join_lookup(appearances, people, voice).select(
         *("id", "ticker", "speaker", "person_id", "person_name", "role", "passage_count"),
         F.try_divide("score_sum", COUNT).alias("mean_score"),
         *("baseline_count", "baseline_mean", "baseline_std"),

@@ -11,6 +11,11 @@ def call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.call_summary(read_utterances(spark, data_dir))
 
 
+def call_stress_arc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stress in each tenth of a call, per kind of passage."""
+    return flow.call_stress_arc(read_utterances(spark, data_dir))
+
+
 def question_answer_stress(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stressed the answers are that each questioner draws."""
     return flow.question_answer_stress(read_utterances(spark, data_dir))

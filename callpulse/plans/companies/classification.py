@@ -9,6 +9,8 @@ from callpulse.plans.companies.history import company_scores
 from callpulse.schema import COUNT, PERIOD
 from callpulse.sources.workspace import materialize
 
+_BEFORE_ANY_DAY = -(2**31)
+
 
 def _classified_sums(scores: DataFrame, companies: DataFrame, *keys: str) -> DataFrame:
     """`score_sums` per ticker, date and `keys`, with the `sector` and `industry` valid on that date.
@@ -20,8 +22,8 @@ def _classified_sums(scores: DataFrame, companies: DataFrame, *keys: str) -> Dat
     periods = companies.groupBy("ticker", "valid_from", "valid_to").agg(
         F.max(F.struct("valid_from", "sector", "industry")).alias("period")
     )
-    date = F.col("date")
-    covers = (F.coalesce("valid_from", date) <= date) & (F.col("valid_to").isNull() | (date < F.col("valid_to")))
+    day = F.col("date")
+    covers = (F.coalesce("valid_from", day) <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
     return (
         join_lookup(days, periods, ["ticker"], "left")
         .groupBy("ticker", "date", *keys)
@@ -30,6 +32,12 @@ def _classified_sums(scores: DataFrame, companies: DataFrame, *keys: str) -> Dat
     )
 
 
+def latest_sectors(companies: DataFrame) -> DataFrame:
+    """The sectors as group listings, defined in the order of their periods, so that a ticker's latest one counts."""
+    start = F.coalesce(F.unix_date("valid_from"), F.lit(_BEFORE_ANY_DAY))
+    return companies.select(start.alias("group_no"), F.col("sector").alias("group_name"), "ticker").dropna()
+
+
 def sector_trend(detail: DataFrame, companies: DataFrame, catalog: DataFrame) -> DataFrame:
     """The measures per sector, topic family and quarter. Unclassified passages form the null sector."""
     families = catalog.select(F.col("topic").alias("topics"), "topic_family")

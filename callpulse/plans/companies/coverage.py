@@ -1,10 +1,13 @@
 """Peer groups from analyst coverage: companies that the same analysts question belong together.
 
-Pairing the companies of each analyst would explode on an analyst who follows a large share of the market.
-So the widest analysts are kept out of the pairing. Companies with the same wide analysts form a class, and
-links among classes are counted from the class sizes. The result is exact wherever the line is drawn.
+Pairing the companies of each analyst would explode on one who follows a large share of the market. So analysts
+are split by their reach at the square root of the number of coverage rows. There are few *wide* ones, and they
+are kept out of the pairing: companies with the same wide analysts form a class, and the links within and between
+classes are counted from the class sizes. The result is exact wherever the line is drawn.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +15,6 @@ from callpulse.operators.graph import connected_components
 from callpulse.operators.joins import join_lookup
 from callpulse.sources.workspace import materialize
 
-# Bounds the list of wide analysts that a company carries. Any further ones are paired like narrow ones.
-_MOST_WIDE_ANALYSTS = 10_000
-
 
 def _side(df: DataFrame, side: str, *shared: str) -> DataFrame:
     return df.withColumnsRenamed({name: f"{name}_{side}" for name in df.columns if name not in shared})
@@ -24,8 +24,18 @@ def _wide_in_common() -> Column:
     return F.size(F.array_intersect("wide_a", "wide_b"))
 
 
+def _coverage(utterances: DataFrame, wide_above: int | None) -> DataFrame:
+    """The distinct `(ticker, analyst)` of all tickers, with the `reach` of an analyst who is wide."""
+    analyst = F.when(F.col("label") == "question", F.col("speaker")).alias("analyst")
+    coverage = materialize(utterances.dropna(subset="ticker").select("ticker", analyst).distinct())
+    if wide_above is None:
+        wide_above = math.isqrt(coverage.count())
+    reach = coverage.dropna().groupBy("analyst").agg(F.count("*").alias("reach"))
+    return join_lookup(coverage, materialize(reach.where(F.col("reach") > wide_above)), ["analyst"], "left")
+
+
 def _links_through_narrow(narrow: DataFrame, companies: DataFrame, min_shared: int) -> DataFrame:
-    """The linked `(ticker_a, ticker_b)` pairs whose wide analysts alone would not link them."""
+    """`(ticker, neighbour, links)` for both ends of each link that the wide analysts alone would not make."""
     pairs = (
         _side(narrow, "a", "analyst")
         .join(_side(narrow, "b", "analyst"), "analyst")
@@ -36,10 +46,15 @@ def _links_through_narrow(narrow: DataFrame, companies: DataFrame, min_shared: i
     for side in "ab":
         pairs = join_lookup(pairs, _side(companies, side), [f"ticker_{side}"])
     wide = _wide_in_common()
-    return pairs.where((wide < min_shared) & (wide + F.col("narrow_in_common") >= min_shared))
+    linked = pairs.where((wide < min_shared) & (wide + F.col("narrow_in_common") >= min_shared))
+    return linked.select(
+        F.explode(F.array("ticker_a", "ticker_b")).alias("ticker"),
+        F.col("ticker_a").alias("neighbour"),
+        F.lit(1).alias("links"),
+    )
 
 
-def _links_between_classes(classes: DataFrame, min_shared: int) -> DataFrame:
+def _linked_classes(classes: DataFrame, min_shared: int) -> DataFrame:
     """The ordered pairs of linked classes, each class being linked to itself too.
 
     Lists run from the least to the most followed analyst. Two lists with `min_shared` entries in common must
@@ -55,46 +70,35 @@ def _links_between_classes(classes: DataFrame, min_shared: int) -> DataFrame:
     )
 
 
-def analyst_peer_groups(utterances: DataFrame, min_shared: int = 3, wide_above: int = 64) -> DataFrame:
+def _links_through_wide(companies: DataFrame, min_shared: int) -> DataFrame:
+    """`(ticker, neighbour, links)` rows that stand for all links among companies with enough wide analysts.
+
+    Each company is tied to the head of its class and carries its whole count. The heads tie the classes together.
+    """
+    classes = materialize(companies.groupBy("wide").agg(F.min("ticker").alias("head"), F.count("*").alias("members")))
+    linked = materialize(_linked_classes(classes, min_shared))
+    counts = linked.groupBy(F.col("head_a").alias("head")).agg((F.sum("members_b") - 1).alias("links"))
+    members = join_lookup(companies, classes.join(counts, "head"), ["wide"]).select("ticker", "head", "links")
+    return members.union(linked.select("head_a", "head_b", F.lit(0)))
+
+
+def analyst_peer_groups(utterances: DataFrame, min_shared: int = 3, wide_above: int | None = None) -> DataFrame:
     """Link companies that share `min_shared` analysts, and give each its group, the group's size and its links.
 
-    An analyst who questions more than `wide_above` companies is wide. This affects speed only.
+    `wide_above` overrides the reach from which an analyst counts as wide. It affects speed only.
     """
-    analyst = F.when(F.col("label") == "question", F.col("speaker")).alias("analyst")
-    coverage = materialize(utterances.dropna(subset="ticker").select("ticker", analyst).distinct())
-    wide_analysts = (
-        coverage.dropna()
-        .groupBy("analyst")
-        .agg(F.count("*").alias("reach"))
-        .where(F.col("reach") > wide_above)
-        .orderBy(F.desc("reach"), "analyst")
-        .limit(_MOST_WIDE_ANALYSTS)
-    )
-    coverage = coverage.join(F.broadcast(wide_analysts), "analyst", "left")
-    is_wide = F.col("reach").isNotNull()
+    coverage, is_wide = _coverage(utterances, wide_above), F.col("reach").isNotNull()
     wide = F.sort_array(F.collect_list(F.when(is_wide, F.struct("reach", "analyst"))))["analyst"]
     companies = materialize(coverage.groupBy("ticker").agg(wide.alias("wide")))
-    narrow = coverage.where(~is_wide).select("ticker", "analyst")
-    pair_links = materialize(_links_through_narrow(narrow, companies, min_shared).select("ticker_a", "ticker_b"))
 
-    edges = pair_links
-    link_counts = pair_links.select(F.explode(F.array("ticker_a", "ticker_b")).alias("ticker"), F.lit(1).alias("links"))
+    # A tie to itself keeps a company without links in the result.
+    ties = companies.select("ticker", F.col("ticker").alias("neighbour"), F.lit(0).alias("links"))
+    ties = ties.union(_links_through_narrow(coverage.where(~is_wide).drop("reach"), companies, min_shared))
     widely_followed = companies.where(F.size("wide") >= min_shared)
     if not widely_followed.isEmpty():
-        classes = materialize(
-            widely_followed.groupBy("wide").agg(F.min("ticker").alias("head"), F.count("*").alias("members"))
-        )
-        class_links = materialize(_links_between_classes(classes, min_shared))
-        reach = class_links.groupBy(F.col("head_a").alias("head")).agg((F.sum("members_b") - 1).alias("links"))
-        members = join_lookup(widely_followed, classes.join(reach, "head"), ["wide"])
-        edges = edges.union(members.select("ticker", "head")).union(class_links.select("head_a", "head_b"))
-        link_counts = link_counts.union(members.select("ticker", "links"))
-
-    components = connected_components(edges.toDF("a", "b")).withColumnRenamed("node", "ticker")
-    grouped = materialize(
-        companies.join(components, "ticker", "left")
-        .join(link_counts.groupBy("ticker").agg(F.sum("links").alias("links")), "ticker", "left")
-        .select("ticker", F.coalesce("component", "ticker").alias("peer_group"), F.zeroifnull("links").alias("link_count"))
-    )
-    sizes = grouped.groupBy("peer_group").agg(F.count("*").alias("group_size"))
-    return join_lookup(grouped, sizes, ["peer_group"]).select("ticker", "peer_group", "group_size", "link_count")
+        ties = ties.union(_links_through_wide(widely_followed, min_shared))
+    ties = materialize(ties)
+
+    groups = connected_components(ties.select(F.col("ticker").alias("a"), F.col("neighbour").alias("b")))
+    link_counts = ties.groupBy("ticker").agg(F.sum("links").alias("link_count"))
+    return groups.toDF("ticker", "peer_group", "group_size").join(link_counts, "ticker")

@@ -11,11 +11,12 @@ from callpulse.sources.workspace import materialize
 
 def topic_profiles(detail: DataFrame, min_rows: int = 20) -> DataFrame:
     """For each ticker with at least `min_rows` rows: `row_count`, and as `vector` the share of each topic."""
+    mix = F.map_from_entries(F.collect_list(F.struct("topics", "rows")))
     companies = materialize(
         detail.groupBy("ticker", "topics")
         .agg(F.count("*").alias("rows"))
         .groupBy("ticker")
-        .agg(F.sum("rows").alias("row_count"), F.map_from_entries(F.collect_list(F.struct("topics", "rows"))).alias("mix"))
+        .agg(F.sum("rows").alias("row_count"), mix.alias("mix"))
         .where(F.col("row_count") >= min_rows)
     )
     topics = companies.select(F.explode("mix")).agg(F.sort_array(F.collect_set("key")).alias("all_topics"))
@@ -26,16 +27,15 @@ def topic_profiles(detail: DataFrame, min_rows: int = 20) -> DataFrame:
 def similar_companies(detail: DataFrame, peers: int = 5) -> DataFrame:
     """Each company's `peers` closest companies, by the cosine of their topic profiles."""
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, share: total + share * share))
-    directions = (
-        topic_profiles(detail)
-        .withColumn("length", length)
-        .select(F.col("ticker").alias("key"), F.transform("vector", lambda share: share / F.col("length")).alias("vector"))
-    )
+    direction = F.transform("vector", lambda share: share / F.col("length"))
+    profiles = topic_profiles(detail).withColumn("length", length)
+    directions = profiles.select(F.col("ticker").alias("key"), direction.alias("vector"))
     return nearest_neighbours(directions, peers).withColumnRenamed("key", "ticker")
 
 
 def company_clusters(detail: DataFrame, clusters: int = 5) -> DataFrame:
     """Split the companies into `clusters` groups of like profiles, each named after its lowest ticker."""
     clustered = materialize(k_means(materialize(topic_profiles(detail)), clusters).drop("vector"))
+    # One row per cluster.
     names = clustered.groupBy("cluster").agg(F.min("ticker").alias("cluster_name"))
     return clustered.join(F.broadcast(names), "cluster").select("ticker", "row_count", "cluster_name", "distance")

@@ -45,7 +45,8 @@ def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renamed_company_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """One quarterly history per company, across all the tickers that it has had or taken over."""
-    return lineage.renamed_company_trend(read_utterances(spark, data_dir), read_table(spark, data_dir, "ticker_changes"))
+    changes = read_table(spark, data_dir, "ticker_changes")
+    return lineage.renamed_company_trend(read_utterances(spark, data_dir), changes)
 
 
 def analyst_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

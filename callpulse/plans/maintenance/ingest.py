@@ -61,4 +61,4 @@ def _add_new_lines(table: VersionedTable, lines: DataFrame) -> None:
         lines = materialize(lines.join(stored, "line_id", "left_anti").select(*lines.columns))
         if lines.isEmpty():
             return
-    table.put(uuid.uuid4().hex, lines)
+    table.append(uuid.uuid4().hex, lines)

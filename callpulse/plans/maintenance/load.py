@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callpulse.functions.quarters import is_quarter_key, named_quarter_key
+from callpulse.functions.quarters import has_sound_calendar
 from callpulse.schema import PERIOD, UTTERANCE_COLUMNS, UTTERANCES, require_schema
 from callpulse.sources.files import Draft, Folder
 from callpulse.sources.versioned import VersionedTable
@@ -12,11 +12,10 @@ LOADED = "loaded"
 
 
 def _outcome() -> Column:
-    sound_period = is_quarter_key() & (F.col(PERIOD) == named_quarter_key("calendar_year", "calendar_quarter"))
     return (
         F.when(F.col("id").isNull() | F.col("sequence").isNull(), "no_key")
         .when(F.col("ticker").isNull(), "no_ticker")
-        .when(sound_period, LOADED)
+        .when(has_sound_calendar(), LOADED)
         .otherwise("bad_period")
     )
 

@@ -25,8 +25,9 @@ def _write_with_checksum(df: DataFrame, path: str) -> str:
     """Write `df` and return a checksum of its rows that doesn't depend on their order."""
     # The hash passes over nulls, so it is also told where they are.
     row_hash = F.xxhash64(*df.columns, *(F.isnull(name) for name in df.columns))
+    totals = F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(20,0)")).alias("hash")
     seen = Observation()
-    df.observe(seen, F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(20,0)")).alias("hash")).write.parquet(path)
+    df.observe(seen, *totals).write.parquet(path)
     return f"{seen.get['rows']}:{seen.get['hash']}"
 
 

@@ -1,16 +1,18 @@
-"""Named queries that run a writing job and return what it stored.
+"""Named queries for the jobs that load, correct, summarize and publish.
 
-Each writes below `output`, by default a new folder below `spark.checkpoint.dir`.
+A job that writes returns what it stored. It writes below `output`, by default a new folder below
+`spark.checkpoint.dir`.
 """
 
-import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callpulse.plans.maintenance import load, publish, summaries
+from callpulse.plans.companies.classification import latest_sectors
+from callpulse.plans.maintenance import backfill, impact, load, publish, refresh
 from callpulse.plans.maintenance.ingest import FeedStore
 from callpulse.plans.maintenance.revisions import RevisedTable, with_tag_counts
-from callpulse.plans.standard import standard_request
+from callpulse.plans.standard import standard_facts, standard_request
 from callpulse.sources.tables import read_table, read_utterances
 from callpulse.sources.versioned import VersionedTable
 from callpulse.sources.workspace import new_folder
@@ -40,7 +42,9 @@ def utterance_table_load(
     spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
 ) -> DataFrame:
     """Store the usable passages as a catalog table by quarter, and count what was loaded and set aside."""
-    output, table = output or new_folder(spark, "load"), table or f"utterances_{uuid.uuid4().hex}"
+    output = output or new_folder(spark, "load")
+    # Unless it is named, each data folder has a table of its own, which the next load of that folder replaces.
+    table = table or f"utterances_{zlib.crc32(str(data_dir).encode()):08x}"
     load.load_utterances(read_utterances(spark, data_dir), table, output)
     return load.load_summary(spark, table, output)
 
@@ -52,18 +56,33 @@ def utterance_upsert(spark: SparkSession, data_dir: str, output: str | None = No
     return with_tag_counts(table.merged.read())
 
 
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of the standard report that the pending revisions would change."""
+    utterances, revisions = read_utterances(spark, data_dir), read_table(spark, data_dir, "utterance_revisions")
+    return impact.revision_impact(utterances, revisions, standard_request(spark, data_dir))
+
+
 def stats_incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the standard statistics if they are missing, then rewrite the quarters that revisions touch."""
     utterances, request = read_utterances(spark, data_dir), standard_request(spark, data_dir)
     store = VersionedTable(spark, output or new_folder(spark, "statistics"))
     if not store.exists():
-        summaries.build_stats(utterances, request, store)
-    summaries.refresh_stats(utterances, read_table(spark, data_dir, "utterance_revisions"), request, store)
+        refresh.build_stats(utterances, request, store)
+    refresh.refresh_stats(utterances, read_table(spark, data_dir, "utterance_revisions"), request, store)
     return store.read()
 
 
 def company_topic_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the additive summary per company, topic and quarter, year by year."""
     store = VersionedTable(spark, output or new_folder(spark, "company-topics"))
-    summaries.backfill_company_topics(read_utterances(spark, data_dir), standard_request(spark, data_dir), store)
+    backfill.backfill_company_topics(read_utterances(spark, data_dir), standard_request(spark, data_dir), store)
     return store.read()
+
+
+def regrouped_stats(spark: SparkSession, data_dir: str, summary: str | None = None) -> DataFrame:
+    """The standard statistics with companies regrouped by latest sector, from a backfill's `summary` if given."""
+    if summary:
+        sums = VersionedTable(spark, summary).read()
+    else:
+        sums = backfill.company_topic_sums(standard_facts(spark, data_dir))
+    return backfill.regroup_summary(sums, latest_sectors(read_table(spark, data_dir, "companies")))

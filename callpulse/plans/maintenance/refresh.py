@@ -1,19 +1,18 @@
-"""Stored summaries of a report: quarterly statistics that follow corrections, and additive company totals."""
+"""Stored quarterly statistics that follow corrections without being rebuilt."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import is_quarter_key
-from callpulse.functions.scores import score_sums
 from callpulse.operators.detail import detail_facts
 from callpulse.operators.joins import with_keys
-from callpulse.operators.selection import filter_quarter_range, in_valid_quarter
+from callpulse.operators.selection import filter_quarter_range
 from callpulse.operators.statistics import GROUP_AND_TOPIC, quarterly_stats
-from callpulse.plans.maintenance.revisions import apply_revisions, is_usable, upserted_rows
+from callpulse.plans.maintenance.revisions import apply_revisions, revised_calls, upserted_rows
 from callpulse.request import ReportRequest
 from callpulse.schema import PERIOD
 from callpulse.sources.versioned import VersionedTable
-from callpulse.sources.workspace import materialize, new_folder
+from callpulse.sources.workspace import materialize, scratch_scope
 
 IRREGULAR = "irregular"
 
@@ -33,46 +32,25 @@ def build_stats(utterances: DataFrame, request: ReportRequest, store: VersionedT
     _store_quarters(quarterly_stats(detail_facts(utterances, request), GROUP_AND_TOPIC), store)
 
 
-def refresh_stats(utterances: DataFrame, revisions: DataFrame, request: ReportRequest, store: VersionedTable) -> list[str]:
+def refresh_stats(
+    utterances: DataFrame, revisions: DataFrame, request: ReportRequest, store: VersionedTable
+) -> list[str]:
     """Bring statistics built from `utterances` up to date with `revisions`, and return the rewritten parts.
 
     Only the quarters in which a revised call has or had rows are recomputed. They need all rows of their
     calls, because a copy in another quarter may win a passage. All parts change in one commit.
     """
-    merged = apply_revisions(utterances, revisions)
 
     def filings(rows: DataFrame) -> DataFrame:
         return filter_quarter_range(rows, request.start, request.end).select("id", _quarter_part().alias("part"))
 
-    revised_calls = revisions.where(is_usable()).select("id")
-    touched = with_keys(filings(utterances), revised_calls).union(filings(upserted_rows(revisions)))
+    touched = with_keys(filings(utterances), revised_calls(revisions)).union(filings(upserted_rows(revisions)))
     parts = sorted(row["part"] for row in touched.select("part").distinct().collect())
-    if parts:
+    if not parts:
+        return parts
+    merged = apply_revisions(utterances, revisions)
+    with scratch_scope():
         calls = materialize(filings(merged).where(F.col("part").isin(parts)).select("id").distinct())
         facts = detail_facts(with_keys(merged, calls), request).where(_quarter_part().isin(parts))
         _store_quarters(quarterly_stats(facts, GROUP_AND_TOPIC), store, parts)
     return parts
-
-
-def backfill_company_topics(utterances: DataFrame, request: ReportRequest, store: VersionedTable) -> list[str]:
-    """Store counts and sums per ticker, topic and quarter, one year at a time, and return the years written.
-
-    Any grouping of companies can be reported by adding these rows up. The store's parts are the finished
-    years, which a later run skips. Repeats are removed across all years first, in one pass.
-    """
-    spark, year = utterances.sparkSession, F.substring(PERIOD, 1, 4)
-    summary = (
-        in_valid_quarter(detail_facts(utterances, request))
-        .where(~year.isin(list(store.version().parts)))
-        .groupBy("ticker", "topics", PERIOD)
-        .agg(F.count("*").alias("row_count"), *score_sums())
-        .drop("least_score", "greatest_score")
-    )
-    pending = VersionedTable(spark, new_folder(spark, "backfill"))
-    pending.replace_parts(summary.hint("rebalance", PERIOD), year)
-    if not store.exists():
-        store.commit({}, summary.schema)
-    years = sorted(pending.version().parts)
-    for part in years:
-        store.put(part, pending.read([part]))
-    return years

@@ -11,6 +11,9 @@ POSITION = ["id", "sequence"]
 UPSERT = "upsert"
 DELETE = "delete"
 
+# Revisions address a few percent of the rows, so their keys can be repeated this often at little cost.
+_REVISION_SALTS = 16
+
 
 def is_usable() -> Column:
     """Whether a revision has a whole position and a known kind; never null."""
@@ -18,6 +21,11 @@ def is_usable() -> Column:
     return F.coalesce(addressed & F.col("change_kind").isin(UPSERT, DELETE), F.lit(False))
 
 
+def revised_calls(revisions: DataFrame) -> DataFrame:
+    """The `id` of every usable revision."""
+    return revisions.where(is_usable()).select("id")
+
+
 def with_revision_id(utterances: DataFrame) -> DataFrame:
     """The labeled columns and `revision_id`, which is null unless an earlier merge has set it."""
     require_columns(utterances, UTTERANCE_COLUMNS)
@@ -39,7 +47,8 @@ def apply_revisions(utterances: DataFrame, revisions: DataFrame) -> DataFrame:
     """
     require_columns(revisions, REVISIONS.names, "the table of revisions")
     revised = revisions.where(is_usable()).select(*POSITION).distinct()
-    return join_lookup(with_revision_id(utterances), revised, POSITION, "left_anti").unionByName(upserted_rows(revisions))
+    untouched = join_lookup(with_revision_id(utterances), revised, POSITION, "left_anti", salts=_REVISION_SALTS)
+    return untouched.unionByName(upserted_rows(revisions))
 
 
 def with_tag_counts(merged: DataFrame) -> DataFrame:

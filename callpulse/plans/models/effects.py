@@ -1,4 +1,10 @@
-"""Separating the stress of quarters and topics from the mix of speakers."""
+"""Separating the stress of quarters and topics from the mix of speakers.
+
+A score is modelled as the overall mean plus a speaker, a topic and a quarter effect, fitted by ridge
+regression. The speakers, of whom there may be any number, are eliminated from the normal equations in one
+distributed pass. That leaves one equation per *level*, which is a selected topic or a quarter: a system that
+doesn't grow with the data and is solved exactly. Each speaker's effect then follows from that speaker's own rows.
+"""
 
 from collections.abc import Iterator
 
@@ -18,8 +24,52 @@ def _totals() -> list[Column]:
     return [F.sum("rows").alias("rows"), F.sum("scores").alias("scores")]
 
 
+def _levels(grid: pd.DataFrame) -> pd.DataFrame:
+    """`kind`, `name`, `rows` and `scores` of the topics and then the quarters. The index numbers the levels."""
+    named = grid.melt(["rows", "scores"], ["topic", "quarter"], var_name="kind", value_name="name")
+    totals = named.groupby(["kind", "name"], as_index=False).sum()
+    return totals.sort_values(["kind", "name"], ascending=[False, True], ignore_index=True)
+
+
+def _names(levels: pd.DataFrame, kind: str) -> list[str]:
+    return list(levels.loc[levels["kind"] == kind, "name"])
+
+
+def _equations(grid: pd.DataFrame, levels: pd.DataFrame, mean: float, penalty: float) -> np.ndarray:
+    """The normal equations of the levels alone, the right-hand side being the last column."""
+    topics, quarters = _names(levels, "topic"), _names(levels, "quarter")
+    shared_rows = grid.pivot(index="topic", columns="quarter", values="rows").loc[topics, quarters].fillna(0)
+    matrix = np.diag(levels["rows"] + float(penalty))
+    matrix[: len(topics), len(topics) :] = shared_rows
+    matrix[len(topics) :, : len(topics)] = shared_rows.T
+    return np.column_stack([matrix, levels["scores"] - levels["rows"] * mean])
+
+
+def _speakers(cells: DataFrame, levels: pd.DataFrame, mean: float, penalty: float) -> DataFrame:
+    """Per speaker: the totals, the `levels` spoken in with their `counts`, and both sides of the own equation."""
+    topics, quarters = _names(levels, "topic"), _names(levels, "quarter")
+    numbers = F.array(
+        F.array_position(F.lit(topics), F.col("topic")) - 1,
+        F.array_position(F.lit(quarters), F.col("quarter")) - 1 + len(topics),
+    )
+    of_topic = F.col("level") < len(topics)
+    return (
+        cells.withColumn("level", F.explode(numbers))
+        .groupBy("speaker", "level")
+        .agg(*_totals())
+        .groupBy("speaker")
+        .agg(
+            F.collect_list(F.struct("level", "rows")).alias("uses"),
+            *(F.sum(F.when(of_topic, F.col(name))).alias(name) for name in ("rows", "scores")),
+        )
+        .withColumns({"levels": F.col("uses.level"), "counts": F.col("uses.rows")})
+        .withColumns({"excess": F.col("scores") - F.col("rows") * mean, "weight": F.col("rows") + penalty})
+        .drop("uses")
+    )
+
+
 def _absorbed_by_speakers(speakers: DataFrame, size: int) -> np.ndarray:
-    """What eliminating the speakers takes from the normal equations, the right-hand side being the last column."""
+    """What eliminating the speakers takes from the `_equations`."""
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((size, size + 1))
@@ -30,18 +80,14 @@ def _absorbed_by_speakers(speakers: DataFrame, size: int) -> np.ndarray:
             total += (counts.T / batch["weight"].to_numpy()) @ np.column_stack([counts, batch["excess"]])
         yield pd.DataFrame({"entry": np.arange(total.size), "amount": total.ravel()})
 
-    sums = speakers.mapInPandas(partial_sums, "entry long, amount double").groupBy("entry").sum("amount")
+    needed = speakers.select("levels", "counts", "excess", "weight")
+    sums = needed.mapInPandas(partial_sums, "entry long, amount double").groupBy("entry").sum("amount")
     return np.array([amount for _, amount in sorted(sums.collect())]).reshape(size, size + 1)
 
 
 def speaker_adjusted_trend(detail: DataFrame, penalty: float = 5.0) -> DataFrame:
-    """The raw and the adjusted mean of every speaker, topic and quarter.
-
-    A score is modelled as the overall mean plus a speaker, a topic and a quarter effect, fitted by ridge
-    regression. The speakers, of whom there may be any number, are eliminated from the normal equations in
-    one pass. That leaves one equation per selected topic and quarter, a system small enough to solve
-    exactly; each speaker's effect then follows from that speaker's own rows.
-    """
+    """The raw and the adjusted mean of every speaker, topic and quarter; `penalty` draws effects towards zero."""
+    spark = detail.sparkSession
     cells = materialize(
         scored_in_valid_quarter(detail)
         .dropna(subset="speaker")
@@ -50,46 +96,21 @@ def speaker_adjusted_trend(detail: DataFrame, penalty: float = 5.0) -> DataFrame
     )
     grid = cells.groupBy("topic", "quarter").agg(*_totals()).toPandas()
     if grid.empty:
-        return detail.sparkSession.createDataFrame([], _RESULT)
+        return spark.createDataFrame([], _RESULT)
+
     mean = float(grid["scores"].sum() / grid["rows"].sum())
-    topics, quarters = pd.get_dummies(grid["topic"]), pd.get_dummies(grid["quarter"])
-    design = np.hstack([topics, quarters]).astype(float)
-    size = design.shape[1]
-    level_rows, level_scores = design.T @ grid["rows"], design.T @ grid["scores"]
-
-    level_numbers = F.array(
-        F.array_position(F.lit(list(topics)), F.col("topic")) - 1,
-        F.array_position(F.lit(list(quarters)), F.col("quarter")) - 1 + topics.shape[1],
-    )
-    of_topic = F.col("level") < topics.shape[1]
-    speakers = materialize(
-        cells.withColumn("level", F.explode(level_numbers))
-        .groupBy("speaker", "level")
-        .agg(*_totals())
-        .groupBy("speaker")
-        .agg(
-            F.collect_list(F.struct("level", "rows")).alias("uses"),
-            *(F.sum(F.when(of_topic, F.col(name))).alias(name) for name in ("rows", "scores")),
-        )
-        .withColumns({"levels": F.col("uses.level"), "counts": F.col("uses.rows")})
-        .withColumns({"excess": F.col("scores") - F.col("rows") * mean, "weight": F.col("rows") + penalty})
-        .drop("uses")
-    )
-    own = np.column_stack([design.T * grid["rows"].to_numpy() @ design + penalty * np.eye(size), level_scores - level_rows * mean])
-    equations = own - _absorbed_by_speakers(speakers.select("levels", "counts", "excess", "weight"), size)
+    levels = _levels(grid)
+    speakers = materialize(_speakers(cells, levels, mean, penalty))
+    equations = _equations(grid, levels, mean, penalty) - _absorbed_by_speakers(speakers, len(levels))
     effects = np.linalg.solve(equations[:, :-1], equations[:, -1])
 
-    explained = F.zip_with("levels", "counts", lambda level, rows: F.lit(effects)[level] * rows)
-    speaker_effect = (F.col("excess") - F.aggregate(explained, F.lit(0.0), lambda total, part: total + part)) / F.col("weight")
-    shared = pd.DataFrame(
-        {
-            "kind": ["topic"] * topics.shape[1] + ["quarter"] * quarters.shape[1],
-            "name": [*topics, *quarters],
-            COUNT: level_rows.astype(np.int64),
-            "raw_mean": level_scores / level_rows,
-            "adjusted_mean": mean + effects,
-        }
-    )
-    return detail.sparkSession.createDataFrame(shared, _RESULT).union(
-        speakers.select(F.lit("speaker"), "speaker", "rows", F.col("scores") / F.col("rows"), mean + speaker_effect)
-    )
+    level_means = levels.assign(raw_mean=levels["scores"] / levels["rows"], adjusted_mean=mean + effects)
+    shares = F.zip_with("levels", "counts", lambda level, rows: F.lit(effects)[level] * rows)
+    explained = F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
+    return speakers.select(
+        F.lit("speaker").alias("kind"),
+        F.col("speaker").alias("name"),
+        F.col("rows").alias(COUNT),
+        (F.col("scores") / F.col("rows")).alias("raw_mean"),
+        (mean + (F.col("excess") - explained) / F.col("weight")).alias("adjusted_mean"),
+    ).union(spark.createDataFrame(level_means.drop(columns="scores"), _RESULT))

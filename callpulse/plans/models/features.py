@@ -1,9 +1,7 @@
 """What the text models share: the split in time, and token counts over a bounded vocabulary."""
 
-from collections.abc import Callable
-
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRAIN = "train"
@@ -13,9 +11,17 @@ TEST = "test"
 FIRST_TEST_YEAR = 2021
 
 
-def token_counter(train: DataFrame, size: int) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds `features`: how often a row's `tokens` hold each of the `size` commonest in `train`."""
-    commonest = train.select(F.explode("tokens").alias("token")).groupBy("token").count().orderBy(F.desc("count"), "token")
-    vocabulary = [row["token"] for row in commonest.limit(size).collect()]
+def split_by_year(year: str, first_test_year: int) -> Column:
+    """`TEST` from `first_test_year` on, and `TRAIN` for earlier or unknown years."""
+    return F.when(F.col(year) >= first_test_year, TEST).otherwise(TRAIN)
+
+
+def token_counter(train: DataFrame, size: int) -> CountVectorizerModel:
+    """A model that adds `features`: how often a row's `tokens` hold each of the `size` commonest in `train`.
+
+    Unlike `CountVectorizer.fit`, this settles ties by the token, so every run has the same vocabulary.
+    """
+    uses = train.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    vocabulary = [row["token"] for row in uses.orderBy(F.desc("count"), "token").limit(size).collect()]
     # A model needs at least one feature, even if no text has a word.
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features").transform
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features")

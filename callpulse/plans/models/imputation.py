@@ -1,14 +1,17 @@
 """Estimating the stress of passages whose score is missing, from their wording and context."""
 
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.scores import finite
 from callpulse.functions.text import words
 from callpulse.operators.dedup import first_copies
-from callpulse.operators.joins import join_lookup
-from callpulse.plans.models.features import FIRST_TEST_YEAR, TEST, TRAIN, token_counter
+from callpulse.operators.joins import MANY_SALTS, join_lookup
+from callpulse.plans.models.features import FIRST_TEST_YEAR, TRAIN, split_by_year, token_counter
 from callpulse.schema import PASSAGE_KEY, SCORE
 from callpulse.sources.workspace import materialize
 
@@ -17,52 +20,73 @@ UNSCORED = "unscored"
 # Every weight and effect is drawn towards zero as if this many more passages had shown no effect.
 _SHRINKAGE = 10.0
 
+# There are about ten speakers to a company.
+_SPEAKER_SALTS = 8
+
 
-def _tokens() -> Column:
+def _with_tokens(passages: DataFrame) -> DataFrame:
     context = (F.concat(F.lit(f"{name}="), F.lower(F.trim(name))) for name in ("label", "title"))
-    return F.concat(words(), F.array_compact(F.array(*context)))
+    return passages.withColumn("tokens", F.concat(words(), F.array_compact(F.array(*context))))
 
 
-def _add_personal_effects(passages: DataFrame) -> DataFrame:
-    """Add to `prediction` what it misses on average in the train rows of the company, then of its speaker."""
+def _personal_effects(fitted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What `prediction` misses on average for each company, and what is then still missed for each speaker."""
     residuals = materialize(
-        passages.where(F.col("data_split") == TRAIN)
-        .groupBy("ticker", "speaker")
-        .agg(F.count("*").alias("rows"), F.sum(F.col(SCORE) - F.col("prediction")).alias("missed"))
+        fitted.groupBy("ticker", "speaker").agg(
+            F.count("*").alias("rows"), F.sum(F.col(SCORE) - F.col("prediction")).alias("missed")
+        )
     )
-    companies = residuals.groupBy("ticker").agg((F.sum("missed") / (F.sum("rows") + _SHRINKAGE)).alias("company_effect"))
-    still_missed = F.col("missed") - F.col("rows") * F.zeroifnull("company_effect")
+    effect = F.sum("missed") / (F.sum("rows") + _SHRINKAGE)
+    companies = residuals.groupBy("ticker").agg(effect.alias("company_effect"))
     speakers = (
         join_lookup(residuals, companies, ["ticker"], "left")
+        .withColumn("missed", F.col("missed") - F.col("rows") * F.zeroifnull("company_effect"))
         .groupBy("speaker")
-        .agg((F.sum(still_missed) / (F.sum("rows") + _SHRINKAGE)).alias("speaker_effect"))
-    )
-    for key, effects in (("ticker", companies), ("speaker", speakers)):
-        passages = join_lookup(passages, materialize(effects), [key], "left")
-    return passages.withColumn(
-        "prediction", F.col("prediction") + F.zeroifnull("company_effect") + F.zeroifnull("speaker_effect")
+        .agg(effect.alias("speaker_effect"))
     )
+    return materialize(companies), materialize(speakers)
 
 
-def stress_score_imputation(
-    utterances: DataFrame, first_test_year: int = FIRST_TEST_YEAR, vocabulary_size: int = 1024
-) -> DataFrame:
-    """Each distinct passage with its `data_split` and a `predicted_score`.
+@dataclass(frozen=True)
+class StressModel:
+    """A ridge regression on common words, kind of passage and job title, plus company and speaker effects.
 
-    A ridge regression on common words, kind of passage and job title is solved in one pass. Companies and
-    speakers grow with the data, so their effects are kept as tables and joined, not held in the model.
+    Companies and speakers grow with the data, so their effects are tables that get joined, not weights.
     """
-    split = F.when(finite().isNull(), UNSCORED).when(F.col("calendar_year") >= first_test_year, TEST).otherwise(TRAIN)
-    passages = materialize(
-        first_copies(utterances, [*PASSAGE_KEY, "ticker", "label", "title", "calendar_year"]).withColumn("data_split", split)
-    ).withColumn("tokens", _tokens())
+
+    counter: CountVectorizerModel
+    regression: LinearRegressionModel
+    company_effects: DataFrame
+    speaker_effects: DataFrame
+    score_range: tuple[float, float]
+
+    @classmethod
+    def fit(cls, train: DataFrame, vocabulary_size: int = 1024) -> "StressModel":
+        """Learn from one or more passages with finite scores. The regression is solved in a single pass."""
+        tokenized = _with_tokens(train)
+        counter = token_counter(tokenized, vocabulary_size)
+        examples = materialize(counter.transform(tokenized).select("ticker", "speaker", "features", SCORE))
+        rows, least, greatest = examples.agg(F.count("*"), F.min(SCORE), F.max(SCORE)).first()
+        ridge = LinearRegression(labelCol=SCORE, solver="normal", standardization=False, regParam=_SHRINKAGE / rows)
+        regression = ridge.fit(examples)
+        return cls(counter, regression, *_personal_effects(regression.transform(examples)), (least, greatest))
+
+    def predict(self, passages: DataFrame) -> DataFrame:
+        """Add `predicted_score`, which stays within the range of the scores that were learned from."""
+        estimates = self.regression.transform(self.counter.transform(_with_tokens(passages)))
+        estimates = join_lookup(estimates, self.company_effects, ["ticker"], "left", salts=MANY_SALTS)
+        estimates = join_lookup(estimates, self.speaker_effects, ["speaker"], "left", salts=_SPEAKER_SALTS)
+        score = F.col("prediction") + F.zeroifnull("company_effect") + F.zeroifnull("speaker_effect")
+        least, greatest = map(F.lit, self.score_range)
+        return estimates.select(*passages.columns, F.greatest(F.least(score, greatest), least).alias("predicted_score"))
+
+
+def stress_score_imputation(utterances: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
+    """Each distinct passage with its `data_split` and a `predicted_score`, which is null without train rows."""
+    split = F.when(finite().isNull(), UNSCORED).otherwise(split_by_year("calendar_year", first_test_year))
+    passages = first_copies(utterances, [*PASSAGE_KEY, "ticker", "label", "title", "calendar_year"])
+    passages = materialize(passages.withColumn("data_split", split))
     train = passages.where(F.col("data_split") == TRAIN)
-    rows, least, greatest = train.agg(F.count("*"), F.min(SCORE), F.max(SCORE)).first()
-    if not rows:
+    if train.isEmpty():
         return passages.select(*PASSAGE_KEY, "data_split", F.lit(None).cast("double").alias("predicted_score"))
-
-    with_features = token_counter(train, vocabulary_size)
-    regression = LinearRegression(labelCol=SCORE, solver="normal", standardization=False, regParam=_SHRINKAGE / rows)
-    predicted = _add_personal_effects(regression.fit(with_features(train)).transform(with_features(passages)))
-    within_range = F.greatest(F.least("prediction", F.lit(greatest)), F.lit(least))
-    return predicted.select(*PASSAGE_KEY, "data_split", within_range.alias("predicted_score"))
+    return StressModel.fit(train).predict(passages).select(*PASSAGE_KEY, "data_split", "predicted_score")

@@ -1,53 +1,70 @@
 """Suggesting a topic for passages without a usable tag, learned from those that have one."""
 
-from pyspark.ml.classification import NaiveBayes
+from dataclasses import dataclass
+
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.text import words
-from callpulse.operators.joins import attach_totals
-from callpulse.plans.models.features import FIRST_TEST_YEAR, TEST, TRAIN, token_counter
+from callpulse.operators.selection import with_catalog
+from callpulse.plans.models.features import FIRST_TEST_YEAR, TRAIN, split_by_year, token_counter
 from callpulse.request import DEFAULT_THRESHOLD
 from callpulse.sources.workspace import materialize
 
 UNLABELED = "unlabeled"
 
 
+@dataclass(frozen=True)
+class TopicModel:
+    """Naive Bayes over the words of a text. Its size is at most the catalog's topics times the vocabulary."""
+
+    topics: list[str]
+    counter: CountVectorizerModel
+    classifier: NaiveBayesModel
+
+    @classmethod
+    def fit(cls, train: DataFrame, vocabulary_size: int = 1 << 16) -> "TopicModel":
+        """Learn from one or more rows with `text` and `known_topic`."""
+        topics = sorted(row["known_topic"] for row in train.select("known_topic").distinct().collect())
+        topic_no = F.array_position(F.lit(topics), F.col("known_topic")) - 1.0
+        examples = train.select(words().alias("tokens"), topic_no.alias("topic_no"))
+        counter = token_counter(examples, vocabulary_size)
+        return cls(topics, counter, NaiveBayes(labelCol="topic_no", smoothing=0.1).fit(counter.transform(examples)))
+
+    def predict(self, texts: DataFrame) -> DataFrame:
+        """Add `predicted_topic` and its probability as `confidence`."""
+        judged = self.classifier.transform(self.counter.transform(texts.withColumn("tokens", words())))
+        return judged.select(
+            *texts.columns,
+            F.lit(self.topics)[F.col("prediction").cast("int")].alias("predicted_topic"),
+            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+        )
+
+
 def labeled_texts(utterances: DataFrame, catalog: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Each distinct `(id, text)` with its most confident catalog topic as `known_topic`, and its `data_split`."""
-    usable = F.filter(
-        "topics", lambda tag: tag["score"].between(DEFAULT_THRESHOLD, 1.0) & F.array_contains("catalog", tag["label"])
-    )
-    best = F.array_min(F.transform(usable, lambda tag: F.struct(-tag["score"], tag["label"].alias("label"))))
-    split = (
-        F.when(F.col("known_topic").isNull(), UNLABELED).when(F.col("last_year") >= first_test_year, TEST).otherwise(TRAIN)
-    )
+
+    def is_usable(tag: Column) -> Column:
+        return tag["score"].between(DEFAULT_THRESHOLD, 1.0) & F.array_contains("catalog", tag["label"])
+
+    ranked = F.transform(F.filter("topics", is_usable), lambda tag: F.struct(-tag["score"], tag.label.alias("label")))
+    split = F.when(F.col("known_topic").isNull(), UNLABELED).otherwise(split_by_year("last_year", first_test_year))
     return (
-        attach_totals(utterances.dropna(subset=["id", "text"]), catalog.agg(F.collect_set("topic").alias("catalog")))
+        with_catalog(utterances.dropna(subset=["id", "text"]), catalog)
         .groupBy("id", "text")
-        .agg(F.min(best)["label"].alias("known_topic"), F.max("calendar_year").alias("last_year"))
+        .agg(F.min(F.array_min(ranked))["label"].alias("known_topic"), F.max("calendar_year").alias("last_year"))
         .select("id", "text", "known_topic", split.alias("data_split"))
     )
 
 
-def topic_tagger(utterances: DataFrame, catalog: DataFrame, vocabulary_size: int = 1 << 16) -> DataFrame:
-    """`labeled_texts` with the `predicted_topic` and `confidence` of a naive Bayes model over their words.
-
-    Only the train rows shape the vocabulary and the model, whose size is at most topics times vocabulary.
-    """
-    texts = materialize(labeled_texts(utterances, catalog))
-    tokenized = texts.withColumn("tokens", words())
-    train = tokenized.where(F.col("data_split") == TRAIN)
-    topics = sorted(row["known_topic"] for row in train.select("known_topic").distinct().collect())
-    if not topics:
-        return texts.withColumns({"predicted_topic": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-
-    with_features = token_counter(train, vocabulary_size)
-    numbered = train.withColumn("topic_no", F.array_position(F.lit(topics), F.col("known_topic")) - 1.0)
-    model = NaiveBayes(labelCol="topic_no", smoothing=0.1).fit(with_features(numbered))
-    return model.transform(with_features(tokenized)).select(
-        *texts.columns,
-        F.lit(topics)[F.col("prediction").cast("int")].alias("predicted_topic"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+def topic_tagger(utterances: DataFrame, catalog: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
+    """`labeled_texts` with the predictions of a `TopicModel` of the train rows; null if there are none."""
+    texts = materialize(labeled_texts(utterances, catalog, first_test_year))
+    train = texts.where(F.col("data_split") == TRAIN)
+    if train.isEmpty():
+        unknown = F.lit(None)
+        return texts.withColumns({"predicted_topic": unknown.cast("string"), "confidence": unknown.cast("double")})
+    return TopicModel.fit(train).predict(texts)

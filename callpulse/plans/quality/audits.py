@@ -73,7 +73,8 @@ def call_integrity_audit(utterances: DataFrame) -> DataFrame:
 
     Passages, positions and tickers are counted as grouping sets, so the rows of a large call stay spread out.
     """
-    kind = F.when(F.grouping("sequence") == 0, "position").when(F.grouping("ticker") == 0, "ticker").otherwise("passage")
+    by_position, by_ticker = F.grouping("sequence") == 0, F.grouping("ticker") == 0
+    kind = F.when(by_position, "position").when(by_ticker, "ticker").otherwise("passage")
     values = (
         digest_texts(utterances.dropna(subset="id"))
         .groupingSets([PASSAGE_KEY, ("id", "sequence"), ("id", "ticker")], *PASSAGE_KEY, "sequence", "ticker")

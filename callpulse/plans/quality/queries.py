@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callpulse.plans.quality import audits, sensitivity
+from callpulse.plans.quality import audits, continuity, repairs, sensitivity
 from callpulse.plans.standard import standard_facts, standard_request
 from callpulse.sources.tables import read_table, read_utterances
 
@@ -27,6 +27,36 @@ def call_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.call_integrity_audit(read_utterances(spark, data_dir))
 
 
+def calendar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows with flawed calendar columns, each with the quarter that it most likely belongs to."""
+    return repairs.calendar_repairs(read_utterances(spark, data_dir))
+
+
+def topic_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels outside the catalog, each with the topic of which it may be a misspelling."""
+    return repairs.topic_label_repairs(read_utterances(spark, data_dir), read_table(spark, data_dir, "topic_catalog"))
+
+
+def ticker_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The misspelt tickers whose rows their company's group misses."""
+    return repairs.ticker_variants(read_utterances(spark, data_dir), read_table(spark, data_dir, "group_members"))
+
+
+def call_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of quarters for which a company's calls are missing."""
+    return continuity.call_gaps(read_utterances(spark, data_dir))
+
+
+def classification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a company has several classifications, or none between two others."""
+    return continuity.classification_audit(read_table(spark, data_dir, "companies"))
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distribution of each quarter's scores has moved from that of the year before."""
+    return continuity.score_drift(read_utterances(spark, data_dir))
+
+
 def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows survive each stage of the standard report."""
     return sensitivity.selection_funnel(read_utterances(spark, data_dir), standard_request(spark, data_dir))

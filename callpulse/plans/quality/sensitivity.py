@@ -44,7 +44,9 @@ def selection_funnel(utterances: DataFrame, request: ReportRequest) -> DataFrame
     return first.unionByName(last).select(number.alias("stage_no"), "stage", "row_count")
 
 
-def threshold_sweep(utterances: DataFrame, request: ReportRequest, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
+def threshold_sweep(
+    utterances: DataFrame, request: ReportRequest, thresholds: Sequence[float] = THRESHOLDS
+) -> DataFrame:
     """Each topic's volume and stress under each threshold, repeats being removed anew for each.
 
     A passage crosses the shuffle once, carrying its best tag for every threshold.

@@ -4,15 +4,15 @@ A theme is a family of words that are used together, and far more in passages wi
 tag than in the others. The number of themes follows from the data.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callpulse.functions.scores import finite
 from callpulse.functions.text import distinct_words, text_digest
 from callpulse.operators.dedup import first_copies
 from callpulse.operators.graph import follow_successors
-from callpulse.operators.joins import attach_totals, join_lookup
-from callpulse.operators.selection import in_valid_quarter
+from callpulse.operators.joins import join_lookup
+from callpulse.operators.selection import in_valid_quarter, with_catalog
 from callpulse.request import DEFAULT_THRESHOLD
 from callpulse.schema import PERIOD, SCORE
 from callpulse.sources.workspace import materialize
@@ -31,9 +31,12 @@ SHOWN_WORDS = 8
 
 def _passages(utterances: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct passages with a text, and whether any copy is `covered` by a confident catalog tag."""
-    covered = F.exists("topics", lambda tag: (tag["score"] >= DEFAULT_THRESHOLD) & F.array_contains("catalog", tag["label"]))
-    rows = attach_totals(utterances.dropna(subset="text"), catalog.agg(F.collect_set("topic").alias("catalog")))
-    return first_copies(rows, ["text", "ticker", PERIOD, SCORE], covered=F.count_if(covered) > 0)
+
+    def covers(tag: Column) -> Column:
+        return (tag["score"] >= DEFAULT_THRESHOLD) & F.array_contains("catalog", tag["label"])
+
+    rows = with_catalog(utterances.dropna(subset="text"), catalog).withColumn("covered", F.exists("topics", covers))
+    return first_copies(rows, ["text", "ticker", PERIOD, SCORE], covered=F.count_if("covered") > 0)
 
 
 def _novel_uses(passages: DataFrame) -> DataFrame:
@@ -50,8 +53,9 @@ def _novel_uses(passages: DataFrame) -> DataFrame:
         .where((F.col("texts") >= MIN_TEXTS) & (rate * all_covered >= MIN_NOVELTY * (F.col("covered_texts") + 1)))
         .select("word", "texts", rate.alias("rate"))
     )
-    uses = texts.where("NOT covered").select(text_digest().alias("digest"), "text").withColumn("word", F.explode(distinct_words()))
-    return materialize(join_lookup(uses.drop("text"), materialize(novel), ["word"]))
+    uncovered = texts.where("NOT covered").withColumn("digest", text_digest())
+    uses = uncovered.select("digest", F.explode(distinct_words()).alias("word"))
+    return materialize(join_lookup(uses, materialize(novel), ["word"]))
 
 
 def _theme_words(uses: DataFrame) -> DataFrame:
@@ -74,7 +78,7 @@ def _theme_words(uses: DataFrame) -> DataFrame:
         .groupBy(F.col("word").alias("node"), "texts")
         .agg(F.max(F.when(convincing, F.struct("votes", "lead")))["lead"]["word"].alias("successor"))
     )
-    members = follow_successors(links).join(links, "node").select(F.col("node").alias("word"), F.col("end").alias("theme"), "texts")
+    members = follow_successors(links).join(links, "node").select("node", "end", "texts").toDF("word", "theme", "texts")
     place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("texts"), F.desc("word")))
     themes = (
         members.withColumn("place", place)
@@ -101,7 +105,7 @@ def topic_discovery(utterances: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("digest")
         .agg(F.min(F.struct(-F.col("used"), "theme", "keywords")).alias("best"))
     )
-    uncovered = in_valid_quarter(passages.where("NOT covered")).select(text_digest().alias("digest"), "ticker", PERIOD, SCORE)
+    uncovered = in_valid_quarter(passages.where("NOT covered")).withColumn("digest", text_digest())
     return (
         join_lookup(uncovered, text_themes, ["digest"])
         .groupBy("best.theme", "best.keywords", PERIOD)

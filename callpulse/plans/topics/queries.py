@@ -27,9 +27,9 @@ def approx_topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.approx_topic_reach(read_utterances(spark, data_dir), read_table(spark, data_dir, "topic_catalog"))
 
 
-def keyword_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly volume and stress of passages on shortage, layoffs, restructuring and impairment."""
-    return wording.keyword_trend(read_utterances(spark, data_dir))
+def keyword_trend(spark: SparkSession, data_dir: str, keywords: str = " ".join(wording.KEYWORDS)) -> DataFrame:
+    """Quarterly volume and stress of the passages that use one of the space-separated `keywords`."""
+    return wording.keyword_trend(read_utterances(spark, data_dir), keywords.split())
 
 
 def stress_words(spark: SparkSession, data_dir: str) -> DataFrame:

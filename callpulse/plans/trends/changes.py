@@ -23,6 +23,29 @@ def trend_changes(detail: DataFrame) -> DataFrame:
     return cells.withColumns({"qoq_change": change(1), "yoy_change": change(4)})
 
 
+def like_for_like_trend(detail: DataFrame) -> DataFrame:
+    """Each group's quarterly change among the companies that have scores in both quarters, and its running total.
+
+    A pooled mean also moves when companies join, leave or talk more. This is the plain mean of the matched
+    companies' own changes, so it moves only when they do. A quarter without a match adds nothing to the total.
+    """
+    quarter_before = Window.partitionBy("group_name", "ticker").orderBy(quarter_number()).rangeBetween(-1, -1)
+    so_far = Window.partitionBy("group_name").orderBy(PERIOD)
+    return (
+        scored_in_valid_quarter(detail)
+        .groupBy("group_name", "ticker", PERIOD)
+        .agg(F.avg(SCORE).alias("mean"))
+        .withColumn("change", F.col("mean") - F.max("mean").over(quarter_before))
+        .groupBy("group_name", PERIOD)
+        .agg(
+            F.count("*").alias("ticker_count"),
+            F.count("change").alias("matched_count"),
+            F.avg("change").alias("mean_change"),
+        )
+        .withColumn("total_change", F.zeroifnull(F.sum("mean_change").over(so_far)))
+    )
+
+
 def rolling_trend(detail: DataFrame, quarters: int = 4) -> DataFrame:
     """The measures of each group and topic over the trailing `quarters`, from its first to its last quarter.
 

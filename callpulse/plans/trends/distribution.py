@@ -92,8 +92,10 @@ def robust_topic_trend(detail: DataFrame, limit: float = 1.0) -> DataFrame:
     surplus_above = F.col("entered_total") - F.col("entered_before") - F.col("left_before")
     pull = surplus_above * limit + F.col("near_sum_before")
     zero = F.least(F.try_divide(pull, near), level)
-    crossing = F.min_by(zero, F.when((pull <= near * level) | (F.col("left_before") + F.col("left") == F.col("left_total")), level))
+    is_last = F.col("left_before") + F.col("left") == F.col("left_total")
+    crossing = F.min_by(zero, F.when((pull <= near * level) | is_last, level))
 
+    # A piece is flat at zero if no score is near and as many lie above it as below.
     ends_flat = (near == 0) & (surplus_above == 0)
     starts_flat = (near + F.col("entered") == F.col("left")) & (surplus_above == F.col("entered") + F.col("left"))
     flat_middle = (F.max(F.when(starts_flat, level)) + F.max(F.when(ends_flat, level))) / 2

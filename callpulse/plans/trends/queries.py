@@ -26,6 +26,11 @@ def trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.trend_changes(standard_facts(spark, data_dir))
 
 
+def like_for_like_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's quarterly change in stress among the same companies, and its running total."""
+    return changes.like_for_like_trend(standard_facts(spark, data_dir))
+
+
 def rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics over the trailing four quarters, per group and topic."""
     return changes.rolling_trend(standard_facts(spark, data_dir))

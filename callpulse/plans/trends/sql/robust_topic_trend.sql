@@ -15,5 +15,7 @@ WITH bends AS (
 )
 SELECT topics, calendar_year_quarter, "count", mean_score,
        coalesce(at_zero, below + (above - below) * pull_below / (pull_below - pull_above)) AS robust_mean
-FROM (SELECT topics, calendar_year_quarter, count(*) AS "count", avg(score) AS mean_score FROM quarter_scores GROUP BY ALL)
+FROM (
+    SELECT topics, calendar_year_quarter, count(*) AS "count", avg(score) AS mean_score FROM quarter_scores GROUP BY ALL
+)
 JOIN around USING (topics, calendar_year_quarter)

@@ -30,6 +30,10 @@ def measure_tag(measure: str) -> str:
     return MEASURE_TAGS[measure]
 
 
+def _is_list_of_names(values: object) -> bool:
+    return isinstance(values, list | tuple | set) and all(isinstance(value, str | None) for value in values)
+
+
 @dataclass(frozen=True)
 class ReportRequest:
     """The parameters of one report, checked when the request is made.
@@ -67,12 +71,12 @@ class ReportRequest:
             raise ValueError(f"unknown grouping {self.grouping!r}; choose one of {', '.join(GROUPINGS)}")
         if isinstance(self.groups, DataFrame):
             require_columns(self.groups, ("group_no", "group_name", "ticker"), "the table of groups")
-        elif any(isinstance(tickers, str) for _, tickers in self.groups):
-            raise ValueError("the tickers of a group must be a list, not one string")
+        elif not all(_is_list_of_names(tickers) for _, tickers in self.groups):
+            raise ValueError("the tickers of a group must be a list of strings")
         if isinstance(self.topics, DataFrame):
             require_columns(self.topics, ("topic",), "the table of topics")
-        elif isinstance(self.topics, str):
-            raise ValueError("the topics must be a list, not one string")
+        elif not _is_list_of_names(self.topics):
+            raise ValueError("the topics must be a list of strings")
 
     @classmethod
     def from_dict(cls, settings: Mapping[str, Any]) -> "ReportRequest":
@@ -83,5 +87,9 @@ class ReportRequest:
         missing = [name for name in ("groups", "topics", "start", "end") if settings.get(name) is None]
         if missing:
             raise ValueError(f"the request lacks the settings: {', '.join(missing)}")
-        groups = [(group.get("name", ""), group.get("tickers", [])) for group in settings["groups"]]
-        return cls(**{**settings, "groups": groups})
+        groups = settings["groups"]
+        if not isinstance(groups, list) or not all(isinstance(group, Mapping) for group in groups):
+            raise ValueError('the groups must be a list of {"name": ..., "tickers": [...]}')
+        named = [(group.get("name", ""), group.get("tickers", [])) for group in groups]
+        given = {name: value for name, value in settings.items() if value is not None}
+        return cls(**{**given, "groups": named})

@@ -54,4 +54,5 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     decoded = (F.when(F.col("status") == ACCEPTED, value).alias(name) for name, value in values.items())
-    return lines.withColumn("_envelope", envelope).withColumn("status", status).select(*lines.columns, "status", *decoded)
+    judged = lines.withColumn("_envelope", envelope).withColumn("status", status)
+    return judged.select(*lines.columns, "status", *decoded)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from callpulse.sources.files import Draft, Folder
 
 WHOLE = "whole"
+MOST_PARTS = 32
 
 Mark = int | str | None
 
@@ -65,6 +66,10 @@ class VersionedTable:
         folders = [self.folder.path(version.parts[part]) for part in (version.parts if parts is None else parts)]
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
 
+    def sizes(self) -> dict[str, int]:
+        """The stored bytes of each part."""
+        return {part: self.folder.size(folder) for part, folder in self.version().parts.items()}
+
     def draft(self) -> Draft:
         """A new folder to write to. It becomes a part of the table through `commit`."""
         return Draft(self.folder, "data")
@@ -84,9 +89,18 @@ class VersionedTable:
         """Make `df` the table's whole content."""
         self.commit({WHOLE: self._write(df)}, df.schema, mark)
 
-    def put(self, part: str, df: DataFrame, mark: Mark = None) -> None:
-        """Add `df` as a part, or replace the part of that name; repeating the call doubles nothing."""
-        self.commit({**self.version().parts, part: self._write(df)}, df.schema, mark)
+    def put(self, part: str, df: DataFrame, mark: Mark = None, instead_of: Collection[str] = ()) -> None:
+        """Make `df` a part. It replaces the part of that name and the parts `instead_of`."""
+        kept = {name: folder for name, folder in self.version().parts.items() if name not in instead_of}
+        self.commit(kept | {part: self._write(df)}, df.schema, mark)
+
+    def append(self, part: str, df: DataFrame, most_parts: int = MOST_PARTS) -> None:
+        """`put` for a table that keeps gaining parts. At `most_parts`, the smaller half is first merged into one."""
+        if len(self.version().parts) >= most_parts:
+            sizes = self.sizes()
+            smaller = sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1]
+            self.put(f"before-{part}", self.read(smaller), instead_of=smaller)
+        self.put(part, df)
 
     def replace_parts(self, df: DataFrame, part: Column, only: Collection[str] | None = None) -> None:
         """Split `df` by `part`, whose values are letters and digits, and replace all parts or `only` these.
@@ -96,7 +110,8 @@ class VersionedTable:
         draft = self.draft()
         df.withColumn("part", part).write.partitionBy("part").parquet(draft.root)
         prefix = f"{draft.name}/part="
-        written = {name.removeprefix(prefix): name for name in self.folder.children(draft.name) if name.startswith(prefix)}
+        folders = [name for name in self.folder.children(draft.name) if name.startswith(prefix)]
+        written = {folder.removeprefix(prefix): folder for folder in folders}
         kept = {name: folder for name, folder in self.version().parts.items() if only is not None and name not in only}
         self.commit(kept | written, df.schema)
 

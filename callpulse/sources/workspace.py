@@ -36,7 +36,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/callpulse/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write `df` to the shared folder now and return it as read from there, which cuts its lineage.
 
     A written table has a known size, by which later joins are planned. A checkpoint would keep the estimate
@@ -46,7 +46,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     draft = Draft(Folder(spark, shared_folder(spark)), "callpulse/scratch")
-    df.write.parquet(draft.root)
+    df.write.parquet(draft.root, partitionBy=partition_by)
     scoped = _scoped_results.get()
     if scoped is None:
         draft.discard_on_exit()

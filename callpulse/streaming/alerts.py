@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.scores import is_finite
 from callpulse.operators.dedup import digest_texts
-from callpulse.operators.joins import with_keys
 from callpulse.operators.selection import Values, filter_tickers
 from callpulse.schema import PASSAGE_KEY, SCORE
-from callpulse.sources.versioned import VersionedTable
-from callpulse.streaming.job import StreamJob, batch_part
-from callpulse.streaming.upserts import UpsertTable
+from callpulse.streaming.job import StreamJob
+from callpulse.streaming.sinks import AppendTable, UpsertTable
 
 _CALL = ["id", "ticker"]
 
@@ -29,7 +27,7 @@ class StressAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, watched: Values, level: float = 3.5, passages: int = 3):
         super().__init__(spark, folder)
         self.watched, self.level, self.passages = watched, level, passages
-        self.sightings = VersionedTable(spark, f"{folder}/sightings")
+        self.sightings = AppendTable(spark, f"{folder}/sightings")
         self.table = UpsertTable(spark, f"{folder}/table", _CALL)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -37,9 +35,8 @@ class StressAlerts(StreamJob):
         return filter_tickers(digest_texts(stressed).select(*PASSAGE_KEY, "ticker", "created_at"), self.watched)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        part = batch_part(batch_id)
-        self.sightings.put(part, _first_sightings(batch))
-        touched = with_keys(self.sightings.read(), self.sightings.read([part]).select(*_CALL))
+        arrived = self.sightings.append(_first_sightings(batch), batch_id)
+        touched = self.sightings.find(arrived.select(*_CALL))
         self.table.upsert(self._alerts(_first_sightings(touched)), batch_id)
 
     def read(self) -> DataFrame:

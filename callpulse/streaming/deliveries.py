@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callpulse.operators.joins import join_lookup
-from callpulse.sources.versioned import VersionedTable
 from callpulse.sources.workspace import materialize
-from callpulse.streaming.job import StreamJob, batch_part
-from callpulse.streaming.upserts import UpsertTable
+from callpulse.streaming.job import StreamJob
+from callpulse.streaming.sinks import AppendTable, UpsertTable
 
 _DELIVERY = ["ticker", "first_at"]
 
@@ -23,7 +22,7 @@ class DeliverySessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
         self.gap_minutes = gap_minutes
-        self.slots = VersionedTable(spark, f"{folder}/slots")
+        self.slots = AppendTable(spark, f"{folder}/slots")
         self.table = UpsertTable(spark, f"{folder}/table", _DELIVERY)
         self._gap = F.make_dt_interval(mins=F.lit(gap_minutes))
 
@@ -33,10 +32,8 @@ class DeliverySessions(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.holds(batch_id):
             return
-        part = batch_part(batch_id)
-        self.slots.put(part, self._slots_of(batch))
-        arrived = self.slots.read([part])
-        if not self.table.storage.exists():
+        arrived = self.slots.append(self._slots_of(batch), batch_id)
+        if not self.table.exists():
             self.table.upsert(self._deliveries(arrived), batch_id)
             return
         reached = materialize(self._near(self.table.read(), arrived))
@@ -56,10 +53,11 @@ class DeliverySessions(StreamJob):
 
     def _near(self, spans: DataFrame, others: DataFrame) -> DataFrame:
         """The `spans` that come within the gap of the time which the same company's `others` stretch over."""
-        reach = others.groupBy("ticker").agg(
-            (F.min("first_at") - self._gap).alias("earliest"), (F.max("last_at") + self._gap).alias("latest")
-        )
-        near = join_lookup(spans, materialize(reach), ["ticker"]).where("last_at >= earliest AND first_at <= latest")
+        earliest, latest = F.min("first_at") - self._gap, F.max("last_at") + self._gap
+        reach = materialize(others.groupBy("ticker").agg(earliest.alias("earliest"), latest.alias("latest")))
+        # The bound for all companies together lets the scan skip the files of older batches.
+        recent = spans.where(F.col("last_at") >= reach.agg(F.min("earliest")).scalar())
+        near = join_lookup(recent, reach, ["ticker"]).where("last_at >= earliest AND first_at <= latest")
         return near.drop("earliest", "latest")
 
     def _deliveries(self, slots: DataFrame) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from callpulse.schema import UTTERANCES
+from callpulse.sources.workspace import scratch_scope
+from callpulse.streaming.sinks import UpsertTable
 
 FILES_PER_BATCH = 1000
 
@@ -17,11 +19,6 @@ _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def batch_part(batch_id: int) -> str:
-    """The name of the part that holds a micro-batch's rows. Storing the batch again replaces that part."""
-    return f"batch-{batch_id:012d}"
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let a query that starts now keep its state in RocksDB, unless the session names a state store."""
@@ -71,7 +68,7 @@ class StreamJob(ABC):
             self.prepare(arrivals)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _state_on_disk(self.spark):
@@ -81,3 +78,24 @@ class StreamJob(ABC):
         """Process the files of `inbox` that are new, and return the result."""
         self.start(self.arrivals(inbox, files_per_batch)).awaitTermination()
         return self.read()
+
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.store(batch, batch_id)
+
+
+class KeyedAggregate(StreamJob):
+    """A streaming aggregation by `key`. Spark's state store holds it, and each batch stores the rows it changes."""
+
+    output_mode = "update"
+    key: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.table = UpsertTable(spark, f"{folder}/table", self.key)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()

@@ -9,7 +9,7 @@ from callpulse.plans.maintenance.revisions import DELETE, POSITION, is_usable, w
 from callpulse.schema import FEED_LINES, REVISIONS, UTTERANCE_COLUMNS
 from callpulse.sources.workspace import materialize
 from callpulse.streaming.job import StreamJob
-from callpulse.streaming.upserts import UpsertTable
+from callpulse.streaming.sinks import UpsertTable
 
 
 class FeedIngest(StreamJob):

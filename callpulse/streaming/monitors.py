@@ -1,32 +1,14 @@
-"""Running totals over all arriving passages. Spark's state store holds them; each batch stores the changed rows."""
+"""Running totals over all arriving passages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.scores import present
-from callpulse.streaming.job import StreamJob
-from callpulse.streaming.upserts import UpsertTable
+from callpulse.streaming.job import KeyedAggregate
 
 LATE_AFTER_DAYS = 30
 
 
-class KeyedAggregate(StreamJob):
-    """A streaming aggregation by `key`, mirrored in a table."""
-
-    output_mode = "update"
-    key: tuple[str, ...]
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.table = UpsertTable(spark, f"{folder}/table", self.key)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-
 class TickerList(KeyedAggregate):
     """The selectable companies, each with its number of rows and its first and last call day."""
 

@@ -14,7 +14,8 @@ from callpulse.streaming.alerts import StressAlerts
 from callpulse.streaming.deliveries import DeliverySessions
 from callpulse.streaming.loading import FeedIngest, RevisionUpsert
 from callpulse.streaming.monitors import ArrivalMonitor, TickerList
-from callpulse.streaming.reports import DetailReport, GroupTopicStats, RequestReports
+from callpulse.streaming.reports import DetailReport, RequestReports
+from callpulse.streaming.statistics import GroupTopicStats
 
 
 def stream_ticker_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,21 +1,15 @@
-"""Reports that stay current: the detail table, the quarterly statistics, and the answers to arriving requests."""
+"""Reports that stay current: the detail table, and the answers to arriving requests."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callpulse.functions.scores import finite, present
-from callpulse.operators.dedup import best_tag, dedup_utterances, tag_order
+from callpulse.operators.dedup import best_tag
 from callpulse.operators.detail import project_detail, qualifying_tags
-from callpulse.operators.joins import with_keys
-from callpulse.operators.statistics import GROUP_AND_TOPIC
 from callpulse.plans.reports.batch import request_trends, validate_requests
 from callpulse.request import ReportRequest
-from callpulse.schema import CALENDAR, COUNT, DEVIATION, MEAN, PASSAGE_KEY, SAVED_REQUESTS
-from callpulse.sources.versioned import VersionedTable
-from callpulse.streaming.job import StreamJob, batch_part
-from callpulse.streaming.monitors import KeyedAggregate
-
-_CELL = (*CALENDAR, *GROUP_AND_TOPIC)
+from callpulse.schema import PASSAGE_KEY, SAVED_REQUESTS
+from callpulse.streaming.job import KeyedAggregate, StreamJob
+from callpulse.streaming.sinks import AppendTable
 
 
 class DetailReport(KeyedAggregate):
@@ -28,100 +22,28 @@ class DetailReport(KeyedAggregate):
         self.request = request
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        winners = qualifying_tags(arrivals, self.request).groupBy(*PASSAGE_KEY).agg(best_tag("group_name").alias("best"))
+        tags = qualifying_tags(arrivals, self.request)
+        winners = tags.groupBy(*PASSAGE_KEY).agg(best_tag("group_name").alias("best"))
         return project_detail(winners.select(*PASSAGE_KEY, "best.*"), "group_name")
 
 
-class GroupTopicStats(StreamJob):
-    """The quarterly statistics of a request per group and topic, updated by each batch's differences alone.
+class RequestReports(StreamJob):
+    """Answers arriving requests from a static labeled table, each batch of requests in one pass over it.
 
-    The table `moves` records every passage entering a cell (+1) or, when a better copy arrives, leaving one
-    (-1). Each cell keeps its scores as sums of their distances from the nearest whole number, separately for
-    each such anchor. These can be added and taken back without outliers or infinities spoiling the rest.
+    The requests that can have no report go to `refusals`, with their problem.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, request: ReportRequest):
-        super().__init__(spark, folder)
-        self.request = request
-        self.moves = VersionedTable(spark, f"{folder}/moves")
-        self.table = VersionedTable(spark, f"{folder}/table")
-
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return qualifying_tags(arrivals, self.request, keep_text=False)
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        part = batch_part(batch_id)
-        if part not in self.moves.version().parts:
-            self.moves.put(part, self._moves_of(batch))
-        if self.table.version().mark != batch_id:
-            sums = _anchored(self.moves.read([part]))
-            if self.table.exists():
-                sums = sums.unionByName(self.table.read().select(*_CELL, F.inline("anchors")))
-            self.table.replace(_statistics(sums), mark=batch_id)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("anchors")
-
-    def _moves_of(self, batch: DataFrame) -> DataFrame:
-        arrived = dedup_utterances(batch).withColumn("step", F.lit(1))
-        if not self.moves.exists():
-            return arrived
-        # A passage's best recorded row is the one that counts now, and it keeps its place in a tie.
-        recorded = with_keys(self.moves.read(), materialize(batch.select("id").distinct()))
-        rivals = arrived.unionByName(dedup_utterances(recorded).withColumn("step", F.lit(-1)))
-        newcomer_wins = F.first("step").over(tag_order(ties=["step"])) == 1
-        return rivals.withColumn("moves", newcomer_wins).where("moves").drop("moves")
-
-
-def _anchored(moves: DataFrame) -> DataFrame:
-    step, offset = F.col("step"), F.zeroifnull(finite() - F.rint(finite()))
-    dated = moves.withColumnRenamed("topic_label", "topics").dropna(subset=list(_CELL))
-    return dated.select(
-        *_CELL,
-        F.rint(present()).alias("anchor"),
-        step.alias("rows"),
-        (step * offset).alias("offsets"),
-        (step * offset * offset).alias("squares"),
-    )
-
-
-def _statistics(sums: DataFrame) -> DataFrame:
-    """The three measures of each cell that still has rows, with its sums per anchor in `anchors`."""
-    amounts = ("rows", "offsets", "squares")
-    anchor, rows, offsets, squares = (F.col(name) for name in ("anchor", *amounts))
-    cell = Window.partitionBy(*_CELL)
-    count = F.sum(F.when(anchor.isNotNull(), rows).otherwise(0))
-    shift = anchor - F.col(MEAN)
-    spread = F.greatest(F.sum(squares + 2 * shift * offsets + rows * shift * shift), F.lit(0.0))
-    return (
-        sums.groupBy(*_CELL, "anchor")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .where(rows > 0)
-        .withColumn(MEAN, F.try_divide(F.sum(rows * anchor + offsets).over(cell), count.over(cell)))
-        .groupBy(*_CELL)
-        .agg(
-            F.first(MEAN).alias(MEAN),
-            F.when(count > 1, F.sqrt(spread / (count - 1))).alias(DEVIATION),
-            count.alias(COUNT),
-            F.collect_list(F.struct("anchor", *amounts)).alias("anchors"),
-        )
-    )
-
-
-class RequestReports(StreamJob):
-    """Answers arriving requests from a static labeled table, each batch of requests in one pass over it."""
-
     input_schema = SAVED_REQUESTS
 
     def __init__(self, spark: SparkSession, folder: str, utterances: DataFrame):
         super().__init__(spark, folder)
         self.utterances = utterances
-        self.answers = VersionedTable(spark, f"{folder}/answers")
-        self.refusals = VersionedTable(spark, f"{folder}/refusals")
+        self.answers = AppendTable(spark, f"{folder}/answers")
+        self.refusals = AppendTable(spark, f"{folder}/refusals")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.refusals.put(batch_part(batch_id), validate_requests(batch).dropna(subset="problem"))
-        self.answers.put(batch_part(batch_id), request_trends(self.utterances, batch).sortWithinPartitions("request_id"))
+        self.refusals.append(validate_requests(batch).dropna(subset="problem"), batch_id)
+        self.answers.append(request_trends(self.utterances, batch).sortWithinPartitions("request_id"), batch_id)
 
     def read(self) -> DataFrame:
         return self.answers.read()

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from callpulse.schema import FEED_LINES, MEASURES, REVISIONS, SAVED_REQUESTS, UTTERANCE_COLUMNS
 from tests.build import NAN, arrow_table
 
-TICKERS = ["HOT"] * 5 + ["AAA", "AAA", "BBB", "BBB", "CCC", "aaa", " AAA", "", "ÉÉ", "𝔸", "ﬁ", "LONE"]
+TICKERS = ["HOT"] * 5 + ["AAA", "AAA", "BBB", "BBB", "CCC", "aaa", " AAA", "", "ÉÉ", "𝔸", "ﬁ", "hot "]
 TOPICS = ["Guidance | Outlook", "Margins", "eCommerce", "Rivals' Moves", "Unselected"]
 LABELS = [*TOPICS, *TOPICS, "margins", "", None]
 CONFIDENCES = [0.9, 0.9, 0.95, 0.95, 1.0, 0.8999999, 0.7, 0.5, 0.0, -0.2, 1.5, NAN, None]
@@ -78,9 +78,9 @@ def _revisions(draw: random.Random) -> list[dict]:
     rows = []
     for number in range(250):
         kind = draw.choice(["upsert"] * 5 + ["delete"] * 3 + ["UPSERT", None])
-        row = {**_with_nulls(draw, _row(draw)), "id": draw.choice([2, 3, 4, 5, 99, None]), "sequence": draw.randint(0, 15)}
-        body = {"id": row["id"], "sequence": row["sequence"]} if kind == "delete" else row
-        rows.append({"revision_id": number, "change_kind": kind, "revised_at": datetime(2025, 1, draw.randint(1, 3)), **body})
+        change = {"revision_id": number, "change_kind": kind, "revised_at": datetime(2025, 1, draw.randint(1, 3))}
+        position = {"id": draw.choice([2, 3, 4, 5, 99, None]), "sequence": draw.randint(0, 15)}
+        rows.append(change | ({} if kind == "delete" else _with_nulls(draw, _row(draw))) | position)
     return draw.sample(rows + rows[:40], 290)
 
 
@@ -88,21 +88,24 @@ def _payload(draw: random.Random) -> str | None:
     row = {name: value for name, value in _with_nulls(draw, _row(draw)).items() if draw.random() < 0.97}
     spoiled = [{}] * 8 + [{"date": "2023-02-30"}, {"year": "soon"}, {"topics": "none"}, {"audio": {"id": "x"}}]
     fields = list({**row, **draw.choice(spoiled)}.items())
-    line = json.dumps(dict(draw.sample(fields, len(fields))), default=lambda day: day.isoformat(), ensure_ascii=draw.random() < 0.5)
+    draw.shuffle(fields)
+    line = json.dumps(dict(fields), default=lambda day: day.isoformat(), ensure_ascii=draw.random() < 0.5)
     return draw.choice([line] * 12 + [line[:-9], line + " more", f"[{line}]", "null", "try again", "  ", "", None])
 
 
 def _feed_lines(draw: random.Random) -> list[dict]:
+    received = datetime(2025, 1, 1)
     rows = [
-        {"line_id": number, "file_name": f"file-{number % 3}", "received_at": datetime(2025, 1, 1), "payload": _payload(draw)}
+        {"line_id": number, "file_name": f"file-{number % 3}", "received_at": received, "payload": _payload(draw)}
         for number in range(150)
     ]
     return draw.sample(rows + rows[:30], 180)
 
 
 def _request(draw: random.Random) -> dict:
+    tickers = [*TICKERS, "NONE", None]
     groups = [
-        _with_nulls(draw, {"name": draw.choice(["A", "B", ""]), "tickers": draw.choices([*TICKERS, "NONE", None], k=3)}, 0.15)
+        _with_nulls(draw, {"name": draw.choice(["A", "B", ""]), "tickers": draw.choices(tickers, k=3)}, 0.15)
         for _ in range(draw.choice([0, 1, 2, 3, 3, 4]))
     ]
     return {
@@ -120,8 +123,9 @@ def _request(draw: random.Random) -> dict:
 
 def _lookups(draw: random.Random) -> dict[str, pa.Table]:
     days = [None, date(2019, 1, 1), date(2020, 6, 28), date(2021, 1, 1), date(2024, 3, 1)]
+    names = ["Defensive", "Growth", "", "Süd"]
     members = [
-        {"group_no": draw.randint(1, 3), "group_name": draw.choice(["Defensive", "Growth", "", "Süd"]), "ticker": ticker}
+        {"group_no": draw.randint(1, 3), "group_name": draw.choice(names), "ticker": ticker}
         for ticker in [*TICKERS[5:-1], *TICKERS[5:9], "SILENT"]
     ] + [{"group_no": 2, "group_name": "Defensive", "ticker": "HOT"}] * 2
     periods = [
@@ -135,11 +139,16 @@ def _lookups(draw: random.Random) -> dict[str, pa.Table]:
         for ticker in TICKERS[:-2] * 2
     ]
     chain = [(f"C{n:02d}", f"C{n + 1:02d}") for n in range(20)] + [("C20", "BBB"), ("aaa", "C03"), ("HOT", "HOT")]
-    cycle = [("", "R3"), ("R1", "R2"), ("R2", "R3"), ("R3", "R4"), ("R4", "R5"), ("R5", "R1"), ("CCC", "ÉÉ"), ("ÉÉ", "CCC")]
+    cycle = [("", "R3"), ("R1", "R2"), ("R2", "R3"), ("R3", "R4"), ("R4", "R5"), ("R5", "R1")]
+    swap = [("CCC", "ÉÉ"), ("ÉÉ", "CCC")]
     forks = [("AAA", new) for new in ("C10", "C11", "R2", None)] * 2
-    changes = [{"old_ticker": old, "new_ticker": new, "changed_on": draw.choice(days)} for old, new in chain + cycle + forks]
+    changes = [
+        {"old_ticker": old, "new_ticker": new, "changed_on": draw.choice(days)}
+        for old, new in chain + cycle + swap + forks
+    ]
+    families = ["financial", "sustainability"]
     catalog = [
-        {"topic": topic, "topic_family": draw.choice(["financial", "sustainability"]), "selected": topic != "Unselected"}
+        {"topic": topic, "topic_family": draw.choice(families), "selected": topic != "Unselected"}
         for topic in [*TOPICS, "Unused"]
     ]
     member_schema = pa.schema({"group_no": pa.int32(), "group_name": pa.string(), "ticker": pa.string()})

@@ -14,7 +14,9 @@ NAN = float("nan")
 INF = float("inf")
 
 
-def passage(id=1, sequence=1, ticker="AAA", period="2020 Q1", speaker="s", text=None, score=1.0, tags=(("E", 0.95),), **other):
+def passage(
+    id=1, sequence=1, ticker="AAA", period="2020 Q1", speaker="s", text=None, score=1.0, tags=(("E", 0.95),), **other
+) -> dict:
     """A row of the labeled table. Its text differs by position unless given; `period` fills the calendar columns."""
     return {
         "id": id,
@@ -42,9 +44,11 @@ def table(spark: SparkSession, rows: list[dict], schema: StructType = UTTERANCES
 
 
 def deliver(inbox: Path, name: str, rows: pa.Table) -> None:
-    """Put a Parquet file into a stream's inbox."""
+    """Put a Parquet file into a stream's inbox. It stays hidden until it is complete."""
     inbox.mkdir(exist_ok=True)
-    pq.write_table(rows, inbox / f"{name}.parquet")
+    hidden = inbox / f".{name}"
+    pq.write_table(rows, hidden)
+    hidden.rename(inbox / f"{name}.parquet")
 
 
 def files_below(folder: Path) -> set[str]:

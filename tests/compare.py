@@ -1,12 +1,16 @@
 """Comparing Spark results with SQL and with each other."""
 
 import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from callpulse.definitions import definition
+
 TABLES = (
     "utterances",
     "utterance_revisions",
@@ -71,3 +75,16 @@ def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a small result as sorted tuples, nulls first."""
     rows = (df.select(*columns) if columns else df).collect()
     return sorted(map(tuple, rows), key=lambda row: [_sort_value(value) for value in row])
+
+
+def defined_rows(name: str, data_dir: str) -> pa.Table:
+    """What the SQL definition of a named query returns."""
+    return run_sql(definition(name), data_dir)
+
+
+def grouped(rows: Iterable[Mapping], *keys: str) -> dict[tuple, list]:
+    """Rows by their values in `keys`."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return dict(groups)

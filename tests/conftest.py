@@ -4,9 +4,19 @@ from pathlib import Path
 
 import pytest
 
+from callpulse.operators import joins
 from callpulse.session import build_session
 from tests.awkward import write_awkward_tables
 
+# Tests run many small plans once each, so compiling them costs more than running them.
+QUICK_START = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # Tests run many small plans once each, so compiling them costs more than running them.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": " ".join(QUICK_START),
             "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -70,3 +79,12 @@ def settings(spark):
                     spark.conf.set(name, value)
 
     return changed
+
+
+@pytest.fixture
+def as_on_a_cluster(settings, monkeypatch):
+    """Treat every lookup as too large to broadcast, and keep even tiny shuffles spread over several tasks."""
+    monkeypatch.setattr(joins, "ALWAYS_BROADCAST_BYTES", -1)
+    values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(values):
+        yield

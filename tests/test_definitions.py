@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from callpulse.catalog import named_queries
-from callpulse.definitions import definition, has_definition
-from tests.compare import assert_same_rows, run_sql
+from callpulse.definitions import has_definition
+from tests.compare import assert_same_rows, defined_rows
 
 QUERIES = named_queries()
 DEFINED = [name for name in QUERIES if has_definition(name)]
@@ -34,7 +34,7 @@ def results(spark, folders, request):
 @pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(results, folders, name, tables):
-    expected = run_sql(definition(name), folders[tables])
+    expected = defined_rows(name, folders[tables])
     assert_same_rows(results[name, tables].result(), expected)
 
 
