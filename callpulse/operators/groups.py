@@ -44,8 +44,7 @@ def membership_overrides(listings: DataFrame) -> DataFrame:
 
 def assign_groups(df: DataFrame, membership: DataFrame, how: str = "left") -> DataFrame:
     """Add `group_name`. A ticker without a group gets null, or is dropped under `how="inner"`."""
-    joined = join_lookup(df, membership.select("ticker", "group_name"), ["ticker"], how, salts=MANY_SALTS)
-    return joined.select(*df.columns, "group_name")
+    return join_lookup(df, membership.select("ticker", "group_name"), ["ticker"], how, salts=MANY_SALTS)
 
 
 def observed_values(df: DataFrame, column: str) -> DataFrame:

@@ -22,10 +22,9 @@ def _broadcast_limit(df: DataFrame) -> int:
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
-    if not nulls_match:
-        return rows.join(lookup, list(keys), how)
     aliases = {key: f"_lookup_{key}" for key in keys}
-    conditions = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    sides = ((F.col(key), F.col(alias)) for key, alias in aliases.items())
+    conditions = [own.eqNullSafe(other) if nulls_match else own == other for own, other in sides]
     return rows.join(lookup.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
@@ -41,6 +40,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` with a lookup of any size: by broadcast if it is small, else by a salted shuffle.
 
+    The result has the columns of `rows`, then those of the lookup other than `keys`.
+
     The limit is `spark.sql.autoBroadcastJoinThreshold`. Beyond it, each key is spread over `salts` tasks. The
     salt also gives the join a shuffle of its own, which adaptive execution needs to split a task further.
     A row's salt is the number of its partition, so a task that is run again sends it to the same place.

@@ -9,15 +9,20 @@ Points are compared as matrices inside a task, and only the best few matches of
 """
 
 import math
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from callpulse.sources.workspace import materialize
 
+# Tasks call helpers of this module. Sending these along spares the executors an installation of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SAMPLE_SIZE = 2048
 TILE_SIZE = 4096
 
@@ -100,7 +105,7 @@ def _search_cells(visitors: DataFrame, hosts: DataFrame, count: int, tile_size:
     # One row per pivot.
     grid = F.broadcast(materialize(slices(visitors, "row").join(slices(hosts, "column"), "cell")))
 
-    def tiles(side: DataFrame, own: str, other: str):
+    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
         return (
             side.join(grid, "cell")
             .withColumn(own, F.pmod(F.xxhash64("key"), own))

@@ -17,7 +17,7 @@ Values = Sequence[str] | DataFrame
 def _keep_listed(df: DataFrame, column: str, values: Values, listed_as: str) -> DataFrame:
     if isinstance(values, DataFrame):
         listed = values.select(F.col(listed_as).alias(column))
-        return join_lookup(df, listed, [column], "left_semi", salts=MANY_SALTS).select(*df.columns)
+        return join_lookup(df, listed, [column], "left_semi", salts=MANY_SALTS)
     return df.where(F.col(column).isin(list(values)))
 
 
@@ -33,10 +33,8 @@ def filter_quarter_range(df: DataFrame, start: str, end: str) -> DataFrame:
 
 def explode_topics(df: DataFrame) -> DataFrame:
     """One row per tag, with `topic_label` and `topic_score` in place of `topics`."""
-    kept = [name for name in df.columns if name != "topics"]
-    return df.select(*kept, F.explode("topics").alias("_tag")).select(
-        *kept, F.col("_tag.label").alias("topic_label"), F.col("_tag.score").alias("topic_score")
-    )
+    fields = {"topic_label": F.col("_tag.label"), "topic_score": F.col("_tag.score")}
+    return df.withColumn("_tag", F.explode("topics")).withColumns(fields).drop("topics", "_tag")
 
 
 def filter_topic_score(tags: DataFrame, threshold: float) -> DataFrame:
@@ -59,8 +57,7 @@ def mark_listed(df: DataFrame, column: str, values: Values, flag: str) -> DataFr
     if not isinstance(values, DataFrame):
         return df.withColumn(flag, F.coalesce(F.col(column).isin(list(values)), F.lit(False)))
     listed = values.select(column).distinct().withColumn(flag, F.lit(True))
-    marked = join_lookup(df, listed, [column], "left", salts=MANY_SALTS)
-    return marked.select(*df.columns, F.col(flag).isNotNull().alias(flag))
+    return join_lookup(df, listed, [column], "left", salts=MANY_SALTS).fillna(False, subset=flag)
 
 
 def mark_qualifying_tags(df: DataFrame, labels: Values, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -63,16 +63,25 @@ def _appearances(utterances: DataFrame) -> DataFrame:
     )
 
 
+def _roles(voices: DataFrame) -> DataFrame:
+    """The `role` that each name plays most at each place; in a tie, the one that it plays most anywhere."""
+    anywhere = voices.groupBy("name").agg(*(F.sum(role).alias(f"{role}_anywhere") for role in ROLE_LABELS))
+    here = voices.groupBy("name", "place").agg(*(F.sum(role).alias(role) for role in ROLE_LABELS))
+    votes = (
+        F.struct(F.array(role, f"{role}_anywhere", F.lit(int(role == OFFICER))), F.lit(role).alias("role"))
+        for role in ROLE_LABELS
+    )
+    return join_lookup(here, anywhere, ["name"]).select("name", "place", F.greatest(*votes)["role"].alias("role"))
+
+
 def _voices(appearances: DataFrame) -> DataFrame:
-    """One row per spelling and place, with its `name` and the `role` that this name plays most there."""
+    """One row per spelling and place, with its `name` and `role`."""
     voices = materialize(
         appearances.groupBy("speaker", "place")
         .agg(*(F.sum(name).alias(name) for name in ("passage_count", *ROLE_LABELS)), *merged_sums())
         .withColumn("name", plain_name("speaker"))
     )
-    votes = (F.struct(F.sum(role), F.lit(role == OFFICER), F.lit(role).alias("role")) for role in ROLE_LABELS)
-    roles = voices.groupBy("name", "place").agg(F.greatest(*votes)["role"].alias("role"))
-    return join_lookup(voices.drop(*ROLE_LABELS), roles, ["name", "place"])
+    return join_lookup(voices.drop(*ROLE_LABELS), _roles(voices), ["name", "place"])
 
 
 def _companies(officers: DataFrame) -> DataFrame:

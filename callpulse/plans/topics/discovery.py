@@ -58,8 +58,8 @@ def _novel_uses(passages: DataFrame) -> DataFrame:
     return materialize(join_lookup(uses, materialize(novel), ["word"]))
 
 
-def _theme_words(uses: DataFrame) -> DataFrame:
-    """`(word, theme, keywords)`: the words that form themes, a theme being named after its commonest word.
+def _word_families(uses: DataFrame) -> DataFrame:
+    """`(word, theme)`: the words that form themes, a theme being named after its commonest word.
 
     In each text every word votes for the text's commonest novel word, so the work is linear in the uses.
     A word follows the one that it votes for most, and these links lead to the word that names the theme.
@@ -71,47 +71,61 @@ def _theme_words(uses: DataFrame) -> DataFrame:
         & (F.col("votes") > 1)
         & (shared >= F.greatest(F.lit(MIN_SHARED), MIN_AFFINITY * F.col("lead.rate")))
     )
-    links = materialize(
+    links = (
         uses.join(leads, "digest")
         .groupBy("word", "texts", "lead")
         .agg(F.count("*").alias("votes"))
-        .groupBy(F.col("word").alias("node"), "texts")
+        .groupBy(F.col("word").alias("node"))
         .agg(F.max(F.when(convincing, F.struct("votes", "lead")))["lead"]["word"].alias("successor"))
     )
-    members = follow_successors(links).join(links, "node").select("node", "end", "texts").toDF("word", "theme", "texts")
-    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("texts"), F.desc("word")))
-    themes = (
-        members.withColumn("place", place)
+    members = follow_successors(links).select("node", "end").toDF("word", "theme")
+    large_enough = members.groupBy("theme").count().where(F.col("count") >= MIN_THEME_WORDS)
+    return join_lookup(members, large_enough, ["theme"], "left_semi")
+
+
+def _text_themes(uses: DataFrame, families: DataFrame) -> DataFrame:
+    """`(digest, theme)`: the theme of which a text uses the most words."""
+    return (
+        join_lookup(uses, families, ["word"])
+        .groupBy("digest", "theme")
+        .agg(F.count("*").alias("used"))
+        .groupBy("digest")
+        .agg(F.min(F.struct(-F.col("used"), "theme"))["theme"].alias("theme"))
+    )
+
+
+def _keywords(uses: DataFrame, text_themes: DataFrame) -> DataFrame:
+    """`(theme, keywords)`: the theme's name, then the commonest words that occur mostly in its texts."""
+    is_name = F.col("word") == F.col("theme")
+    commonest_first = Window.partitionBy("theme").orderBy(is_name.desc(), F.desc("count"), "word")
+    return (
+        uses.join(text_themes, "digest")
+        .groupBy("theme", "word", "texts")
+        .count()
+        .where(is_name | (F.col("count") > F.col("texts") / 2))
+        .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") <= SHOWN_WORDS)
         .groupBy("theme")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("shown"))
-        .where(F.size("shown") >= MIN_THEME_WORDS)
-        .select("theme", F.array_join("shown", ", ").alias("keywords"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ", ").alias("keywords"))
     )
-    return join_lookup(members.drop("texts"), themes, ["theme"])
 
 
 def topic_discovery(utterances: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per discovered `theme` and quarter: its `keywords`, its passages and companies, and their mean stress.
+    """Per discovered `theme` and quarter: its passages and companies, their mean stress, and its `keywords`.
 
     An uncovered passage belongs to the theme of which it uses the most words, or to none.
     """
     passages = materialize(_passages(utterances, catalog))
     uses = _novel_uses(passages)
-    text_themes = (
-        join_lookup(uses, materialize(_theme_words(uses)), ["word"])
-        .groupBy("digest", "theme", "keywords")
-        .agg(F.count("*").alias("used"))
-        .groupBy("digest")
-        .agg(F.min(F.struct(-F.col("used"), "theme", "keywords")).alias("best"))
-    )
+    text_themes = materialize(_text_themes(uses, materialize(_word_families(uses))))
     uncovered = in_valid_quarter(passages.where("NOT covered")).withColumn("digest", text_digest())
-    return (
+    quarters = (
         join_lookup(uncovered, text_themes, ["digest"])
-        .groupBy("best.theme", "best.keywords", PERIOD)
+        .groupBy("theme", PERIOD)
         .agg(
             F.count("*").alias("passage_count"),
             F.count_distinct("ticker").alias("ticker_count"),
             F.avg(finite()).alias("mean_score"),
         )
     )
+    return quarters.join(_keywords(uses, text_themes), "theme")

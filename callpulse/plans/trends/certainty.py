@@ -1,21 +1,18 @@
 """How sure a figure is: tests between groups, and bands around topic means."""
 
-import math
-from itertools import accumulate, pairwise
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.scores import is_finite
+from callpulse.operators.joins import join_lookup
 from callpulse.schema import COUNT, SCORE
 from callpulse.sources.workspace import materialize
 
-_CELL = ["topics", "calendar_year"]
-
-_POISSON_TICKETS = 4096
+CALLS_PER_BLOCK = 2048
 
-# A row feeds this many resamples at once, which saves as many lookups of its cell.
-_RESAMPLES_PER_ROW = 16
+_CELL = ["topics", "calendar_year"]
 
 
 def group_comparison(detail: DataFrame) -> DataFrame:
@@ -46,59 +43,59 @@ def group_comparison(detail: DataFrame) -> DataFrame:
     )
 
 
-def _poisson_table() -> Column:
-    """An array in which each count has the share of places that a Poisson distribution with mean 1 gives it."""
-    chances = accumulate(math.exp(-1) / math.factorial(count) for count in range(8))
-    ends = [0, *(round(chance * _POISSON_TICKETS) for chance in chances)]
-    return F.concat(*(F.array_repeat(F.lit(count), end - start) for count, (start, end) in enumerate(pairwise(ends))))
-
-
-def _resampled_means(calls: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """One row per cell and resample with its `mean`, beside the cell's own `call_count`, count and `mean_score`."""
-    table = _poisson_table()
-    draws = {
-        f"times_{lane}": table[F.xxhash64("ticket", F.lit(lane)).bitwiseAND(_POISSON_TICKETS - 1)]
-        for lane in range(_RESAMPLES_PER_ROW)
-    }
-    rows, scores = F.col("rows"), F.col("scores")
-    means = [F.try_divide(F.sum(F.col(times) * scores), F.sum(F.col(times) * rows)) for times in draws]
+def _blocks_of_calls(detail: DataFrame, block_size: int, seed: int) -> DataFrame:
+    """Deal each cell's calls at random into blocks of about `block_size` at most: lists of `(id, rows, scores)`."""
+    calls = materialize(
+        detail.where(is_finite())
+        .dropna(subset=["id", "calendar_year"])
+        .groupBy(*_CELL, "id")
+        .agg(F.count("*").alias("rows"), F.sum(SCORE).alias("scores"))
+    )
+    totals = calls.groupBy(*_CELL).agg(
+        F.count("*").alias("call_count"),
+        F.sum("rows").alias(COUNT),
+        (F.sum("scores") / F.sum("rows")).alias("mean_score"),
+    )
+    block = F.pmod(F.xxhash64(F.lit(seed), "id"), F.ceil(F.col("call_count") / block_size))
     return (
-        calls.withColumn("bundle", F.explode(F.sequence(F.lit(1), F.lit(math.ceil(resamples / len(draws))))))
-        .withColumn("ticket", F.xxhash64(F.lit(seed), *_CELL, "id", "bundle"))
-        .withColumns(draws)
-        .groupBy(*_CELL, "bundle")
-        .agg(
-            F.count("*").alias("call_count"),
-            F.sum(rows).alias(COUNT),
-            (F.sum(scores) / F.sum(rows)).alias("mean_score"),
-            F.array(*means).alias("means"),
-        )
-        .withColumn("mean", F.explode("means"))
+        join_lookup(calls, totals, _CELL)
+        .groupBy(*totals.columns, block.alias("block"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "rows", "scores"))).alias("calls"))
     )
 
 
-def bootstrap_trend_intervals(detail: DataFrame, resamples: int = 256, seed: int = 0) -> DataFrame:
-    """Each topic's yearly mean with a standard error and a 95% band, from resampling whole calls.
+def _resampled_totals(resamples: int, seed: int) -> Column:
+    """For each resample of a block, the `rows` and `scores` of as many calls as it has, drawn with replacement."""
+
+    @F.pandas_udf("rows array<long>, scores array<double>")
+    def resample(seeds: pd.Series, rows: pd.Series, scores: pd.Series) -> pd.DataFrame:
+        totals = []
+        for block_seed, block_rows, block_scores in zip(seeds.astype(np.uint64), rows, scores):
+            drawn = np.random.default_rng(block_seed).integers(len(block_rows), size=(resamples, len(block_rows)))
+            totals.append((block_rows[drawn].sum(axis=1), block_scores[drawn].sum(axis=1)))
+        return pd.DataFrame(totals, columns=["rows", "scores"])
+
+    return resample(F.xxhash64(F.lit(seed), *_CELL, "block"), "calls.rows", "calls.scores")
 
-    This is the Poisson bootstrap (Chamandy et al., "Estimating uncertainty for massive data streams", 2012):
-    a hash decides how often a resample draws a call, so a cell's calls need never meet, and runs repeat.
-    A resample that happens to draw no call of a cell is left out; a cell with one call has no band.
+
+def bootstrap_trend_intervals(
+    detail: DataFrame, resamples: int = 400, seed: int = 0, block_size: int = CALLS_PER_BLOCK
+) -> DataFrame:
+    """Each topic's yearly mean with a standard error and a 95% band, from resampling whole calls, repeatably.
+
+    A cell with many calls is resampled in random blocks, whose totals are added up. That has the same spread,
+    and no task holds more than a block. A cell with one call has no band.
     """
-    calls = (
-        detail.where(is_finite())
-        .dropna(subset=["id", "calendar_year"])
-        .groupBy(*_CELL, "id")
-        .agg(F.count("*").alias("rows"), F.sum(SCORE).alias("scores"))
-    )
     mean = F.when(F.col("call_count") > 1, F.col("mean"))
+    cell = [*_CELL, "call_count", COUNT, "mean_score"]
     return (
-        _resampled_means(calls, resamples, seed)
-        .groupBy(*_CELL)
-        .agg(
-            *(F.max(name).alias(name) for name in ("call_count", COUNT, "mean_score")),
-            F.stddev_samp(mean).alias("std_error"),
-            F.percentile(mean, [0.025, 0.975]).alias("band"),
-        )
+        _blocks_of_calls(detail, block_size, seed)
+        .withColumn("drawn", _resampled_totals(resamples, seed))
+        .select(*cell, F.posexplode(F.arrays_zip("drawn.rows", "drawn.scores")).alias("resample", "totals"))
+        .groupBy(*cell, "resample")
+        .agg((F.sum("totals.scores") / F.sum("totals.rows")).alias("mean"))
+        .groupBy(*cell)
+        .agg(F.stddev_samp(mean).alias("std_error"), F.percentile(mean, [0.025, 0.975]).alias("band"))
         .withColumns({"band_low": F.col("band")[0], "band_high": F.col("band")[1]})
         .drop("band")
     )

@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
-    # Split the hot keys of a shuffled join even where a later step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark drop a checkpoint once no DataFrame refers to it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Most reports begin with the same stages. These two let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

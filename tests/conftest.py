@@ -27,7 +27,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.extraJavaOptions": " ".join(QUICK_START),
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }

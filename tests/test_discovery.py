@@ -60,6 +60,7 @@ def test_spellings_are_joined_and_namesakes_kept_apart(spark):
         ("child of that deputy", 6, "BBB", "Bo Eck Jr", "answer"),
         ("analyst", 1, "AAA", "Cy Strauß", "question"),
         ("analyst", 5, "BBB", "CY STRAUSS", "question"),
+        ("analyst", 8, "DDD", "Cy Strauß", None),
         ("analyst's namesake", 7, "CCC", "Cy Strauß", "presentation"),
     ]
     rows = [

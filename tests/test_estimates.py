@@ -110,13 +110,14 @@ def test_bootstrap_bands_agree_with_the_standard_error_over_calls(spark, folder)
     assert np.mean(plausible) >= 0.85
 
 
-def test_the_bootstrap_resamples_calls_and_repeats_itself(spark):
+@pytest.mark.parametrize("block_size", [50, 1000])
+def test_the_bootstrap_resamples_calls_and_repeats_itself(spark, block_size):
     # All 50 passages of a call have one score, so they are no surer than a single passage would be.
     passages = spark.range(400 * 50).selectExpr("id % 400 AS id", f"double(id % 2) AS {SCORE}")
     detail = passages.selectExpr("*", "'T' AS topics", "2020 AS calendar_year")
-    bands = certainty.bootstrap_trend_intervals(detail)
+    bands = certainty.bootstrap_trend_intervals(detail, block_size=block_size)
     assert bands.first().std_error == pytest.approx(0.5 / math.sqrt(400), rel=0.15)
-    assert_same_rows(bands, certainty.bootstrap_trend_intervals(detail.repartition(5)))
+    assert_same_rows(bands, certainty.bootstrap_trend_intervals(detail.repartition(5), block_size=block_size))
 
 
 def test_the_robust_level_ignores_how_far_an_outlier_lies(spark):
