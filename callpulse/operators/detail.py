@@ -41,10 +41,14 @@ def detail_rows(utterances: DataFrame, request: ReportRequest) -> DataFrame:
     return project_detail(dedup_utterances(qualifying_tags(utterances, request)), "group_name")
 
 
+def winning_facts(tags: DataFrame) -> DataFrame:
+    """The detail rows, without `text`, that the given `qualifying_tags` lead to."""
+    return project_detail(dedup_utterances(tags), "group_name").drop("text")
+
+
 def detail_facts(utterances: DataFrame, request: ReportRequest) -> DataFrame:
     """`detail_rows` without `text`, which then stays out of the shuffle. Statistics start from here."""
-    winners = dedup_utterances(qualifying_tags(utterances, request, keep_text=False))
-    return project_detail(winners, "group_name").drop("text")
+    return winning_facts(qualifying_tags(utterances, request, keep_text=False))
 
 
 def sort_detail(detail: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 # A lookup of this size, such as the topic catalog, is broadcast even where automatic broadcasts are turned off.
 ALWAYS_BROADCAST_BYTES = 1 << 20
 
-# The salts for a lookup that is hundreds of times smaller than the rows, as a list of companies is.
-MANY_SALTS = 64
+# The smaller a lookup is beside the rows, the more often it can be repeated at little cost.
+FEW_SALTS = 2  # about as many rows
+SOME_SALTS = 16  # one row per call, speaker or revision against passages
+MANY_SALTS = 64  # one row per company against passages
 
 
 def _estimated_bytes(df: DataFrame) -> int:
@@ -35,7 +37,7 @@ def join_lookup(
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    salts: int = 2,
+    salts: int = FEW_SALTS,
     lookup_bytes: int | None = None,
 ) -> DataFrame:
     """Join `rows` with a lookup of any size: by broadcast if it is small, else by a salted shuffle.
@@ -67,12 +69,12 @@ def join_lookup(
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with some row of `keys` in all its columns; null equals null."""
-    return join_lookup(rows, keys.distinct(), keys.columns, "left_semi", nulls_match=True)
+    return join_lookup(rows, keys.distinct(), keys.columns, "left_semi", nulls_match=True, salts=SOME_SALTS)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that `with_keys` leaves out."""
-    return join_lookup(rows, keys.distinct(), keys.columns, "left_anti", nulls_match=True)
+    return join_lookup(rows, keys.distinct(), keys.columns, "left_anti", nulls_match=True, salts=SOME_SALTS)
 
 
 def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Dense panels: every series over every quarter, with nulls in the gaps.
 
 `per` names columns that separate independent panels, such as the request in a batch of requests.
+
+The first dimension stays distributed and may have any number of values. The other dimensions and the quarters
+are exploded from lists, so they must be bounded, as selected topics and the calendar are.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import quarters_of_years
@@ -27,40 +30,50 @@ def quarter_spine(stats: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return year_bounds(stats, per).select(*per, F.explode(quarters).alias(PERIOD))
 
 
-def dimension_grid(stats: DataFrame, dims: Sequence[str], spine: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Every combination of each dimension's observed values and the quarters of `spine`.
+def _with_axis(rows: DataFrame, source: DataFrame, value: Column, per: Sequence[str]) -> DataFrame:
+    """Add `_axis`: the list of the distinct values that `source` has in each row's panel."""
+    axis = source.groupBy(*per).agg(F.collect_set(value).alias("_axis"))
+    return join_lookup(rows, axis, per) if per else attach_totals(rows, axis)
 
-    The first dimension stays distributed and may have any number of values. The other dimensions and the
-    quarters are exploded from lists, so they must be bounded, as selected topics and the calendar are.
-    """
-    grid = stats.select(*per, dims[0]).distinct()
-    for source, name in [*((stats, dim) for dim in dims[1:]), (spine, PERIOD)]:
-        axis = source.groupBy(*per).agg(F.collect_set(F.struct(name)).alias("_axis"))
-        with_axis = join_lookup(grid, axis, per) if per else attach_totals(grid, axis)
-        grid = with_axis.select(*grid.columns, F.inline("_axis"))
-    return grid
+
+def _series_keys(stats: DataFrame, dims: Sequence[str], per: Sequence[str]) -> DataFrame:
+    """Every combination of each dimension's observed values, null being a value too."""
+    series = stats.select(*per, dims[0]).distinct()
+    for dim in dims[1:]:
+        series = _with_axis(series, stats, F.struct(dim), per).select(*series.columns, F.inline("_axis"))
+    return series
+
+
+def dimension_grid(stats: DataFrame, dims: Sequence[str], spine: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Every combination of each dimension's observed values and the quarters of `spine`."""
+    series = _with_axis(_series_keys(stats, dims, per), spine, F.col(PERIOD), per)
+    return series.withColumn(PERIOD, F.explode("_axis")).drop("_axis")
 
 
 def fill_quarter_gaps(stats: DataFrame, spine: DataFrame, dims: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """Align `stats` to the `dimension_grid`. Added cells are null in every other column, counts included.
 
     Rows off the spine are dropped. Two rows for one cell fail the job, since neither can stand for it.
+    Only observed cells are shuffled; each series adds its gaps afterwards.
     """
-    keys = [*per, *dims, PERIOD]
-    values = [name for name in stats.columns if name not in keys]
-    grid = dimension_grid(stats, dims, spine, per).withColumn("_wanted", F.lit(True))
-    cells = (
-        grid.unionByName(stats.withColumn("_wanted", F.lit(False)), allowMissingColumns=True)
+    keys, quarter = [*per, *dims], F.col(PERIOD)
+    values = [name for name in stats.columns if name not in (*keys, PERIOD)]
+    on_spine = _with_axis(stats, spine, quarter, per).where(F.array_contains("_axis", quarter))
+    series = (
+        on_spine.select(*keys, F.struct(PERIOD, *values).alias("_cell"))
+        .unionByName(_series_keys(stats, dims, per), allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(
-            F.bool_or("_wanted").alias("_on_grid"),
-            F.count_if(~F.col("_wanted")).alias("_rows"),
-            *(F.max(name).alias(name) for name in values),
-        )
+        .agg(F.collect_list("_cell").alias("_cells"))
     )
-    clash = F.raise_error(F.concat(F.lit("several rows for the panel cell "), F.to_json(F.struct(*keys))))
-    keep = F.when(~F.col("_on_grid"), False).when(F.col("_rows") > 1, clash).otherwise(True)
-    return cells.where(keep).select(*keys, *values)
+
+    def empty_cell(key: Column) -> Column:
+        return F.struct(key.alias(PERIOD), *(F.lit(None).alias(name) for name in values))
+
+    observed = F.col("_cells")[PERIOD]
+    filled = F.concat("_cells", F.transform(F.array_except("_axis", observed), empty_cell))
+    clash = F.concat(F.lit("several rows for the panel cell of a quarter in "), F.to_json(F.struct(*keys)))
+    cells = F.when(F.size(F.array_distinct(observed)) < F.size(observed), F.raise_error(clash)).otherwise(filled)
+    return _with_axis(series, spine, quarter, per).select(*keys, F.inline(cells))
 
 
 def dense_panel(detail: DataFrame, dims: Sequence[str], per: Sequence[str] = ()) -> DataFrame:

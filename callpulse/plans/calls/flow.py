@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.scores import finite, is_finite, measures
 from callpulse.operators.dedup import first_copies
-from callpulse.operators.joins import join_lookup
+from callpulse.operators.joins import SOME_SALTS, join_lookup
 from callpulse.schema import SCORE
 
 BLOCK_SIZE = 4096
@@ -44,7 +44,7 @@ def call_stress_arc(utterances: DataFrame, parts: int = 10) -> DataFrame:
     extents = placed.groupBy("id").agg(F.min(position).alias("first"), F.max(position).alias("last"))
     part = F.floor((position - F.col("first")) * parts / (F.col("last") - F.col("first") + 1)) + 1
     return (
-        join_lookup(first_copies(placed, ["id", "sequence", "label", SCORE]), extents, ["id"])
+        join_lookup(first_copies(placed, ["id", "sequence", "label", SCORE]), extents, ["id"], salts=SOME_SALTS)
         .groupBy("label", part.cast("int").alias("call_part"))
         .agg(*measures())
     )

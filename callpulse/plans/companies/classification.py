@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.scores import measures_of_sums, merged_sums, score_sums
-from callpulse.operators.joins import join_lookup
+from callpulse.operators.joins import MANY_SALTS, join_lookup
+from callpulse.operators.periods import valid_on_days
 from callpulse.plans.companies.history import company_scores
 from callpulse.schema import COUNT, PERIOD
 from callpulse.sources.workspace import materialize
@@ -16,20 +17,12 @@ def _classified_sums(scores: DataFrame, companies: DataFrame, *keys: str) -> Dat
     """`score_sums` per ticker, date and `keys`, with the `sector` and `industry` valid on that date.
 
     Where periods overlap, the latest start wins, then the greatest sector and industry. Scores are summed
-    first, so the range join sees a company's call days and not its passages.
+    first, so the lookup sees a company's call days and not its passages.
     """
-    days = scores.groupBy("ticker", "date", *keys).agg(F.struct(*score_sums()).alias("sums"))
-    periods = companies.groupBy("ticker", "valid_from", "valid_to").agg(
-        F.max(F.struct("valid_from", "sector", "industry")).alias("period")
-    )
-    day = F.col("date")
-    covers = (F.coalesce("valid_from", day) <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
-    return (
-        join_lookup(days, periods, ["ticker"], "left")
-        .groupBy("ticker", "date", *keys)
-        .agg(F.max(F.when(covers, F.col("period"))).alias("period"), F.first("sums").alias("sums"))
-        .select("ticker", *keys, "period.sector", "period.industry", "sums.*")
-    )
+    days = materialize(scores.groupBy("ticker", "date", *keys).agg(*score_sums()))
+    periods = companies.withColumn("period", F.struct("valid_from", "sector", "industry"))
+    classes = valid_on_days(days, periods, "ticker", "period")
+    return join_lookup(days, classes, ["ticker", "date"], "left").select("*", "period.sector", "period.industry")
 
 
 def latest_sectors(companies: DataFrame) -> DataFrame:
@@ -60,7 +53,7 @@ def industry_peer_gap(utterances: DataFrame, companies: DataFrame) -> DataFrame:
     )
     own_mean = F.col("score_sum") / F.col(COUNT)
     peer_mean = F.try_divide(F.col("all_sum") - F.col("score_sum"), F.col("all_count") - F.col(COUNT))
-    return join_lookup(own, industries, ["industry", PERIOD]).select(
+    return join_lookup(own, industries, ["industry", PERIOD], salts=MANY_SALTS).select(
         "ticker",
         "industry",
         PERIOD,

@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import is_quarter_key
-from callpulse.operators.detail import detail_facts
+from callpulse.operators.detail import detail_facts, qualifying_tags, winning_facts
 from callpulse.operators.joins import with_keys
 from callpulse.operators.selection import filter_quarter_range
 from callpulse.operators.statistics import GROUP_AND_TOPIC, quarterly_stats
-from callpulse.plans.maintenance.revisions import apply_revisions, revised_calls, upserted_rows
+from callpulse.plans.maintenance.revisions import revised_calls, unrevised, upserted_rows
 from callpulse.request import ReportRequest
 from callpulse.schema import PERIOD
 from callpulse.sources.versioned import VersionedTable
@@ -44,13 +44,16 @@ def refresh_stats(
     def filings(rows: DataFrame) -> DataFrame:
         return filter_quarter_range(rows, request.start, request.end).select("id", _quarter_part().alias("part"))
 
-    touched = with_keys(filings(utterances), revised_calls(revisions)).union(filings(upserted_rows(revisions)))
+    upserts = upserted_rows(revisions)
+    old_tags, new_tags = (qualifying_tags(rows, request, keep_text=False) for rows in (utterances, upserts))
+    merged_tags = unrevised(old_tags, revisions).unionByName(new_tags)
+
+    touched = with_keys(filings(utterances), revised_calls(revisions)).union(filings(upserts))
     parts = sorted(row["part"] for row in touched.select("part").distinct().collect())
     if not parts:
         return parts
-    merged = apply_revisions(utterances, revisions)
+    calls = filings(utterances).union(filings(upserts)).where(F.col("part").isin(parts)).select("id").distinct()
     with scratch_scope():
-        calls = materialize(filings(merged).where(F.col("part").isin(parts)).select("id").distinct())
-        facts = detail_facts(with_keys(merged, calls), request).where(_quarter_part().isin(parts))
+        facts = winning_facts(with_keys(merged_tags, materialize(calls))).where(_quarter_part().isin(parts))
         _store_quarters(quarterly_stats(facts, GROUP_AND_TOPIC), store, parts)
     return parts

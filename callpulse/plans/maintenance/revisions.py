@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callpulse.operators.joins import join_lookup
+from callpulse.operators.joins import SOME_SALTS, join_lookup
 from callpulse.schema import REVISIONS, SCALAR_COLUMNS, UTTERANCE_COLUMNS, require_columns
 from callpulse.sources.versioned import VersionedTable
 
@@ -11,9 +11,6 @@ POSITION = ["id", "sequence"]
 UPSERT = "upsert"
 DELETE = "delete"
 
-# Revisions address a few percent of the rows, so their keys can be repeated this often at little cost.
-_REVISION_SALTS = 16
-
 
 def is_usable() -> Column:
     """Whether a revision has a whole position and a known kind; never null."""
@@ -40,15 +37,19 @@ def upserted_rows(revisions: DataFrame) -> DataFrame:
     return with_revision_id(latest.where(F.col("change_kind") == UPSERT))
 
 
-def apply_revisions(utterances: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The labeled table without the rows of revised positions, plus the `upserted_rows`.
+def unrevised(rows: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The rows whose position has no usable revision.
 
-    Only the revised keys are joined, so the table isn't shuffled as long as they can be broadcast.
+    Only the revised keys are joined, so the rows aren't shuffled as long as those can be broadcast.
     """
     require_columns(revisions, REVISIONS.names, "the table of revisions")
     revised = revisions.where(is_usable()).select(*POSITION).distinct()
-    untouched = join_lookup(with_revision_id(utterances), revised, POSITION, "left_anti", salts=_REVISION_SALTS)
-    return untouched.unionByName(upserted_rows(revisions))
+    return join_lookup(rows, revised, POSITION, "left_anti", salts=SOME_SALTS)
+
+
+def apply_revisions(utterances: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The `unrevised` rows of the labeled table, plus the `upserted_rows`."""
+    return unrevised(with_revision_id(utterances), revisions).unionByName(upserted_rows(revisions))
 
 
 def with_tag_counts(merged: DataFrame) -> DataFrame:

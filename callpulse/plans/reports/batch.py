@@ -7,7 +7,7 @@ from callpulse.functions.quarters import QUARTER_NAMES, named_quarter_key
 from callpulse.operators.dedup import dedup_utterances, digest_texts
 from callpulse.operators.detail import project_detail
 from callpulse.operators.groups import group_membership
-from callpulse.operators.joins import join_lookup
+from callpulse.operators.joins import SOME_SALTS, join_lookup
 from callpulse.operators.panel import dense_panel
 from callpulse.operators.selection import explode_topics, filter_quarter_range, filter_topic_score
 from callpulse.operators.series import measure_point, to_series, volume_point
@@ -17,9 +17,6 @@ from callpulse.schema import DETAIL_COLUMNS, MEAN, MEASURES, PERIOD, UTTERANCE_C
 
 _SETTINGS = ("request_id", "start_key", "end_key", "threshold", "measure", "grouping_by")
 
-# A listing carries its request's settings, so it is repeated less often than a bare ticker would be.
-_REQUEST_SALTS = 16
-
 
 def _bound(side: str) -> Column:
     year, quarter = F.col(f"{side}_year"), F.col(f"{side}_quarter")
@@ -88,7 +85,7 @@ def _winning_tags(utterances: DataFrame, requests: DataFrame, keep_text: bool) -
     rows = filter_quarter_range(utterances.select(*UTTERANCE_COLUMNS), start, end)
     tags = filter_topic_score(explode_topics(rows if keep_text else digest_texts(rows)), threshold)
     membership = group_membership(listings, settings)
-    offered = join_lookup(tags, membership, ["ticker"], salts=_REQUEST_SALTS, lookup_bytes=listed_bytes)
+    offered = join_lookup(tags, membership, ["ticker"], salts=SOME_SALTS, lookup_bytes=listed_bytes)
     qualifying = offered.where(
         F.col(PERIOD).between(F.col("start_key"), F.col("end_key"))
         & (F.col("topic_score") >= F.col("threshold"))

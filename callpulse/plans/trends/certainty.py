@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.scores import is_finite
-from callpulse.operators.joins import join_lookup
+from callpulse.operators.joins import MANY_SALTS, join_lookup
 from callpulse.schema import COUNT, SCORE
 from callpulse.sources.workspace import materialize
 
@@ -58,7 +58,7 @@ def _blocks_of_calls(detail: DataFrame, block_size: int, seed: int) -> DataFrame
     )
     block = F.pmod(F.xxhash64(F.lit(seed), "id"), F.ceil(F.col("call_count") / block_size))
     return (
-        join_lookup(calls, totals, _CELL)
+        join_lookup(calls, totals, _CELL, salts=MANY_SALTS)
         .groupBy(*totals.columns, block.alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("id", "rows", "scores"))).alias("calls"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import quarter_at, quarter_number
 from callpulse.functions.scores import count_and_mean, measures_of_sums, merged_sums, score_sums
-from callpulse.operators.joins import join_lookup
+from callpulse.operators.joins import MANY_SALTS, join_lookup
 from callpulse.operators.selection import scored_in_valid_quarter
 from callpulse.operators.statistics import GROUP_AND_TOPIC
 from callpulse.schema import COUNT, PERIOD, SCORE
@@ -103,7 +103,7 @@ def change_contributions(detail: DataFrame) -> DataFrame:
         return (F.col(total) - F.col(count) * earlier_mean) / F.col(f"group_{count}")
 
     contribution = pull(COUNT, "sum") - pull("previous_count", "previous_sum")
-    return join_lookup(pairs, groups, keys).select(
+    return join_lookup(pairs, groups, keys, salts=MANY_SALTS).select(
         "group_name",
         quarter_at("number").alias(PERIOD),
         "ticker",

@@ -2,6 +2,7 @@
 
 import random
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from callpulse import detail_report
 from callpulse.catalog import named_queries
 from callpulse.operators.joins import join_lookup, with_keys, without_keys
+from callpulse.operators.periods import valid_on_days
 from callpulse.operators.running import running_totals
 from callpulse.plans.calls import flow
 from callpulse.plans.standard import standard_request
@@ -32,6 +34,7 @@ SPREAD_OUT = (
     "sector_trend",
     "selection_funnel",
     "speaker_baseline",
+    "stats_incremental_refresh",
     "stream_detail_report",
     "stream_stress_alerts",
     "topic_tags",
@@ -84,6 +87,26 @@ def test_running_totals_carry_over_from_task_to_task(spark, as_on_a_cluster):
     assert tuples(running_totals(df, ["key"], "place", ["n"]), "key", "place", "n_before", "n_total") == expected
 
 
+def test_each_day_finds_the_greatest_of_many_overlapping_periods(spark):
+    draw = random.Random(9)
+    calendar = [date(1969, 1, 1) + timedelta(days=number) for number in range(800)]
+    periods = [("hot", None, calendar[50], -1), ("hot", calendar[750], None, -2), ("other", None, None, 10**6)]
+    for start in draw.choices(calendar, k=120):
+        periods.append(("hot", start, start + timedelta(days=draw.choice([-3, 0, 1, 5, 20])), draw.randint(0, 999)))
+    periods.append(("hot", calendar[200], calendar[600], 500))
+
+    def values_on(day: date) -> list[int]:
+        return [n for key, start, end, n in periods if key == "hot" and (start or day) <= day < (end or date.max)]
+
+    found = valid_on_days(
+        spark.createDataFrame([("hot", day) for day in [None, *calendar, *calendar]], "key string, date date"),
+        spark.createDataFrame(periods, "key string, valid_from date, valid_to date, n int"),
+        key="key",
+        value="n",
+    )
+    assert tuples(found) == [("hot", day, max(values_on(day))) for day in calendar if values_on(day)]
+
+
 @pytest.mark.parametrize("block_size", [1, 3, 7])
 def test_answers_find_their_question_across_blocks(spark, awkward_dir, block_size):
     result = flow.question_answer_stress(read_utterances(spark, awkward_dir), block_size)
