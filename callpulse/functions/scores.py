@@ -59,7 +59,10 @@ def merged_sums(over: WindowSpec | None = None) -> list[Column]:
 
 
 def measures_of_sums() -> list[Column]:
-    """The three `measures` of a row of `score_sums`. Equal scores have a deviation of exactly 0."""
+    """The three `measures` of a row of `score_sums`. Equal scores have a deviation of exactly 0.
+
+    A sum of squares loses digits where scores differ by less than about a millionth of their size.
+    """
     count, total = F.col(COUNT).cast("double"), F.col("score_sum")
     all_equal = F.col("greatest_score") - F.col("least_score") == 0
     spread = F.when(all_equal, 0.0).otherwise(count * F.col("score_square_sum") - total * total)

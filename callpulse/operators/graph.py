@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,20 +66,21 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def _final_leaders(edges: DataFrame) -> DataFrame:
     """`(node, leader)` with one leader per component, for edges that are known to fit in one task."""
 
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [batch.to_numpy().ravel() for batch in batches]
-        if not ends:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = list(batches)
+        if not received:
             return
-        numbers, nodes = pd.factorize(np.concatenate(ends))
-        pairs, leader = numbers.reshape(-1, 2), np.arange(len(nodes))
-        while (pairs[:, 0] != pairs[:, 1]).any():
-            np.minimum.at(leader, pairs.max(axis=1), pairs.min(axis=1))
+        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in received]).dictionary_encode()
+        nodes, leader = ends.dictionary, np.arange(len(ends.dictionary))
+        a, b = np.split(ends.indices.to_numpy(), 2)
+        while (a != b).any():
+            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
             while (leader != leader[leader]).any():
                 leader = leader[leader]
-            pairs = leader[pairs]
-        yield pd.DataFrame({"node": nodes, "leader": nodes[leader]})
+            a, b = leader[a], leader[b]
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
 
-    return edges.coalesce(1).mapInPandas(merge, edges.toDF("node", "leader").schema)
+    return edges.coalesce(1).mapInArrow(merge, edges.toDF("node", "leader").schema)
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:

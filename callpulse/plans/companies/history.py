@@ -55,6 +55,7 @@ def trend_change_points(utterances: DataFrame, min_points: int = 8, min_run: int
     """
     company = Window.partitionBy("ticker")
     earlier = company.orderBy("number").rowsBetween(Window.unboundedPreceding, -1)
+    later = company.orderBy(F.desc("number")).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("points_before")
     after = F.col("point_count") - before
     splits = (
@@ -63,13 +64,11 @@ def trend_change_points(utterances: DataFrame, min_points: int = 8, min_run: int
             "ticker",
             F.col(PERIOD).alias("change_quarter"),
             F.count("*").over(company).cast("int").alias("point_count"),
-            F.sum("mean_score").over(company).alias("total"),
             F.count("*").over(earlier).alias("points_before"),
-            F.sum("mean_score").over(earlier).alias("total_before"),
+            F.avg("mean_score").over(earlier).alias("mean_before"),
+            F.avg("mean_score").over(later).alias("mean_after"),
         )
         .where((F.col("point_count") >= min_points) & (before >= min_run) & (after >= min_run))
-        .withColumn("mean_before", F.col("total_before") / before)
-        .withColumn("mean_after", (F.col("total") - F.col("total_before")) / after)
         .withColumn("gain", before * after / F.col("point_count") * (F.col("mean_after") - F.col("mean_before")) ** 2)
     )
     return (

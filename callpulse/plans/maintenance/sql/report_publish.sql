@@ -1,6 +1,14 @@
--- uses: detail_scores, topic_trend_report, group_trend_report, group_topic_trend_report
-SELECT 'detail_report' AS output_name, count(*) AS row_count, count(score) AS value_count, sum(score) AS value_sum
-FROM detail_scores
-UNION ALL SELECT 'topic_trend_report', count(*), count(value), sum(value) FROM topic_trend_report
-UNION ALL SELECT 'group_trend_report', count(*), count(value), sum(value) FROM group_trend_report
-UNION ALL SELECT 'group_topic_trend_report', count(*), count(value), sum(value) FROM group_topic_trend_report
+-- uses: detail_report, topic_trend_report, group_trend_report, group_topic_trend_report
+WITH outputs(output_name) AS (
+    VALUES ('detail_report'), ('topic_trend_report'), ('group_trend_report'), ('group_topic_trend_report')
+), published(name, value) AS (
+    SELECT 'detail_report', fs_stress_score FROM detail_report
+    UNION ALL SELECT 'topic_trend_report', value FROM topic_trend_report
+    UNION ALL SELECT 'group_trend_report', value FROM group_trend_report
+    UNION ALL SELECT 'group_topic_trend_report', value FROM group_topic_trend_report
+)
+SELECT output_name, count(name) AS row_count,
+       count(*) FILTER (NOT isnan(value)) AS value_count, sum(value) FILTER (NOT isnan(value)) AS value_sum
+FROM outputs
+LEFT JOIN published ON name = output_name
+GROUP BY output_name

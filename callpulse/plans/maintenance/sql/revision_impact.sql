@@ -5,4 +5,4 @@ SELECT calendar_year, calendar_quarter, calendar_year_quarter, group_name, topic
        mean_after - mean_before AS mean_change
 FROM stats_by_group_topic b
 FULL JOIN stats_incremental_refresh a USING (calendar_year, calendar_quarter, calendar_year_quarter, group_name, topics)
-WHERE count_before <> count_after OR abs(mean_change) > 1e-9
+WHERE count_before <> count_after OR (abs(mean_change) > 1e-9 AND NOT isnan(mean_change))
