@@ -51,12 +51,15 @@ def detail_facts(utterances: DataFrame, request: ReportRequest) -> DataFrame:
     return winning_facts(qualifying_tags(utterances, request, keep_text=False))
 
 
-def sort_detail(detail: DataFrame) -> DataFrame:
-    """Order by calendar year, calendar quarter, call and position, nulls first.
+def sort_detail(detail: DataFrame, most_partitions: int | None = None) -> DataFrame:
+    """Order by calendar year, calendar quarter, call and position, nulls first, in at most `most_partitions`.
 
     A hash of the passage settles ties. That makes the order repeatable and lets a crowded position span tasks.
     """
-    return detail.orderBy("calendar_year", "calendar_quarter", "id", "sequence", F.xxhash64(*PASSAGE_KEY))
+    order = ("calendar_year", "calendar_quarter", "id", "sequence", F.xxhash64(*PASSAGE_KEY))
+    if most_partitions and int(detail.sparkSession.conf.get("spark.sql.shuffle.partitions")) > most_partitions:
+        return detail.repartitionByRange(most_partitions, *order).sortWithinPartitions(*order)
+    return detail.orderBy(*order)
 
 
 def format_whole_numbers(df: DataFrame, columns: Sequence[str] = ("year", "sequence")) -> DataFrame:

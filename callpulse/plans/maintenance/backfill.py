@@ -25,6 +25,7 @@ def backfill_company_topics(utterances: DataFrame, request: ReportRequest, store
 
     The store's parts are the finished years, which a later run skips. A year that was half written is no part,
     and is written again. Repeats are removed across all years first, in one pass over the labeled table.
+    A store belongs to one request; give another request a new one.
     """
     summary = company_topic_sums(detail_facts(utterances, request))
     if not store.exists():

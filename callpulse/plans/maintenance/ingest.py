@@ -1,14 +1,16 @@
 """Loading delivered JSON lines exactly once."""
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callpulse.operators.joins import join_lookup
 from callpulse.schema import SCORE, UTTERANCE_COLUMNS, require_columns
 from callpulse.sources.feed import ACCEPTED, decode_lines
 from callpulse.sources.versioned import VersionedTable
-from callpulse.sources.workspace import materialize
+from callpulse.sources.workspace import materialize, scratch_scope
 
 _ORIGIN = ("line_id", "file_name", "received_at")
 
@@ -23,17 +25,25 @@ class FeedStore:
     def load(self, lines: DataFrame) -> None:
         """Add the lines that are not stored yet. Rows with the same `line_id` are taken to be copies.
 
-        Each table checks its own line ids, so a load that stopped between the two completes when repeated.
+        A line goes to exactly one table, so a load that stopped between the two completes when repeated.
         """
         require_columns(lines, (*_ORIGIN, "payload"), "the feed")
         is_accepted = F.col("status") == ACCEPTED
-        decoded = materialize(
-            decode_lines(lines.select(*_ORIGIN, "payload").distinct()).withColumn(
-                "payload", F.when(~is_accepted, F.col("payload"))
-            )
-        )
-        _add_new_lines(self.accepted, decoded.where(is_accepted).select(*UTTERANCE_COLUMNS, *_ORIGIN))
-        _add_new_lines(self.quarantine, decoded.where(~is_accepted).select(*_ORIGIN, "payload", "status"))
+        decoded = decode_lines(self._new_lines(lines)).withColumn("payload", F.when(~is_accepted, F.col("payload")))
+        with scratch_scope():
+            decoded = materialize(decoded)
+            _add_rows(self.accepted, decoded.where(is_accepted).select(*UTTERANCE_COLUMNS, *_ORIGIN))
+            _add_rows(self.quarantine, decoded.where(~is_accepted).select(*_ORIGIN, "payload", "status"))
+
+    def _new_lines(self, lines: DataFrame) -> DataFrame:
+        lines = lines.select(*_ORIGIN, "payload")
+        tables = [table.read().select("line_id") for table in (self.accepted, self.quarantine) if table.exists()]
+        if tables:
+            # Bounding the stored ids lets the scan skip the files of older deliveries.
+            lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
+            stored = reduce(DataFrame.union, tables).where(F.col("line_id").between(lowest, highest))
+            lines = join_lookup(lines, stored, ["line_id"], "left_anti")
+        return lines.distinct()
 
     def _stored_lines(self) -> DataFrame:
         accepted = self.accepted.read().withColumns({"status": F.lit(ACCEPTED), "tag_count": F.array_size("topics")})
@@ -53,12 +63,6 @@ class FeedStore:
         )
 
 
-def _add_new_lines(table: VersionedTable, lines: DataFrame) -> None:
-    if table.exists():
-        # Bounding the stored ids lets the scan skip the files of older deliveries.
-        lowest, highest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-        stored = table.read().select("line_id").where(F.col("line_id").between(lowest, highest))
-        lines = materialize(lines.join(stored, "line_id", "left_anti").select(*lines.columns))
-        if lines.isEmpty():
-            return
-    table.append(uuid.uuid4().hex, lines)
+def _add_rows(table: VersionedTable, rows: DataFrame) -> None:
+    if not table.exists() or not rows.isEmpty():
+        table.append(uuid.uuid4().hex, rows)

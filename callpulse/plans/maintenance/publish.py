@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from callpulse.functions.scores import present
-from callpulse.operators.detail import format_whole_numbers
+from callpulse.operators.detail import detail_rows, format_whole_numbers, sort_detail
 from callpulse.plans.reports.single import detail_report, group_topic_trend, group_trend, topic_and_count_trend
 from callpulse.request import ReportRequest
 from callpulse.schema import SCORE
-from callpulse.sources.csv_files import read_csv, write_csv
+from callpulse.sources.csv_files import MOST_FILES_IN_ORDER, read_csv, write_csv
+from callpulse.sources.files import Folder
 from callpulse.sources.versioned import VersionedTable
+from callpulse.sources.workspace import scratch_scope
 
 DETAIL = "detail_report"
 TRENDS = {
@@ -31,6 +33,12 @@ def _write_with_checksum(df: DataFrame, path: str) -> str:
     return f"{seen.get['rows']}:{seen.get['hash']}"
 
 
+def _write_trends(detail: DataFrame, measure: str, folder: Folder) -> None:
+    with scratch_scope():
+        for name, trend in TRENDS.items():
+            trend(detail, measure).write.parquet(folder.path(name))
+
+
 def publish_reports(utterances: DataFrame, request: ReportRequest, output: str) -> dict[str, str]:
     """Write the four outputs below `output`, switch readers to them in one step, and return their folders.
 
@@ -45,9 +53,7 @@ def publish_reports(utterances: DataFrame, request: ReportRequest, output: str)
         content = f"{request.measure}:{_write_with_checksum(detail, draft.path(DETAIL))}"
         is_new = content != publication.version().mark
         if is_new:
-            written = spark.read.schema(detail.schema).parquet(draft.path(DETAIL))
-            for name, trend in TRENDS.items():
-                trend(written, request.measure).write.parquet(draft.path(name))
+            _write_trends(spark.read.schema(detail.schema).parquet(draft.path(DETAIL)), request.measure, draft)
     except Exception:
         draft.discard()
         raise
@@ -81,6 +87,6 @@ def publication_summary(spark: SparkSession, output: str) -> DataFrame:
 
 def export_detail(utterances: DataFrame, request: ReportRequest, folder: str) -> DataFrame:
     """Write the detail table as CSV to a new folder, with plain whole numbers, and return it as read back."""
-    export = format_whole_numbers(detail_report(utterances, request))
+    export = format_whole_numbers(sort_detail(detail_rows(utterances, request), most_partitions=MOST_FILES_IN_ORDER))
     write_csv(export, folder)
     return read_csv(utterances.sparkSession, folder, export.schema)

@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Spark pads the number in a file's name to five digits, so the names of more files would be out of order.
+MOST_FILES_IN_ORDER = 100_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",

@@ -15,21 +15,26 @@ from callpulse.streaming.sinks import UpsertTable
 
 FILES_PER_BATCH = 1000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State has no watermark to limit it. So it is kept on disk, and a batch saves only what it has changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a query that starts now keep its state in RocksDB, unless the session names a state store."""
-    chosen = spark.conf.get(_STATE_STORE, None)
-    if chosen is None:
-        spark.conf.set(_STATE_STORE, _ON_DISK)
+    """Let a query that starts now take the `_STATE_SETTINGS` that the session leaves open."""
+    left_open = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
+        for name in left_open:
+            spark.conf.unset(name)
 
 
 class StreamJob(ABC):

@@ -56,7 +56,7 @@ def test_components_are_whole_however_many_passes_are_distributed(spark, edges_p
 @pytest.mark.parametrize("wide_above", [None, 0, 12, 1000])
 def test_peer_groups_are_exact_whichever_analysts_count_as_wide(spark, wide_above):
     draw = random.Random(2)
-    tickers = [f"T{number:02d}" for number in range(68)] + ["", "\x00"]
+    tickers = ["", "\x00", *(f"T{number:02d}" for number in range(68))]
     covered = {ticker: set() for ticker in tickers}
     for analyst, reach in enumerate([60, 30, 24, 14, 13, 9, 9] + [4] * 40):
         for ticker in draw.sample(tickers, reach):

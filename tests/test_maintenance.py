@@ -82,7 +82,10 @@ def test_nothing_is_written_for_a_source_with_the_wrong_columns(spark, tmp_path)
     assert files_below(tmp_path) == set()
 
 
-def test_exported_files_in_name_order_keep_the_reading_order(spark, awkward_dir, tmp_path, as_on_a_cluster):
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("most_files", [3, 1000])
+def test_exported_files_in_name_order_keep_the_reading_order(spark, awkward_dir, tmp_path, monkeypatch, most_files):
+    monkeypatch.setattr(publish, "MOST_FILES_IN_ORDER", most_files)
     utterances, request = read_utterances(spark, awkward_dir), standard_request(spark, awkward_dir)
     publish.export_detail(utterances, request, str(tmp_path / "export"))
     files, exported = sorted(tmp_path.glob("export/*.csv")), []
@@ -92,7 +95,7 @@ def test_exported_files_in_name_order_keep_the_reading_order(spark, awkward_dir,
             assert tuple(reader.fieldnames) == DETAIL_COLUMNS
             exported += [(row["id"], row["sequence"], row["text"]) for row in reader]
     detail = detail_report(utterances, request).select("id", "sequence", "text").collect()
-    assert len(files) > 1
+    assert 1 < len(files) <= most_files
     assert exported == [tuple("" if value is None else str(value) for value in row) for row in detail]
 
 
