@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from difflib import get_close_matches
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,3 +31,16 @@ def named_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def find_query(name: str) -> Query:
+    """The query of that name; an unknown name raises `ValueError` with the closest known ones."""
+    queries = named_queries()
+    if name not in queries:
+        raise ValueError(f"unknown query {name!r}; the closest are {', '.join(get_close_matches(name, queries, 3, 0))}")
+    return queries[name]
+
+
+def query_settings(query: Query) -> dict[str, str | None]:
+    """The optional arguments that follow the session and the data folder, with their defaults."""
+    return {parameter.name: parameter.default for parameter in list(inspect.signature(query).parameters.values())[2:]}

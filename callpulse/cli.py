@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from callpulse.catalog import named_queries
+from callpulse.catalog import find_query, named_queries, query_settings
 from callpulse.plans.maintenance.publish import export_detail, publish_reports
 from callpulse.plans.reports.single import detail_report, trend_report
 from callpulse.plans.standard import standard_request
@@ -38,15 +38,19 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     for name, query in sorted(named_queries().items()):
-        print(f"{name}: {inspect.getdoc(query)}")
+        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _describe(args: argparse.Namespace) -> None:
+    query = find_query(args.query)
+    print(inspect.getdoc(query))
+    for name, default in query_settings(query).items():
+        print(f"--set {name} (default: {default})")
 
 
 def _run(args: argparse.Namespace) -> None:
-    query = named_queries().get(args.query)
-    if query is None:
-        raise ValueError(f"unknown query {args.query!r}; the command `list` shows them all")
-    settings = dict(args.set)
-    known = list(inspect.signature(query).parameters)[2:]
+    query = find_query(args.query)
+    settings, known = dict(args.set), query_settings(query)
     if unknown := sorted(set(settings) - set(known)):
         raise ValueError(f"{args.query} has no setting {unknown[0]!r}; it has: {', '.join(known) or 'none'}")
     _deliver(query(build_session(), args.data, **settings), args)
@@ -96,6 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     command("publish", _publish, "write the detail table and all three trend reports", reads, writes)
     command("export", _export, "write the detail table as CSV", reads, writes)
     command("list", _list, "list the named queries")
+    command("describe", _describe, "tell what a named query is for, and its settings").add_argument("query")
     run = command("run", _run, "run a named query on a data folder", returns)
     run.add_argument("query")
     run.add_argument("--data", required=True, metavar="FOLDER", help="folder with one <table>.parquet per table")

@@ -25,12 +25,8 @@ def _gather(statement: str, found: dict[str, str]) -> dict[str, str]:
     return found
 
 
-def self_contained(statement: str) -> str:
-    """`statement` preceded by the definitions that it uses."""
+def definition(name: str) -> str:
+    """One statement that returns the rows of the named query, preceded by the definitions that it uses."""
+    statement = _FILES[name].read_text(encoding="utf-8")
     used = ",\n".join(f"{name} AS (\n{text})" for name, text in _gather(statement, {}).items())
     return f"WITH {used}\nSELECT * FROM (\n{statement})" if used else statement
-
-
-def definition(name: str) -> str:
-    """One statement that returns the rows of the named query."""
-    return self_contained(_FILES[name].read_text(encoding="utf-8"))

@@ -7,30 +7,50 @@ from callpulse.sources.tables import read_utterances
 
 
 def call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, mean and peak stress of each call, with prepared remarks set against answers."""
+    """Size, mean and peak stress of each call, with prepared remarks set against answers.
+
+    `peak_sequence` is where to start reading. Answers that are more stressed than the script suggest hard
+    questions.
+    """
     return flow.call_summary(read_utterances(spark, data_dir))
 
 
 def call_stress_arc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stress in each tenth of a call, per kind of passage."""
+    """Stress in each tenth of a call, per kind of passage.
+
+    It is the usual course of a call, against which a late rise in one call can be judged.
+    """
     return flow.call_stress_arc(read_utterances(spark, data_dir))
 
 
 def question_answer_stress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How stressed the answers are that each questioner draws."""
+    """How stressed the answers are that each questioner draws.
+
+    It finds the analysts whose questions are worth reading first.
+    """
     return flow.question_answer_stress(read_utterances(spark, data_dir))
 
 
 def stress_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of a call in which stress stays high for three or more passages."""
+    """The stretches of a call in which stress stays high for three or more passages.
+
+    One high score may be noise, whereas a run of them marks a hard exchange.
+    """
     return flow.stress_episodes(read_utterances(spark, data_dir))
 
 
 def speaker_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company speaker's stress in a call against that speaker's earlier calls."""
+    """Each company speaker's stress in a call against that speaker's earlier calls.
+
+    Some people always sound tense. The `z_score` shows who sounds unlike themselves, using no later calls.
+    """
     return baseline.speaker_baseline(read_utterances(spark, data_dir))
 
 
 def speaker_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person behind each speaker of each call, across spellings and tickers, with that person's baseline."""
+    """The person behind each speaker of each call, across spellings and tickers, with that person's baseline.
+
+    Join it to passages by `id`, `ticker` and `speaker` to follow people instead of spellings. Officers of one name
+    at unrelated companies stay apart.
+    """
     return identity.speaker_identities(read_utterances(spark, data_dir))

@@ -8,57 +8,92 @@ from callpulse.sources.tables import read_table, read_utterances
 
 
 def sector_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly stress per sector and topic family, by each company's sector on the day of the call."""
+    """Quarterly stress per sector and topic family, by each company's sector on the day of the call.
+
+    A company that changed sectors leaves its earlier calls in the earlier one, so history isn't rewritten.
+    """
     companies, catalog = (read_table(spark, data_dir, name) for name in ("companies", "topic_catalog"))
     return classification.sector_trend(standard_facts(spark, data_dir), companies, catalog)
 
 
 def industry_peer_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's quarterly stress against that of the rest of its industry."""
+    """Each company's quarterly stress against that of the rest of its industry.
+
+    The `gap` takes out what weighs on the whole industry and leaves what is the company's own.
+    """
     return classification.industry_peer_gap(read_utterances(spark, data_dir), read_table(spark, data_dir, "companies"))
 
 
 def company_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All companies ranked by mean stress in each quarter, overall and within their group."""
+    """All companies ranked by mean stress in each quarter, overall and within their group.
+
+    Rank 1 is the most stressed. A company needs five scores in a quarter to take part.
+    """
     return ranking.company_ranking(standard_facts(spark, data_dir))
 
 
 def stress_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarters in which a company's stress jumps far above its own last two years."""
+    """The quarters in which a company's stress jumps far above its own last two years.
+
+    It is a watch list that holds each company to its own usual level, be that calm or tense.
+    """
     return history.stress_spikes(read_utterances(spark, data_dir))
 
 
 def trend_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarter in which each company's level of stress shifted most."""
+    """The quarter in which each company's level of stress shifted most.
+
+    Unlike a spike, this is a lasting shift. Compare `mean_before` and `mean_after` to see whether it matters.
+    """
     return history.trend_change_points(read_utterances(spark, data_dir))
 
 
 def company_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next four quarters of each company's stress, from a trend with seasons."""
+    """The next four quarters of each company's stress, from a trend with seasons.
+
+    It gives the expectation against which the next calls are a surprise. A company needs twelve quarters that cover
+    all seasons.
+    """
     return history.company_trend_forecast(read_utterances(spark, data_dir))
 
 
 def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The present ticker of every renamed or acquired company."""
+    """The present ticker of every renamed or acquired company.
+
+    Chains of any length are followed. Null `hops` marks changes that run in a circle and need correcting.
+    """
     return lineage.ticker_lineage(read_table(spark, data_dir, "ticker_changes"))
 
 
 def renamed_company_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One quarterly history per company, across all the tickers that it has had or taken over."""
+    """One quarterly history per company, across all the tickers that it has had or taken over.
+
+    Without it a renaming ends one series and starts another.
+    """
     changes = read_table(spark, data_dir, "ticker_changes")
     return lineage.renamed_company_trend(read_utterances(spark, data_dir), changes)
 
 
 def analyst_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of companies that are linked by sharing at least three analysts."""
+    """Groups of companies that are linked by sharing at least three analysts.
+
+    Analysts follow companies that they find comparable, so this proposes groups without any classification.
+    """
     return coverage.analyst_peer_groups(read_utterances(spark, data_dir))
 
 
 def similar_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five companies whose mix of topics is closest to each company's."""
+    """The five companies whose mix of topics is closest to each company's.
+
+    Start from one company and use its peers to fill a group. A company needs twenty passages in the report.
+    """
     return profiles.similar_companies(standard_facts(spark, data_dir))
 
 
 def company_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five proposed company groups, from what the companies talk about."""
+    """Five proposed company groups, from what the companies talk about.
+
+    `distance` from the cluster's centre tells typical members from doubtful ones. Every run proposes the same
+    groups.
+    """
     return profiles.company_clusters(standard_facts(spark, data_dir))

@@ -19,20 +19,30 @@ from callpulse.sources.workspace import new_folder
 
 
 def report_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the standard detail table and its three trend reports, and describe the four outputs."""
+    """Publish the standard detail table and its three trend reports, and describe the four outputs.
+
+    Readers get all four from the same run, or else the earlier four. Publishing unchanged input again changes
+    nothing.
+    """
     output = output or new_folder(spark, "publication")
     publish.publish_reports(read_utterances(spark, data_dir), standard_request(spark, data_dir), output)
     return publish.publication_summary(spark, output)
 
 
 def detail_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the standard detail table as CSV, and read the files back."""
+    """Export the standard detail table as CSV, and read the files back.
+
+    The files are for spreadsheets, and reading them back shows that no value is lost. `output` must not exist yet.
+    """
     output = output or new_folder(spark, "export")
     return publish.export_detail(read_utterances(spark, data_dir), standard_request(spark, data_dir), output)
 
 
 def feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the delivered JSON lines, quarantine the unusable ones, and list every line's outcome."""
+    """Load the delivered JSON lines, quarantine the unusable ones, and list every line's outcome.
+
+    Bad lines stop nothing and can be inspected later. Lines that are delivered again are not loaded again.
+    """
     store = FeedStore(spark, output or new_folder(spark, "feed"))
     store.load(read_table(spark, data_dir, "feed_lines"))
     return store.line_report()
@@ -41,7 +51,11 @@ def feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -
 def utterance_table_load(
     spark: SparkSession, data_dir: str, output: str | None = None, table: str | None = None
 ) -> DataFrame:
-    """Store the usable passages as a catalog table by quarter, and count what was loaded and set aside."""
+    """Store the usable passages as a catalog table by quarter, and count what was loaded and set aside.
+
+    A report on this table reads only its own quarters. Rows without a key, a ticker or a sound quarter are
+    quarantined unchanged.
+    """
     output = output or new_folder(spark, "load")
     # Unless it is named, each data folder has a table of its own, which the next load of that folder replaces.
     table = table or f"utterances_{zlib.crc32(str(data_dir).encode()):08x}"
@@ -50,20 +64,29 @@ def utterance_table_load(
 
 
 def utterance_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the revisions into a copy of the labeled table, and return that copy."""
+    """Merge the revisions into a copy of the labeled table, and return that copy.
+
+    The latest revision of a position replaces or deletes its rows, and `revision_id` records which one it was.
+    """
     table = RevisedTable(spark, output or new_folder(spark, "revised"))
     table.merge(read_utterances(spark, data_dir), read_table(spark, data_dir, "utterance_revisions"))
     return with_tag_counts(table.merged.read())
 
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures of the standard report that the pending revisions would change."""
+    """The figures of the standard report that the pending revisions would change.
+
+    Run it before merging, to know which published numbers will have to be restated.
+    """
     utterances, revisions = read_utterances(spark, data_dir), read_table(spark, data_dir, "utterance_revisions")
     return impact.revision_impact(utterances, revisions, standard_request(spark, data_dir))
 
 
 def stats_incremental_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the standard statistics if they are missing, then rewrite the quarters that revisions touch."""
+    """Store the standard statistics if they are missing, then rewrite the quarters that revisions touch.
+
+    Corrections mostly concern recent calls, so older quarters keep their files. The result equals a full rebuild.
+    """
     utterances, request = read_utterances(spark, data_dir), standard_request(spark, data_dir)
     store = VersionedTable(spark, output or new_folder(spark, "statistics"))
     if not store.exists():
@@ -73,14 +96,21 @@ def stats_incremental_refresh(spark: SparkSession, data_dir: str, output: str |
 
 
 def company_topic_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Build the additive summary per company, topic and quarter, year by year."""
+    """Build the additive summary per company, topic and quarter, year by year.
+
+    Its rows can be added up for any group of companies, as `regrouped_stats` does. A stopped run resumes with the
+    unfinished years.
+    """
     store = VersionedTable(spark, output or new_folder(spark, "company-topics"))
     backfill.backfill_company_topics(read_utterances(spark, data_dir), standard_request(spark, data_dir), store)
     return store.read()
 
 
 def regrouped_stats(spark: SparkSession, data_dir: str, summary: str | None = None) -> DataFrame:
-    """The standard statistics with companies regrouped by latest sector, from a backfill's `summary` if given."""
+    """The standard statistics with companies regrouped by latest sector, from a backfill's `summary` if given.
+
+    Unlike `sector_trend`, it puts a company's whole history in the sector that it has now.
+    """
     if summary:
         sums = VersionedTable(spark, summary).read()
     else:

@@ -8,15 +8,26 @@ from callpulse.sources.tables import read_table, read_utterances
 
 
 def topic_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested topic for every text, learned from the confidently tagged ones."""
+    """A suggested topic for every text, learned from the confidently tagged ones.
+
+    The `unlabeled` rows are those that reports miss today. The `test` rows, from years that the model hasn't seen,
+    show how often it is right.
+    """
     return tagger.topic_tagger(read_utterances(spark, data_dir), read_table(spark, data_dir, "topic_catalog"))
 
 
 def stress_score_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimated stress score for every passage, learned from wording and context."""
+    """An estimated stress score for every passage, learned from wording and context.
+
+    The `unscored` rows are those that statistics skip today. The `test` rows, from years that the model hasn't
+    seen, show its error.
+    """
     return imputation.stress_score_imputation(read_utterances(spark, data_dir))
 
 
 def speaker_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stress of each quarter, topic and speaker with the other two held equal."""
+    """The stress of each quarter, topic and speaker with the other two held equal.
+
+    A new, tenser chief raises a raw mean although nothing has happened. The adjusted means take that out.
+    """
     return effects.speaker_adjusted_trend(standard_facts(spark, data_dir))

@@ -8,70 +8,113 @@ from callpulse.sources.tables import read_table, read_utterances
 
 
 def quarter_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much data each calendar quarter holds, empty quarters included."""
+    """How much data each calendar quarter holds, empty quarters included.
+
+    Look here before choosing a range: a thin quarter makes a shaky point.
+    """
     return audits.quarter_coverage(read_utterances(spark, data_dir))
 
 
 def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calls whose calendar columns are missing, malformed or contradictory."""
+    """The calls whose calendar columns are missing, malformed or contradictory.
+
+    Such rows drop out of a trend or land in the wrong quarter without any error. `calendar_repair` proposes
+    corrections.
+    """
     return audits.calendar_audit(read_utterances(spark, data_dir))
 
 
 def tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unknown labels, unused topics and unusable confidences among the tags."""
+    """Unknown labels, unused topics and unusable confidences among the tags.
+
+    It shows when the upstream tagger and the topic catalog have moved apart.
+    """
     return audits.tag_audit(read_utterances(spark, data_dir), read_table(spark, data_dir, "topic_catalog"))
 
 
 def call_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeats, missing and doubled positions, and the number of tickers of each call."""
+    """Repeats, missing and doubled positions, and the number of tickers of each call.
+
+    It finds the calls that were loaded twice or in part, and so should be delivered again.
+    """
     return audits.call_integrity_audit(read_utterances(spark, data_dir))
 
 
 def calendar_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows with flawed calendar columns, each with the quarter that it most likely belongs to."""
+    """The rows with flawed calendar columns, each with the quarter that it most likely belongs to.
+
+    Review the list, then apply it with `repairs.repair_calendar` to bring these rows back into the trends.
+    """
     return repairs.calendar_repairs(read_utterances(spark, data_dir))
 
 
 def topic_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels outside the catalog, each with the topic of which it may be a misspelling."""
+    """The labels outside the catalog, each with the topic of which it may be a misspelling.
+
+    `confident_tags` tells how many tags the reports lose until the label is corrected or added to the catalog.
+    """
     return repairs.topic_label_repairs(read_utterances(spark, data_dir), read_table(spark, data_dir, "topic_catalog"))
 
 
 def ticker_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The misspelt tickers whose rows their company's group misses."""
+    """The misspelt tickers whose rows their company's group misses.
+
+    Either correct the rows or list the variant in the same group.
+    """
     return repairs.ticker_variants(read_utterances(spark, data_dir), read_table(spark, data_dir, "group_members"))
 
 
 def call_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of quarters for which a company's calls are missing."""
+    """The stretches of quarters for which a company's calls are missing.
+
+    A group's mean can jump only because one of its companies is absent. This is the list to take to the supplier.
+    """
     return continuity.call_gaps(read_utterances(spark, data_dir))
 
 
 def classification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a company has several classifications, or none between two others."""
+    """The days on which a company has several classifications, or none between two others.
+
+    Sector figures fall back on a tie-break in an overlap and on the null sector in a gap.
+    """
     return continuity.classification_audit(read_table(spark, data_dir, "companies"))
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the distribution of each quarter's scores has moved from that of the year before."""
+    """How far the distribution of each quarter's scores has moved from that of the year before.
+
+    A change of the upstream scoring moves every series at once, and is easily taken for news.
+    """
     return continuity.score_drift(read_utterances(spark, data_dir))
 
 
 def selection_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows survive each stage of the standard report."""
+    """How many rows survive each stage of the standard report.
+
+    When a count looks too low, this shows which filter took the rows.
+    """
     return sensitivity.selection_funnel(read_utterances(spark, data_dir), standard_request(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and stress per topic under seven confidence thresholds."""
+    """Volume and stress per topic under seven confidence thresholds.
+
+    A lower threshold gives more passages and more wrong tags. Choose one at which the means have stopped moving.
+    """
     return sensitivity.threshold_sweep(read_utterances(spark, data_dir), standard_request(spark, data_dir))
 
 
 def multi_topic_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly topic statistics in which a passage counts for all its qualifying topics."""
+    """Quarterly topic statistics in which a passage counts for all its qualifying topics.
+
+    A report gives each passage one topic. `single_topic_count` beside `count` shows what that rule costs a topic.
+    """
     return sensitivity.multi_topic_stats(read_utterances(spark, data_dir), standard_request(spark, data_dir))
 
 
 def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far passages loaded after a quarter's close moved each group's mean."""
+    """How far passages loaded after a quarter's close moved each group's mean.
+
+    It tells how provisional the figure of a quarter that has just ended still is.
+    """
     return sensitivity.late_data_restatement(standard_facts(spark, data_dir))

@@ -11,63 +11,100 @@ from callpulse.sources.tables import read_table, read_utterances
 
 
 def ticker_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ticker of the labeled table in ascending order, to form groups from."""
+    """Every ticker of the labeled table in ascending order, to form groups from.
+
+    Spellings that differ in case or white space are listed separately, because a group must name them exactly.
+    """
     return groups.distinct_tickers(read_utterances(spark, data_dir))
 
 
 def group_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one group of each listed ticker, and how many other groups lost it."""
+    """The one group of each listed ticker, and how many other groups lost it.
+
+    The group defined last takes a ticker. Use this to see why a company is missing from a group that lists it.
+    """
     return groups.membership_overrides(read_table(spark, data_dir, "group_members"))
 
 
 def topic_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tag as a row, marked by whether the standard topics and threshold accept it."""
+    """Every tag as a row, marked by whether the standard topics and threshold accept it.
+
+    This is the table for questions about the tagging itself, so repeated rows and repeated tags all stay.
+    """
     rows = read_utterances(spark, data_dir).select("id", "sequence", "ticker", PERIOD, "topics")
     return selection.mark_qualifying_tags(rows, selected_topics(spark, data_dir))
 
 
 def distinct_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole labeled table without repeats, with the number of copies of each passage."""
+    """The whole labeled table without repeats, with the number of copies of each passage.
+
+    Calls are loaded twice and speakers repeat themselves. Analyses of companies, calls and speakers count passages
+    in this way, whatever their tags.
+    """
     return dedup.distinct_passages(read_utterances(spark, data_dir))
 
 
 def detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passages of the standard report, each once with its topic and group, in reading order."""
+    """The passages of the standard report, each once with its topic and group, in reading order.
+
+    These are the rows behind every figure of the report. Read them to see what was said in a stressed quarter.
+    """
     return single.detail_report(read_utterances(spark, data_dir), standard_request(spark, data_dir))
 
 
 def call_sample_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The standard detail table for a repeatable tenth of the calls."""
+    """The standard detail table for a repeatable tenth of the calls.
+
+    It shows what a large report will look like at a tenth of the shuffle. Multiply counts by `sample_weight`.
+    """
     return single.call_sample_preview(read_utterances(spark, data_dir), standard_request(spark, data_dir))
 
 
 def topic_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topics that the standard report contains, each with a stable legend slot."""
+    """The topics that the standard report contains, each with a stable legend slot.
+
+    A chart maps the six slots to colours, so that a topic looks the same in all charts of one report.
+    """
     return groups.topic_slots(standard_facts(spark, data_dir))
 
 
 def stats_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, deviation and count of the scores per observed quarter and topic."""
+    """Mean, deviation and count of the scores per observed quarter and topic.
+
+    All groups are pooled. Unlike a trend report it adds no quarters and keeps cells with malformed calendar values.
+    """
     return statistics.stats_by_topic(standard_facts(spark, data_dir))
 
 
 def stats_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, deviation and count of the scores per observed quarter and group."""
+    """Mean, deviation and count of the scores per observed quarter and group.
+
+    The selected topics are pooled and every passage weighs the same, so a company that talks more counts more.
+    """
     return statistics.stats_by_group(standard_facts(spark, data_dir))
 
 
 def stats_by_group_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, deviation and count of the scores per observed quarter, group and topic."""
+    """Mean, deviation and count of the scores per observed quarter, group and topic.
+
+    This is the finest of the three groupings, and the one that the refresh and streaming jobs keep in a table.
+    """
     return statistics.stats_by_group_topic(standard_facts(spark, data_dir))
 
 
 def stats_all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics under every grouping, by quarter, by year and overall, with totals."""
+    """The statistics under every grouping, by quarter, by year and overall, with totals.
+
+    A dashboard can switch levels without going back to the passages. A null in a key column means "all".
+    """
     return statistics.stats_all_levels(standard_facts(spark, data_dir))
 
 
 def dense_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All three measures for every group, topic and quarter, null where there are no passages."""
+    """All three measures for every group, topic and quarter, null where there are no passages.
+
+    It serves tools that expect a complete rectangle, such as heat maps and time-series models.
+    """
     return panel.dense_panel(standard_facts(spark, data_dir), statistics.GROUP_AND_TOPIC)
 
 
@@ -77,17 +114,27 @@ def _trend_report(spark: SparkSession, data_dir: str, grouping: str, measure: st
 
 
 def topic_trend_report(spark: SparkSession, data_dir: str, measure: str = MEAN) -> DataFrame:
-    """A stress series and a volume series per topic, gaps included."""
+    """A stress series and a volume series per topic, gaps included.
+
+    The volume tells how many scores a point rests on, and so how far to trust it.
+    """
     return _trend_report(spark, data_dir, BY_TOPIC, measure)
 
 
 def group_trend_report(spark: SparkSession, data_dir: str, measure: str = MEAN) -> DataFrame:
-    """A stress series per company group, gaps included."""
+    """A stress series per company group, gaps included.
+
+    All series share one time axis, so groups can be drawn in one chart and compared.
+    """
     return _trend_report(spark, data_dir, BY_GROUP, measure)
 
 
 def group_topic_trend_report(spark: SparkSession, data_dir: str, measure: str = MEAN) -> DataFrame:
-    """A stress series for every company group and topic, gaps included."""
+    """A stress series for every company group and topic, gaps included.
+
+    Every group gets every topic of the report, also one that it never raises, so that its charts line up with the
+    others.
+    """
     return _trend_report(spark, data_dir, BY_TOPIC_AND_GROUP, measure)
 
 
@@ -98,26 +145,42 @@ def series_slice(
     topic: str | None = "Guidance | Outlook",
     measure: str = DEVIATION,
 ) -> DataFrame:
-    """One measure of one group and topic, on the time axis of the whole panel."""
+    """One measure of one group and topic, on the time axis of the whole panel.
+
+    With None for the group or the topic, it returns all series of the other.
+    """
     request = standard_request(spark, data_dir, measure=measure)
     return single.series_slice(read_utterances(spark, data_dir), request, group, topic)
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every saved request with its defaults filled in and the reason, if any, why it has no report."""
+    """Every saved request with its defaults filled in and the reason, if any, why it has no report.
+
+    The batch and streaming jobs skip a request with a `problem`, and this is what to tell its owner.
+    """
     return batch.validate_requests(read_table(spark, data_dir, "saved_requests"))
 
 
 def request_detail_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The detail tables of all saved requests."""
+    """The detail tables of all saved requests.
+
+    One pass over the labeled table serves them all. Each request still removes repeats after its own filters.
+    """
     return batch.request_details(read_utterances(spark, data_dir), read_table(spark, data_dir, "saved_requests"))
 
 
 def request_trend_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The series of all saved requests, each under its own selection, measure and grouping."""
+    """The series of all saved requests, each under its own selection, measure and grouping.
+
+    One pass over the labeled table refreshes every user's chart. Each request has its own time axis.
+    """
     return batch.request_trends(read_utterances(spark, data_dir), read_table(spark, data_dir, "saved_requests"))
 
 
 def request_empty_selections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topics, tickers and groups of each saved request that brought no passage."""
+    """The topics, tickers and groups of each saved request that brought no passage.
+
+    It explains a missing series: a misspelt name, a topic that always loses to another tag, or a group whose
+    tickers later groups took.
+    """
     return batch.empty_selections(read_utterances(spark, data_dir), read_table(spark, data_dir, "saved_requests"))

@@ -8,35 +8,56 @@ from callpulse.sources.tables import read_table, read_utterances
 
 
 def topic_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topics that are raised in one passage, and how stressed those passages are."""
+    """The topics that are raised in one passage, and how stressed those passages are.
+
+    A `lift` above 1 means that two topics meet more often than by chance, and so compete under the one-topic rule.
+    """
     return relations.topic_cooccurrence(read_utterances(spark, data_dir), read_table(spark, data_dir, "topic_catalog"))
 
 
 def topic_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely each topic's stress follows each other topic's, zero to four quarters later."""
+    """How closely each topic's stress follows each other topic's, zero to four quarters later.
+
+    A high correlation at a positive lag makes `topic_a` a possible early sign of `topic_b`.
+    """
     return relations.topic_lead_lag(standard_facts(spark, data_dir))
 
 
 def new_topic_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topics that a company takes up after leaving them out for a year."""
+    """The topics that a company takes up after leaving them out for a year.
+
+    That a subject comes up at all can be news before its stress is. It takes two passages to count.
+    """
     return relations.new_topic_mentions(standard_facts(spark, data_dir))
 
 
 def approx_topic_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated calls, companies and speakers per topic, by year and overall."""
+    """Estimated calls, companies and speakers per topic, by year and overall.
+
+    It tells a topic that many raise from one that a few repeat. Estimates are usually within 3%.
+    """
     return relations.approx_topic_reach(read_utterances(spark, data_dir), read_table(spark, data_dir, "topic_catalog"))
 
 
 def keyword_trend(spark: SparkSession, data_dir: str, keywords: str = " ".join(wording.KEYWORDS)) -> DataFrame:
-    """Quarterly volume and stress of the passages that use one of the space-separated `keywords`."""
+    """Quarterly volume and stress of the passages that use one of the space-separated `keywords`.
+
+    It follows a subject for which the catalog has no topic. Whole words match, in any case.
+    """
     return wording.keyword_trend(read_utterances(spark, data_dir), keywords.split())
 
 
 def stress_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty words that go with the highest stress within each topic."""
+    """The twenty words that go with the highest stress within each topic.
+
+    They hint at what the stress is about. `excess` weighs a word's effect by how often it is seen.
+    """
     return wording.stress_words(standard_detail(spark, data_dir))
 
 
 def topic_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Themes in the passages that no catalog topic covers, with their quarterly volume and stress."""
+    """Themes in the passages that no catalog topic covers, with their quarterly volume and stress.
+
+    They are candidates for new catalog topics. `keywords` shows what each theme is about.
+    """
     return discovery.topic_discovery(read_utterances(spark, data_dir), read_table(spark, data_dir, "topic_catalog"))

@@ -7,75 +7,121 @@ from callpulse.plans.trends import axes, certainty, changes, composition, distri
 
 
 def ticker_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One quarterly series per company, gaps included."""
+    """One quarterly series per company, gaps included.
+
+    Each company runs over its own years, so a young one isn't padded back to the start of the report.
+    """
     return axes.ticker_trend(standard_facts(spark, data_dir))
 
 
 def fiscal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One series per group over fiscal quarters, gaps included."""
+    """One series per group over fiscal quarters, gaps included.
+
+    It lines companies up by the period that they report on, such as the year's end, instead of by the day of the
+    call.
+    """
     return axes.fiscal_trend(standard_facts(spark, data_dir))
 
 
 def speaker_title_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly stress per job title and kind of passage."""
+    """Quarterly stress per job title and kind of passage.
+
+    It sets, for instance, a finance chief's prepared remarks against the same officer's unprepared answers.
+    """
     return axes.speaker_title_trend(standard_facts(spark, data_dir))
 
 
 def trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change of mean stress against the quarter before and the year before, per group and topic."""
+    """The change of mean stress against the quarter before and the year before, per group and topic.
+
+    The yearly change is free of seasons. A change is null if the quarter to compare with has no scores.
+    """
     return changes.trend_changes(standard_facts(spark, data_dir))
 
 
 def like_for_like_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each group's quarterly change in stress among the same companies, and its running total."""
+    """Each group's quarterly change in stress among the same companies, and its running total.
+
+    Where it parts from the group's ordinary trend, the group's make-up has changed rather than its mood.
+    """
     return changes.like_for_like_trend(standard_facts(spark, data_dir))
 
 
 def rolling_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics over the trailing four quarters, per group and topic."""
+    """Statistics over the trailing four quarters, per group and topic.
+
+    It steadies series that have only a few passages per quarter. Scores are pooled, not quarterly means averaged.
+    """
     return changes.rolling_trend(standard_facts(spark, data_dir))
 
 
 def trend_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's contribution to the quarterly change of its group's mean."""
+    """Each company's contribution to the quarterly change of its group's mean.
+
+    The contributions add up to the change, so the largest ones name the companies to read first.
+    """
     return changes.change_contributions(standard_facts(spark, data_dir))
 
 
 def company_weighted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group means in which every company weighs the same, beside the pooled means."""
+    """Group means in which every company weighs the same, beside the pooled means.
+
+    A wide gap between the two means, or a high `top_share`, warns that one company speaks for the whole group.
+    """
     return composition.company_weighted_trend(standard_facts(spark, data_dir))
 
 
 def topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's share of a group's passages per quarter, against its share in all groups."""
+    """Each topic's share of a group's passages per quarter, against its share in all groups.
+
+    An `emphasis` above 1 marks what a group talks about more than the others do, however stressed it is.
+    """
     return composition.topic_share(standard_facts(spark, data_dir))
 
 
 def top_stress_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most stressed passages of each topic and quarter."""
+    """The five most stressed passages of each topic and quarter.
+
+    They are the quotations to read when a point of a series stands out.
+    """
     return distribution.top_stress_passages(standard_detail(spark, data_dir))
 
 
 def score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles and the 90th percentile of stress per topic and quarter."""
+    """Exact quartiles and the 90th percentile of stress per topic and quarter.
+
+    They tell whether a mean rose because everyone was more stressed or because a few were very much so.
+    """
     return distribution.score_quantiles(standard_facts(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail levels of stress per group and topic, for setting alert limits."""
+    """Estimated median and tail levels of stress per group and topic, for setting alert limits.
+
+    Each estimate is a real score of nearly the right rank. A row with null `topics` covers the whole group.
+    """
     return distribution.approx_score_quantiles(standard_facts(spark, data_dir))
 
 
 def robust_topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stress level per topic and quarter that a few extreme scores cannot drag."""
+    """A stress level per topic and quarter that a few extreme scores cannot drag.
+
+    It equals the mean where scores lie close together, so a difference from `mean_score` points to outliers.
+    """
     return distribution.robust_topic_trend(standard_facts(spark, data_dir))
 
 
 def group_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Welch's t-test between the groups, per topic and year."""
+    """Welch's t-test between the groups, per topic and year.
+
+    It helps to tell a real difference from noise. Passages are taken as independent, which flatters long calls.
+    """
     return certainty.group_comparison(standard_facts(spark, data_dir))
 
 
 def bootstrap_trend_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Uncertainty bands around each topic's yearly mean, from resampling whole calls."""
+    """Uncertainty bands around each topic's yearly mean, from resampling whole calls.
+
+    Passages of one call share its mood, so bands from single passages would be too narrow.
+    """
     return certainty.bootstrap_trend_intervals(standard_facts(spark, data_dir))

@@ -25,6 +25,10 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._system.exists(self._entry(name))
 
+    def is_file(self) -> bool:
+        """Whether the root is a single file after all."""
+        return self._system.isFile(self._hadoop_path(self.root))
+
     def children(self, name: str) -> list[str]:
         """The names of the entries of a subfolder, which need not exist."""
         entries = self._system.listStatus(self._entry(name)) if self.exists(name) else ()

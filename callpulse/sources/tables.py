@@ -19,6 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def scan(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
     """Read `source` as a path if it holds a slash or ends in `.<file_format>`, else as a catalog name."""
+    source = str(source)
     if "/" in source or source.endswith(f".{file_format}"):
         return spark.read.format(file_format).load(source)
     return spark.table(source)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from callpulse.schema import UTTERANCES
+from callpulse.sources.files import Folder
 from callpulse.sources.workspace import scratch_scope
 from callpulse.streaming.sinks import UpsertTable
 
@@ -62,10 +63,10 @@ class StreamJob(ABC):
     def arrivals(self, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Stream the Parquet files that are in or come to the folder `inbox`, or the one file of that name."""
         # The file source takes a plain path for a folder, but lets a pattern match a file as well.
-        pattern = re.sub(r"([^/]+)/*$", r"{\1}", inbox)
+        source = re.sub(r"[^/]+$", r"{\g<0>}", inbox) if Folder(self.spark, inbox).is_file() else inbox
         # By default the source ignores a file that is more than a week older than the newest.
         options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-        return self.spark.readStream.schema(self.input_schema).options(**options).parquet(pattern)
+        return self.spark.readStream.schema(self.input_schema).options(**options).parquet(source)
 
     def start(self, arrivals: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. Look for new rows at an interval such as "1 minute", or else stop when up to date."""

@@ -19,54 +19,83 @@ from callpulse.streaming.statistics import GroupTopicStats
 
 
 def stream_ticker_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the list of selectable companies current as passages arrive."""
+    """Keep the list of selectable companies current as passages arrive.
+
+    It spares the picker a scan of the whole table each time that it is opened.
+    """
     job = TickerList(spark, output or new_folder(spark, "tickers"))
     return job.catch_up(table_path(data_dir, "utterances"))
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count arriving passages per day, with those that are late, unscored or untagged."""
+    """Count arriving passages per day, with those that are late, unscored or untagged.
+
+    A failing scorer or tagger upstream shows here on the day that it fails.
+    """
     job = ArrivalMonitor(spark, output or new_folder(spark, "arrivals"))
     return job.catch_up(table_path(data_dir, "utterances"))
 
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split each company's arriving passages into deliveries at pauses of over half an hour."""
+    """Split each company's arriving passages into deliveries at pauses of over half an hour.
+
+    Once a delivery's `last_at` is half an hour old, the load is over and its reports can be refreshed.
+    """
     job = DeliverySessions(spark, output or new_folder(spark, "deliveries"))
     return job.catch_up(table_path(data_dir, "utterances"))
 
 
 def stream_stress_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Raise an alert for each call of a listed company with three passages of very high stress."""
+    """Raise an alert for each call of a listed company with three passages of very high stress.
+
+    A call alerts once. Further passages update its alert, and a passage that is loaded again doesn't count again.
+    """
     job = StressAlerts(spark, output or new_folder(spark, "alerts"), read_table(spark, data_dir, "group_members"))
     return job.catch_up(table_path(data_dir, "utterances"))
 
 
 def stream_detail_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the standard detail table current as passages arrive."""
+    """Keep the standard detail table current as passages arrive.
+
+    After every batch the table is what `detail_report` would give for the rows so far.
+    """
     job = DetailReport(spark, output or new_folder(spark, "detail"), standard_request(spark, data_dir))
     return job.catch_up(table_path(data_dir, "utterances"))
 
 
 def stream_group_topic_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the standard statistics per quarter, group and topic current as passages arrive."""
+    """Keep the standard statistics per quarter, group and topic current as passages arrive.
+
+    After every batch the table is what `stats_by_group_topic` would give for the rows so far. No quarter is ever
+    closed.
+    """
     job = GroupTopicStats(spark, output or new_folder(spark, "statistics"), standard_request(spark, data_dir))
     return job.catch_up(table_path(data_dir, "utterances"))
 
 
 def stream_request_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Answer saved requests as they arrive, and return all stored answers."""
+    """Answer saved requests as they arrive, and return all stored answers.
+
+    Requests that arrive together share one pass over the labeled table. Refused ones are recorded with their
+    problem.
+    """
     job = RequestReports(spark, output or new_folder(spark, "answers"), read_utterances(spark, data_dir))
     return job.catch_up(table_path(data_dir, "saved_requests"))
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load delivered JSON lines as they arrive, and tally them per file and status."""
+    """Load delivered JSON lines as they arrive, and tally them per file and status.
+
+    The tally shows which deliveries to ask for again. A line counts once, however late it is repeated.
+    """
     job = FeedIngest(spark, output or new_folder(spark, "feed"))
     return job.catch_up(table_path(data_dir, "feed_lines"))
 
 
 def stream_revision_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply revisions to a copy of the labeled table as they arrive, and return that copy."""
+    """Apply revisions to a copy of the labeled table as they arrive, and return that copy.
+
+    The time of a revision decides, not its arrival, so a delayed upsert cannot undo a later delete.
+    """
     job = RevisionUpsert(spark, output or new_folder(spark, "revised"), read_utterances(spark, data_dir))
     return with_tag_counts(job.catch_up(table_path(data_dir, "utterance_revisions")))

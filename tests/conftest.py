@@ -24,10 +24,12 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "2",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.extraJavaOptions": " ".join(QUICK_START),
             "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }
     )

@@ -34,6 +34,13 @@ def test_list_describes_every_query(capsys):
     assert all(purpose.endswith(".") for purpose in described.values())
 
 
+def test_describe_shows_the_purpose_and_the_settings(capsys):
+    main(["describe", "series_slice"])
+    described = capsys.readouterr().out
+    assert described.startswith("One measure of one group and topic")
+    assert "--set measure (default: std_fs_stress_score)" in described
+
+
 def test_trend_shows_the_series_of_a_request(asking, capsys):
     main(["trend", *asking(grouping="Groups", measure="count")])
     assert capsys.readouterr().out.count("Mine - count") >= 4

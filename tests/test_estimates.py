@@ -14,18 +14,11 @@ from callpulse.plans.topics.relations import approx_topic_reach
 from callpulse.plans.trends import certainty, distribution
 from callpulse.schema import PERIOD, SCORE
 from tests.build import INF, NAN, passage, table
-from tests.compare import assert_same_rows, defined_rows, grouped, run_sql, tuples
+from tests.compare import assert_same_rows, defined_rows, grouped, tuples
 
 QUERIES = named_queries()
 REQUEST = ReportRequest([("All", ["AAA"])], ["E"], "2020 Q1", "2020 Q4")
 
-EXACT_REACH = """
-    SELECT tag.label, calendar_year, count(DISTINCT id), count(DISTINCT ticker), count(DISTINCT speaker)
-    FROM (SELECT *, unnest(topics) AS tag FROM utterances)
-    WHERE calendar_year IS NOT NULL AND tag.score >= 0.9 AND tag.label IN (SELECT topic FROM topic_catalog)
-    GROUP BY GROUPING SETS ((tag.label, calendar_year), (tag.label))
-"""
-
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
 def folder(request) -> str:
@@ -62,7 +55,7 @@ def test_quantile_estimates_hold_when_sketches_are_merged(spark):
 
 
 def test_reach_is_within_a_few_percent(spark, folder):
-    rows = (tuple(row.values()) for row in run_sql(EXACT_REACH, folder).to_pylist())
+    rows = (tuple(row.values()) for row in defined_rows("exact_topic_reach", folder).to_pylist())
     exact = {row[:2]: pytest.approx(row[2:], rel=0.04, abs=1) for row in rows}
     assert {row[:2]: row[2:] for row in QUERIES["approx_topic_reach"](spark, folder).collect()} == exact
 

@@ -1,4 +1,4 @@
-"""The fitted models: accuracy on held-out years, and agreement with an exact solution."""
+"""The fitted models: accuracy on held-out years, and agreement with an exact solution. All texts are made up."""
 
 import random
 
@@ -6,36 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from callpulse.definitions import self_contained
 from callpulse.plans.models import queries
 from callpulse.plans.models.imputation import stress_score_imputation
 from callpulse.plans.models.tagger import topic_tagger
 from callpulse.schema import PERIOD, SCORE
 from tests.build import INF, NAN, passage, table
-from tests.compare import assert_same_rows, defined_rows, run_sql, tuples
-
-LABELED_TEXTS = """
--- uses: all_tags
-SELECT id, text, known_topic,
-       CASE WHEN known_topic IS NULL THEN 'unlabeled' WHEN last_year >= 2021 THEN 'test' ELSE 'train' END AS data_split
-FROM (SELECT id, text, max(calendar_year) AS last_year FROM utterances GROUP BY ALL)
-LEFT JOIN (
-    SELECT id, text, first(topic_label ORDER BY topic_score DESC, topic_label) AS known_topic
-    FROM all_tags
-    WHERE topic_score BETWEEN 0.9 AND 1 AND topic_label IN (SELECT topic FROM topic_catalog)
-    GROUP BY ALL
-) USING (id, text)
-WHERE id IS NOT NULL AND text IS NOT NULL
-"""
-
-SPLIT_PASSAGES = """
--- uses: distinct_passages
-SELECT id, speaker, text, fs_stress_score,
-       CASE WHEN isfinite(fs_stress_score) IS NOT TRUE THEN 'unscored'
-            WHEN calendar_year >= 2021 THEN 'test'
-            ELSE 'train' END AS data_split
-FROM distinct_passages
-"""
+from tests.compare import assert_same_rows, defined_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +32,7 @@ def test_the_tagger_beats_the_commonest_topic_on_later_years(spark, data_dir):
 
 def test_every_text_gets_a_learned_topic_that_depends_on_the_text_alone(spark, awkward_dir):
     tagged = queries.topic_tagger(spark, awkward_dir)
-    assert_same_rows(tagged.drop("predicted_topic", "confidence"), run_sql(self_contained(LABELED_TEXTS), awkward_dir))
+    assert_same_rows(tagged.drop("predicted_topic", "confidence"), defined_rows("labeled_texts", awkward_dir))
     result = tagged.toPandas()
     assert result["predicted_topic"].isin(split_of(result, "train")["known_topic"]).all()
     assert result["confidence"].between(0, 1).all()
@@ -87,7 +63,7 @@ def test_imputed_scores_beat_the_mean_on_later_years(spark, data_dir):
 
 def test_every_distinct_passage_gets_a_finite_score(spark, awkward_dir):
     result = queries.stress_score_imputation(spark, awkward_dir)
-    assert_same_rows(result.drop("predicted_score"), run_sql(self_contained(SPLIT_PASSAGES), awkward_dir))
+    assert_same_rows(result.drop("predicted_score"), defined_rows("split_passages", awkward_dir))
     assert np.isfinite(result.toPandas()["predicted_score"]).all()
 
 

@@ -150,6 +150,12 @@ def test_answers_are_read_by_request_and_refusals_keep_their_problem(spark, tmp_
     assert tuples(job.refusals.read(), "request_id", "problem") == [(2, "bad_measure")]
 
 
+def test_an_inbox_may_be_split_into_folders_by_a_column(spark, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    table(spark, [passage(), passage(ticker="BBB")]).write.partitionBy("ticker").parquet(inbox)
+    assert tuples(TickerList(spark, str(tmp_path)).catch_up(inbox), "ticker", "row_count") == [("AAA", 1), ("BBB", 1)]
+
+
 def test_a_running_stream_can_be_read_between_batches(spark, tmp_path):
     job, inbox = TickerList(spark, str(tmp_path)), tmp_path / "inbox"
     deliver(inbox, "first", arrow_table([passage()]))
