@@ -16,7 +16,7 @@ from callpulse.plans.standard import standard_request
 from callpulse.request import ReportRequest
 from callpulse.schema import UTTERANCE_COLUMNS
 from callpulse.session import build_session
-from callpulse.sources.tables import scan_utterances
+from callpulse.sources.tables import VERSIONED, scan_utterances
 
 _SHOWN_CHARACTERS = 60
 
@@ -75,7 +75,7 @@ def _export(args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     reads = argparse.ArgumentParser(add_help=False)
     reads.add_argument("--source", required=True, help="catalog name or path of the labeled table")
-    reads.add_argument("--format", default="parquet", help="file format of a source given by path")
+    reads.add_argument("--format", default="parquet", help=f"file format of a path, or {VERSIONED} for a job's table")
     request = reads.add_mutually_exclusive_group(required=True)
     request.add_argument("--request", metavar="FILE", help="JSON file with the request")
     request.add_argument("--standard", metavar="DATA", help="data folder whose standard request to use")

@@ -65,7 +65,7 @@ def _first_places(matches: DataFrame, count: int) -> DataFrame:
 
 
 def _draw(points: DataFrame, size: int, seed: int) -> pd.DataFrame:
-    return points.orderBy(F.xxhash64(F.lit(seed), "key"), "key").limit(size).toPandas()
+    return points.orderBy(F.xxhash64(F.lit(seed), "key"), "key").limit(size).toArrow().to_pandas()
 
 
 def _exact_neighbours(sample: pd.DataFrame, hosts: DataFrame, count: int) -> DataFrame:

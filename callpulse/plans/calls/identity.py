@@ -1,9 +1,11 @@
 """Telling who is who among the speakers.
 
 Spellings that differ in case, spacing, punctuation, accents, Unicode form, a form of address or in putting
-the surname first are one name. An analyst moves among companies, so analysts of one name are one person; so are
-operators. Officers of one name at different companies are namesakes. Two tickers are one company if a call is
-filed under both, or if two officers sit together at both, as after a renaming.
+the surname first are one name. So is a rare name that is one slip of the finger from a common one at the same company.
+
+An analyst moves among companies, so analysts of one name are one person; so are operators. Officers of one name
+at different companies are namesakes. Two tickers are one company if a call is filed under both, or if two officers
+sit together at both, as after a renaming.
 """
 
 import pandas as pd
@@ -28,6 +30,10 @@ ROLE_LABELS = {OFFICER: COMPANY_LABELS, "analyst": ("question",), "operator": ("
 FORMS_OF_ADDRESS = ("dr", "mr", "mrs", "ms", "prof")
 NAME_SUFFIXES = ("jr", "sr", "ii", "iii", "iv")
 
+# A name of this length can be a typo, and only of a name that is heard this many times as often.
+TYPO_LENGTHS = (8, 64)
+TYPO_RARITY = 5
+
 _NAME_REWRITES = (
     (r"[\p{InCombiningDiacriticalMarks}\p{Cf}'’]", ""),
     (rf"^\s*({'|'.join(FORMS_OF_ADDRESS)})[.\s]", ""),
@@ -63,6 +69,34 @@ def _appearances(utterances: DataFrame) -> DataFrame:
     )
 
 
+def _without_typos(voices: DataFrame) -> DataFrame:
+    """Replace each `name` that is a typo by the name at its place that was meant.
+
+    Two names are one slip apart if leaving out at most one letter from each makes them equal. Names meet by
+    these shortened forms, so none is compared with all others. Suffixes such as II and III are no slips.
+    """
+    name = F.col("name")
+    suffix = F.regexp_extract(name, rf" ({'|'.join(NAME_SUFFIXES)}|[0-9]+)$", 0)
+    letters = F.sequence(F.lit(1), F.length(name) + 1)
+    forms = (
+        voices.where(F.length(name).between(*TYPO_LENGTHS))
+        .groupBy("place", "name")
+        .agg(F.sum("passage_count").alias("uses"))
+        .withColumn("left_out", F.explode(letters))
+        .withColumn("form", F.concat(F.overlay(name, F.lit(""), "left_out", 1), F.lit("/"), suffix))
+    )
+    common = forms.where(F.col("uses") >= TYPO_RARITY)
+    commonest = common.groupBy("place", "form").agg(F.max(F.struct("uses", "name")).alias("meant"))
+    # Spark's size estimate doesn't count the explosion, and must not lead to a broadcast.
+    typos = (
+        forms.join(commonest.hint("merge"), ["place", "form"])
+        .where(F.col("meant.uses") >= TYPO_RARITY * F.col("uses"))
+        .groupBy("place", "name")
+        .agg(F.max("meant")["name"].alias("meant"))
+    )
+    return voices.join(typos, ["place", "name"], "left").withColumn("name", F.coalesce("meant", "name")).drop("meant")
+
+
 def _roles(voices: DataFrame) -> DataFrame:
     """The `role` that each name plays most at each place; in a tie, the one that it plays most anywhere."""
     anywhere = voices.groupBy("name").agg(*(F.sum(role).alias(f"{role}_anywhere") for role in ROLE_LABELS))
@@ -76,11 +110,12 @@ def _roles(voices: DataFrame) -> DataFrame:
 
 def _voices(appearances: DataFrame) -> DataFrame:
     """One row per spelling and place, with its `name` and `role`."""
-    voices = materialize(
+    as_spelled = materialize(
         appearances.groupBy("speaker", "place")
         .agg(*(F.sum(name).alias(name) for name in ("passage_count", *ROLE_LABELS)), *merged_sums())
         .withColumn("name", plain_name("speaker"))
     )
+    voices = materialize(_without_typos(as_spelled))
     return join_lookup(voices.drop(*ROLE_LABELS), _roles(voices), ["name", "place"])
 
 

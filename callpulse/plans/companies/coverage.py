@@ -61,9 +61,10 @@ def _linked_classes(classes: DataFrame, min_shared: int) -> DataFrame:
     already share one before their last `min_shared - 1`, so the very widest analysts produce no candidates.
     """
     probes = classes.withColumn("analyst", F.explode(F.slice("wide", 1, F.size("wide") - min_shared + 1)))
+    # Spark's size estimate doesn't count the explosion, and must not lead to a broadcast.
     return (
         _side(probes, "a", "analyst")
-        .join(_side(probes, "b", "analyst"), "analyst")
+        .join(_side(probes, "b", "analyst").hint("merge"), "analyst")
         .where(_wide_in_common() >= min_shared)
         .select("head_a", "head_b", "members_b")
         .distinct()

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,7 +95,7 @@ def speaker_adjusted_trend(detail: DataFrame, penalty: float = 5.0) -> DataFrame
         .groupBy("speaker", F.col("topics").alias("topic"), F.col(PERIOD).alias("quarter"))
         .agg(F.count("*").alias("rows"), F.sum(SCORE).alias("scores"))
     )
-    grid = cells.groupBy("topic", "quarter").agg(*_totals()).toPandas()
+    grid = cells.groupBy("topic", "quarter").agg(*_totals()).toArrow().to_pandas()
     if grid.empty:
         return spark.createDataFrame([], _RESULT)
 
@@ -113,4 +114,4 @@ def speaker_adjusted_trend(detail: DataFrame, penalty: float = 5.0) -> DataFrame
         F.col("rows").alias(COUNT),
         (F.col("scores") / F.col("rows")).alias("raw_mean"),
         (mean + (F.col("excess") - explained) / F.col("weight")).alias("adjusted_mean"),
-    ).union(spark.createDataFrame(level_means.drop(columns="scores"), _RESULT))
+    ).union(spark.createDataFrame(pa.table(level_means.drop(columns="scores"))))

@@ -5,6 +5,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from callpulse.schema import require_columns
+from callpulse.sources.versioned import VersionedTable
+
+VERSIONED = "versioned"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,8 +21,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def scan(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
-    """Read `source` as a path if it holds a slash or ends in `.<file_format>`, else as a catalog name."""
+    """Read `source` as a path if it holds a slash or ends in `.<file_format>`, else as a catalog name.
+
+    The format is any that Spark reads, or `VERSIONED` for a table that one of the maintenance jobs has written.
+    """
     source = str(source)
+    if file_format == VERSIONED:
+        return VersionedTable(spark, source).read()
     if "/" in source or source.endswith(f".{file_format}"):
         return spark.read.format(file_format).load(source)
     return spark.table(source)

@@ -3,7 +3,6 @@
 Nothing is held on executors alone, so a job survives the loss of any of them.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -25,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="callpulse-"))
     return context.getCheckpointDir()

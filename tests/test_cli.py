@@ -70,6 +70,12 @@ def test_run_passes_settings_to_a_named_query(spark, awkward_dir, tmp_path):
     assert tuples(spark.read.parquet(saved).select("keyword").distinct()) == [("café",), ("thank",)]
 
 
+def test_a_report_can_read_the_table_that_a_merge_has_written(awkward_dir, asking, tmp_path, capsys):
+    main(["run", "utterance_upsert", "--data", awkward_dir, "--set", "output", str(tmp_path / "revised")])
+    main(["trend", *asking(), "--source", str(tmp_path / "revised/merged"), "--format", "versioned"])
+    assert "Margins Count" in capsys.readouterr().out
+
+
 def complaint(capsys, *arguments: str) -> str:
     with pytest.raises(SystemExit, match="2"):
         main(arguments)

@@ -77,6 +77,29 @@ def test_spellings_are_joined_and_namesakes_kept_apart(spark):
     assert chief.baseline_mean == pytest.approx(3.0)
 
 
+def test_a_rare_slip_is_joined_but_a_similar_colleague_is_not(spark):
+    # The ticker and spelling, how often it is heard, and the name that is meant.
+    voices = [
+        ("AAA", "Marta Lindgren", 20, "Marta Lindgren"),
+        ("AAA", "Marta Lindgern", 1, "Marta Lindgren"),
+        ("AAA", "Marta Lindgre", 2, "Marta Lindgren"),
+        ("AAA", "Martha Lindgren", 1, "Marta Lindgren"),
+        ("AAA", "Marty Lindgren", 9, "Marty Lindgren"),
+        ("BBB", "Marta Lindgrem", 1, "Marta Lindgrem"),
+        ("AAA", "Otto Falk II", 10, "Otto Falk II"),
+        ("AAA", "Otto Falk III", 1, "Otto Falk III"),
+        ("AAA", "Unknown Speaker 1", 10, "Unknown Speaker 1"),
+        ("AAA", "Unknown Speaker 2", 1, "Unknown Speaker 2"),
+    ]
+    rows = [
+        passage(call, number, ticker, speaker=spelling, label="answer")
+        for call, (ticker, spelling, uses, _) in enumerate(voices)
+        for number in range(uses)
+    ]
+    result = speaker_identities(table(spark, rows)).collect()
+    assert {row.speaker: row.person_name for row in result} == {spelling: meant for _, spelling, _, meant in voices}
+
+
 def test_every_distinct_passage_with_a_speaker_belongs_to_one_person(spark, awkward_dir):
     passages = defined_rows("distinct_passages", awkward_dir).to_pylist()
     expected = Counter((row["id"], row["ticker"], row["speaker"]) for row in passages if row["speaker"] is not None)
