@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -112,6 +113,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. An unusable request or source ends it with a message and exit status 2."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("callpulse").setLevel(logging.INFO)
     try:
         args.action(args)
     except (ValueError, OSError, AnalysisException) as error:

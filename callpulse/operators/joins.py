@@ -1,10 +1,13 @@
 """Joins of rows with hot keys against lookups that may grow with the data."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 # A lookup of this size, such as the topic catalog, is broadcast even where automatic broadcasts are turned off.
 ALWAYS_BROADCAST_BYTES = 1 << 20
 
@@ -59,6 +62,7 @@ def join_lookup(
     if size <= _broadcast_limit(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
 
+    logger.info("the lookup by %s may be too large to broadcast; joining it with %d salts", ", ".join(keys), salts)
     rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     if lookup_bytes is not None:

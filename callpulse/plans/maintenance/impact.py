@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.scores import present
-from callpulse.operators.detail import detail_facts
+from callpulse.operators.detail import qualifying_tags, winning_facts
 from callpulse.operators.joins import with_keys, without_keys
 from callpulse.operators.statistics import GROUP_AND_TOPIC
-from callpulse.plans.maintenance.revisions import apply_revisions, revised_calls
+from callpulse.plans.maintenance.revisions import revised_calls, revised_tags
 from callpulse.request import ReportRequest
 from callpulse.schema import CALENDAR
 
@@ -20,16 +20,17 @@ def revision_impact(utterances: DataFrame, revisions: DataFrame, request: Report
     Copies of a passage share their call, so the calls without revisions are worked out once, for both states.
     """
 
-    def facts(rows: DataFrame, before: bool, after: bool) -> DataFrame:
+    def facts(tags: DataFrame, before: bool, after: bool) -> DataFrame:
         scores = {"before": F.when(F.lit(before), present()), "after": F.when(F.lit(after), present())}
-        return detail_facts(rows, request).withColumns(scores)
+        return winning_facts(tags).withColumns(scores)
 
     calls, cell = revised_calls(revisions), [*CALENDAR, *GROUP_AND_TOPIC]
-    touched = with_keys(utterances, calls)
+    current = qualifying_tags(utterances, request, keep_text=False)
+    touched = with_keys(current, calls)
     return (
-        facts(without_keys(utterances, calls), before=True, after=True)
+        facts(without_keys(current, calls), before=True, after=True)
         .union(facts(touched, before=True, after=False))
-        .union(facts(apply_revisions(touched, revisions), before=False, after=True))
+        .union(facts(revised_tags(touched, revisions, request), before=False, after=True))
         .dropna(subset=cell)
         .groupBy(*cell)
         .agg(

@@ -8,7 +8,7 @@ from callpulse.operators.detail import detail_facts, qualifying_tags, winning_fa
 from callpulse.operators.joins import with_keys
 from callpulse.operators.selection import filter_quarter_range
 from callpulse.operators.statistics import GROUP_AND_TOPIC, quarterly_stats
-from callpulse.plans.maintenance.revisions import revised_calls, unrevised, upserted_rows
+from callpulse.plans.maintenance.revisions import revised_calls, revised_tags, upserted_rows
 from callpulse.request import ReportRequest
 from callpulse.schema import PERIOD
 from callpulse.sources.versioned import VersionedTable
@@ -45,9 +45,7 @@ def refresh_stats(
         return filter_quarter_range(rows, request.start, request.end).select("id", _quarter_part().alias("part"))
 
     upserts = upserted_rows(revisions)
-    old_tags, new_tags = (qualifying_tags(rows, request, keep_text=False) for rows in (utterances, upserts))
-    merged_tags = unrevised(old_tags, revisions).unionByName(new_tags)
-
+    merged_tags = revised_tags(qualifying_tags(utterances, request, keep_text=False), revisions, request)
     touched = with_keys(filings(utterances), revised_calls(revisions)).union(filings(upserts))
     parts = sorted(row["part"] for row in touched.select("part").distinct().collect())
     if not parts:

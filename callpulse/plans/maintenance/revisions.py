@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from callpulse.operators.detail import qualifying_tags
 from callpulse.operators.joins import SOME_SALTS, join_lookup
+from callpulse.request import ReportRequest
 from callpulse.schema import REVISIONS, SCALAR_COLUMNS, UTTERANCE_COLUMNS, require_columns
 from callpulse.sources.versioned import VersionedTable
 
@@ -52,6 +54,11 @@ def apply_revisions(utterances: DataFrame, revisions: DataFrame) -> DataFrame:
     return unrevised(with_revision_id(utterances), revisions).unionByName(upserted_rows(revisions))
 
 
+def revised_tags(tags: DataFrame, revisions: DataFrame, request: ReportRequest) -> DataFrame:
+    """`apply_revisions` on a request's `qualifying_tags` without texts, which are far less to join than the table."""
+    return unrevised(tags, revisions).unionByName(qualifying_tags(upserted_rows(revisions), request, keep_text=False))
+
+
 def with_tag_counts(merged: DataFrame) -> DataFrame:
     """A flat view of a merged table, with the number of tags in place of their list."""
     return merged.select(*SCALAR_COLUMNS, F.array_size("topics").alias("tag_count"), "revision_id")

@@ -1,21 +1,26 @@
-"""Answering a table of saved requests in one pass over the labeled table."""
+"""Answering a table of saved requests in one pass over the labeled table.
+
+The work is keyed by a digest of each request's `content`, not by its id. So a request that many users have saved
+is worked out once, and only its finished rows are repeated.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import QUARTER_NAMES, named_quarter_key
+from callpulse.functions.text import text_digest
 from callpulse.operators.dedup import dedup_utterances, digest_texts
 from callpulse.operators.detail import project_detail
 from callpulse.operators.groups import group_membership
-from callpulse.operators.joins import SOME_SALTS, join_lookup
+from callpulse.operators.joins import MANY_SALTS, SOME_SALTS, join_lookup
 from callpulse.operators.panel import dense_panel
 from callpulse.operators.selection import explode_topics, filter_quarter_range, filter_topic_score
 from callpulse.operators.series import measure_point, to_series, volume_point
 from callpulse.operators.statistics import GROUP_AND_TOPIC
 from callpulse.request import BY_GROUP, BY_TOPIC, DEFAULT_THRESHOLD, GROUPINGS, MEASURE_TAGS
-from callpulse.schema import DETAIL_COLUMNS, MEAN, MEASURES, PERIOD, UTTERANCE_COLUMNS, require_columns
+from callpulse.schema import MEAN, MEASURES, PERIOD, UTTERANCE_COLUMNS, require_columns
 
-_SETTINGS = ("request_id", "start_key", "end_key", "threshold", "measure", "grouping_by")
+_SETTINGS = ("start_key", "end_key", "threshold", "measure", "grouping_by")
 
 
 def _bound(side: str) -> Column:
@@ -54,25 +59,31 @@ def _checked(requests: DataFrame) -> DataFrame:
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """One row per request with its defaults filled in and the first `problem` that rules out a report."""
-    return _checked(requests).select(
-        *_SETTINGS, F.size("tickers").alias("ticker_count"), F.size("wanted_topics").alias("topic_count"), "problem"
-    )
+    counts = F.size("tickers").alias("ticker_count"), F.size("wanted_topics").alias("topic_count")
+    return _checked(requests).select("request_id", *_SETTINGS, *counts, "problem")
 
 
 def _answerable(requests: DataFrame) -> DataFrame:
-    return _checked(requests).where(F.col("problem").isNull())
+    """The `_checked` requests without a problem, with the digest of their `content`."""
+    content = text_digest(F.to_json(F.struct("ticker_groups", "wanted_topics", *_SETTINGS)))
+    return _checked(requests).where(F.col("problem").isNull()).withColumn("content", content)
+
 
+def _for_each_owner(answers: DataFrame, answerable: DataFrame) -> DataFrame:
+    """Replace `content` by the `request_id` of every request that has it."""
+    owned = join_lookup(answers, answerable.select("content", "request_id"), ["content"], salts=MANY_SALTS)
+    return owned.select("request_id", *answers.columns).drop("content")
 
-def _winning_tags(utterances: DataFrame, requests: DataFrame, keep_text: bool) -> DataFrame:
-    """For each answerable request, the winning tag of each passage that it selects, beside `_SETTINGS`.
+
+def _winning_tags(utterances: DataFrame, answerable: DataFrame, keep_text: bool) -> DataFrame:
+    """For each `content`, the winning tag of each passage that it selects, beside its `_SETTINGS`.
 
     Tags meet only the requests that name their ticker. The widest range and the lowest threshold of all
     requests are applied to the scan first.
     """
     require_columns(utterances, UTTERANCE_COLUMNS)
-    requests = _answerable(requests)
-    settings = (*_SETTINGS, "wanted_topics")
-    listings = requests.select(*settings, F.posexplode("ticker_groups").alias("group_no", "_group")).select(
+    settings = ("content", *_SETTINGS, "wanted_topics")
+    listings = answerable.select(*settings, F.posexplode("ticker_groups").alias("group_no", "_group")).select(
         *settings, "group_no", F.col("_group.name").alias("group_name"), F.explode("_group.tickers").alias("ticker")
     )
     start, end, threshold, listed_bytes = listings.agg(
@@ -91,47 +102,51 @@ def _winning_tags(utterances: DataFrame, requests: DataFrame, keep_text: bool) -
         & (F.col("topic_score") >= F.col("threshold"))
         & F.array_contains("wanted_topics", F.col("topic_label"))
     )
-    return dedup_utterances(qualifying, per=["request_id"])
+    return dedup_utterances(qualifying, per=["content"])
 
 
 def request_details(utterances: DataFrame, requests: DataFrame) -> DataFrame:
     """The detail table of every request that has no problem, under its `request_id`."""
-    winners = _winning_tags(utterances, requests, keep_text=True)
-    return project_detail(winners, "group_name", "request_id").select("request_id", *DETAIL_COLUMNS)
+    answerable = _answerable(requests)
+    winners = _winning_tags(utterances, answerable, keep_text=True)
+    return _for_each_owner(project_detail(winners, "group_name", "content"), answerable)
 
 
 def request_trends(utterances: DataFrame, requests: DataFrame) -> DataFrame:
     """The trend report of every request that has no problem. A dimension that it does not use is null."""
+    answerable = _answerable(requests)
     by_topic, by_group = F.col("grouping_by") == BY_TOPIC, F.col("grouping_by") == BY_GROUP
     facts = (
-        _winning_tags(utterances, requests, keep_text=False)
+        _winning_tags(utterances, answerable, keep_text=False)
         .where(by_topic | F.col("group_name").isNotNull())
         .withColumn("group_name", F.when(~by_topic, F.col("group_name")))
         .withColumn("topics", F.when(~by_group, F.col("topic_label")))
     )
-    panel = dense_panel(facts, GROUP_AND_TOPIC, per=["request_id", "measure", "grouping_by"])
+    panel = dense_panel(facts, GROUP_AND_TOPIC, per=["content", "measure", "grouping_by"])
     tag = F.coalesce(*(F.when(F.col("measure") == name, tag) for name, tag in MEASURE_TAGS.items()))
     value = F.coalesce(*(F.when(F.col("measure") == name, F.col(name).cast("double")) for name in MEASURES))
     points = measure_point(GROUP_AND_TOPIC, tag, value), F.when(by_topic, volume_point())
-    return to_series(panel, ["request_id", *GROUP_AND_TOPIC], *points)
+    return _for_each_owner(to_series(panel, ["content", *GROUP_AND_TOPIC], *points), answerable)
+
 
+def _named_selections() -> Column:
+    """One `(kind, selection)` row for each distinct topic, ticker and group name of a `_checked` request."""
 
-def _selections(topics: Column, tickers: Column, groups: Column) -> Column:
     def of_kind(kind: str, values: Column) -> Column:
         return F.transform(values, lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("selection")))
 
-    return F.inline(F.concat(of_kind("topic", topics), of_kind("ticker", tickers), of_kind("group", groups)))
+    groups = of_kind("group", _value_set(F.col("ticker_groups.name")))
+    return F.inline(F.concat(of_kind("topic", F.col("wanted_topics")), of_kind("ticker", F.col("tickers")), groups))
 
 
 def empty_selections(utterances: DataFrame, requests: DataFrame) -> DataFrame:
     """The topics, tickers and group names that a request names but that its detail table lacks."""
-    named = _answerable(requests).select(
-        "request_id", _selections(F.col("wanted_topics"), F.col("tickers"), _value_set(F.col("ticker_groups.name")))
-    )
+    answerable = _answerable(requests)
+    named = answerable.select("request_id", "content", _named_selections())
     found = (
-        _winning_tags(utterances, requests, keep_text=False)
-        .select("request_id", F.col("topic_label").alias("topic"), "ticker", F.col("group_name").alias("group"))
-        .unpivot("request_id", ["topic", "ticker", "group"], "kind", "selection")
+        _winning_tags(utterances, answerable, keep_text=False)
+        .select("content", F.col("topic_label").alias("topic"), "ticker", F.col("group_name").alias("group"))
+        .unpivot("content", ["topic", "ticker", "group"], "kind", "selection")
         .distinct()
     )
-    return named.join(found, ["request_id", "kind", "selection"], "left_anti")
+    return join_lookup(named, found, found.columns, "left_anti").drop("content")

@@ -6,6 +6,7 @@ overwritten. A table has one writer at a time.
 """
 
 import json
+import logging
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from callpulse.sources.files import Draft, Folder
 
+logger = logging.getLogger(__name__)
+
 WHOLE = "whole"
 MOST_PARTS = 32
 
@@ -79,6 +82,7 @@ class VersionedTable:
         version = Version(self.version().number + 1, parts, schema and schema.jsonValue(), mark)
         self.folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._known = version
+        logger.info("committed version %d of %s with %d parts", version.number, self.folder.root, len(parts))
 
     def _write(self, df: DataFrame) -> str:
         draft = self.draft()

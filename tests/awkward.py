@@ -163,9 +163,10 @@ def _lookups(draw: random.Random) -> dict[str, pa.Table]:
 def write_awkward_tables(folder: Path, seed: int = 7, empty: bool = False) -> None:
     """Write all input tables to `folder`; with `empty`, only their columns."""
     draw = random.Random(seed)
+    contents = [_with_nulls(draw, _request(draw), 0.02) for _ in range(60)]
     requests = [
-        {"request_id": number, "submitted_at": datetime(2025, 1, 1), **_with_nulls(draw, _request(draw), 0.02)}
-        for number in range(60)
+        {"request_id": number, "submitted_at": datetime(2025, 1, 1), **content}
+        for number, content in enumerate(contents + contents[:10] * 2)
     ]
     tables = {
         "utterances": arrow_table(_utterances(draw)),

@@ -27,6 +27,7 @@ SPREAD_OUT = (
     "detail_report",
     "industry_peer_gap",
     "renamed_company_trend",
+    "request_empty_selections",
     "request_trend_batch",
     "revision_impact",
     "robust_topic_trend",
