@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callpulse.operators.joins import join_lookup
 from callpulse.sources.workspace import materialize
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 100_000
 
 
 def follow_successors(links: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def load_utterances(utterances: DataFrame, table: str, folder: str) -> None:
         raise ValueError(f"{table} exists and is not an external table, so a load may not replace it")
 
     judged = utterances.select(*UTTERANCE_COLUMNS, _outcome().alias("outcome"))
-    location = Draft(Folder(spark, folder), "loads").root
+    location = Draft(Folder(spark, folder), "loads/").root
     usable = judged.where(F.col("outcome") == LOADED).drop("outcome")
     clustered = usable.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, "ticker", "id", "sequence")
     clustered.write.partitionBy(PERIOD).parquet(location)

@@ -61,8 +61,8 @@ class Folder:
 class Draft(Folder):
     """A new subfolder under a name that this run makes up. It is the only kind of folder that the library removes."""
 
-    def __init__(self, parent: Folder, below: str):
-        self.name = f"{below}/{uuid.uuid4().hex}"
+    def __init__(self, parent: Folder, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
         super().__init__(parent.spark, parent.path(self.name))
 
     def discard(self) -> None:

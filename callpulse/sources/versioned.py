@@ -2,7 +2,7 @@
 
 Data always goes to a new folder below `data/`. A numbered file below `versions/` then lists the folders that
 make up the table. A job that stops before writing that file has changed nothing, and folders in use are never
-overwritten. A table has one writer at a time.
+overwritten. Of two writers that start from the same version, the slower one fails.
 """
 
 import json
@@ -37,6 +37,10 @@ def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"
 
 
+def _data_prefix(number: int) -> str:
+    return f"data/{number:012d}-"
+
+
 class VersionedTable:
     """A table of named parts, such as quarters, years or micro-batches."""
 
@@ -74,12 +78,15 @@ class VersionedTable:
         return {part: self.folder.size(folder) for part, folder in self.version().parts.items()}
 
     def draft(self) -> Draft:
-        """A new folder to write to. It becomes a part of the table through `commit`."""
-        return Draft(self.folder, "data")
+        """A new folder to write the next version to. It becomes a part of the table through `commit`."""
+        return Draft(self.folder, _data_prefix(self.version().number + 1))
 
     def commit(self, parts: dict[str, str], schema: StructType | None = None, mark: Mark = None) -> None:
-        """Make `parts`, a mapping from names to written folders, the table's whole content."""
-        version = Version(self.version().number + 1, parts, schema and schema.jsonValue(), mark)
+        """Make `parts`, a mapping from names to written folders, the table's whole content.
+
+        This raises `FileExistsError` if another writer has committed since `version` was last called.
+        """
+        version = Version(self._known.number + 1, parts, schema and schema.jsonValue(), mark)
         self.folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._known = version
         logger.info("committed version %d of %s with %d parts", version.number, self.folder.root, len(parts))
@@ -120,6 +127,11 @@ class VersionedTable:
         self.commit(kept | written, df.schema)
 
     def unused_folders(self) -> list[str]:
-        """The folders that the latest version doesn't need, for a retention job to clear once readers are done."""
-        used = {"/".join(folder.split("/")[:2]) for folder in self.version().parts.values()}
-        return [self.folder.path(name) for name in self.folder.children("data") if name not in used]
+        """The folders that the latest version doesn't need, for a retention job to clear once readers are done.
+
+        What a running job is writing for the next version is not among them.
+        """
+        version = self.version()
+        used = {"/".join(folder.split("/")[:2]) for folder in version.parts.values()}
+        finished = [name for name in self.folder.children("data") if name < _data_prefix(version.number + 1)]
+        return [self.folder.path(name) for name in finished if name not in used]

@@ -44,7 +44,7 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     The table lasts until the surrounding `scratch_scope` ends, or else until the application does.
     """
     spark = df.sparkSession
-    draft = Draft(Folder(spark, shared_folder(spark)), "callpulse/scratch")
+    draft = Draft(Folder(spark, shared_folder(spark)), "callpulse/scratch/")
     df.write.parquet(draft.root, partitionBy=partition_by)
     scoped = _scoped_results.get()
     if scoped is None:

@@ -86,6 +86,18 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert not any(store.read().inputFiles()[0].count(folder) for folder in store.unused_folders())
 
 
+def test_a_write_in_progress_is_not_unused_and_cannot_overrule_a_faster_one(spark, tmp_path):
+    slow, fast = VersionedTable(spark, tmp_path), VersionedTable(spark, tmp_path)
+    draft = slow.draft()
+    spark.range(1).write.parquet(draft.root)
+    assert fast.unused_folders() == []
+
+    fast.replace(spark.range(2))
+    with pytest.raises(FileExistsError, match="another writer"):
+        slow.commit({"mine": draft.name})
+    assert (slow.read().count(), fast.unused_folders()) == (2, [draft.root])
+
+
 def test_appending_keeps_all_rows_in_few_parts(spark, tmp_path):
     store = VersionedTable(spark, tmp_path)
     for number in range(9):
