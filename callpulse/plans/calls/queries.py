@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callpulse.plans.calls import baseline, flow, identity
+from callpulse.plans.calls import baseline, identity, sequences, summary
 from callpulse.sources.tables import read_utterances
 
 
@@ -12,7 +12,7 @@ def call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     `peak_sequence` is where to start reading. Answers that are more stressed than the script suggest hard
     questions.
     """
-    return flow.call_summary(read_utterances(spark, data_dir))
+    return summary.call_summary(read_utterances(spark, data_dir))
 
 
 def call_stress_arc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def call_stress_arc(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It is the usual course of a call, against which a late rise in one call can be judged.
     """
-    return flow.call_stress_arc(read_utterances(spark, data_dir))
+    return summary.call_stress_arc(read_utterances(spark, data_dir))
 
 
 def question_answer_stress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def question_answer_stress(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It finds the analysts whose questions are worth reading first.
     """
-    return flow.question_answer_stress(read_utterances(spark, data_dir))
+    return sequences.question_answer_stress(read_utterances(spark, data_dir))
 
 
 def stress_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def stress_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One high score may be noise, whereas a run of them marks a hard exchange.
     """
-    return flow.stress_episodes(read_utterances(spark, data_dir))
+    return sequences.stress_episodes(read_utterances(spark, data_dir))
 
 
 def speaker_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,10 @@ def calendar_audit(utterances: DataFrame) -> DataFrame:
 
 
 def tag_audit(utterances: DataFrame, catalog: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per label that is used or in the catalog: whether it is known, and how usable its tags are."""
+    """Per label that is used or in the catalog: whether it is known, and how usable its tags are.
+
+    A row's tags are sorted, so a label that it repeats is counted at its second place, with no need to number rows.
+    """
     label, score = F.col("_tag.label"), F.col("_tag.score")
 
     def same_label(back: int) -> Column:

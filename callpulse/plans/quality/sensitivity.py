@@ -19,15 +19,15 @@ STAGES = ("scanned", "ticker", "range", "tags", "confidence", "topic", "distinct
 THRESHOLDS = (0.0, 0.5, 0.7, 0.8, 0.9, 0.95, 1.0)
 
 
-def selection_funnel(utterances: DataFrame, request: ReportRequest) -> DataFrame:
-    """How many rows each of the `STAGES` of a report leaves. One narrow pass counts the first six."""
+def _filter_counts(utterances: DataFrame, request: ReportRequest) -> DataFrame:
+    """One row with what each filter of a report leaves, from a single pass over three columns."""
     rows = mark_listed(utterances, "ticker", group_listings(utterances.sparkSession, request.groups), "_member")
     in_range = F.col("_member") & F.col(PERIOD).between(request.start, request.end)
     tags = rows.select("_member", PERIOD, F.posexplode_outer(F.when(in_range, F.col("topics"))).alias("_place", "_tag"))
     tags = mark_listed(tags.withColumn("topic", F.col("_tag.label")), "topic", request.topics, "_selected")
     once_per_row = F.zeroifnull("_place") == 0
     confident = F.col("_tag.score") >= request.threshold
-    filters = tags.agg(
+    return tags.agg(
         F.count_if(once_per_row).alias("scanned"),
         F.count_if(once_per_row & F.col("_member")).alias("ticker"),
         F.count_if(once_per_row & in_range).alias("range"),
@@ -35,6 +35,11 @@ def selection_funnel(utterances: DataFrame, request: ReportRequest) -> DataFrame
         F.count_if(confident).alias("confidence"),
         F.count_if(confident & F.col("_selected")).alias("topic"),
     )
+
+
+def selection_funnel(utterances: DataFrame, request: ReportRequest) -> DataFrame:
+    """How many rows each of the `STAGES` of a report leaves."""
+    filters = _filter_counts(utterances, request)
     dated = F.col("calendar_year").isNotNull() & F.col("calendar_quarter").isNotNull()
     winners = detail_facts(utterances, request).agg(
         F.count("*").alias("distinct"), F.count(F.when(dated, present())).alias("counted")

@@ -1,4 +1,4 @@
-"""The scores behind a cell's mean: extremes, quantiles and a level that outliers cannot drag."""
+"""The scores behind a cell's mean: its extremes and its quantiles."""
 
 from collections.abc import Mapping
 
@@ -61,46 +61,3 @@ def approx_score_quantiles(
         .agg(F.count("*").alias(COUNT), estimates.alias("estimates"))
         .select(*GROUP_AND_TOPIC, COUNT, *(F.col("estimates")[i].alias(name) for i, name in enumerate(quantiles)))
     )
-
-
-def robust_topic_trend(detail: DataFrame, limit: float = 1.0) -> DataFrame:
-    """The Huber location per topic and quarter: where the distances to the scores, clipped at `limit`, cancel.
-
-    As the level rises, the sum of clipped distances falls along straight pieces. It bends where a score
-    comes within `limit` of the level and where it drops out again. Running totals over these bends give
-    every piece, so the zero is solved for exactly, without iteration. If a whole piece lies at zero,
-    its middle is taken.
-    """
-    score = F.col(SCORE)
-    entering = F.col("side") == -1
-    bends = (
-        scored_in_valid_quarter(detail)
-        .select(*_CELL, SCORE, F.explode(F.lit([-1, 1])).alias("side"))
-        .groupBy(*_CELL, (score + F.col("side") * limit).alias("level"))
-        .agg(
-            F.count_if(entering).alias("entered"),
-            F.count_if(~entering).alias("left"),
-            F.sum(-F.col("side") * score).alias("near_sum"),
-            F.sum(F.when(entering, score)).alias("score_sum"),
-        )
-    )
-    pieces = running_totals(bends, _CELL, "level", ["entered", "left", "near_sum"])
-
-    # On the piece that ends at `level`, the sum of clipped distances is `pull - near * level`.
-    level = F.col("level")
-    near = F.col("entered_before") - F.col("left_before")
-    surplus_above = F.col("entered_total") - F.col("entered_before") - F.col("left_before")
-    pull = surplus_above * limit + F.col("near_sum_before")
-    zero = F.least(F.try_divide(pull, near), level)
-    is_last = F.col("left_before") + F.col("left") == F.col("left_total")
-    crossing = F.min_by(zero, F.when((pull <= near * level) | is_last, level))
-
-    # A piece is flat at zero if no score is near and as many lie above it as below.
-    ends_flat = (near == 0) & (surplus_above == 0)
-    starts_flat = (near + F.col("entered") == F.col("left")) & (surplus_above == F.col("entered") + F.col("left"))
-    flat_middle = (F.max(F.when(starts_flat, level)) + F.max(F.when(ends_flat, level))) / 2
-    return pieces.groupBy(*_CELL).agg(
-        F.sum("entered").alias(COUNT),
-        (F.sum("score_sum") / F.sum("entered")).alias("mean_score"),
-        F.coalesce(flat_middle, crossing).alias("robust_mean"),
-    )

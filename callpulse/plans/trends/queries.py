@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from callpulse.plans.standard import standard_detail, standard_facts
-from callpulse.plans.trends import axes, certainty, changes, composition, distribution
+from callpulse.plans.trends import axes, certainty, changes, composition, distribution, robust
 
 
 def ticker_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def robust_topic_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It equals the mean where scores lie close together, so a difference from `mean_score` points to outliers.
     """
-    return distribution.robust_topic_trend(standard_facts(spark, data_dir))
+    return robust.robust_topic_trend(standard_facts(spark, data_dir))
 
 
 def group_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

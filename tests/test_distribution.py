@@ -12,7 +12,7 @@ from callpulse.catalog import named_queries
 from callpulse.operators.joins import join_lookup, with_keys, without_keys
 from callpulse.operators.periods import valid_on_days
 from callpulse.operators.running import running_totals
-from callpulse.plans.calls import flow
+from callpulse.plans.calls import sequences
 from callpulse.plans.standard import standard_request
 from callpulse.sources.tables import read_utterances
 from tests.build import passage, table
@@ -110,7 +110,7 @@ def test_each_day_finds_the_greatest_of_many_overlapping_periods(spark):
 
 @pytest.mark.parametrize("block_size", [1, 3, 7])
 def test_answers_find_their_question_across_blocks(spark, awkward_dir, block_size):
-    result = flow.question_answer_stress(read_utterances(spark, awkward_dir), block_size)
+    result = sequences.question_answer_stress(read_utterances(spark, awkward_dir), block_size)
     assert_same_rows(result, defined_rows("question_answer_stress", awkward_dir))
 
 
@@ -118,5 +118,5 @@ def test_answers_find_their_question_across_blocks(spark, awkward_dir, block_siz
 def test_episodes_continue_across_blocks(spark, block_size):
     high = [*range(-6, 14), 15, 16, 19, 20, 21, 2**63 - 3, 2**63 - 2, 2**63 - 1]
     rows = [passage(sequence=number, score=3.0) for number in high] + [passage(sequence=14, score=2.9)]
-    episodes = flow.stress_episodes(table(spark, rows), block_size=block_size)
+    episodes = sequences.stress_episodes(table(spark, rows), block_size=block_size)
     assert tuples(episodes, "first_sequence", "position_count") == [(-6, 20), (19, 3), (2**63 - 3, 3)]

@@ -11,7 +11,7 @@ from callpulse import ReportRequest
 from callpulse.catalog import named_queries
 from callpulse.plans.reports.single import call_sample_preview
 from callpulse.plans.topics.relations import approx_topic_reach
-from callpulse.plans.trends import certainty, distribution
+from callpulse.plans.trends import certainty, distribution, robust
 from callpulse.schema import PERIOD, SCORE
 from tests.build import INF, NAN, passage, table
 from tests.compare import assert_same_rows, defined_rows, grouped, tuples
@@ -124,5 +124,5 @@ def test_the_robust_level_ignores_how_far_an_outlier_lies(spark):
     }
     rows = [(topic, "2020 Q1", score) for topic, (scores, _) in cells.items() for score in scores]
     detail = spark.createDataFrame(rows, f"topics string, {PERIOD} string, {SCORE} double")
-    levels = tuples(distribution.robust_topic_trend(detail), "topics", "robust_mean")
+    levels = tuples(robust.robust_topic_trend(detail), "topics", "robust_mean")
     assert levels == [(topic, pytest.approx(level)) for topic, (_, level) in cells.items()]
