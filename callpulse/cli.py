@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from callpulse.catalog import find_query, named_queries, query_settings
+from callpulse.operators.groups import distinct_tickers
 from callpulse.plans.maintenance.publish import export_detail, publish_reports
 from callpulse.plans.reports.single import detail_report, trend_report
 from callpulse.plans.standard import standard_request
@@ -57,6 +58,10 @@ def _run(args: argparse.Namespace) -> None:
     _deliver(query(build_session(), args.data, **settings), args)
 
 
+def _tickers(args: argparse.Namespace) -> None:
+    _deliver(distinct_tickers(scan_utterances(build_session(), args.source, args.format, needed=["ticker"])), args)
+
+
 def _detail(args: argparse.Namespace) -> None:
     _deliver(detail_report(*_inputs(build_session(), args)), args)
 
@@ -74,9 +79,11 @@ def _export(args: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    reads = argparse.ArgumentParser(add_help=False)
-    reads.add_argument("--source", required=True, help="catalog name or path of the labeled table")
-    reads.add_argument("--format", default="parquet", help=f"file format of a path, or {VERSIONED} for a job's table")
+    source = argparse.ArgumentParser(add_help=False)
+    source.add_argument("--source", required=True, help="catalog name or path of the labeled table")
+    source.add_argument("--format", default="parquet", help=f"file format of a path, or {VERSIONED} for a job's table")
+
+    reads = argparse.ArgumentParser(add_help=False, parents=[source])
     request = reads.add_mutually_exclusive_group(required=True)
     request.add_argument("--request", metavar="FILE", help="JSON file with the request")
     request.add_argument("--standard", metavar="DATA", help="data folder whose standard request to use")
@@ -96,6 +103,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
+    command("tickers", _tickers, "the tickers from which groups can be formed", source, returns)
     command("detail", _detail, "the passages that a request selects", reads, returns)
     command("trend", _trend, "the quarterly series of a request", reads, returns)
     command("publish", _publish, "write the detail table and all three trend reports", reads, writes)

@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+import re
 
 import pytest
 
@@ -41,6 +42,12 @@ def test_describe_shows_the_purpose_and_the_settings(capsys):
     assert "--set measure (default: std_fs_stress_score)" in described
 
 
+def test_tickers_reads_a_table_by_its_name(spark, capsys):
+    spark.range(3).selectExpr("concat('T', id % 2) AS ticker").createOrReplaceTempView("symbols")
+    main(["tickers", "--source", "symbols"])
+    assert re.findall("T[0-9]", capsys.readouterr().out) == ["T0", "T1"]
+
+
 def test_trend_shows_the_series_of_a_request(asking, capsys):
     main(["trend", *asking(grouping="Groups", measure="count")])
     assert capsys.readouterr().out.count("Mine - count") >= 4

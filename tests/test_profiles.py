@@ -1,7 +1,5 @@
 """Similar companies and company clusters against numpy."""
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -95,4 +93,10 @@ def test_clusters_are_the_same_in_any_order_and_partitioning(spark):
     vectors = pd.DataFrame(np.random.default_rng(1).random((150, 4))).rename(index=str)
     first = k_means(as_points(spark, vectors), 5).drop("vector")
     assert_same_rows(first, k_means(as_points(spark, vectors[::-1]).repartition(3), 5).drop("vector"))
-    assert len(Counter(row.cluster for row in first.collect())) == 5
+    assert len({row.cluster for row in first.collect()}) == 5
+
+
+def test_a_cluster_that_runs_empty_starts_again_elsewhere(spark, monkeypatch):
+    monkeypatch.setattr("callpulse.operators.clustering._first_centres", lambda *_: np.array([[0.0], [-100.0]]))
+    points = spark.createDataFrame([([x],) for x in (0.0, 1.0, 9.0, 10.0)], "vector array<double>")
+    assert tuples(k_means(points, 2), "cluster", "distance") == [(0, 0.5), (0, 0.5), (1, 0.5), (1, 0.5)]
