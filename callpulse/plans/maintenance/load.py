@@ -1,5 +1,7 @@
 """Storing the labeled passages as a catalog table that reports can prune by quarter and ticker."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,18 @@ def quarantine(spark: SparkSession, folder: str) -> VersionedTable:
     return VersionedTable(spark, f"{folder}/quarantine")
 
 
+def _register(spark: SparkSession, table: str, location: str) -> None:
+    """Make `table` the external table at `location`. It gets its name last, so nobody reads it without partitions."""
+    staged = f"{table}_staged_{uuid.uuid4().hex[:8]}"
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:name) ({UTTERANCES.toDDL()}) USING parquet PARTITIONED BY ({PERIOD}) LOCATION :path",
+        {"name": staged, "path": location},
+    )
+    spark.catalog.recoverPartitions(staged)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
+    spark.sql("ALTER TABLE IDENTIFIER(:staged) RENAME TO IDENTIFIER(:name)", {"staged": staged, "name": table})
+
+
 def load_utterances(utterances: DataFrame, table: str, folder: str) -> None:
     """Replace the catalog table `table` by the usable rows, partitioned by quarter, and quarantine the rest.
 
@@ -42,13 +56,7 @@ def load_utterances(utterances: DataFrame, table: str, folder: str) -> None:
     clustered = usable.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, "ticker", "id", "sequence")
     clustered.write.partitionBy(PERIOD).parquet(location)
     quarantine(spark, folder).replace(judged.where(F.col("outcome") != LOADED))
-
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
-    spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({UTTERANCES.toDDL()}) USING parquet PARTITIONED BY ({PERIOD}) LOCATION :path",
-        {"name": table, "path": location},
-    )
-    spark.catalog.recoverPartitions(table)
+    _register(spark, table, location)
 
 
 def load_summary(spark: SparkSession, table: str, folder: str) -> DataFrame:

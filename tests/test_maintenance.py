@@ -125,6 +125,17 @@ def test_a_second_load_replaces_the_table_and_its_quarantine(spark, tmp_path):
     assert tuples(set_aside, "id", "text", "outcome") == [(7, "text 1", "no_ticker"), (8, "text 1", "bad_period")]
 
 
+def test_a_load_that_stops_while_registering_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
+    def stop(_):
+        raise Stopped
+
+    load.load_utterances(table(spark, [passage(1)]), "default.loaded_once", tmp_path)
+    monkeypatch.setattr(spark.catalog, "recoverPartitions", stop)
+    with pytest.raises(Stopped):
+        load.load_utterances(table(spark, [passage(2)]), "default.loaded_once", tmp_path)
+    assert tuples(spark.table("loaded_once"), "id") == [(1,)]
+
+
 def test_a_load_does_not_replace_a_table_whose_files_would_go_with_it(spark, tmp_path):
     spark.range(1).write.saveAsTable("managed")
     with pytest.raises(ValueError, match="not an external table"):
