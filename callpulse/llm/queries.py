@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callpulse.llm.decontamination import find_leaks
+from callpulse.llm.html_examples import example_pages
+from callpulse.llm.html_text import extract_main_text, fit_block_tree
 from callpulse.llm.language import fit_language_prototypes, identify_language
+from callpulse.llm.pieces import load_vocabulary, sample_segmentations
 from callpulse.llm.quality import fit_quality_rules, score_quality
+from callpulse.llm.toxicity import fit_toxicity, score_toxicity
 from callpulse.sources.tables import read_table
 
 
@@ -38,3 +43,28 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, 3)
     identified = identify_language(docs, fit_language_prototypes(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, with a quarter of the labels held out."""
+    docs, held_out = _documents(spark, sf_dir), _in_fold(2, 4)
+    machine = fit_toxicity(docs, _training_labels(spark, sf_dir, "toxic", held_out))
+    return _decisions(score_toxicity(docs, machine), held_out, 0.3)
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_table(spark, sf_dir, "pages"), fit_block_tree(example_pages(spark)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that quote a benchmark item, with the item, the place and the number of edited words."""
+    return find_leaks(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
+def sampled_segmentations(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Distinct sampled encodings of each document, one to a row, each decoded again as a check."""
+    sampled = sample_segmentations(_documents(spark, sf_dir), load_vocabulary(model_path))
+    numbered = sampled.select("doc_id", F.posexplode("segmentations").alias("sample", "drawn"))
+    return numbered.select("doc_id", "sample", F.size("drawn.ids").alias("n_tokens"), "drawn.*")
