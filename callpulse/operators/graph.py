@@ -1,16 +1,19 @@
 """Following links of any length. Both operators need a logarithmic number of passes and run to the end."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.operators.joins import join_lookup
 from callpulse.sources.workspace import materialize
 
-EDGES_PER_TASK = 100_000
+EDGES_PER_TASK = 1_000_000
+_FAN_IN = 8
 
 
 def follow_successors(links: DataFrame) -> DataFrame:
@@ -44,35 +47,20 @@ def follow_successors(links: DataFrame) -> DataFrame:
     return paths.select("node", "end", "hops")
 
 
-def _relabel(df: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders, where they have one."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_new"))
-    return join_lookup(df, lookup, [column], "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _nearby_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """`(node, leader)`: of each node and its neighbours, the one with the lowest hash."""
-    bids = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in ("a", "b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*bids).alias("bid"))
-    return ends.groupBy("node").agg(F.min("bid")["node"].alias("leader"))
-
-
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct links between different leaders."""
-    between = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a != b")
-    return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _final_leaders(edges: DataFrame) -> DataFrame:
-    """`(node, leader)` with one leader per component, for edges that are known to fit in one task."""
+def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """`(node, leader)` for each task's own edges: of the nodes that they connect, the one with the lowest hash."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = list(batches)
         if not received:
             return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in received]).dictionary_encode()
-        nodes, leader = ends.dictionary, np.arange(len(ends.dictionary))
-        a, b = np.split(ends.indices.to_numpy(), 2)
+        ends, hashes = (
+            pa.concat_arrays([batch[prefix + end] for end in ("a", "b") for batch in received])
+            for prefix in ("", "hash_")
+        )
+        nodes = ends.take(pc.sort_indices(hashes)).unique()
+        a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+        leader = np.arange(len(nodes))
         while (a != b).any():
             np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
             while (leader != leader[leader]).any():
@@ -80,25 +68,38 @@ def _final_leaders(edges: DataFrame) -> DataFrame:
             a, b = leader[a], leader[b]
         yield pa.record_batch({"node": nodes, "leader": nodes.take(leader)})
 
-    return edges.coalesce(1).mapInArrow(merge, edges.toDF("node", "leader").schema)
+    hashed = edges.withColumns({f"hash_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    return hashed.mapInArrow(merge, edges.toDF("node", "leader").schema)
+
+
+def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    """`(node, leader, rivals)`: the best of a node's leaders in the tasks that have it, and the others."""
+    bid = F.struct(F.xxhash64(F.lit(seed), "leader"), "leader")
+    ranked = F.array_sort(F.collect_set(bid))["leader"].alias("ranked")
+    leaders = _local_leaders(edges.repartition(tasks), seed).groupBy("node").agg(ranked)
+    rivals = F.slice("ranked", 2, F.size("ranked"))
+    return leaders.select("node", F.col("ranked")[0].alias("leader"), rivals.alias("rivals"))
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For undirected `(a, b)` edges, return `(node, component, size)`, a component being named by its lowest node.
 
-    In each pass every node joins the neighbour with the lowest hash, and the graph shrinks to the links
-    between these leaders (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    Neighbours are only ever aggregated, so a node may have any number of them. Once no more than
-    `edges_per_task` edges are left, a single task saves the remaining passes.
+    Each pass deals the edges evenly over tasks, so a node may have any number of them. A task merges the nodes
+    that its edges connect, and the graph shrinks to the links between the leaders of one node in different tasks.
+    Leaders are drawn by a new hash in every pass, so even a long chain shrinks by a constant factor. The number of
+    tasks starts at the cluster's parallelism and falls from pass to pass, as far as `edges_per_task` allows.
     """
     edges = materialize(edges.select("a", "b"))
-    levels = []
-    while edges.count() > edges_per_task:
-        levels.append(materialize(_nearby_leaders(edges, seed=len(levels))))
-        edges = materialize(_contract(edges, levels[-1]))
-
-    roots = materialize(_final_leaders(edges))
-    for leaders in reversed(levels):
-        roots = materialize(_relabel(leaders, "leader", roots))
+    tasks, levels = max(edges.sparkSession.sparkContext.defaultParallelism, 2), []
+    while count := edges.count():
+        tasks = max(tasks, math.ceil(count / edges_per_task))
+        levels.append(materialize(_contract(edges, tasks, seed=len(levels))))
+        edges = levels[-1].select(F.col("leader").alias("a"), F.explode("rivals").alias("b")).distinct()
+        tasks //= _FAN_IN
+
+    roots = (levels.pop() if levels else edges.toDF("node", "leader")).select("node", "leader")
+    for level in reversed(levels):
+        found = join_lookup(level.select("node", "leader"), roots.toDF("leader", "root"), ["leader"], "left")
+        roots = materialize(found.select("node", F.coalesce("root", "leader").alias("leader")))
     names = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return join_lookup(roots, names, ["leader"]).select("node", "component", "size")

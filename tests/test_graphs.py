@@ -40,8 +40,8 @@ def test_paths_are_followed_to_their_end_or_into_their_cycle(spark):
     assert tuples(follow_successors(links)) == [(node, *walk(node, successors)) for node in sorted(nodes)]
 
 
-@pytest.mark.parametrize("edges_per_task", [0, 40, 10_000])
-def test_components_are_whole_however_many_passes_are_distributed(spark, edges_per_task):
+@pytest.mark.parametrize("edges_per_task", [8, 40, 10_000])
+def test_components_are_whole_however_few_edges_a_task_holds(spark, edges_per_task):
     draw = random.Random(8)
     nodes = draw.sample(range(1000), 300)
     chain = list(zip(nodes[:60], nodes[1:61]))
