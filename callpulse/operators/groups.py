@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callpulse.operators.joins import MANY_SALTS, join_lookup
+from callpulse.operators.joins import join_lookup
 from callpulse.request import NamedGroups
 
 LEGEND_SLOTS = 6
@@ -44,7 +44,7 @@ def membership_overrides(listings: DataFrame) -> DataFrame:
 
 def assign_groups(df: DataFrame, membership: DataFrame, how: str = "left") -> DataFrame:
     """Add `group_name`. A ticker without a group gets null, or is dropped under `how="inner"`."""
-    return join_lookup(df, membership.select("ticker", "group_name"), ["ticker"], how, salts=MANY_SALTS)
+    return join_lookup(df, membership.select("ticker", "group_name"), ["ticker"], how)
 
 
 def observed_values(df: DataFrame, column: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Joins of rows with hot keys against lookups that may grow with the data."""
 
 import logging
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
@@ -11,10 +12,12 @@ logger = logging.getLogger(__name__)
 # A lookup of this size, such as the topic catalog, is broadcast even where automatic broadcasts are turned off.
 ALWAYS_BROADCAST_BYTES = 1 << 20
 
-# The smaller a lookup is beside the rows, the more often it can be repeated at little cost.
-FEW_SALTS = 2  # about as many rows
-SOME_SALTS = 16  # one row per call, speaker or revision against passages
-MANY_SALTS = 64  # one row per company against passages
+# A key is hot if it has more rows than this, and more than half of what one task would get by an even deal.
+HOT_ROWS = 2000
+# Any further key has under a thousandth of the rows, and is left to adaptive execution.
+MOST_HOT_KEYS = 1000
+# The keys of a stream cannot be counted beforehand, so each is spread over this many tasks.
+STREAM_SALTS = 16
 
 
 def _estimated_bytes(df: DataFrame) -> int:
@@ -26,13 +29,38 @@ def _broadcast_limit(df: DataFrame) -> int:
     return max(settings.autoBroadcastJoinThreshold(), ALWAYS_BROADCAST_BYTES)
 
 
+def _unused_name(name: str, *tables: DataFrame) -> str:
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: _unused_name(f"_lookup_{key}", rows, lookup) for key in keys}
     sides = ((F.col(key), F.col(alias)) for key, alias in aliases.items())
     conditions = [own.eqNullSafe(other) if nulls_match else own == other for own, other in sides]
     return rows.join(lookup.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], counted_in: str | None = None) -> dict[int, int]:
+    """For the hash of each hot key of `rows`, the number of tasks over which to spread it.
+
+    The keys are counted by a sketch in one pass without a shuffle. If `rows` has one row for each key already,
+    `counted_in` names its column of counts.
+    """
+    hashed = F.xxhash64(*keys).alias("item")
+    if counted_in:
+        counts = rows.select(hashed, F.col(counted_in).alias("count"))
+        commonest = counts.where(F.col("count") > HOT_ROWS).orderBy(F.desc("count")).take(MOST_HOT_KEYS)
+        total = counts.agg(F.sum("count")).first()[0] if commonest else 0
+    else:
+        sketch = F.expr(f"approx_top_k(item, {MOST_HOT_KEYS}, {MOST_HOT_KEYS})")
+        total, commonest = rows.select(hashed).agg(F.count("*"), sketch).first()
+    portion = max(total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 2, HOT_ROWS)
+    return {key: 2 * math.ceil(count / portion) for key, count in commonest if count > portion}
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
@@ -40,45 +68,67 @@ def join_lookup(
     how: str = "inner",
     *,
     nulls_match: bool = False,
-    salts: int = FEW_SALTS,
+    skewed: bool = True,
+    skew_of: DataFrame | None = None,
+    counted_in: str | None = None,
     lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Join `rows` with a lookup of any size: by broadcast if it is small, else by a salted shuffle.
+    """Join `rows` with a lookup of any size: by broadcast if it is small, else by a shuffle that splits hot keys.
 
     The result has the columns of `rows`, then those of the lookup other than `keys`.
 
-    The limit is `spark.sql.autoBroadcastJoinThreshold`. Beyond it, each key is spread over `salts` tasks. The
-    salt also gives the join a shuffle of its own, which adaptive execution needs to split a task further.
+    The limit is `spark.sql.autoBroadcastJoinThreshold`. Beyond it the keys are counted, when this function is
+    called. Each hot key is spread over tasks by its share of the rows, and only its lookup rows are repeated.
     A row's salt is the number of its partition, so a task that is run again sends it to the same place.
 
     Args:
         how: `inner`, `left`, `left_semi` or `left_anti`.
         nulls_match: Whether a null key equals a null key.
-        salts: How often the lookup is repeated if it has to be shuffled.
+        skewed: False where no key can be hot, which saves counting them.
+        skew_of: A table that has the same hot keys as `rows` and is cheaper to read.
+        counted_in: The column of `skew_of`, or else of the lookup, that tells each key's number of rows.
         lookup_bytes: The lookup's size, where it is larger than the files it is read from, as after exploding
             lists. By default the size is Spark's estimate from those files.
     """
     size = _estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes
     if size <= _broadcast_limit(lookup):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
-
-    logger.info("the lookup by %s may be too large to broadcast; joining it with %d salts", ", ".join(keys), salts)
-    rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     if lookup_bytes is not None:
         # Going by its own estimate, Spark might still broadcast it.
         lookup = lookup.hint("merge")
-    return _join(rows, lookup, [*keys, "_salt"], how, nulls_match).drop("_salt")
-
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    if rows.isStreaming:
+        row_salts = lookup_salts = F.lit(STREAM_SALTS)
+    else:
+        counted = skew_of if skew_of is not None else lookup if counted_in else rows
+        hot = hot_keys(counted, keys, counted_in) if skewed else {}
+        logger.info("the lookup by %s may be too large to broadcast; %d keys are hot", ", ".join(keys), len(hot))
+        if not hot:
+            return _join(rows, lookup, keys, how, nulls_match)
+        row_salts, lookup_salts = _salts(hot, rows, keys, rows), _salts(hot, lookup, keys, rows)
+    salt = _unused_name("_salt", rows, lookup)
+    rows = rows.withColumn(salt, F.spark_partition_id() % row_salts)
+    lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), lookup_salts - 1)))
+    return _join(rows, lookup, [*keys, salt], how, nulls_match).drop(salt)
+
+
+def _salts(hot: dict[int, int], side: DataFrame, keys: Sequence[str], typed_as: DataFrame) -> Column:
+    """The number of salts of each row's key. Both sides hash the keys as the same types, so that they agree."""
+    types = {key: typed_as.schema[key].dataType.simpleString() for key in keys}
+    own = dict(side.dtypes)
+    hashed = F.xxhash64(*(F.col(key) if own[key] == kind else F.col(key).try_cast(kind) for key, kind in types.items()))
+    entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), hashed), F.lit(1))
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, skewed: bool = True) -> DataFrame:
     """The rows that agree with some row of `keys` in all its columns; null equals null."""
-    return join_lookup(rows, keys.distinct(), keys.columns, "left_semi", nulls_match=True, salts=SOME_SALTS)
+    return join_lookup(rows, keys.distinct(), keys.columns, "left_semi", nulls_match=True, skewed=skewed)
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, keys: DataFrame, skewed: bool = True) -> DataFrame:
     """The rows that `with_keys` leaves out."""
-    return join_lookup(rows, keys.distinct(), keys.columns, "left_anti", nulls_match=True, salts=SOME_SALTS)
+    return join_lookup(rows, keys.distinct(), keys.columns, "left_anti", nulls_match=True, skewed=skewed)
 
 
 def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import is_quarter_key
 from callpulse.functions.scores import is_finite
-from callpulse.operators.joins import MANY_SALTS, attach_totals, join_lookup
+from callpulse.operators.joins import attach_totals, join_lookup
 from callpulse.request import DEFAULT_THRESHOLD
 from callpulse.schema import PERIOD
 
@@ -17,7 +17,7 @@ Values = Sequence[str] | DataFrame
 def _keep_listed(df: DataFrame, column: str, values: Values, listed_as: str) -> DataFrame:
     if isinstance(values, DataFrame):
         listed = values.select(F.col(listed_as).alias(column))
-        return join_lookup(df, listed, [column], "left_semi", salts=MANY_SALTS)
+        return join_lookup(df, listed, [column], "left_semi")
     return df.where(F.col(column).isin(list(values)))
 
 
@@ -57,7 +57,7 @@ def mark_listed(df: DataFrame, column: str, values: Values, flag: str) -> DataFr
     if not isinstance(values, DataFrame):
         return df.withColumn(flag, F.coalesce(F.col(column).isin(list(values)), F.lit(False)))
     listed = values.select(column).distinct().withColumn(flag, F.lit(True))
-    return join_lookup(df, listed, [column], "left", salts=MANY_SALTS).fillna(False, subset=flag)
+    return join_lookup(df, listed, [column], "left").fillna(False, subset=flag)
 
 
 def mark_qualifying_tags(df: DataFrame, labels: Values, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callpulse.operators.detail import qualifying_tags
-from callpulse.operators.joins import SOME_SALTS, join_lookup
+from callpulse.operators.joins import join_lookup
 from callpulse.request import ReportRequest
 from callpulse.schema import REVISIONS, SCALAR_COLUMNS, UTTERANCE_COLUMNS, require_columns
 from callpulse.sources.versioned import VersionedTable
@@ -46,7 +46,7 @@ def unrevised(rows: DataFrame, revisions: DataFrame) -> DataFrame:
     """
     require_columns(revisions, REVISIONS.names, "the table of revisions")
     revised = revisions.where(is_usable()).select(*POSITION).distinct()
-    return join_lookup(rows, revised, POSITION, "left_anti", salts=SOME_SALTS)
+    return join_lookup(rows, revised, POSITION, "left_anti")
 
 
 def apply_revisions(utterances: DataFrame, revisions: DataFrame) -> DataFrame:

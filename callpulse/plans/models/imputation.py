@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from callpulse.functions.scores import finite
 from callpulse.functions.text import words
 from callpulse.operators.dedup import first_copies
-from callpulse.operators.joins import MANY_SALTS, SOME_SALTS, join_lookup
+from callpulse.operators.joins import join_lookup
 from callpulse.plans.models.features import FIRST_TEST_YEAR, TRAIN, split_by_year, token_counter
 from callpulse.schema import PASSAGE_KEY, SCORE
 from callpulse.sources.workspace import materialize
@@ -71,8 +71,8 @@ class StressModel:
     def predict(self, passages: DataFrame) -> DataFrame:
         """Add `predicted_score`, which stays within the range of the scores that were learned from."""
         estimates = self.regression.transform(self.counter.transform(_with_tokens(passages)))
-        estimates = join_lookup(estimates, self.company_effects, ["ticker"], "left", salts=MANY_SALTS)
-        estimates = join_lookup(estimates, self.speaker_effects, ["speaker"], "left", salts=SOME_SALTS)
+        estimates = join_lookup(estimates, self.company_effects, ["ticker"], "left")
+        estimates = join_lookup(estimates, self.speaker_effects, ["speaker"], "left")
         score = F.col("prediction") + F.zeroifnull("company_effect") + F.zeroifnull("speaker_effect")
         least, greatest = map(F.lit, self.score_range)
         return estimates.select(*passages.columns, F.greatest(F.least(score, greatest), least).alias("predicted_score"))

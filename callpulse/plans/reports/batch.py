@@ -12,7 +12,7 @@ from callpulse.functions.text import text_digest
 from callpulse.operators.dedup import dedup_utterances, digest_texts
 from callpulse.operators.detail import project_detail
 from callpulse.operators.groups import group_membership
-from callpulse.operators.joins import MANY_SALTS, SOME_SALTS, join_lookup
+from callpulse.operators.joins import join_lookup
 from callpulse.operators.panel import dense_panel
 from callpulse.operators.selection import explode_topics, filter_quarter_range, filter_topic_score
 from callpulse.operators.series import measure_point, to_series, volume_point
@@ -71,7 +71,7 @@ def _answerable(requests: DataFrame) -> DataFrame:
 
 def _for_each_owner(answers: DataFrame, answerable: DataFrame) -> DataFrame:
     """Replace `content` by the `request_id` of every request that has it."""
-    owned = join_lookup(answers, answerable.select("content", "request_id"), ["content"], salts=MANY_SALTS)
+    owned = join_lookup(answers, answerable.select("content", "request_id"), ["content"])
     return owned.select("request_id", *answers.columns).drop("content")
 
 
@@ -96,7 +96,7 @@ def _winning_tags(utterances: DataFrame, answerable: DataFrame, keep_text: bool)
     rows = filter_quarter_range(utterances.select(*UTTERANCE_COLUMNS), start, end)
     tags = filter_topic_score(explode_topics(rows if keep_text else digest_texts(rows)), threshold)
     membership = group_membership(listings, settings)
-    offered = join_lookup(tags, membership, ["ticker"], salts=SOME_SALTS, lookup_bytes=listed_bytes)
+    offered = join_lookup(tags, membership, ["ticker"], lookup_bytes=listed_bytes)
     qualifying = offered.where(
         F.col(PERIOD).between(F.col("start_key"), F.col("end_key"))
         & (F.col("topic_score") >= F.col("threshold"))

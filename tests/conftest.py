@@ -86,6 +86,7 @@ def settings(spark):
 def as_on_a_cluster(settings, monkeypatch):
     """Treat every lookup as too large to broadcast, and keep even tiny shuffles spread over several tasks."""
     monkeypatch.setattr(joins, "ALWAYS_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_ROWS", 10)
     values = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(values):
         yield

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callpulse import detail_report
 from callpulse.catalog import named_queries
-from callpulse.operators.joins import join_lookup, with_keys, without_keys
+from callpulse.operators.joins import hot_keys, join_lookup, with_keys, without_keys
 from callpulse.operators.periods import valid_on_days
 from callpulse.operators.running import running_totals
 from callpulse.plans.calls import sequences
@@ -63,12 +63,26 @@ def test_repeating_and_reordering_rows_leaves_the_detail_as_it_is(spark, awkward
 def test_a_hot_key_is_joined_in_many_tasks(spark, as_on_a_cluster):
     rows = spark.range(0, 6400, numPartitions=16).withColumn("key", F.lit("hot"))
     lookup = spark.createDataFrame([("hot", 1), ("cold", 2)], "key string, value int")
-    joined = join_lookup(rows, lookup, ["key"], salts=16)
+    joined = join_lookup(rows, lookup, ["key"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6400
     assert max(sizes) <= 6400 / 3
 
 
+def test_only_hot_keys_are_salted_and_each_by_its_share(spark):
+    rows = spark.range(60_000).select(F.expr("if(id < 30000, -1, if(id < 36000, -2, id))").alias("key"))
+    hashes = dict(rows.where("key < 0").distinct().select("key", F.xxhash64("key")).collect())
+    assert hot_keys(rows.groupBy("key").count(), ["key"], counted_in="count") == {hashes[-1]: 16, hashes[-2]: 4}
+    assert hot_keys(rows, ["key"]).keys() == set(hashes.values())
+    assert hot_keys(rows.where("key >= 0"), ["key"]) == hot_keys(rows.limit(0), ["key"]) == {}
+
+
+def test_a_hot_key_meets_its_lookup_row_whatever_their_types_and_column_names(spark, as_on_a_cluster):
+    rows = spark.range(0, 640, numPartitions=8).select(F.lit(7).cast("long").alias("key"), F.lit("own").alias("_salt"))
+    joined = join_lookup(rows, spark.createDataFrame([(7, "found")], "key int, value string"), ["key"])
+    assert tuples(joined.groupBy(*joined.columns).count()) == [(7, "own", "found", 640)]
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_filtering_by_keys_takes_null_for_a_value(spark, request, shuffled):
     if shuffled:
