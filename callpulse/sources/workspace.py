@@ -5,7 +5,7 @@ Nothing is held on executors alone, so a job survives the loss of any of them.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -43,10 +43,20 @@ def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
 
     The table lasts until the surrounding `scratch_scope` ends, or else until the application does.
     """
+    return _write(df, _scoped_results.get(), partition_by)
+
+
+def materialize_only(build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """`materialize` the result of `build(*arguments)`, and discard the intermediate results that it took."""
+    scoped = _scoped_results.get()
+    with scratch_scope():
+        return _write(build(*arguments), scoped)
+
+
+def _write(df: DataFrame, scoped: list[Draft] | None, partition_by: str | None = None) -> DataFrame:
     spark = df.sparkSession
     draft = Draft(Folder(spark, shared_folder(spark)), "callpulse/scratch/")
     df.write.parquet(draft.root, partitionBy=partition_by)
-    scoped = _scoped_results.get()
     if scoped is None:
         draft.discard_on_exit()
     else:
