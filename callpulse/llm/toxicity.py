@@ -1,8 +1,8 @@
 """Toxicity by a subsequence-kernel support vector machine.
 
 A label belongs to a sentence or a longer text, but an insult is a word or two of it. So learning first works out
-which words explain the labels, then fits the machine to tell them from the words of clean texts. A text is as toxic
-as its worst word, however long it is.
+which words explain the labels, then fits the machine to tell them from the words of clean texts. A text is judged by
+its worst words, however long it is.
 """
 
 import heapq
@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 from random import Random
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -30,15 +31,25 @@ from callpulse.sources.workspace import materialize, scratch_scope
 _LETTERS = re.compile(r"[^\W\d_]+")
 _LONGEST_WORD = 24
 _SPACED_LETTERS = 4
-_STEM_LENGTHS = (4, 5, 6, 7)
+_SHORTEST_STEM = 4
+_LONGEST_ENDING = 4
+_MOST_INSULTS_NEEDED = 3
 # The share of toxic texts that is assumed among those with an insult, and the least that a candidate must show.
 _INSULT_PRECISION = 0.95
 _LEAST_PRECISION = 0.7
+_LEFT_OVER_EVIDENCE = 7.0
 _MINING_ROUNDS = 2
 _SLOPE = 6.0
 _REMEMBERED_TOKENS = 400_000
 
 
+class ToxicityModel(NamedTuple):
+    """The machine that knows insults, and how many different ones make a text toxic."""
+
+    machine: WordMachine
+    insults_needed: int = 1
+
+
 def _readings(token: str) -> list[str]:
     """The words that a token may stand for: each run of letters, and all of them with the rest squeezed out.
 
@@ -84,7 +95,8 @@ def _distinct_words(texts: pa.Array) -> pa.ListArray:
 def _patterns(word: str) -> Iterator[str]:
     """The word itself, and the stems under which it is pooled with its other inflections."""
     yield word
-    yield from (f"{word[:length]}-" for length in _STEM_LENGTHS if length <= len(word))
+    for length in range(max(len(word) - _LONGEST_ENDING, _SHORTEST_STEM), len(word)):
+        yield f"{word[:length]}-"
 
 
 def _find_insults(toxic_texts: pa.ListArray, clean_counts: dict[str, int], clean_texts: int) -> list[str]:
@@ -136,7 +148,7 @@ def _find_insults(toxic_texts: pa.ListArray, clean_counts: dict[str, int], clean
     accepted += [
         pattern
         for pattern, texts in candidates.items()
-        if len(set(explanation[texts])) >= 3 and evidence(pattern, len(texts), len(toxic_texts)) > np.log(len(members))
+        if len(set(explanation[texts])) >= 3 and evidence(pattern, len(texts), len(toxic_texts)) > _LEFT_OVER_EVIDENCE
     ]
     numbers = {number for pattern in accepted for number in members[pattern]}
     return [words[number] for number in sorted(numbers, key=lambda number: (-counts[number], words[number]))]
@@ -169,6 +181,25 @@ def _fit_machine(
     return machine
 
 
+def _insults_needed(examples: DataFrame, insults: list[str]) -> int:
+    """One, unless the labels clearly show that single insults occur in clean texts but seldom alone in toxic ones."""
+    listed = pa.array(insults)
+
+    def count(texts: pa.Array) -> pa.Array:
+        words, offsets = list_parts(texts)
+        return pa.array(np.diff(offsets_of(pc.is_in(words, listed).to_numpy(zero_copy_only=False))[offsets]))
+
+    found = F.least(F.arrow_udf(count, "long")("words"), F.lit(_MOST_INSULTS_NEEDED))
+    cells = examples.groupBy("label", found).count().collect()
+    errors = np.array(
+        [
+            sum(texts for label, has, texts in cells if (has >= needed) != label)
+            for needed in range(1, _MOST_INSULTS_NEEDED + 1)
+        ]
+    )
+    return int(np.argmax(errors <= errors.min() + np.sqrt(errors[0]))) + 1
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -177,7 +208,7 @@ def fit_toxicity(
     kernel: SubsequenceKernel = SubsequenceKernel(),
     landmarks: int = 1024,
     cost: float = 4.0,
-) -> WordMachine:
+) -> ToxicityModel:
     """Learn from `docs` (`doc_id`, `text`: sentences or longer) and `labels` (`doc_id`, `label`: 1 for toxic).
 
     Only the words of at most `max_examples` labelled texts are collected. If no word explains the labels, as when
@@ -188,15 +219,15 @@ def fit_toxicity(
         examples = materialize(labelled_texts(docs, labels, max_examples).select("label", words).distinct())
         clean, toxic = examples.where("label = 0"), examples.where("label = 1").select("words").toArrow()
         counted = clean.select(F.explode("words").alias("word")).groupBy("word").count().toArrow()
-        clean_texts = clean.count()
-    clean_counts = dict(zip(counted["word"].to_pylist(), counted["count"].to_pylist()))
-    insults = _find_insults(toxic["words"].combine_chunks(), clean_counts, clean_texts) if clean_counts else []
-    if not insults:
-        return WordMachine(kernel, pd.Index(np.empty(0, np.uint64)), np.empty(0), -1.0)
-    return _fit_machine(insults, clean_counts, kernel, landmarks, cost)
+        clean_counts = dict(zip(counted["word"].to_pylist(), counted["count"].to_pylist()))
+        insults = _find_insults(toxic["words"].combine_chunks(), clean_counts, clean.count()) if clean_counts else []
+        if not insults:
+            return ToxicityModel(WordMachine(kernel, pd.Index(np.empty(0, np.uint64)), np.empty(0), -1.0))
+        needed = _insults_needed(examples, insults)
+    return ToxicityModel(_fit_machine(insults, clean_counts, kernel, landmarks, cost), needed)
 
 
-def _scores(machine: WordMachine, known: dict[str, float], texts: pa.Array) -> pa.Array:
+def _scores(model: ToxicityModel, known: dict[str, float], texts: pa.Array) -> pa.Array:
     """`known` holds the margins of the tokens that this task has met."""
     if len(known) > _REMEMBERED_TOKENS:
         known.clear()
@@ -205,16 +236,19 @@ def _scores(machine: WordMachine, known: dict[str, float], texts: pa.Array) -> p
     readings = list(map(_readings, new))
     margins = np.full(len(new), -np.inf)
     readers = owners_of(offsets_of(list(map(len, readings))))
-    np.maximum.at(margins, readers, machine.margins(list(chain.from_iterable(readings))))
+    np.maximum.at(margins, readers, model.machine.margins(list(chain.from_iterable(readings))))
     known.update(zip(new, margins.tolist()))
-    worst = np.full(len(texts), -np.inf)
-    np.maximum.at(worst, owners, np.fromiter(map(known.get, tokens), float, len(tokens))[uses])
+    margins = np.fromiter(map(known.get, tokens), float, len(tokens))[uses]
+    for _ in range(model.insults_needed):
+        worst = np.full(len(texts), -np.inf)
+        np.maximum.at(worst, owners, margins)
+        margins[margins == worst[owners]] = -np.inf
     return pa.array(sigmoid(_SLOPE * worst))
 
 
-def score_toxicity(docs: DataFrame, machine: WordMachine) -> DataFrame:
-    """Add `score`, from 0 to 1, which passes 0.5 where the worst word of the whole `text` crosses the margin's middle.
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Add `score`, from 0 to 1. It is over 0.5 if the machine takes enough words of the whole `text` for insults.
 
     A text that is null or has no letter scores 0. Every row is scored on its own, repeated ones alike.
     """
-    return docs.withColumn("score", per_block(partial(_scores, machine, {}), "double", whole_text()))
+    return docs.withColumn("score", per_block(partial(_scores, model, {}), "double", whole_text()))
