@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callpulse.llm.columns import whole_text
 from callpulse.llm.decontamination import find_leaks
 from callpulse.llm.html_examples import example_pages
 from callpulse.llm.html_text import extract_main_text, fit_block_tree
+from callpulse.llm.jaccard import near_duplicate_groups
 from callpulse.llm.language import fit_language_prototypes, identify_language
+from callpulse.llm.passages import remove_repeated_passages
 from callpulse.llm.pieces import load_vocabulary, sample_segmentations
 from callpulse.llm.quality import fit_quality_rules, score_quality
+from callpulse.llm.repeats import remove_repeated_bytes
 from callpulse.llm.toxicity import fit_toxicity, score_toxicity
 from callpulse.sources.tables import read_table
 
@@ -48,8 +52,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document is to be toxic, with a quarter of the labels held out."""
     docs, held_out = _documents(spark, sf_dir), _in_fold(2, 4)
-    machine = fit_toxicity(docs, _training_labels(spark, sf_dir, "toxic", held_out))
-    return _decisions(score_toxicity(docs, machine), held_out, 0.3)
+    model = fit_toxicity(docs, _training_labels(spark, sf_dir, "toxic", held_out))
+    return _decisions(score_toxicity(docs, model), held_out, 0.3)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,3 +72,25 @@ def sampled_segmentations(spark: SparkSession, sf_dir: str, model_path: str | No
     sampled = sample_segmentations(_documents(spark, sf_dir), load_vocabulary(model_path))
     numbered = sampled.select("doc_id", F.posexplode("segmentations").alias("sample", "drawn"))
     return numbered.select("doc_id", "sample", F.size("drawn.ids").alias("n_tokens"), "drawn.*")
+
+
+def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by five-word shingles and a Jaccard similarity of 0.75."""
+    return near_duplicate_groups(_documents(spark, sf_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that it repeats, even inexactly, from earlier ones."""
+    return remove_repeated_passages(_documents(spark, sf_dir))
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that occur twice, and a digest of the rest."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeated_bytes(_documents(spark, sf_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
