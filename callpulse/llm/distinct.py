@@ -4,13 +4,15 @@ Texts are told apart by their SHA-256, never by `doc_id`. So any number of copie
 repeated ids do no harm.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.text import text_digest
 from callpulse.llm.columns import spare_name, whole_text
 from callpulse.operators.joins import join_lookup
-from callpulse.sources.workspace import materialize
+from callpulse.sources.workspace import materialize, materialize_only
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -48,13 +50,18 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     return store(rows.groupBy("digest").agg(F.first("text").alias("text")).join(numbered, "digest"))
 
 
-def with_findings(docs: DataFrame, texts: DataFrame, findings: DataFrame, into: str) -> DataFrame:
-    """Add a struct with the `first_id` and `copies` of each row's text and its `findings`, null where it has none.
+def with_findings(docs: DataFrame, search: Callable[[DataFrame], DataFrame], into: str) -> DataFrame:
+    """Add a struct with the `first_id` and `copies` of each row's text and its findings, null where it has none.
 
-    `texts` are the `distinct_texts` of `docs`, and `findings` has at most one row for each `text_id`.
+    `search` takes the `distinct_texts` and returns at most one row for each `text_id`. It runs when this function
+    is called. Only its findings stay in the shared folder; the tables that it stores on the way are discarded.
     """
-    key, fields = spare_name("digest"), ["first_id", "copies", *findings.drop("text_id").columns]
-    found = texts.drop("text").join(findings, "text_id", "left")
-    lookup = found.select(F.col("digest").alias(key), F.struct(*fields).alias(into))
-    copies = texts.select(F.col("digest").alias(key), "copies")
+
+    def by_digest() -> DataFrame:
+        texts = distinct_texts(docs)
+        return texts.drop("text").join(search(texts), "text_id", "left").drop("text_id")
+
+    found, key = materialize_only(by_digest), spare_name("digest")
+    lookup = found.select(F.col("digest").alias(key), F.struct(*found.drop("digest").columns).alias(into))
+    copies = found.select(F.col("digest").alias(key), "copies")
     return join_lookup(docs.withColumn(key, _digest()), lookup, [key], skew_of=copies, counted_in="copies").drop(key)

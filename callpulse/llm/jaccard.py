@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callpulse.llm.arrays import changes, hash_windows, offsets_of, owners_of
@@ -164,14 +164,25 @@ def _linked_groups(ordered: DataFrame, members: DataFrame, threshold: Fraction)
     return groups if further.isEmpty() else _groups(further.union(groups))
 
 
-def _prepare(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame, DataFrame, Fraction]:
-    """The distinct texts, the sizes of their sets, the ordered sets that may have a link, and the exact threshold."""
+def _checked_threshold(width: int, threshold: float) -> Fraction:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("needs shingle_words >= 1 and 0 < threshold <= 1")
-    exact, texts = Fraction(threshold).limit_denominator(10**6), distinct_texts(docs)
-    loners = store(_loners(texts, width, exact))
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _prepare(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The size of every text's set, and the ordered sets that may have a link."""
+    loners = store(_loners(texts, width, threshold))
     sets = store(_sets(texts.join(loners, "text_id", "left_anti"), width))
-    return texts, loners.union(sets.select("text_id", "size")), store(_ordered_sets(sets, exact)), exact
+    return loners.union(sets.select("text_id", "size")), store(_ordered_sets(sets, threshold))
+
+
+def _sizes_and_names(width: int, threshold: Fraction, sets_per_tile: int, texts: DataFrame) -> DataFrame:
+    """`(text_id, size, name)`, where `name` is the lowest id in the group of a text that has a link."""
+    sizes, ordered = _prepare(texts, width, threshold)
+    groups = _linked_groups(ordered, _cell_members(ordered, threshold, sets_per_tile), threshold)
+    names = texts.select(F.col("text_id").alias("group"), F.col("first_id").alias("name"))
+    return sizes.join(join_lookup(groups, names, ["group"]).drop("group"), "text_id", "left")
 
 
 def near_duplicate_groups(
@@ -183,14 +194,11 @@ def near_duplicate_groups(
     shingle. A null or blank text has none and links with nothing, not even its like. A similarity of exactly the
     threshold links. Repeated rows stay, with equal results. A null id names a group only if it has no other.
     """
-    texts, sizes, ordered, exact = _prepare(docs, shingle_words, threshold)
-    groups = _linked_groups(ordered, _cell_members(ordered, exact, sets_per_tile), exact)
-    named = join_lookup(groups, texts.select(F.col("text_id").alias("group"), F.col("first_id").alias("name")), ["group"])
+    search = partial(_sizes_and_names, shingle_words, _checked_threshold(shingle_words, threshold), sets_per_tile)
     found = spare_name("found")
     size, name, first_id = (F.col(found)[field] for field in ("size", "name", "first_id"))
     component = F.when(size > 0, F.coalesce(name, first_id)).otherwise(F.col("doc_id"))
-    rows = with_findings(docs, texts, sizes.join(named.drop("group"), "text_id", "left"), found)
-    return rows.withColumns({"n_shingles": size, "component_id": component}).drop(found)
+    return with_findings(docs, search, found).withColumns({"n_shingles": size, "component_id": component}).drop(found)
 
 
 def similar_pairs(
@@ -201,12 +209,13 @@ def similar_pairs(
     The rules are those of `near_duplicate_groups`. Prefer that where a text may have very many near copies, since
     their pairs grow with the square of their number.
     """
-    texts, _, ordered, exact = _prepare(docs, shingle_words, threshold)
+    exact, texts = _checked_threshold(shingle_words, threshold), distinct_texts(docs)
+    _, ordered = _prepare(texts, shingle_words, exact)
     members = _cell_members(ordered, exact, sets_per_tile)
     placed = _across_tiles(members.withColumns({"group": F.col("text_id"), "outsider": F.lit(True)}))
     pairs = store(_join_tiles(placed, ordered, exact, spanning=False).distinct())
     for end in ("a", "b"):
-        pairs = join_lookup(pairs, texts.select(F.col("text_id").alias(end), F.col("first_id").alias(f"doc_{end}")), [end])
+        pairs = join_lookup(pairs, texts.select("text_id", "first_id").toDF(end, f"doc_{end}"), [end])
     return pairs.select("doc_a", "doc_b", "jaccard")
 
 
@@ -217,5 +226,7 @@ def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """
     leaders = near_duplicate_groups(docs.select("doc_id", "text"), **settings).where("doc_id = component_id")
     others = F.to_json(F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != "text")))
-    firsts = docs.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text", others)).alias("row"))
-    return firsts.join(leaders.select("doc_id").distinct(), "doc_id").select("row.*")
+    place, by_id = spare_name("place"), Window.partitionBy("doc_id").orderBy("text", others)
+    firsts = docs.withColumn(place, F.row_number().over(by_id)).where(F.col(place) == 1).drop(place)
+    kept = leaders.select(F.col("doc_id").alias(place)).distinct()
+    return firsts.join(kept, F.col("doc_id") == F.col(place), "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from callpulse.llm.arrays import changes, offsets_of, owners_of, runs, sliding_minimum
 from callpulse.llm.chaining import Anchor, align_chain, best_chains
 from callpulse.llm.columns import spare_name, with_fields
-from callpulse.llm.distinct import distinct_texts, store, with_findings
+from callpulse.llm.distinct import store, with_findings
 from callpulse.llm.texts import Texts, Words, list_array, list_parts, map_blocks, per_block, struct_array
 from callpulse.operators.joins import join_lookup
 
@@ -161,6 +161,17 @@ def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return store(excerpts.select("text_id", "source_id", "source_doc_id", spans))
 
 
+def _spans_by_text(search: PassageSearch, texts: DataFrame) -> DataFrame:
+    """`(text_id, spans)` for the texts with passages, and with no spans for those that are only a source."""
+    passages = _passages(texts, search)
+    return (
+        passages.select("text_id", F.struct("start", "end", "edits", "source_doc_id").alias("entry"))
+        .unionByName(passages.select(F.col("source_id").alias("text_id")), allowMissingColumns=True)
+        .groupBy("text_id")
+        .agg(F.sort_array(F.collect_list("entry")).alias("spans"))
+    )
+
+
 def _without_words(text: bytes, starts: np.ndarray, spans: list[tuple[int, int]]) -> bytes:
     """The text without those words and the white space after each; at its end, without the white space before."""
     gone = np.zeros(len(starts), bool)
@@ -206,22 +217,13 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     null and short texts. Rows with the same id and text are one document and keep equal results. Null ids come
     last, and a digest of the text settles ties between ids.
     """
-    texts = distinct_texts(docs)
-    passages = _passages(texts, search)
-    entry = F.struct("start", "end", "edits", "source_doc_id").alias("entry")
-    findings = (
-        passages.select("text_id", entry)
-        .unionByName(passages.select(F.col("source_id").alias("text_id")).distinct(), allowMissingColumns=True)
-        .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list("entry")).alias("spans"))
-    )
     found, spans, cut = names = [spare_name("passages") for _ in range(3)]
     first_id = F.col(found)["first_id"]
     whole = F.struct(
         F.lit(0).alias("start"), F.lit(_WHOLE_TEXT).alias("end"), F.lit(0).alias("edits"), first_id.alias("source_doc_id")
     )
     rows = (
-        with_findings(docs, texts, findings, found)
+        with_findings(docs, partial(_spans_by_text, search), found)
         .withColumn(spans, F.when(first_id.eqNullSafe(F.col("doc_id")), F.col(found)["spans"]).otherwise(F.array(whole)))
         .withColumn(cut, per_block(partial(_cut, search.min_words), _CUT, F.col("text").cast("string"), F.col(spans)))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from callpulse.llm.arrays import changes, hash_spans, mix, offsets_of, owners_of, runs
 from callpulse.llm.columns import spare_name, whole_text, with_fields
-from callpulse.llm.distinct import distinct_texts, store, with_findings
+from callpulse.llm.distinct import store, with_findings
 from callpulse.llm.prefix_free import Parse, Triggers
 from callpulse.llm.texts import Texts, list_array, list_parts, map_blocks, per_block, struct_array
 from callpulse.operators.joins import join_lookup
@@ -175,12 +175,14 @@ def remove_repeated_bytes(
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
-    texts = distinct_texts(docs)
-    span = F.struct(F.col("first").alias("start"), (F.col("last") + min_bytes).alias("end"))
-    windows = _repeated_windows(texts, Triggers(min_bytes), occurrences_per_tile)
-    findings = windows.groupBy("text_id").agg(F.collect_list(span).alias("spans"))
+
+    def covered(texts: DataFrame) -> DataFrame:
+        span = F.struct(F.col("first").alias("start"), (F.col("last") + min_bytes).alias("end"))
+        windows = _repeated_windows(texts, Triggers(min_bytes), occurrences_per_tile)
+        return windows.groupBy("text_id").agg(F.collect_list(span).alias("spans"))
+
     found, size = spare_name("found"), F.octet_length(whole_text())
     everything = F.array(F.struct(F.lit(0).alias("start"), size.alias("end")))
     spans = F.when((F.col(found)["copies"] > 1) & (size >= min_bytes), everything).otherwise(F.col(found)["spans"])
-    rows = with_findings(docs, texts, findings, found)
+    rows = with_findings(docs, covered, found)
     return with_fields(rows, per_block(_cut, _CUT, whole_text(), spans)).drop(found)
