@@ -144,8 +144,8 @@ def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
     chains = F.explode(F.arrow_udf(chain, _CHAINS)("matches")).alias("chain")
     chains = store(_shared_seeds(texts, search).select("text_id", "source_id", chains))
-    involved = chains.select(F.explode(F.array("text_id", "source_id")).alias("text_id")).distinct()
-    needed = texts.join(involved, "text_id", "left_semi").select("text_id", "first_id", "text")
+    involved = store(chains.select(F.explode(F.array("text_id", "source_id")).alias("text_id")).distinct())
+    needed = join_lookup(texts, involved, ["text_id"], skewed=False).select("text_id", "first_id", "text")
     id_type = dict(texts.dtypes)["first_id"]
     words = store(map_blocks(needed, _word_hashes, f"text_id long, first_id {id_type}, words array<int>"))
 
