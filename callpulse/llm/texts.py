@@ -33,8 +33,9 @@ class Texts(NamedTuple):
 
     def spans(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The bytes of each span, as an Arrow array."""
-        view = self.data.data
-        return pa.array([view[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+        # Arrow never releases a memoryview that it has converted, so these are slices of a copy.
+        data = self.data.tobytes()
+        return pa.array([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
 
 class Words(NamedTuple):
