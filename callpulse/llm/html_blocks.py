@@ -162,8 +162,11 @@ def _furniture(elements: list[_Element], plain: np.ndarray) -> np.ndarray:
     A form, or a name such as `with-sidebar`, doesn't count on an element that wraps the headline and most words.
     """
     words_before = np.append(0, plain.cumsum())
-    titles = _covered([element for element in elements if element.tag in ("h1", "main")], len(plain))
-    titles_before = np.append(0, titles.cumsum())
+    # For each block, where the first headline or main element ends that begins no earlier.
+    title_ends = np.full(len(plain) + 1, len(plain) + 1)
+    for title in (element for element in reversed(elements) if element.tag in ("h1", "main")):
+        title_ends[title.first] = title.end
+    title_ends = np.minimum.accumulate(title_ends[::-1])[::-1]
 
     def is_furniture(element: _Element) -> bool:
         if element.tag in _FURNITURE_TAGS and element.tag != "form":
@@ -171,7 +174,7 @@ def _furniture(elements: list[_Element], plain: np.ndarray) -> np.ndarray:
         if element.tag == "body" or not (element.tag == "form" or element.names & _FURNITURE_NAMES):
             return False
         has_most_words = 2 * (words_before[element.end] - words_before[element.first]) > words_before[-1]
-        return not (has_most_words and titles_before[element.end] > titles_before[element.first])
+        return not (has_most_words and title_ends[element.first] <= element.end)
 
     return _covered(list(filter(is_furniture, elements)), len(plain))
 
@@ -180,7 +183,7 @@ def _innermost(elements: list[_Element], plain: np.ndarray, share: float, holdin
     """The blocks of the innermost layout element with several blocks, over `share` of the words and that block."""
     words_before = np.append(0, plain.cumsum())
     for element in elements:
-        if element.tag not in _TEXT_TAGS and element.end - element.first > 1:
+        if element.tag not in _TEXT_TAGS and element.tag != "section" and element.end - element.first > 1:
             large = words_before[element.end] - words_before[element.first] > share * words_before[-1]
             if large and (holding is None or element.first <= holding < element.end):
                 return _covered([element], len(plain))

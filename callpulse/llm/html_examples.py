@@ -67,7 +67,11 @@ class _Page:
             elif extra == 6 and marked:
                 parts += [self._kept("p", 1, 6, link_chance=1), self._kept("p", 1, 250)]
             elif extra < 9 and marked:
-                parts.append(self._box("div", self._draw.choice(("ad", "share", "comments")), self._words(1, 120)))
+                inset = self._draw.choice(("{}", "{}", '<a href="/">{}</a>')).format(self._words(1, 120))
+                parts.append(self._box("div", self._draw.choice(("ad", "share", "comments")), inset))
+        if marked and self._draw.random() < 0.4:
+            cut = self._draw.randrange(len(parts))
+            parts = [f"<div>{''.join(section)}</div>" for section in (parts[:cut], parts[cut:])]
         body = self._box(*self._draw.choice([("article", "post")] * 3 + [("main", "content")]), "".join(parts))
         return f"<div>{above}{body}</div>"
 
@@ -87,13 +91,16 @@ class _Page:
     def html(self) -> str:
         """Assemble the page, noting its `main_text` on the way."""
         names = ['<h1><a href="/">{}</a></h1>', "<p>{}</p>", "{}" if self._style == "bare" else "<h1>{}</h1>"]
-        menu = self._furniture("nav", "menu", self._links(2))
+        in_one_line = f'<a href="/">{self._words(3, 12)}</a>'
+        menu = self._furniture("nav", "menu", self._draw.choice([self._links(2), in_one_line]))
         top = self._box("header", "masthead", self._draw.choice(names).format(self._words(1, 4)) + menu)
         notice = self._maybe(0.5, self._furniture("dialog", "cookie-notice", f"<p>{self._words(8, 50)}"))
         advert = self._maybe(0.5, self._furniture("div", "advert", self._words(2, 30)))
         sidebar = self._maybe(0.6, self._sidebar())
         form = self._maybe(0.4, f"<form><label>{self._words(2, 20)}</label><input></form>")
         footer = self._furniture("footer", "footer", self._maybe(0.5, self._links(2)) + self._words(3, 40))
+        if self._style != "bare" and self._draw.random() < 0.1:
+            return top + self._box("aside", "sidebar", self._words(1, 50)) + self._box("footer", "footer", in_one_line)
         middle = self._article() + self._maybe(0.5, self._comments()) + form
         if self._draw.random() < 0.5:
             middle = self._box("main", "main", middle)
