@@ -132,7 +132,8 @@ def _find_insults(toxic_texts: pa.ListArray, clean_counts: dict[str, int], clean
         """The log likelihood ratio of an insult against an ordinary word, less what chance gives the best of many."""
         base = min(max(toxic, 1) / (toxic + clean_texts + 1), 0.5)
         ratio = explained * np.log(_INSULT_PRECISION / base)
-        return ratio + against[pattern] * np.log((1 - _INSULT_PRECISION) / (1 - base)) - 0.8 * np.log(len(members))
+        ratio += against[pattern] * np.log((1 - _INSULT_PRECISION) / (1 - base))
+        return ratio - 0.8 * np.log(len(words) + len(members))
 
     explanation, accepted = np.full(len(toxic_texts), -1), []
     queue = [(-len(texts), against[pattern], pattern) for pattern, texts in candidates.items()]
