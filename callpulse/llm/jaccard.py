@@ -173,7 +173,8 @@ def _checked_threshold(width: int, threshold: float) -> Fraction:
 def _prepare(texts: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """The size of every text's set, and the ordered sets that may have a link."""
     loners = store(_loners(texts, width, threshold))
-    sets = store(_sets(texts.join(loners, "text_id", "left_anti"), width))
+    others = store(texts.select("text_id").join(loners, "text_id", "left_anti"))
+    sets = store(_sets(join_lookup(texts, others, ["text_id"], skewed=False), width))
     return loners.union(sets.select("text_id", "size")), store(_ordered_sets(sets, threshold))
 
 
