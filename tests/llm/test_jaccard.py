@@ -12,7 +12,9 @@ from hypothesis import strategies as st
 
 from callpulse.llm.arrays import offsets_of
 from callpulse.llm.jaccard import near_duplicate_groups, similar_pairs
+from callpulse.llm.queries import duplicate_groups
 from callpulse.llm.set_trie import SetTrie
+from callpulse.sources.tables import read_table
 from tests.compare import tuples
 from tests.llm.corpus import documents, edited, passed_through, prose, rows_of, with_clashing, words
 
@@ -106,6 +108,13 @@ def test_odd_rows_have_defined_groups(spark):
     assert passed_through(rows)
 
 
+def test_the_named_query_is_exact_on_the_ordinary_documents(spark, tiny_dir):
+    ids, texts = zip(*tuples(read_table(spark, tiny_dir, "documents"), "doc_id", "text"))
+    names = lowest_reachable(len(texts), all_links(texts))
+    expected = [(own, len(shingles(text)), ids[name]) for own, text, name in zip(ids, texts, names)]
+    assert tuples(duplicate_groups(spark, tiny_dir)) == expected
+
+
 def test_a_threshold_outside_its_range_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         near_duplicate_groups(documents(spark, []), threshold=0)

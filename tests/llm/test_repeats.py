@@ -1,5 +1,6 @@
 """Suffix order from prefix-free parsing, and the removal of repeats, against listing every window."""
 
+import hashlib
 from collections import Counter
 from itertools import groupby
 from random import Random
@@ -10,8 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from callpulse.llm.prefix_free import Parse, Triggers
+from callpulse.llm.queries import repeated_bytes
 from callpulse.llm.repeats import remove_repeated_bytes
 from callpulse.llm.texts import Texts
+from callpulse.sources.tables import read_table
+from tests.compare import tuples
 from tests.llm.corpus import documents, edited, passed_through, prose, rows_of, with_clashing, words
 
 PIECES = [b"\0", b"a", b"ab", b"\xff" * 9, b"\0" * 11, b"the quick brown fox ", b"0123456789abcdefghijklmnopqrstuvwxyz"]
@@ -79,6 +83,19 @@ def test_odd_rows_have_defined_results(spark):
     assert passed_through(rows, "spans")
 
 
+def test_the_named_query_is_exact_on_the_ordinary_documents(spark, tiny_dir):
+    ids, texts = zip(*tuples(read_table(spark, tiny_dir, "documents"), "doc_id", "text"))
+    expected = [
+        (own, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for own, text, (kept, spans) in zip(ids, texts, without_repeats(texts, 200))
+    ]
+    assert tuples(repeated_bytes(spark, tiny_dir)) == expected
+
+
+def test_an_empty_table_has_no_repeats(spark):
+    assert remove_repeated_bytes(documents(spark, [])).collect() == []
+
+
 def test_a_length_too_short_to_hold_a_phrase_is_refused(spark):
     with pytest.raises(ValueError, match="min_bytes"):
         remove_repeated_bytes(documents(spark, []), min_bytes=8)
