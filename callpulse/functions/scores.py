@@ -6,9 +6,6 @@ from pyspark.sql import functions as F
 from callpulse.functions import ColumnOrName, as_column
 from callpulse.schema import COUNT, DEVIATION, MEAN, SCORE
 
-# The columns of `score_sums` that tell whether all scores are equal.
-EXTREMES = ("least_score", "greatest_score")
-
 
 def present(score: ColumnOrName = SCORE) -> Column:
     """The score with NaN turned into null, so that aggregates skip both."""
@@ -36,35 +33,56 @@ def count_and_mean(score: ColumnOrName = SCORE) -> list[Column]:
     return [F.count(score).alias(COUNT), F.avg(score).alias("mean_score")]
 
 
+def repeatable_mean(score: ColumnOrName = SCORE) -> Column:
+    """The mean of finite scores, the same to the last digit in any order, for results that turn on exact ties.
+
+    Scores are added as decimals with 24 places. Only a sum too large for those, from 1e14, is left to doubles.
+    """
+    exact = as_column(score).try_cast("decimal(38,24)")
+    mean = F.when(F.count(exact) == F.count(score), F.try_divide(F.try_sum(exact), F.count(score)))
+    return F.coalesce(mean.cast("double"), F.avg(score))
+
+
 def score_sums(score: ColumnOrName = SCORE) -> list[Column]:
     """Aggregates that shrink the present scores before a join, keeping all that `measures` needs.
 
-    Regroup them with `merged_sums` and finish with `measures_of_sums`.
+    `score_spread` is the sum of the squared distances from the mean. Regroup the rows with `merged_sums` and
+    finish with `measures_of_sums`.
     """
     value = present(score)
     return [
         F.count(value).alias(COUNT),
         F.coalesce(F.sum(value), F.lit(0.0)).alias("score_sum"),
-        F.coalesce(F.sum(value * value), F.lit(0.0)).alias("score_square_sum"),
+        F.coalesce(F.var_pop(value) * F.count(value), F.lit(0.0)).alias("score_spread"),
         F.min(value).alias("least_score"),
         F.max(value).alias("greatest_score"),
     ]
 
 
 def merged_sums(over: WindowSpec | None = None) -> list[Column]:
-    """Aggregates, or window columns, that add up rows of `score_sums` under the same names."""
-    merged = {name: F.sum(name) for name in (COUNT, "score_sum", "score_square_sum")}
-    merged |= {"least_score": F.min("least_score"), "greatest_score": F.max("greatest_score")}
-    return [(column if over is None else column.over(over)).alias(name) for name, column in merged.items()]
+    """Aggregates, or window columns, that merge rows of `score_sums` under the same names.
 
+    The spread is that within the parts plus that between their means. The second is a weighted variance, which
+    Spark lacks, but it follows from two covariances. Those are centred as they go, so no large squares cancel.
+    """
 
-def measures_of_sums() -> list[Column]:
-    """The three `measures` of a row of `score_sums`. Equal scores have a deviation of exactly 0.
+    def merged(aggregate: Column) -> Column:
+        return aggregate if over is None else aggregate.over(over)
 
-    A sum of squares loses digits where scores differ by less than about a millionth of their size.
-    """
-    count, total = F.col(COUNT).cast("double"), F.col("score_sum")
-    all_equal = F.col("greatest_score") - F.col("least_score") == 0
-    spread = F.when(all_equal, 0.0).otherwise(count * F.col("score_square_sum") - total * total)
-    deviation = F.when(count > 1, F.sqrt(F.greatest(spread, F.lit(0.0)) / (count * (count - 1))))
-    return [F.try_divide(total, count).alias(MEAN), deviation.alias(DEVIATION), F.col(COUNT)]
+    count, total, part_mean = merged(F.sum(COUNT)), merged(F.sum("score_sum")), F.try_divide("score_sum", COUNT)
+    with_sums, with_counts = (merged(F.covar_pop(part_mean, name)) for name in ("score_sum", COUNT))
+    between = merged(F.count(part_mean)) * (with_sums - F.try_divide(total, count) * with_counts)
+    return [
+        count.alias(COUNT),
+        total.alias("score_sum"),
+        (merged(F.sum("score_spread")) + F.greatest(between, F.lit(0.0))).alias("score_spread"),
+        merged(F.min("least_score")).alias("least_score"),
+        merged(F.max("greatest_score")).alias("greatest_score"),
+    ]
+
+
+def measures_of_sums() -> list[Column]:
+    """The three `measures` of a row of `score_sums`. Equal scores have a deviation of exactly 0."""
+    count, all_equal = F.col(COUNT), F.col("greatest_score") - F.col("least_score") == 0
+    deviation = F.when(count > 1, F.when(all_equal, 0.0).otherwise(F.sqrt(F.col("score_spread") / (count - 1))))
+    return [F.try_divide("score_sum", count).alias(MEAN), deviation.alias(DEVIATION), count]

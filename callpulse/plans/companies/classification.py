@@ -41,19 +41,32 @@ def sector_trend(detail: DataFrame, companies: DataFrame, catalog: DataFrame) ->
 
 
 def industry_peer_gap(utterances: DataFrame, companies: DataFrame) -> DataFrame:
-    """Each company's quarterly mean against the pooled mean of the other companies in its industry."""
+    """Each company's quarterly mean against the pooled mean of the other companies in its industry.
+
+    The company with the largest sum is kept out of the industry's total, since taking a wild score back out of it
+    would leave nothing of the others. Every other company has that one among its peers anyway.
+    """
     own = materialize(
         _classified_sums(company_scores(utterances), companies, PERIOD)
         .dropna(subset="industry")
         .groupBy("ticker", "industry", PERIOD)
         .agg(F.sum(COUNT).alias(COUNT), F.sum("score_sum").alias("score_sum"))
     )
-    industries = own.groupBy("industry", PERIOD).agg(
-        (F.count("*") - 1).alias("peer_count"), F.sum(COUNT).alias("all_count"), F.sum("score_sum").alias("all_sum")
+    cell = ["industry", PERIOD]
+    largest = F.max(F.struct(F.abs("score_sum").alias("size"), "ticker", "score_sum")).alias("largest")
+    marked = join_lookup(own, own.groupBy(*cell).agg(largest), cell)
+    is_largest = F.col("ticker") == F.col("largest.ticker")
+    industries = materialize(
+        marked.groupBy(*cell, "largest").agg(
+            (F.count("*") - 1).alias("peer_count"),
+            F.sum(COUNT).alias("all_count"),
+            F.sum(F.when(~is_largest, F.col("score_sum"))).alias("rest_sum"),
+        )
     )
     own_mean = F.col("score_sum") / F.col(COUNT)
-    peer_mean = F.try_divide(F.col("all_sum") - F.col("score_sum"), F.col("all_count") - F.col(COUNT))
-    return join_lookup(own, industries, ["industry", PERIOD]).select(
+    peer_sum = F.col("rest_sum") + F.when(is_largest, 0.0).otherwise(F.col("largest.score_sum") - F.col("score_sum"))
+    peer_mean = F.try_divide(peer_sum, F.col("all_count") - F.col(COUNT))
+    return join_lookup(own, industries, cell).select(
         "ticker",
         "industry",
         PERIOD,

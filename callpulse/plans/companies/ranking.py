@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callpulse.functions.scores import count_and_mean
+from callpulse.functions.scores import repeatable_mean
 from callpulse.operators.joins import join_lookup
 from callpulse.operators.running import running_totals
 from callpulse.operators.selection import scored_in_valid_quarter
@@ -21,7 +21,7 @@ def company_ranking(detail: DataFrame, min_scores: int = 5) -> DataFrame:
     entries = materialize(
         scored_in_valid_quarter(detail)
         .groupBy("ticker", PERIOD, "group_name")
-        .agg(*count_and_mean())
+        .agg(F.count("*").alias(COUNT), repeatable_mean().alias("mean_score"))
         .where(F.col(COUNT) >= min_scores)
     ).withColumn("field", F.explode(fields))
     keys = [PERIOD, "field", "mean_score"]

@@ -3,40 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callpulse.functions.scores import EXTREMES, measures_of_sums, merged_sums, score_sums
+from callpulse.functions.scores import measures_of_sums, merged_sums, present, score_sums
 from callpulse.operators.detail import detail_facts
 from callpulse.operators.groups import assign_groups, group_listings, group_membership
 from callpulse.operators.selection import in_valid_quarter
 from callpulse.operators.statistics import GROUP_AND_TOPIC
+from callpulse.plans.maintenance.ownership import require_same_selection
 from callpulse.request import NamedGroups, ReportRequest
-from callpulse.schema import PERIOD
+from callpulse.schema import COUNT, PERIOD
 from callpulse.sources.versioned import VersionedTable
-from callpulse.sources.workspace import materialize, scratch_scope
+
+# The columns of the summary that can simply be added up. The others serve `regroup_summary`.
+ADDITIVE_COLUMNS = ("ticker", "topics", PERIOD, "row_count", COUNT, "score_sum", "score_square_sum")
 
 
 def company_topic_sums(detail: DataFrame) -> DataFrame:
-    """Per ticker, topic and quarter: the rows, and the number, sum and sum of squares of their scores."""
+    """Per ticker, topic and quarter: the rows, their `score_sums` and the sum of their squared scores."""
     cells = in_valid_quarter(detail).groupBy("ticker", "topics", PERIOD)
-    return cells.agg(F.count("*").alias("row_count"), *score_sums()).drop(*EXTREMES)
+    squares = F.coalesce(F.sum(present() * present()), F.lit(0.0))
+    return cells.agg(F.count("*").alias("row_count"), *score_sums(), squares.alias("score_square_sum"))
 
 
 def backfill_company_topics(utterances: DataFrame, request: ReportRequest, store: VersionedTable) -> list[str]:
-    """Store the request's `company_topic_sums` one year at a time, and return the years written.
+    """Store the request's `company_topic_sums` one year at a time, and return the years finished by this run.
 
-    The store's parts are the finished years, which a later run skips. A year that was half written is no part,
-    and is written again. Repeats are removed across all years first, in one pass over the labeled table.
-    A store belongs to one request; give another request a new one.
+    Repeats have to be removed across all years, so one pass over the labeled table stages every year inside the
+    store. The years then become its parts one by one. A later run skips the finished ones and takes the others from
+    the stage, without reading the labeled table. Another request than the store's own raises `ValueError`.
     """
-    summary = company_topic_sums(detail_facts(utterances, request))
+    stage = VersionedTable(store.spark, store.folder.path("staged"))
+    mark = require_same_selection(stage, request)
+    if not stage.exists():
+        summary = company_topic_sums(detail_facts(utterances, request)).hint("rebalance", PERIOD)
+        stage.replace_parts(summary, F.substring(PERIOD, 1, 4), mark=mark)
+    staged, schema = stage.version().parts, stage.read([]).schema
+    years = sorted(staged.keys() - store.version().parts.keys())
+    for year in years:
+        store.commit(store.version().parts | {year: f"staged/{staged[year]}"}, schema)
     if not store.exists():
-        store.commit({}, summary.schema)
-    year = F.substring(PERIOD, 1, 4)
-    unfinished = summary.where(~year.isin(list(store.version().parts))).withColumn("year", year)
-    with scratch_scope():
-        pending = materialize(unfinished.hint("rebalance", "year"), partition_by="year")
-        years = sorted(row["year"] for row in pending.select("year").distinct().collect())
-        for part in years:
-            store.put(part, pending.where(F.col("year") == part).drop("year"))
+        store.commit({}, schema)
     return years
 
 
@@ -49,7 +54,6 @@ def regroup_summary(summary: DataFrame, groups: NamedGroups | DataFrame) -> Data
     cell = (*GROUP_AND_TOPIC, PERIOD)
     return (
         assign_groups(summary, membership, how="inner")
-        .withColumns(dict.fromkeys(EXTREMES, F.lit(None).cast("double")))
         .groupBy(*cell)
         .agg(*merged_sums())
         .select(*cell, *measures_of_sums())

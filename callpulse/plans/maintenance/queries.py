@@ -103,7 +103,7 @@ def company_topic_backfill(spark: SparkSession, data_dir: str, output: str | Non
     """
     store = VersionedTable(spark, output or new_folder(spark, "company-topics"))
     backfill.backfill_company_topics(read_utterances(spark, data_dir), standard_request(spark, data_dir), store)
-    return store.read()
+    return store.read().select(*backfill.ADDITIVE_COLUMNS)
 
 
 def regrouped_stats(spark: SparkSession, data_dir: str, summary: str | None = None) -> DataFrame:

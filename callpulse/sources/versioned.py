@@ -105,15 +105,21 @@ class VersionedTable:
         kept = {name: folder for name, folder in self.version().parts.items() if name not in instead_of}
         self.commit(kept | {part: self._write(df)}, df.schema, mark)
 
-    def append(self, part: str, df: DataFrame, most_parts: int = MOST_PARTS) -> None:
-        """`put` for a table that keeps gaining parts. At `most_parts`, the smaller half is first merged into one."""
+    def append(self, part: str, df: DataFrame, most_parts: int = MOST_PARTS, sorted_by: str | None = None) -> None:
+        """`put` for a table that keeps gaining parts. At `most_parts`, the smaller half is first merged into one.
+
+        If the files are `sorted_by` a column, a filter on it skips most of their rows.
+        """
         if len(self.version().parts) >= most_parts:
             sizes = self.sizes()
             smaller = sorted(sizes, key=sizes.get)[: len(sizes) // 2 + 1]
-            self.put(f"before-{part}", self.read(smaller), instead_of=smaller)
-        self.put(part, df)
+            merged = self.read(smaller)
+            self.put(f"before-{part}", merged.orderBy(sorted_by) if sorted_by else merged, instead_of=smaller)
+        self.put(part, df.sortWithinPartitions(sorted_by) if sorted_by else df)
 
-    def replace_parts(self, df: DataFrame, part: Column, only: Collection[str] | None = None) -> None:
+    def replace_parts(
+        self, df: DataFrame, part: Column, only: Collection[str] | None = None, mark: Mark = None
+    ) -> None:
         """Split `df` by `part`, whose values are letters and digits, and replace all parts or `only` these.
 
         A replaced part for which `df` has no rows disappears.
@@ -124,7 +130,7 @@ class VersionedTable:
         folders = [name for name in self.folder.children(draft.name) if name.startswith(prefix)]
         written = {folder.removeprefix(prefix): folder for folder in folders}
         kept = {name: folder for name, folder in self.version().parts.items() if only is not None and name not in only}
-        self.commit(kept | written, df.schema)
+        self.commit(kept | written, df.schema, mark)
 
     def unused_folders(self) -> list[str]:
         """The folders that the latest version doesn't need, for a retention job to clear once readers are done.
