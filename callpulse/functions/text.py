@@ -21,9 +21,12 @@ def distinct_words(text: ColumnOrName = "text") -> Column:
 def used_words(text: ColumnOrName, wanted: Sequence[str]) -> Column:
     """Those of the `wanted` words that are among the text's `words`, in lower case.
 
-    Only a text that contains one of them somewhere is split into words.
+    Only a text that contains one of them somewhere is split into words. A wanted word with anything but letters
+    in it could never be found, and raises `ValueError`.
     """
-    wanted = [word.lower() for word in wanted if word.isalpha()]
+    if unfindable := [word for word in wanted if not word.isalpha()]:
+        raise ValueError(f"a keyword must consist of letters only, unlike {unfindable[0]!r}")
+    wanted = [word.lower() for word in wanted]
     may_match = F.lower(text).rlike("|".join(wanted))
     return F.array_intersect(F.lit(wanted).cast("array<string>"), words(F.when(may_match, as_column(text))))
 

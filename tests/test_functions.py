@@ -1,5 +1,6 @@
 """Column expressions against plain Python, on generated values."""
 
+import pytest
 import regex
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -40,11 +41,17 @@ def test_only_the_exact_form_is_a_quarter_key(spark):
 @given(st.lists(st.text("abAB éÉß市𝔸📈_-'2\n", max_size=12), min_size=20))
 @example(["AB", "abab ab2", "é\u0301", ""])
 def test_words_are_the_runs_of_letters_in_lower_case(spark, texts):
-    found = column_of(spark, texts, "text string").select(text.words(), text.used_words("text", ["Ab", "é", "a.b"]))
+    found = column_of(spark, texts, "text string").select(text.words(), text.used_words("text", ["Ab", "é"]))
     expected = [regex.findall(r"\p{L}+", value.lower()) for value in texts]
     assert found.collect() == [(words, [word for word in ("ab", "é") if word in words]) for words in expected]
 
 
+@pytest.mark.parametrize("keyword", ["covid-19", "a.b", ""])
+def test_a_keyword_that_could_never_be_found_is_refused(keyword):
+    with pytest.raises(ValueError, match="letters only"):
+        text.used_words("text", ["strike", keyword])
+
+
 @few_jobs
 @given(st.lists(st.none() | st.just(NAN) | st.integers(-1000, 10_000).map(lambda number: number / 1000), min_size=1))
 @example([0.1] * 7)
