@@ -1,5 +1,7 @@
 """Decoding delivered JSON lines into rows of the labeled table."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
@@ -13,7 +15,6 @@ _DAY = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_FORMS = {"date": _DAY, "created_at": _DAY + r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"}
 
 _RECORD = StructType([StructField(f.name, StringType() if f.name in _TIME_FORMS else f.dataType) for f in UTTERANCES])
-_ENVELOPE = StructType([StructField("records", ArrayType(_RECORD)), StructField("corrupt", StringType())])
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 _SCORES_AS_WRITTEN = f"{SCORE} variant, topics array<struct<score: variant>>"
@@ -26,7 +27,8 @@ def _has_quoted_score(payload: Column) -> Column:
     def is_word(score: Column) -> Column:
         return F.schema_of_variant(score) == "STRING"
 
-    suspect = payload.rlike('"[+-]?(NaN|INF|Infinity)"')
+    # An escaped ASCII character may hide such a word.
+    suspect = payload.rlike(r'"[+-]?(NaN|INF|Infinity)"|\\u00[2-7]')
     return suspect & (is_word(scores[SCORE]) | F.exists(scores["topics"]["score"], is_word))
 
 
@@ -38,11 +40,14 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     """
     payload = F.col("payload")
 
-    # Spark stops reading after the first object. Inside a list of known length, trailing text shows up.
-    envelope = F.from_json(F.concat(F.lit('{"records":['), payload, F.lit(",null]}")), _ENVELOPE, _OPTIONS)
-    record = F.get("_envelope.records", 0)
+    # Spark stops reading after the first object. So the line goes into a list, where a marker must follow it.
+    # Marker and list have a random name, which no line can forge.
+    marker = f"m{uuid.uuid4().hex}"
+    wrapped = F.concat(F.lit(f'{{"{marker}":['), payload, F.lit(f',{{"text":"{marker}"}}]}}'))
+    envelope = F.from_json(wrapped, StructType().add(marker, ArrayType(_RECORD)).add("corrupt", "string"), _OPTIONS)
+    record, following = (F.get(F.col("_envelope")[marker], place) for place in (0, 1))
     values = {name: record[name] for name in UTTERANCE_COLUMNS}
-    malformed = F.col("_envelope.corrupt").isNotNull() | record.isNull() | (F.size("_envelope.records") != 2)
+    malformed = F.col("_envelope.corrupt").isNotNull() | record.isNull() | ~following["text"].eqNullSafe(marker)
     for name, form in _TIME_FORMS.items():
         values[name] = F.when(record[name].rlike(rf"\A{form}\z"), record[name].try_cast(UTTERANCES[name].dataType))
         malformed |= record[name].isNotNull() & values[name].isNull()

@@ -29,6 +29,11 @@ LINES = {
         f"[{{{KEY}}}]",
         f"{{{KEY}}} and more",
         f"{{{KEY}}},{{{KEY}}}",
+        f"{{{KEY}}},null]}} junk",
+        f'{{{KEY}}},null],"more":[1',
+        f'{{}}],"records":[{{{KEY}}}',
+        rf'{{{KEY}, "fs_stress_score": "\u004eaN"}}',
+        rf'{{{KEY}, "topics": [{{"score": "Infinit\u0079"}}]}}',
         "{'id': 1, 'sequence': 2}",
         '{"id": "one", "sequence": 2}',
         '{"id": 1.5, "sequence": 2}',
