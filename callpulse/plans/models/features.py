@@ -1,4 +1,4 @@
-"""What the text models share: the split in time, and token counts over a bounded vocabulary."""
+"""What the text models share: the split in time, and counts of hashed tokens."""
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -10,18 +10,25 @@ TEST = "test"
 # Models learn from the years before this one and are judged on the rest.
 FIRST_TEST_YEAR = 2021
 
+# Every token counts, under one of this many hashes. That bounds a model however many different words there are.
+TOKEN_HASHES = 1 << 18
+
 
 def split_by_year(year: str, first_test_year: int) -> Column:
     """`TEST` from `first_test_year` on, and `TRAIN` for earlier or unknown years."""
     return F.when(F.col(year) >= first_test_year, TEST).otherwise(TRAIN)
 
 
-def token_counter(train: DataFrame, size: int) -> CountVectorizerModel:
-    """A model that adds `features`: how often a row's `tokens` hold each of the `size` commonest in `train`.
+def hashed(tokens: Column) -> Column:
+    """Each token's hash, as `token_counter` expects it in `tokens`."""
+    return F.transform(tokens, lambda token: F.pmod(F.xxhash64(token), TOKEN_HASHES).cast("string"))
+
+
+def token_counter(train: DataFrame) -> CountVectorizerModel:
+    """A model that adds `features`: how often a row's `tokens` hold each hash that occurs in `train`.
 
-    Unlike `CountVectorizer.fit`, this settles ties by the token, so every run has the same vocabulary.
+    Unlike `HashingTF`, it has no features for unused hashes, so a word never seen in training has no effect.
     """
-    uses = train.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    vocabulary = [row["token"] for row in uses.orderBy(F.desc("count"), "token").limit(size).collect()]
+    used = sorted(train.select(F.explode("tokens")).distinct().toArrow()[0].to_pylist())
     # A model needs at least one feature, even if no text has a word.
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "tokens", "features")
+    return CountVectorizerModel.from_vocabulary(used or [""], "tokens", "features")

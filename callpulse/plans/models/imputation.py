@@ -11,7 +11,7 @@ from callpulse.functions.scores import finite
 from callpulse.functions.text import words
 from callpulse.operators.dedup import first_copies
 from callpulse.operators.joins import join_lookup
-from callpulse.plans.models.features import FIRST_TEST_YEAR, TRAIN, split_by_year, token_counter
+from callpulse.plans.models.features import FIRST_TEST_YEAR, TRAIN, hashed, split_by_year, token_counter
 from callpulse.schema import PASSAGE_KEY, SCORE
 from callpulse.sources.workspace import materialize
 
@@ -23,7 +23,7 @@ _SHRINKAGE = 10.0
 
 def _with_tokens(passages: DataFrame) -> DataFrame:
     context = (F.concat(F.lit(f"{name}="), F.lower(F.trim(name))) for name in ("label", "title"))
-    return passages.withColumn("tokens", F.concat(words(), F.array_compact(F.array(*context))))
+    return passages.withColumn("tokens", hashed(F.concat(words(), F.array_compact(F.array(*context)))))
 
 
 def _personal_effects(fitted: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,7 +46,7 @@ def _personal_effects(fitted: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass(frozen=True)
 class StressModel:
-    """A ridge regression on common words, kind of passage and job title, plus company and speaker effects.
+    """A ridge regression on all words, kind of passage and job title, plus company and speaker effects.
 
     Companies and speakers grow with the data, so their effects are tables that get joined, not weights.
     """
@@ -58,21 +58,23 @@ class StressModel:
     score_range: tuple[float, float]
 
     @classmethod
-    def fit(cls, train: DataFrame, vocabulary_size: int = 1024) -> "StressModel":
-        """Learn from one or more passages with finite scores. The regression is solved in a single pass."""
+    def fit(cls, train: DataFrame) -> "StressModel":
+        """Learn from one or more passages with finite scores. Each step of the regression is one pass."""
         tokenized = _with_tokens(train)
-        counter = token_counter(tokenized, vocabulary_size)
+        counter = token_counter(tokenized)
         examples = materialize(counter.transform(tokenized).select("ticker", "speaker", "features", SCORE))
         rows, least, greatest = examples.agg(F.count("*"), F.min(SCORE), F.max(SCORE)).first()
-        ridge = LinearRegression(labelCol=SCORE, solver="normal", standardization=False, regParam=_SHRINKAGE / rows)
+        ridge = LinearRegression(
+            labelCol=SCORE, solver="l-bfgs", tol=1e-4, standardization=False, regParam=_SHRINKAGE / rows
+        )
         regression = ridge.fit(examples)
         return cls(counter, regression, *_personal_effects(regression.transform(examples)), (least, greatest))
 
     def predict(self, passages: DataFrame) -> DataFrame:
         """Add `predicted_score`, which stays within the range of the scores that were learned from."""
         estimates = self.regression.transform(self.counter.transform(_with_tokens(passages)))
-        estimates = join_lookup(estimates, self.company_effects, ["ticker"], "left")
-        estimates = join_lookup(estimates, self.speaker_effects, ["speaker"], "left")
+        estimates = join_lookup(estimates, self.company_effects, ["ticker"], "left", skew_of=passages)
+        estimates = join_lookup(estimates, self.speaker_effects, ["speaker"], "left", skew_of=passages)
         score = F.col("prediction") + F.zeroifnull("company_effect") + F.zeroifnull("speaker_effect")
         least, greatest = map(F.lit, self.score_range)
         return estimates.select(*passages.columns, F.greatest(F.least(score, greatest), least).alias("predicted_score"))

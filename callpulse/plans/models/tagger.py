@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.text import words
 from callpulse.operators.selection import with_catalog
-from callpulse.plans.models.features import FIRST_TEST_YEAR, TRAIN, split_by_year, token_counter
+from callpulse.plans.models.features import FIRST_TEST_YEAR, TRAIN, hashed, split_by_year, token_counter
 from callpulse.request import DEFAULT_THRESHOLD
 from callpulse.sources.workspace import materialize
 
@@ -19,24 +19,24 @@ UNLABELED = "unlabeled"
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Naive Bayes over the words of a text. Its size is at most the catalog's topics times the vocabulary."""
+    """Naive Bayes over all words of a text. Its size is at most the catalog's topics times `TOKEN_HASHES`."""
 
     topics: list[str]
     counter: CountVectorizerModel
     classifier: NaiveBayesModel
 
     @classmethod
-    def fit(cls, train: DataFrame, vocabulary_size: int = 1 << 16) -> "TopicModel":
+    def fit(cls, train: DataFrame) -> "TopicModel":
         """Learn from one or more rows with `text` and `known_topic`."""
         topics = sorted(row["known_topic"] for row in train.select("known_topic").distinct().collect())
         topic_no = F.array_position(F.lit(topics), F.col("known_topic")) - 1.0
-        examples = train.select(words().alias("tokens"), topic_no.alias("topic_no"))
-        counter = token_counter(examples, vocabulary_size)
+        examples = train.select(hashed(words()).alias("tokens"), topic_no.alias("topic_no"))
+        counter = token_counter(examples)
         return cls(topics, counter, NaiveBayes(labelCol="topic_no", smoothing=0.1).fit(counter.transform(examples)))
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """Add `predicted_topic` and its probability as `confidence`."""
-        judged = self.classifier.transform(self.counter.transform(texts.withColumn("tokens", words())))
+        judged = self.classifier.transform(self.counter.transform(texts.withColumn("tokens", hashed(words()))))
         return judged.select(
             *texts.columns,
             F.lit(self.topics)[F.col("prediction").cast("int")].alias("predicted_topic"),

@@ -1,6 +1,7 @@
 """The fitted models: accuracy on held-out years, and agreement with an exact solution. All texts are made up."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -78,6 +79,21 @@ def test_imputation_learns_words_and_speakers_but_nothing_from_the_test_years(sp
     assert [score for _, score in predicted] == pytest.approx([1.0, 2.0, 4.0], abs=0.1)
 
 
+def test_a_word_is_learned_although_thousands_of_others_are_commoner(spark, catalog):
+    draw = random.Random(2)
+    common = ["".join(letters) for letters in product("bdfgklmnprstv", repeat=3)]
+    rows = [passage(n, text=" ".join(draw.sample(common, 100)), score=1.0, tags=[("Costs", 1.0)]) for n in range(2000)]
+    rows += [
+        passage(n, text=" ".join(["quake", *draw.sample(common, 100)]), score=4.0, tags=None) for n in range(2000, 2040)
+    ]
+    rows += [passage(3000 + n, text="zebra", score=None, tags=[("Staff", 1.0)]) for n in range(3)]
+    rows += [passage(-1, text="quake", score=None, tags=None), passage(-2, text="zebra", score=None, tags=None)]
+    utterances = table(spark, rows)
+    predicted = dict(tuples(stress_score_imputation(utterances).where("id < 0"), "id", "predicted_score"))
+    assert predicted[-1] > predicted[-2] + 1
+    assert tuples(topic_tagger(utterances, catalog).where("id = -2"), "predicted_topic") == [("Staff",)]
+
+
 def test_one_wordless_passage_is_enough_to_learn_from(spark, catalog):
     rows = table(spark, [passage(1, text="", score=2.5, tags=[("Costs", 1.0)]), passage(2, score=None, tags=None)])
     assert tuples(topic_tagger(rows, catalog), "predicted_topic", "confidence") == [("Costs", 1.0)] * 2
