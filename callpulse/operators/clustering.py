@@ -7,9 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-_SEED_SAMPLE = 1024
-_SEED_TRIALS = 8
-_SEED_STEPS = 30
+_CANDIDATES = 8
 _MOST_STEPS = 200
 
 
@@ -30,33 +28,25 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(F.transform(distances, lambda gap, number: F.struct(gap, number.alias("number"))))["number"]
 
 
-def _fit_sample(sample: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
-    """The squared error and the centres of one trial on a sample, started as in k-means++."""
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
+def _first_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Starting centres by greedy k-means++, in two passes over the points for each.
 
-    centres = random.choice(sample, size=1)
+    The first pass draws a few candidates, each point by its squared distance from the centres so far. A hash of
+    the point is its luck, so the draw is repeatable. The second keeps the candidate that leaves the least error.
+    """
+    centres: list[list[float]] = []
     while len(centres) < count:
-        weights = gaps(centres).min(axis=1)
-        centres = np.vstack([centres, random.choice(sample, p=weights / weights.sum())])
-    for _ in range(_SEED_STEPS):
-        nearest = gaps(centres).argmin(axis=1)
-        for cluster in np.unique(nearest):
-            centres[cluster] = sample[nearest == cluster].mean(axis=0)
-    return gaps(centres).min(axis=1).sum(), centres
-
-
-def _first_centres(points: DataFrame, count: int, seed: int) -> np.ndarray:
-    """Starting centres: the best of several trials on a small, repeatable sample of the distinct vectors."""
-    vectors = points.select("vector").distinct()
-    drawn = vectors.orderBy(F.xxhash64(F.lit(seed), "vector")).limit(_SEED_SAMPLE).collect()
-    sample = np.array([row["vector"] for row in drawn])
-    if len(sample) <= count:
-        return sample
-    random = np.random.default_rng(seed)
-    trials = (_fit_sample(sample, count, random) for _ in range(_SEED_TRIALS))
-    return min(trials, key=lambda trial: trial[0])[1]
+        gap = F.array_min(_squared_distances(np.array(centres))) if centres else F.lit(None).cast("double")
+        uncovered = points.select("vector", gap.alias("gap")).where("gap IS NULL OR gap > 0")
+        luck = F.xxhash64(F.lit(seed), F.lit(len(centres)), "vector") / 2.0**64 + 0.5
+        waiting_time = -F.log(luck) / F.coalesce("gap", F.lit(1.0))
+        candidates = [row["vector"] for row in uncovered.orderBy(waiting_time, "vector").take(_CANDIDATES)]
+        if not candidates:
+            break
+        left = uncovered.select("gap", F.posexplode(_squared_distances(np.array(candidates))).alias("number", "new"))
+        errors = left.groupBy("number").agg(F.sum(F.least("gap", "new")).cast("float")).collect()
+        centres.append(candidates[min((error, number) for number, error in errors)[1]])
+    return np.array(centres)
 
 
 def _summarize(points: DataFrame, cluster: Column, earlier: Column, width: int) -> list[Row]:

@@ -1,144 +1,110 @@
 """Nearest neighbours by cosine, without comparing every point with every other.
 
-A sample of bounded size is searched exactly; for few points that is the whole answer. Many points are split
-into cells around pivots, and each visits only the cells of its closest pivots (the inverted file of Jégou et al.,
-"Product quantization for nearest neighbor search", 2011). The number of visits is not fixed: it is what the sample
-needs to find its true neighbours, and all cells if the points have no structure.
+Points first meet in small groups that random hyperplanes cut out. Then each point introduces its neighbours to one
+another, round after round, since a neighbour's neighbour is likely a neighbour (Dong, Charikar and Li, "Efficient
+k-nearest neighbor graph construction for generic similarity measures", 2011).
 
-Points are compared as matrices inside a task, and only the best few matches of each ever leave it.
+Every group has a bounded size and every point is in a bounded number of them on average. So a round costs the same
+for each point however many there are, and whether or not they have any structure.
 """
 
 import math
-import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callpulse.operators.joins import join_lookup
 from callpulse.sources.workspace import materialize
 
-# Tasks call helpers of this module. Sending these along spares the executors an installation of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+GROUP_SIZE = 32
 
-SAMPLE_SIZE = 2048
-TILE_SIZE = 4096
+_CUTS = 6
+# Each point keeps this many times the neighbours that are wanted, as leads to better ones.
+_LEADS = 4
+_ROUNDING = 1e-12
 
-_MOST_PIVOTS = 1 << 15
-_ROWS_PER_PRODUCT = 512
-_MATCH = "key string, peer string, similarity double"
 
+def _compare(members: DataFrame, count: int) -> DataFrame:
+    """For each of the `members` of a `group`, its `count` best matches there that beat its similarity `to_beat`."""
 
-def _most_similar(vectors: np.ndarray, others: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector, the numbers of the `count` most similar `others` and their similarities, in no order."""
-    count = min(count, len(others))
-    numbers, similarities = [], []
-    for start in range(0, len(vectors), _ROWS_PER_PRODUCT):
-        products = vectors[start : start + _ROWS_PER_PRODUCT] @ others.T
-        best = np.argpartition(products, -count, axis=1)[:, -count:].copy()
-        numbers.append(best)
-        similarities.append(np.take_along_axis(products, best, axis=1))
-    return np.concatenate(numbers), np.concatenate(similarities)
-
-
-def _best_matches(visitors: pd.DataFrame, hosts: pd.DataFrame, count: int) -> pd.DataFrame:
-    """At least the `count` best matches of each visitor among the hosts other than itself."""
-    if visitors.empty or hosts.empty:
-        return pd.DataFrame(columns=["key", "peer", "similarity"])
-    numbers, similarities = _most_similar(np.stack(visitors["vector"]), np.stack(hosts["vector"]), count + 1)
-    matches = pd.DataFrame(
-        {
-            "key": np.repeat(visitors["key"].to_numpy(), numbers.shape[1]),
-            "peer": hosts["key"].to_numpy()[numbers.ravel()],
-            "similarity": np.minimum(similarities.ravel(), 1.0),
-        }
-    )
-    return matches[matches["key"] != matches["peer"]]
-
-
-def _first_places(matches: DataFrame, count: int) -> DataFrame:
-    best_first = Window.partitionBy("key").orderBy(F.desc("similarity"), "peer")
-    ranked = matches.select("key", "peer", F.row_number().over(best_first).alias("place"), "similarity")
-    return ranked.where(F.col("place") <= count)
-
-
-def _draw(points: DataFrame, size: int, seed: int) -> pd.DataFrame:
-    return points.orderBy(F.xxhash64(F.lit(seed), "key"), "key").limit(size).toArrow().to_pandas()
-
-
-def _exact_neighbours(sample: pd.DataFrame, hosts: DataFrame, count: int) -> DataFrame:
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _best_matches(sample, batch, count)
-
-    return _first_places(hosts.mapInPandas(search, _MATCH), count)
-
-
-def _closest_cells(pivots: np.ndarray, count: int) -> Column:
-    @F.pandas_udf("array<int>")
-    def closest(vectors: pd.Series) -> pd.Series:
-        return pd.Series(list(_most_similar(np.stack(vectors), pivots, count)[0]))
-
-    return closest("vector")
+            keys, vectors, to_beat = batch["members"].flatten().flatten()
+            vectors, to_beat = vectors.flatten().to_numpy().reshape(len(keys), -1), to_beat.to_numpy()
+            bounds, found = np.append(0, np.cumsum(batch["members"].value_lengths().to_numpy())), []
+            for first, end in zip(bounds, bounds[1:]):
+                products = np.minimum(vectors[first:end] @ vectors[first:end].T, 1.0)
+                np.fill_diagonal(products, -np.inf)
+                best = np.argsort(-products, kind="stable")[:, :count]
+                similarities = np.take_along_axis(products, best, axis=1)
+                rows, places = np.nonzero(similarities > to_beat[first:end, None] + _ROUNDING)
+                found.append((first + rows, first + best[rows, places], similarities[rows, places]))
+            own, other, similarity = map(np.concatenate, zip(*found))
+            yield pa.record_batch({"key": keys.take(own), "peer": keys.take(other), "similarity": similarity})
+
+    listed = F.sort_array(F.collect_list(F.struct("key", "vector", "to_beat"))).alias("members")
+    groups = members.groupBy("group").agg(listed).select("members")
+    return groups.mapInArrow(compare, "key string, peer string, similarity double")
+
+
+def _first_groups(points: DataFrame, total: int) -> DataFrame:
+    """Each point in several groups of about `GROUP_SIZE`: one dealt at random, the others by `_CUTS` sets of planes.
+
+    The planes pass through the mean. A region that is crowded nevertheless is dealt into several groups.
+    """
+    axes = points.select(F.posexplode("vector")).groupBy("pos").agg(F.round(F.avg("col"), 6))
+    centre = np.array([mean for _, mean in sorted(axes.collect())])
+    depth = math.ceil(math.log2(1 + total / GROUP_SIZE))
+    normals = np.random.default_rng(0).normal(size=(len(centre), _CUTS, depth))
 
+    @F.arrow_udf("array<long>")
+    def regions(vectors: pa.Array) -> pa.Array:
+        sides = np.tensordot(vectors.flatten().to_numpy().reshape(len(vectors), -1) - centre, normals, 1) > 0
+        return pa.array(list(np.pad(sides @ (1 << np.arange(depth)), ((0, 0), (1, 0)))))
 
-def _visits_needed(sample: pd.DataFrame, hosts: DataFrame, pivots: np.ndarray, count: int, recall: float) -> int:
-    """How many cells, closest first, the sampled points must visit to meet the share `recall` of their neighbours."""
-    true_matches = F.broadcast(_exact_neighbours(sample, hosts, count))
-    wanted = hosts.select(F.col("key").alias("peer"), "cell").join(true_matches, "peer").collect()
-    vectors = dict(zip(sample["key"], sample["vector"]))
-    visits = []
-    for match in wanted:
-        similarities = pivots @ vectors[match["key"]]
-        visits.append(np.count_nonzero(similarities >= similarities[match["cell"]]))
-    return max(int(np.quantile(visits, recall, method="higher")), count + 1)
+    placed = materialize(points.select("key", F.posexplode(regions("vector")).alias("cut", "region")))
+    sized = join_lookup(placed, placed.groupBy("cut", "region").count(), ["cut", "region"])
+    share = F.pmod(F.xxhash64("cut", "key"), F.greatest(F.floor(F.col("count") / GROUP_SIZE), F.lit(1)))
+    members = sized.select(F.xxhash64("cut", "region", share).alias("group"), "key")
+    return members.join(points, "key").withColumn("to_beat", F.lit(-2.0))
 
 
-def _search_cells(visitors: DataFrame, hosts: DataFrame, count: int, tile_size: int) -> DataFrame:
-    """Match the visitors of each cell with its hosts, in tiles of about `tile_size` rows a side."""
+def _place(owner: str, other: str) -> Column:
+    return F.row_number().over(Window.partitionBy(owner).orderBy(F.desc("similarity"), other))
 
-    def slices(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
 
-    # One row per pivot.
-    grid = F.broadcast(materialize(slices(visitors, "row").join(slices(hosts, "column"), "cell")))
+def _best(matches: DataFrame, count: int) -> DataFrame:
+    """`(key, peer, place, similarity)` for each key's `count` best different peers."""
+    once = matches.groupBy("key", "peer").agg(F.max("similarity").alias("similarity"))
+    ranked = once.select("key", "peer", _place("key", "peer").alias("place"), "similarity")
+    return materialize(ranked.where(F.col("place") <= count))
 
-    def tiles(side: DataFrame, own: str, other: str) -> GroupedData:
-        return (
-            side.join(grid, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("key"), own))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .groupBy("cell", "row", "column")
-        )
 
-    paired = tiles(visitors, "row", "column").cogroup(tiles(hosts, "column", "row"))
-    return paired.applyInPandas(lambda visiting, hosting: _best_matches(visiting, hosting, count), _MATCH)
+def _neighbourhoods(graph: DataFrame, points: DataFrame, leads: int) -> DataFrame:
+    """A group for each point: itself, its peers, and the closest `leads` of the points whose peer it is."""
+    admirers = graph.withColumn("place", _place("peer", "key")).where(F.col("place") <= leads)
+    members = graph.select(F.col("key").alias("group"), F.explode(F.array("key", "peer")).alias("key"))
+    worst = graph.where(F.col("place") == leads).select("key", F.col("similarity").alias("to_beat"))
+    standing = points.join(worst, "key", "left").fillna(-2.0, subset="to_beat")
+    hubs = graph.select(F.col("peer").alias("key"))
+    return join_lookup(members.union(admirers.select("peer", "key")).distinct(), standing, ["key"], skew_of=hubs)
 
 
-def nearest_neighbours(
-    points: DataFrame, count: int, recall: float = 0.98, sample_size: int = SAMPLE_SIZE, tile_size: int = TILE_SIZE
-) -> DataFrame:
-    """For `(key, vector)` rows with unit vectors, return each key's `count` closest other keys.
+def nearest_neighbours(points: DataFrame, count: int, tolerance: float = 0.002) -> DataFrame:
+    """For `(key, vector)` rows with unit vectors, return about each key's `count` closest other keys.
 
-    The result has `key`, `peer`, `place` from 1 and the exact `similarity`. Up to `sample_size` points it holds
-    all true neighbours, and beyond that about the share `recall` of them.
+    The result has `key`, `peer`, `place` from 1 and the exact `similarity`. The rounds end when one of them
+    brings at most the share `tolerance` of new rows.
     """
-    points = materialize(points.select("key", "vector"))
-    sample = _draw(points, sample_size + 1, seed=0)
-    if len(sample) <= sample_size:
-        return _exact_neighbours(sample, points, count)
-
-    # Nobody needs more than `count` of the points that share one vector, besides itself.
-    among_equals = F.row_number().over(Window.partitionBy("vector").orderBy("key"))
-    hosts = points.withColumn("copy", among_equals).where(F.col("copy") <= count + 1).drop("copy")
-    pivot_count = min(2 * math.isqrt(points.count()), _MOST_PIVOTS)
-    pivots = np.unique(np.stack(_draw(hosts, pivot_count, seed=1)["vector"]).round(6), axis=0)
-    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
-
-    hosts = materialize(hosts.withColumn("cell", _closest_cells(pivots, 1)[0]))
-    visits = _visits_needed(sample, hosts, pivots, count, recall)
-    routes = materialize(points.withColumn("cells", _closest_cells(pivots, visits)))
-    visitors = routes.select("key", "vector", F.explode("cells").alias("cell"))
-    return _first_places(_search_cells(visitors, hosts, count, tile_size), count)
+    points, leads = materialize(points.select("key", "vector")), _LEADS * count
+    total = points.count()
+    graph = _best(_compare(_first_groups(points, total), leads), leads)
+    while True:
+        before = graph.drop("place")
+        graph = _best(_compare(_neighbourhoods(graph, points, leads), leads).union(before), leads)
+        wanted = graph.where(F.col("place") <= count)
+        if wanted.join(before, ["key", "peer"], "left_anti").count() <= tolerance * total * count:
+            return wanted

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from callpulse.operators import neighbours
 from callpulse.operators.clustering import k_means
 from callpulse.operators.neighbours import nearest_neighbours
 from callpulse.plans.companies import profiles, queries
@@ -44,19 +45,32 @@ def test_few_companies_get_their_exact_peers(spark, request, tables):
     assert share_of_true_neighbours(queries.similar_companies(spark, folder), true_profiles(folder)) == 1
 
 
-def test_the_search_by_cells_finds_nearly_all_neighbours_although_a_third_of_the_points_are_equal(spark):
+def test_the_search_finds_nearly_all_neighbours_although_a_third_of_the_points_are_equal(spark):
     random = np.random.default_rng(4)
     tastes = random.dirichlet(np.full(20, 0.4), size=12)
     mixes = [random.multinomial(40, random.choice(tastes)) for _ in range(800)]
     vectors = pd.DataFrame(mixes + mixes[:1] * 400).rename(index=str)
-    found = nearest_neighbours(as_points(spark, vectors), 5, sample_size=200, tile_size=64)
+    found = nearest_neighbours(as_points(spark, vectors), 5)
     assert share_of_true_neighbours(found, vectors) >= 0.95
 
 
-@pytest.mark.parametrize("sample_size", [2, 100])
-def test_with_too_few_points_each_gets_all_others(spark, sample_size):
+def test_points_without_structure_are_compared_a_bounded_number_of_times_each(spark, monkeypatch):
+    compare, comparisons = neighbours._compare, []
+
+    def counting(members, count):
+        comparisons.append(members.groupBy("group").count().selectExpr("sum(count * (count - 1) / 2)").first()[0])
+        return compare(members, count)
+
+    monkeypatch.setattr(neighbours, "_compare", counting)
+    vectors = pd.DataFrame(np.random.default_rng(5).random((3000, 20))).rename(index=str)
+    assert share_of_true_neighbours(nearest_neighbours(as_points(spark, vectors), 5), vectors) >= 0.95
+    assert max(comparisons) <= 41 * 40 / 2 * len(vectors)
+    assert len(comparisons) <= 8
+
+
+def test_with_too_few_points_each_gets_all_others(spark):
     vectors = pd.DataFrame([[1, 0, 0], [0, 1, 0], [0, 2, 0], [0, 0, 1]]).rename(index=str)
-    found = nearest_neighbours(as_points(spark, vectors), 5, sample_size=sample_size)
+    found = nearest_neighbours(as_points(spark, vectors), 5)
     assert share_of_true_neighbours(found, vectors) == 1
 
 
