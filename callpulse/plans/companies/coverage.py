@@ -3,7 +3,8 @@
 Pairing the companies of each analyst would explode on one who follows a large share of the market. So analysts
 are split by their reach at the square root of the number of coverage rows. There are few *wide* ones, and they
 are kept out of the pairing: companies with the same wide analysts form a class, and the links within and between
-classes are counted from the class sizes. The result is exact wherever the line is drawn.
+classes are counted from the class sizes. What pairing remains is cut into tiles of bounded size. The result is exact
+wherever the line is drawn.
 """
 
 import math
@@ -13,13 +14,10 @@ from pyspark.sql import functions as F
 
 from callpulse.operators.graph import connected_components
 from callpulse.operators.joins import join_lookup
+from callpulse.operators.pairs import side, tiled_pairs
 from callpulse.sources.workspace import materialize
 
 
-def _side(df: DataFrame, side: str, *shared: str) -> DataFrame:
-    return df.withColumnsRenamed({name: f"{name}_{side}" for name in df.columns if name not in shared})
-
-
 def _wide_in_common() -> Column:
     return F.size(F.array_intersect("wide_a", "wide_b"))
 
@@ -36,15 +34,17 @@ def _coverage(utterances: DataFrame, wide_above: int | None) -> DataFrame:
 
 def _links_through_narrow(narrow: DataFrame, companies: DataFrame, min_shared: int) -> DataFrame:
     """`(ticker, neighbour, links)` for both ends of each link that the wide analysts alone would not make."""
+    linkable = companies.where(F.col("analysts") >= min_shared).select("ticker", F.size("wide").alias("wide_count"))
+    narrow = materialize(join_lookup(narrow.dropna(), linkable, ["ticker"]))
     pairs = (
-        _side(narrow, "a", "analyst")
-        .join(_side(narrow, "b", "analyst"), "analyst")
+        tiled_pairs(narrow, ["analyst"], "ticker")
         .where("ticker_a < ticker_b")
-        .groupBy("ticker_a", "ticker_b")
+        .groupBy("ticker_a", "ticker_b", F.least("wide_count_a", "wide_count_b").alias("most_wide"))
         .agg(F.count("*").alias("narrow_in_common"))
+        .where(F.col("most_wide") + F.col("narrow_in_common") >= min_shared)
     )
-    for side in "ab":
-        pairs = join_lookup(pairs, _side(companies, side), [f"ticker_{side}"])
+    for end in "ab":
+        pairs = join_lookup(pairs, side(companies, end), [f"ticker_{end}"], skew_of=side(narrow, end))
     wide = _wide_in_common()
     linked = pairs.where((wide < min_shared) & (wide + F.col("narrow_in_common") >= min_shared))
     return linked.select(
@@ -61,13 +61,11 @@ def _linked_classes(classes: DataFrame, min_shared: int) -> DataFrame:
     already share one before their last `min_shared - 1`, so the very widest analysts produce no candidates.
     """
     probes = classes.withColumn("analyst", F.explode(F.slice("wide", 1, F.size("wide") - min_shared + 1)))
-    # Spark's size estimate doesn't count the explosion, and must not lead to a broadcast.
+    is_first_in_common = F.get(F.array_intersect("wide_a", "wide_b"), 0) == F.col("analyst")
     return (
-        _side(probes, "a", "analyst")
-        .join(_side(probes, "b", "analyst").hint("merge"), "analyst")
-        .where(_wide_in_common() >= min_shared)
+        tiled_pairs(probes, ["analyst"], "head")
+        .where(is_first_in_common & (_wide_in_common() >= min_shared))
         .select("head_a", "head_b", "members_b")
-        .distinct()
     )
 
 
@@ -90,7 +88,7 @@ def analyst_peer_groups(utterances: DataFrame, min_shared: int = 3, wide_above:
     """
     coverage, is_wide = _coverage(utterances, wide_above), F.col("reach").isNotNull()
     wide = F.sort_array(F.collect_list(F.when(is_wide, F.struct("reach", "analyst"))))["analyst"]
-    companies = materialize(coverage.groupBy("ticker").agg(wide.alias("wide")))
+    companies = materialize(coverage.groupBy("ticker").agg(wide.alias("wide"), F.count("analyst").alias("analysts")))
 
     # A tie to itself keeps a company without links in the result.
     ties = companies.select("ticker", F.col("ticker").alias("neighbour"), F.lit(0).alias("links"))

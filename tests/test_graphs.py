@@ -5,8 +5,10 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from callpulse.operators.graph import connected_components, follow_successors
+from callpulse.operators.pairs import tiled_pairs
 from callpulse.plans.companies.coverage import analyst_peer_groups
 from tests.build import passage, table
 from tests.compare import tuples
@@ -78,3 +80,22 @@ def test_analysts_who_follow_every_company_cause_no_pairing(spark):
         "string(id DIV 3) AS ticker", "string(id % 3) AS speaker", "'question' AS label"
     )
     assert tuples(analyst_peer_groups(questions).drop("ticker").distinct()) == [("0", companies, companies - 1)]
+
+
+def test_link_counts_are_exact_with_dozens_of_wide_analysts_and_many_just_under_the_line(spark):
+    draw, tickers = random.Random(4), [f"T{number:03d}" for number in range(900)]
+    reaches = [300] * 30 + [270] * 20
+    rows = [(ticker, str(analyst)) for analyst, reach in enumerate(reaches) for ticker in draw.sample(tickers, reach)]
+    covered = {ticker: {analyst for own, analyst in rows if own == ticker} for ticker in tickers}
+    links = Counter(end for a, b in combinations(tickers, 2) if len(covered[a] & covered[b]) >= 9 for end in (a, b))
+    questions = spark.createDataFrame(rows, "ticker string, speaker string").selectExpr("*", "'question' AS label")
+    found = analyst_peer_groups(questions, min_shared=9, wide_above=280)
+    assert tuples(found, "ticker", "link_count") == [(ticker, links[ticker]) for ticker in tickers]
+
+
+def test_no_task_makes_most_of_the_pairs_of_one_key(spark):
+    pairs = tiled_pairs(spark.range(1000).selectExpr("id DIV 1000 AS key", "id"), ["key"], "id", tile_size=100)
+    by_task = pairs.selectExpr("spark_partition_id() AS task", "id_a * 1000 + id_b AS pair").groupBy("task")
+    counts, sums = zip(*tuples(by_task.agg(F.count("*"), F.sum("pair")).drop("task")))
+    assert (sum(counts), sum(sums)) == (1000**2, sum(range(1000**2)))
+    assert max(counts) <= 1000**2 / 4
