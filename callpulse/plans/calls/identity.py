@@ -1,15 +1,14 @@
 """Telling who is who among the speakers.
 
-Spellings that differ in case, spacing, punctuation, accents, Unicode form, a form of address or in putting
-the surname first are one name. So is a rare name that is one slip of the finger from a common one at the same company.
+Officers of one name at different companies are namesakes. Two tickers are one company if a call is filed under
+both, or if two officers sit together at both, as after a renaming.
 
-An analyst moves among companies, so analysts of one name are one person; so are operators. Officers of one name
-at different companies are namesakes. Two tickers are one company if a call is filed under both, or if two officers
-sit together at both, as after a renaming.
+An analyst moves among companies. The appearances of an analyst's name are one person as far as a common company or
+job title connects them, and those without any title go with the name's widest coverage. Operators of one name are
+one person.
 """
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.scores import finite, measures_of_sums, merged_sums, score_sums
@@ -17,86 +16,34 @@ from callpulse.functions.text import plain_ticker
 from callpulse.operators.dedup import first_copies
 from callpulse.operators.graph import connected_components
 from callpulse.operators.joins import join_lookup
+from callpulse.operators.pairs import tiled_pairs
 from callpulse.plans.calls.baseline import COMPANY_LABELS
+from callpulse.plans.calls.names import join_variants, plain_name, plain_title
 from callpulse.schema import COUNT, DEVIATION, MEAN, SCORE
 from callpulse.sources.workspace import materialize
 
 OFFICER = "officer"
+ANALYST = "analyst"
 
 # The kinds of passage that show each role.
-ROLE_LABELS = {OFFICER: COMPANY_LABELS, "analyst": ("question",), "operator": ("operator",)}
-
-# Words that may stand before a name without being part of it, and words that may follow it after a comma.
-FORMS_OF_ADDRESS = ("dr", "mr", "mrs", "ms", "prof")
-NAME_SUFFIXES = ("jr", "sr", "ii", "iii", "iv")
-
-# A name of this length can be a typo, and only of a name that is heard this many times as often.
-TYPO_LENGTHS = (8, 64)
-TYPO_RARITY = 5
-
-_NAME_REWRITES = (
-    (r"[\p{InCombiningDiacriticalMarks}\p{Cf}'’]", ""),
-    (rf"^\s*({'|'.join(FORMS_OF_ADDRESS)})[.\s]", ""),
-    (rf"^([^,]+),(?!\s*(?:{'|'.join(NAME_SUFFIXES)})\b)([^,]+)$", "$2 $1"),
-    (r"[^\p{L}\p{M}\p{N}]+", " "),
-)
-
-
-def plain_name(spelling: str) -> Column:
-    """A name in lower case, without accents or form of address, given name first, with single spaces."""
-
-    @F.pandas_udf("string")
-    def decomposed(spellings: pd.Series) -> pd.Series:
-        return spellings.str.normalize("NFKD").str.casefold()
-
-    name = decomposed(spelling)
-    for pattern, replacement in _NAME_REWRITES:
-        name = F.regexp_replace(name, pattern, replacement)
-    return F.trim(name)
+ROLE_LABELS = {OFFICER: COMPANY_LABELS, ANALYST: ("question",), "operator": ("operator",)}
 
 
 def _appearances(utterances: DataFrame) -> DataFrame:
     """One row per call, ticker and spelling, with its `place`: the plain ticker, or else the call."""
-    passages = first_copies(utterances.dropna(subset="speaker"), ["id", "ticker", "label", "speaker", SCORE])
+    passages = first_copies(utterances.dropna(subset="speaker"), ["id", "ticker", "label", "speaker", "title", SCORE])
     return (
         passages.groupBy("id", "ticker", "speaker")
         .agg(
             F.count("*").alias("passage_count"),
             *(F.count_if(F.col("label").isin(*labels)).alias(role) for role, labels in ROLE_LABELS.items()),
             *score_sums(finite()),
+            F.min(plain_title()).alias("title"),
         )
         .withColumn("place", F.coalesce(plain_ticker(), F.concat_ws(" ", F.lit("call"), "id")))
     )
 
 
-def _without_typos(voices: DataFrame) -> DataFrame:
-    """Replace each `name` that is a typo by the name at its place that was meant.
-
-    Two names are one slip apart if leaving out at most one letter from each makes them equal. Names meet by
-    these shortened forms, so none is compared with all others. Suffixes such as II and III are no slips.
-    """
-    name = F.col("name")
-    suffix = F.regexp_extract(name, rf" ({'|'.join(NAME_SUFFIXES)}|[0-9]+)$", 0)
-    letters = F.sequence(F.lit(1), F.length(name) + 1)
-    forms = (
-        voices.where(F.length(name).between(*TYPO_LENGTHS))
-        .groupBy("place", "name")
-        .agg(F.sum("passage_count").alias("uses"))
-        .withColumn("left_out", F.explode(letters))
-        .withColumn("form", F.concat(F.overlay(name, F.lit(""), "left_out", 1), F.lit("/"), suffix))
-    )
-    common = forms.where(F.col("uses") >= TYPO_RARITY)
-    commonest = common.groupBy("place", "form").agg(F.max(F.struct("uses", "name")).alias("meant"))
-    # Spark's size estimate doesn't count the explosion, and must not lead to a broadcast.
-    typos = (
-        forms.join(commonest.hint("merge"), ["place", "form"])
-        .where(F.col("meant.uses") >= TYPO_RARITY * F.col("uses"))
-        .groupBy("place", "name")
-        .agg(F.max("meant")["name"].alias("meant"))
-    )
-    return voices.join(typos, ["place", "name"], "left").withColumn("name", F.coalesce("meant", "name")).drop("meant")
-
-
 def _roles(voices: DataFrame) -> DataFrame:
     """The `role` that each name plays most at each place; in a tie, the one that it plays most anywhere."""
     anywhere = voices.groupBy("name").agg(*(F.sum(role).alias(f"{role}_anywhere") for role in ROLE_LABELS))
@@ -115,31 +62,49 @@ def _voices(appearances: DataFrame) -> DataFrame:
         .agg(*(F.sum(name).alias(name) for name in ("passage_count", *ROLE_LABELS)), *merged_sums())
         .withColumn("name", plain_name("speaker"))
     )
-    voices = materialize(_without_typos(as_spelled))
+    voices = join_variants(as_spelled)
     return join_lookup(voices.drop(*ROLE_LABELS), _roles(voices), ["name", "place"])
 
 
 def _companies(officers: DataFrame) -> DataFrame:
     """From `(id, name, place)` rows, the `company` of each place that shares a call or two officers with another.
 
-    Each officer is paired only with the call's first and last officer by name, which keeps the clues linear.
+    Only a name that is heard at several places can join two, so only such officers of a call are paired.
     """
-    colleagues = officers.groupBy("id").agg(F.array(F.min("name"), F.max("name")).alias("colleagues"))
-    duos = F.transform(
-        F.array_remove("colleagues", F.col("name")),
-        lambda colleague: F.concat_ws("&", F.least("name", colleague), F.greatest("name", colleague)),
-    )
-    clue = F.explode(F.array_append(duos, F.col("id").cast("string"))).alias("clue")
-    clues = materialize(join_lookup(officers, colleagues, ["id"]).select(F.col("place").alias("a"), clue).distinct())
+    travelled = officers.groupBy("name").agg((F.min("place") != F.max("place")).alias("travels")).where("travels")
+    shared = materialize(join_lookup(officers, travelled, ["name"], "left_semi"))
+    duos = tiled_pairs(shared, ["id", "place"], "name").where("name_a < name_b")
+    clues = duos.select("place", F.concat_ws("&", "name_a", "name_b")).union(officers.selectExpr("place", "string(id)"))
+    return _linked_by(clues.toDF("a", "clue")).toDF("place", "company")
+
+
+def _linked_by(clues: DataFrame) -> DataFrame:
+    """From `(a, clue)` rows, the lowest `a` to which common clues lead from each `a` that shares one."""
+    clues = materialize(clues.distinct())
     edges = join_lookup(clues, clues.groupBy("clue").agg(F.min("a").alias("b")), ["clue"]).where("a != b")
-    return connected_components(edges.select("a", "b").distinct()).drop("size").toDF("place", "company")
+    return materialize(connected_components(edges.select("a", "b").distinct()).drop("size"))
+
+
+def _desks(analysts: DataFrame) -> DataFrame:
+    """From `(name, company, title)` rows, the `desk` that tells namesakes apart: the lowest of connected titles."""
+    post = F.concat("name", F.lit("/"), "title")
+    linked = _linked_by(analysts.dropna().select(post.alias("a"), F.struct("name", "company").alias("clue")))
+    posts = analysts.groupBy("name", "company").agg(F.min(post).alias("node"))
+    desk = F.substring_index(F.coalesce("component", "node"), "/", -1).alias("desk")
+    desks = materialize(join_lookup(posts, linked, ["node"], "left").select("name", "company", desk))
+    reach = desks.dropna().groupBy("name", "desk").count()
+    widest = reach.groupBy("name").agg(F.max(F.struct("count", "desk"))["desk"].alias("widest"))
+    with_default = join_lookup(desks, widest, ["name"], "left")
+    return with_default.select("name", "company", F.coalesce("desk", "widest").alias("desk"))
 
 
-def _with_people(voices: DataFrame, companies: DataFrame) -> DataFrame:
+def _with_people(voices: DataFrame, desks: DataFrame) -> DataFrame:
     """The `person_id` and `role` of each spelling and place, with that person's commonest spelling and baseline."""
-    scope = F.when(F.col("role") == OFFICER, F.coalesce("company", "place")).otherwise(F.col("role"))
-    person_id = F.concat("name", F.lit("@"), scope)
-    resolved = join_lookup(voices, companies, ["place"], "left").withColumn("person_id", person_id)
+    role = F.col("role")
+    desk = F.when(role == ANALYST, F.nullif("desk", role))
+    scope = F.when(role == OFFICER, F.col("company")).otherwise(F.concat_ws(": ", role, desk))
+    placed = join_lookup(voices, desks, ["name", "company"], "left")
+    resolved = materialize(placed.withColumn("person_id", F.concat("name", F.lit("@"), scope)))
     people = (
         resolved.groupBy("person_id", "speaker")
         .agg(F.sum("passage_count").alias("uses"), *merged_sums())
@@ -156,9 +121,17 @@ def speaker_identities(utterances: DataFrame) -> DataFrame:
     voice = ["speaker", "place"]
     appearances = materialize(_appearances(utterances))
     voices = materialize(_voices(appearances))
-    officer_names = voices.where((F.col("role") == OFFICER) & (F.col("name") != "")).select(*voice, "name")
-    officers = materialize(join_lookup(appearances.select("id", *voice).dropna(), officer_names, voice))
-    people = materialize(_with_people(voices, materialize(_companies(officers))))
+
+    def heard(role: str, among: DataFrame, *columns: str) -> DataFrame:
+        named = among.where((F.col("role") == role) & (F.col("name") != ""))
+        in_calls = join_lookup(appearances.select("id", "title", *voice), named, voice)
+        return materialize(in_calls.select(*columns).distinct())
+
+    companies = _companies(heard(OFFICER, voices, "id", "name", "place").dropna())
+    voices = join_lookup(voices, companies, ["place"], "left").withColumn("company", F.coalesce("company", "place"))
+    voices = materialize(voices)
+    desks = materialize(_desks(heard(ANALYST, voices, "name", "company", "title")))
+    people = materialize(_with_people(voices, desks))
     return join_lookup(appearances, people, voice).select(
         *("id", "ticker", "speaker", "person_id", "person_name", "role", "passage_count"),
         F.try_divide("score_sum", COUNT).alias("mean_score"),

@@ -77,7 +77,7 @@ def test_spellings_are_joined_and_namesakes_kept_apart(spark):
     assert chief.baseline_mean == pytest.approx(3.0)
 
 
-def test_a_rare_slip_is_joined_but_a_similar_colleague_is_not(spark):
+def test_a_rare_slip_or_a_telling_initial_is_joined_but_a_similar_colleague_is_not(spark):
     # The ticker and spelling, how often it is heard, and the name that is meant.
     voices = [
         ("AAA", "Marta Lindgren", 20, "Marta Lindgren"),
@@ -86,6 +86,18 @@ def test_a_rare_slip_is_joined_but_a_similar_colleague_is_not(spark):
         ("AAA", "Martha Lindgren", 1, "Marta Lindgren"),
         ("AAA", "Marty Lindgren", 9, "Marty Lindgren"),
         ("BBB", "Marta Lindgrem", 1, "Marta Lindgrem"),
+        ("AAA", "Ann Lee", 20, "Ann Lee"),
+        ("AAA", "Ann Leee", 1, "Ann Lee"),
+        ("AAA", f"{'Maximiliana ' * 8}Roth", 10, f"{'Maximiliana ' * 8}Roth"),
+        ("AAA", f"{'Maximiliana ' * 8}Rot", 1, f"{'Maximiliana ' * 8}Roth"),
+        ("AAA", "M. Lindgren", 1, "M. Lindgren"),
+        ("CCC", "Petra Nyholm", 9, "Petra Nyholm"),
+        ("CCC", "P. Nyholm", 8, "Petra Nyholm"),
+        ("CCC", "Petra K. Nyholm", 3, "Petra Nyholm"),
+        ("CCC", "B. Nyholm", 1, "B. Nyholm"),
+        ("CCC", "Ivo A. Kern", 10, "Ivo A. Kern"),
+        ("CCC", "Ivo B. Kern", 1, "Ivo B. Kern"),
+        ("CCC", "Ivo Kern", 2, "Ivo Kern"),
         ("AAA", "Otto Falk II", 10, "Otto Falk II"),
         ("AAA", "Otto Falk III", 1, "Otto Falk III"),
         ("AAA", "Unknown Speaker 1", 10, "Unknown Speaker 1"),
@@ -100,6 +112,38 @@ def test_a_rare_slip_is_joined_but_a_similar_colleague_is_not(spark):
     assert {row.speaker: row.person_name for row in result} == {spelling: meant for _, spelling, _, meant in voices}
 
 
+def test_any_two_officers_join_tickers_and_analysts_are_split_by_their_coverage(spark):
+    boards = {"OLD": ["Abe", "Max", "Nia", "Zed"], "NEW": ["Bea", "Max", "Nia", "Yan"], "FAR": ["Abe", "Yan"]}
+    rows = [
+        passage(call, number, ticker, speaker=name, label="answer")
+        for call, (ticker, names) in enumerate(boards.items())
+        for number, name in enumerate(names)
+    ]
+    coverage = [
+        ("OIL", "Energy Analyst"),
+        ("GAS", "Senior Energy Analyst"),
+        ("GAS", "Research Director"),
+        ("SUN", "research director"),
+        ("ANY", None),
+        ("TOY", "Retail Analyst"),
+    ]
+    for call, (ticker, title) in enumerate(coverage, start=10):
+        rows.append(passage(call, 1, ticker, speaker="John Smith", label="question", title=title))
+    people = grouped(speaker_identities(table(spark, rows)).collect(), "person_id")
+    assert {person: sorted(row.ticker for row in own) for (person,), own in people.items()} == {
+        "abe@FAR": ["FAR"],
+        "abe@NEW": ["OLD"],
+        "bea@NEW": ["NEW"],
+        "max@NEW": ["NEW", "OLD"],
+        "nia@NEW": ["NEW", "OLD"],
+        "yan@FAR": ["FAR"],
+        "yan@NEW": ["NEW"],
+        "zed@NEW": ["OLD"],
+        "john smith@analyst: energy analyst": ["ANY", "GAS", "GAS", "OIL", "SUN"],
+        "john smith@analyst: retail analyst": ["TOY"],
+    }
+
+
 def test_every_distinct_passage_with_a_speaker_belongs_to_one_person(spark, awkward_dir):
     passages = defined_rows("distinct_passages", awkward_dir).to_pylist()
     expected = Counter((row["id"], row["ticker"], row["speaker"]) for row in passages if row["speaker"] is not None)
