@@ -40,9 +40,13 @@ def tag_rank(*further: str) -> Column:
     )
 
 
-def best_tag(*carried: str) -> Column:
-    """An aggregate for the first row in `tag_order`, for streams, on which Spark cannot rank."""
-    return F.min(tag_rank(*_RANKING_COLUMNS[1:], *carried))
+def best_tag(*carried: str, among: str | None = None) -> Column:
+    """An aggregate for the first row in `tag_order`, if need be `among` those that a column marks.
+
+    It serves streams, on which Spark cannot rank, and jobs that need several winners of one passage.
+    """
+    rank = tag_rank(*_RANKING_COLUMNS[1:], *carried)
+    return F.min(F.when(F.col(among), rank) if among else rank)
 
 
 def dedup_utterances(tags: DataFrame, per: Sequence[str] = ()) -> DataFrame:

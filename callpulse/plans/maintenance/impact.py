@@ -4,33 +4,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.scores import present
-from callpulse.operators.detail import qualifying_tags, winning_facts
-from callpulse.operators.joins import with_keys, without_keys
+from callpulse.operators.dedup import best_tag
+from callpulse.operators.detail import qualifying_tags
+from callpulse.operators.joins import join_lookup
 from callpulse.operators.statistics import GROUP_AND_TOPIC
-from callpulse.plans.maintenance.revisions import revised_calls, revised_tags
+from callpulse.plans.maintenance.revisions import POSITION, revised_positions, upserted_rows
 from callpulse.request import ReportRequest
-from callpulse.schema import CALENDAR
+from callpulse.schema import CALENDAR, PASSAGE_KEY
 
+_STATES = ("before", "after")
 _TOLERANCE = 1e-9
 
 
 def revision_impact(utterances: DataFrame, revisions: DataFrame, request: ReportRequest) -> DataFrame:
     """The cells per quarter, group and topic whose count or mean the revisions would change. Nothing is written.
 
-    Copies of a passage share their call, so the calls without revisions are worked out once, for both states.
+    The labeled table is read once. Each tag is marked as there before the revisions, after them or both, and one
+    aggregation finds both winners of every passage.
     """
-
-    def facts(tags: DataFrame, before: bool, after: bool) -> DataFrame:
-        scores = {"before": F.when(F.lit(before), present()), "after": F.when(F.lit(after), present())}
-        return winning_facts(tags).withColumns(scores)
-
-    calls, cell = revised_calls(revisions), [*CALENDAR, *GROUP_AND_TOPIC]
-    current = qualifying_tags(utterances, request, keep_text=False)
-    touched = with_keys(current, calls)
+    revised = revised_positions(revisions).withColumn("after", F.lit(False))
+    current = qualifying_tags(utterances, request, keep_text=False).withColumn("before", F.lit(True))
+    added = qualifying_tags(upserted_rows(revisions), request, keep_text=False)
+    marked = join_lookup(current, revised, POSITION, "left", skew_of=utterances)
+    tags = marked.unionByName(added, allowMissingColumns=True).fillna(True, subset="after")
+
+    winners = F.array(*(best_tag("group_name", among=state) for state in _STATES)).alias("winners")
+    scores = (F.when(F.col("state") == number, present()).alias(state) for number, state in enumerate(_STATES))
+    cell = [*CALENDAR, *GROUP_AND_TOPIC]
     return (
-        facts(without_keys(current, calls), before=True, after=True)
-        .union(facts(touched, before=True, after=False))
-        .union(facts(revised_tags(touched, revisions, request), before=False, after=True))
+        tags.groupBy(*PASSAGE_KEY)
+        .agg(winners)
+        .select("*", F.posexplode("winners").alias("state", "winner"))
+        .select("winner.*", F.col("winner.topic_label").alias("topics"), *scores)
         .dropna(subset=cell)
         .groupBy(*cell)
         .agg(

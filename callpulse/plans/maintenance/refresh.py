@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import is_quarter_key
-from callpulse.operators.detail import detail_facts, qualifying_tags, winning_facts
-from callpulse.operators.joins import with_keys
+from callpulse.operators.detail import detail_facts
+from callpulse.operators.joins import with_keys, without_keys
 from callpulse.operators.selection import filter_quarter_range
 from callpulse.operators.statistics import GROUP_AND_TOPIC, quarterly_stats
-from callpulse.plans.maintenance.revisions import revised_calls, revised_tags, upserted_rows
+from callpulse.plans.maintenance.ownership import require_same_selection, selection_mark
+from callpulse.plans.maintenance.revisions import apply_revisions, is_usable
 from callpulse.request import ReportRequest
-from callpulse.schema import PERIOD
+from callpulse.schema import PERIOD, REVISIONS, require_columns
 from callpulse.sources.versioned import VersionedTable
 from callpulse.sources.workspace import materialize, scratch_scope
 
@@ -22,14 +23,33 @@ def _quarter_part() -> Column:
     return F.when(is_quarter_key(), F.replace(PERIOD, F.lit(" "))).otherwise(IRREGULAR)
 
 
-def _store_quarters(stats: DataFrame, store: VersionedTable, only: list[str] | None = None) -> None:
-    writers = stats.sparkSession.sparkContext.defaultParallelism
-    store.replace_parts(stats.repartition(writers, _quarter_part()), _quarter_part(), only)
+def _store_quarters(facts: DataFrame, store: VersionedTable, mark: str, only: list[str] | None = None) -> None:
+    writers = facts.sparkSession.sparkContext.defaultParallelism
+    stats = quarterly_stats(facts, GROUP_AND_TOPIC).repartition(writers, _quarter_part())
+    store.replace_parts(stats, _quarter_part(), only, mark)
+
+
+def _revision_log(store: VersionedTable) -> VersionedTable:
+    return VersionedTable(store.spark, store.folder.path("revisions"))
+
+
+def _log_revisions(revisions: DataFrame, store: VersionedTable) -> DataFrame:
+    """Keep the new usable revisions, and return all so far, each with the version `since` which it is known."""
+    require_columns(revisions, REVISIONS.names, "the table of revisions")
+    log, new = _revision_log(store), revisions.where(is_usable()).select(*REVISIONS.names)
+    if log.exists():
+        new = without_keys(new, log.read().select("revision_id"), skewed=False)
+    if not log.exists() or not new.isEmpty():
+        log.append(str(log.version().number), new.withColumn("since", F.lit(store.version().number)))
+    return log.read()
 
 
 def build_stats(utterances: DataFrame, request: ReportRequest, store: VersionedTable) -> None:
-    """Store the request's statistics per group and topic, one part per quarter."""
-    _store_quarters(quarterly_stats(detail_facts(utterances, request), GROUP_AND_TOPIC), store)
+    """Store the request's statistics per group and topic, one part per quarter. Earlier refreshes are forgotten."""
+    log = _revision_log(store)
+    if log.exists():
+        log.commit({}, log.read().schema)
+    _store_quarters(detail_facts(utterances, request), store, selection_mark(store.spark, request))
 
 
 def refresh_stats(
@@ -37,21 +57,31 @@ def refresh_stats(
 ) -> list[str]:
     """Bring statistics built from `utterances` up to date with `revisions`, and return the rewritten parts.
 
-    Only the quarters in which a revised call has or had rows are recomputed. They need all rows of their
-    calls, because a copy in another quarter may win a passage. All parts change in one commit.
+    The store remembers the revisions that it has been given, so a later call may pass new ones alone or all again.
+    Another request than the store's own raises `ValueError`.
+
+    Only the quarters in which a newly revised call has or had rows are recomputed. They need all rows of their
+    calls, because a copy in another quarter may win a passage. Those calls are found from ids and quarters alone,
+    and no other row gets further than the scan. All parts change in one commit.
     """
 
     def filings(rows: DataFrame) -> DataFrame:
         return filter_quarter_range(rows, request.start, request.end).select("id", _quarter_part().alias("part"))
 
-    upserts = upserted_rows(revisions)
-    merged_tags = revised_tags(qualifying_tags(utterances, request, keep_text=False), revisions, request)
-    touched = with_keys(filings(utterances), revised_calls(revisions)).union(filings(upserts))
-    parts = sorted(row["part"] for row in touched.select("part").distinct().collect())
-    if not parts:
-        return parts
-    calls = filings(utterances).union(filings(upserts)).where(F.col("part").isin(parts)).select("id").distinct()
+    def parts_of(calls: DataFrame) -> list[str]:
+        return sorted(part for part, in with_keys(filed, calls, skewed=False).select("part").distinct().collect())
+
+    mark = require_same_selection(store, request)
+    known = _log_revisions(revisions, store)
+    unapplied = known.where(F.col("since") == store.version().number)
+    if unapplied.isEmpty():
+        return []
     with scratch_scope():
-        facts = winning_facts(with_keys(merged_tags, materialize(calls))).where(_quarter_part().isin(parts))
-        _store_quarters(quarterly_stats(facts, GROUP_AND_TOPIC), store, parts)
+        filed = materialize(filings(utterances).union(filings(known)).distinct())
+        parts = parts_of(unapplied.select("id"))
+        calls = filed.where(F.col("part").isin(parts)).select("id")
+        nearby = utterances.where(_quarter_part().isin(parts_of(calls)))
+        rows = with_keys(nearby, calls)
+        facts = detail_facts(apply_revisions(rows, with_keys(known, calls)), request)
+        _store_quarters(facts.where(_quarter_part().isin(parts)), store, mark, parts)
     return parts

@@ -20,9 +20,10 @@ def is_usable() -> Column:
     return F.coalesce(addressed & F.col("change_kind").isin(UPSERT, DELETE), F.lit(False))
 
 
-def revised_calls(revisions: DataFrame) -> DataFrame:
-    """The `id` of every usable revision."""
-    return revisions.where(is_usable()).select("id")
+def revised_positions(revisions: DataFrame) -> DataFrame:
+    """The distinct positions of the usable revisions."""
+    require_columns(revisions, REVISIONS.names, "the table of revisions")
+    return revisions.where(is_usable()).select(*POSITION).distinct()
 
 
 def with_revision_id(utterances: DataFrame) -> DataFrame:
@@ -44,9 +45,7 @@ def unrevised(rows: DataFrame, revisions: DataFrame) -> DataFrame:
 
     Only the revised keys are joined, so the rows aren't shuffled as long as those can be broadcast.
     """
-    require_columns(revisions, REVISIONS.names, "the table of revisions")
-    revised = revisions.where(is_usable()).select(*POSITION).distinct()
-    return join_lookup(rows, revised, POSITION, "left_anti")
+    return join_lookup(rows, revised_positions(revisions), POSITION, "left_anti")
 
 
 def apply_revisions(utterances: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -54,11 +53,6 @@ def apply_revisions(utterances: DataFrame, revisions: DataFrame) -> DataFrame:
     return unrevised(with_revision_id(utterances), revisions).unionByName(upserted_rows(revisions))
 
 
-def revised_tags(tags: DataFrame, revisions: DataFrame, request: ReportRequest) -> DataFrame:
-    """`apply_revisions` on a request's `qualifying_tags` without texts, which are far less to join than the table."""
-    return unrevised(tags, revisions).unionByName(qualifying_tags(upserted_rows(revisions), request, keep_text=False))
-
-
 def with_tag_counts(merged: DataFrame) -> DataFrame:
     """A flat view of a merged table, with the number of tags in place of their list."""
     return merged.select(*SCALAR_COLUMNS, F.array_size("topics").alias("tag_count"), "revision_id")

@@ -176,8 +176,8 @@ def test_a_refresh_rewrites_only_the_quarters_of_revised_calls(spark, tmp_path):
         refresh.refresh_stats(utterances, revisions, REQUEST, store)
     assert store.version().parts == before
 
-    for _ in range(2):
-        assert refresh.refresh_stats(utterances, revisions, REQUEST, store) == ["2020Q1", "2020Q3", "2021Q1", "2021Q2"]
+    for rewritten in (["2020Q1", "2020Q3", "2021Q1", "2021Q2"], []):
+        assert refresh.refresh_stats(utterances, revisions, REQUEST, store) == rewritten
         assert tuples(store.read(), PERIOD, "topics", MEAN) == [
             ("2019 Q1", "E", 1.0),
             ("2020 Q3", "E", 2.5),
@@ -187,6 +187,31 @@ def test_a_refresh_rewrites_only_the_quarters_of_revised_calls(spark, tmp_path):
     assert dict(store.version().parts.items() & before.items()).keys() == {"2019Q1", "2022Q1"}
 
 
+def test_batches_of_revisions_add_up_even_if_one_refresh_was_stopped(spark, tmp_path):
+    def refresh_with(number: int, kind: str, row: dict) -> list[tuple]:
+        refresh.refresh_stats(utterances, table(spark, [revision(number, kind, row)], REVISIONS), REQUEST, store)
+        return tuples(store.read(), PERIOD, "count")
+
+    rows = [passage(1, 1), passage(1, 2), passage(1, 3), passage(2, period="2019 Q1")]
+    utterances, store = table(spark, rows), VersionedTable(spark, tmp_path)
+    refresh.build_stats(utterances, REQUEST, store)
+    moved = passage(1, 1, period="2021 Q1")
+    assert refresh_with(1, "upsert", moved) == [("2019 Q1", 1), ("2020 Q1", 2), ("2021 Q1", 1)]
+    with stopped_at_commit(2):
+        refresh_with(2, "delete", {"id": 2, "sequence": 1})
+    assert refresh_with(3, "delete", {"id": 1, "sequence": 2}) == [("2020 Q1", 1), ("2021 Q1", 1)]
+    assert refresh_with(4, "delete", {"id": 1, "sequence": 1}) == [("2020 Q1", 1)]
+
+
+@pytest.mark.parametrize("other", [{"topics": ["E"]}, {"groups": [("Tech", ["AAA"])]}, {"threshold": 0.5}])
+def test_a_store_refuses_another_request(spark, tmp_path, other):
+    utterances, store = table(spark, [passage()]), VersionedTable(spark, tmp_path)
+    backfill.backfill_company_topics(utterances, REQUEST, store)
+    assert backfill.backfill_company_topics(utterances, replace(REQUEST, topics=["M", "E"]), store) == []
+    with pytest.raises(ValueError, match="another request"):
+        backfill.backfill_company_topics(utterances, replace(REQUEST, **other), store)
+
+
 def test_a_restarted_backfill_skips_finished_years_and_can_be_regrouped(spark, tmp_path):
     rows = [
         passage(1, 1, period="2019 Q4", text="twice", score=2.0),
@@ -198,9 +223,10 @@ def test_a_restarted_backfill_skips_finished_years_and_can_be_regrouped(spark, t
     with stopped_at_commit(3):
         backfill.backfill_company_topics(utterances, REQUEST, store)
     assert list(store.version().parts) == ["2019"]
-    assert backfill.backfill_company_topics(utterances, REQUEST, store) == ["2020", "2021"]
+    unreadable = utterances.where(F.raise_error("read again").isNull())
+    assert backfill.backfill_company_topics(unreadable, REQUEST, store) == ["2020", "2021"]
     assert backfill.backfill_company_topics(utterances, REQUEST, store) == []
-    assert tuples(store.read()) == [
+    assert tuples(store.read(), *backfill.ADDITIVE_COLUMNS) == [
         ("AAA", "E", "2019 Q4", 1, 1, 2.0, 4.0),
         ("AAA", "E", "2020 Q1", 1, 1, 3.0, 9.0),
         ("BBB", "E", "2021 Q1", 1, 0, 0.0, 0.0),
