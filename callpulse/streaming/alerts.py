@@ -27,7 +27,7 @@ class StressAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, watched: Values, level: float = 3.5, passages: int = 3):
         super().__init__(spark, folder)
         self.watched, self.level, self.passages = watched, level, passages
-        self.sightings = AppendTable(spark, f"{folder}/sightings")
+        self.sightings = AppendTable(spark, f"{folder}/sightings", sorted_by="id")
         self.table = UpsertTable(spark, f"{folder}/table", _CALL)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Splitting each company's arriving rows into deliveries, to tell when a load has ended."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callpulse.operators.joins import join_lookup
@@ -11,23 +13,29 @@ from callpulse.streaming.sinks import AppendTable, UpsertTable
 _DELIVERY = ["ticker", "first_at"]
 
 
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 class DeliverySessions(StreamJob):
     """A company's rows form one delivery until two of their load times lie more than `gap_minutes` apart.
 
     Rows are summed per call and time slot as long as the gap, within which a delivery cannot break. Only
     these slots are put in order, so a company with very many rows is no harder than any other. A batch redoes
     just the stretch of each company's history that it can reach; a late row may join two deliveries there.
+
+    Times are stored as microseconds since 1970, because Parquet scans cannot skip by timestamps without a zone.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
         super().__init__(spark, folder)
-        self.gap_minutes = gap_minutes
-        self.slots = AppendTable(spark, f"{folder}/slots")
+        self.slots = AppendTable(spark, f"{folder}/slots", sorted_by="first_at")
         self.table = UpsertTable(spark, f"{folder}/table", _DELIVERY)
-        self._gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+        self._gap = gap_minutes * 60_000_000
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.select("ticker", "id", "created_at").dropna(subset=["ticker", "created_at"])
+        loaded = F.timestamp_diff("MICROSECOND", _epoch(), "created_at").alias("created_at")
+        return arrivals.dropna(subset=["ticker", "created_at"]).select("ticker", "id", loaded)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.holds(batch_id):
@@ -36,29 +44,37 @@ class DeliverySessions(StreamJob):
         if not self.table.exists():
             self.table.upsert(self._deliveries(arrived), batch_id)
             return
-        reached = materialize(self._near(self.table.read(), arrived))
+        reached = materialize(self.table.read(self._near(arrived)))
         stretch = arrived.unionByName(reached, allowMissingColumns=True)
-        redone = self._deliveries(materialize(self._near(self.slots.read(), stretch)))
-        changes = redone.join(reached.select(*_DELIVERY), _DELIVERY, "full")
-        self.table.upsert(changes.withColumn("merged", F.isnull("last_at")), batch_id, deleted="merged")
+        redone = self._deliveries(materialize(self.slots.read().transform(self._near(stretch))))
+        changes = redone.join(reached.select(*_DELIVERY, F.col("last_at").alias("former")), _DELIVERY, "full")
+        # A deletion keeps the end of its delivery, so whatever reaches an earlier version reaches it too.
+        marked = changes.withColumns({"merged": F.isnull("last_at"), "last_at": F.coalesce("last_at", "former")})
+        self.table.upsert(marked.drop("former"), batch_id, deleted="merged")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        times = {name: F.timestamp_add("MICROSECOND", name, _epoch()) for name in ("first_at", "last_at")}
+        return self.table.read().withColumns(times)
 
     def _slots_of(self, rows: DataFrame) -> DataFrame:
-        slot = F.window("created_at", f"{self.gap_minutes} minutes")["start"].alias("slot")
+        slot = (F.col("created_at") - F.pmod("created_at", self._gap)).alias("slot")
         return rows.groupBy("ticker", slot, "id").agg(
             F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"), F.count("*").alias("row_count")
         )
 
-    def _near(self, spans: DataFrame, others: DataFrame) -> DataFrame:
-        """The `spans` that come within the gap of the time which the same company's `others` stretch over."""
+    def _near(self, others: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A filter for the spans that come within the gap of the time which the same company's `others` cover."""
         earliest, latest = F.min("first_at") - self._gap, F.max("last_at") + self._gap
         reach = materialize(others.groupBy("ticker").agg(earliest.alias("earliest"), latest.alias("latest")))
-        # The bound for all companies together lets the scan skip the files of older batches.
-        recent = spans.where(F.col("last_at") >= reach.agg(F.min("earliest")).scalar())
-        near = join_lookup(recent, reach, ["ticker"]).where("last_at >= earliest AND first_at <= latest")
-        return near.drop("earliest", "latest")
+        # The bounds for all companies together let the scan skip the files of other times.
+        start, end = reach.agg(F.min("earliest"), F.max("latest")).first()
+
+        def near(spans: DataFrame) -> DataFrame:
+            timely = spans.where((F.col("last_at") >= start) & (F.col("first_at") <= end))
+            reached = join_lookup(timely, reach, ["ticker"]).where("last_at >= earliest AND first_at <= latest")
+            return reached.drop("earliest", "latest")
+
+        return near
 
     def _deliveries(self, slots: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("ticker").orderBy("slot")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callpulse.functions.text import text_digest
 from callpulse.operators.dedup import best_tag
 from callpulse.operators.detail import project_detail, qualifying_tags
 from callpulse.plans.reports.batch import request_trends, validate_requests
 from callpulse.request import ReportRequest
-from callpulse.schema import PASSAGE_KEY, SAVED_REQUESTS
+from callpulse.schema import PASSAGE_KEY, SAVED_REQUESTS, SCORE
 from callpulse.streaming.job import KeyedAggregate, StreamJob
 from callpulse.streaming.sinks import AppendTable
 
@@ -15,7 +16,7 @@ from callpulse.streaming.sinks import AppendTable
 class DetailReport(KeyedAggregate):
     """The detail table of a request. A better copy of a passage replaces the stored one whenever it arrives."""
 
-    key = PASSAGE_KEY
+    key = ("id", "speaker", "text_digest", SCORE)
 
     def __init__(self, spark: SparkSession, folder: str, request: ReportRequest):
         super().__init__(spark, folder)
@@ -24,7 +25,11 @@ class DetailReport(KeyedAggregate):
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         tags = qualifying_tags(arrivals, self.request)
         winners = tags.groupBy(*PASSAGE_KEY).agg(best_tag("group_name").alias("best"))
-        return project_detail(winners.select(*PASSAGE_KEY, "best.*"), "group_name")
+        detail = project_detail(winners.select(*PASSAGE_KEY, "best.*"), "group_name")
+        return detail.withColumn("text_digest", text_digest())
+
+    def read(self) -> DataFrame:
+        return super().read().drop("text_digest")
 
 
 class RequestReports(StreamJob):

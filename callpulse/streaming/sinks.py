@@ -1,6 +1,8 @@
 """Sinks that can be given the same micro-batch twice, as happens after a restart, without doubling rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,16 +10,29 @@ from pyspark.sql import functions as F
 from callpulse.operators.joins import with_keys, without_keys
 from callpulse.sources.versioned import WHOLE, VersionedTable
 
+_MOST_RANGES = 64
+
 
 def _batch_part(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
+def _within_ranges_of(keys: DataFrame, column: str) -> Column:
+    """A condition that a scan can use and that every whole number in `keys[column]` meets: a few tight ranges."""
+    shifts = range(0, 64, 4)
+    counts = keys.agg(*(F.approx_count_distinct(F.shiftright(column, shift), 0.2) for shift in shifts)).first()
+    shift = next(shift for shift, count in zip(shifts, counts) if count <= _MOST_RANGES)
+    blocks = keys.groupBy(F.shiftright(column, shift)).agg(F.min(column), F.max(column)).collect()
+    ranges = (F.isnull(column) if low is None else F.col(column).between(low, high) for _, low, high in blocks)
+    return reduce(or_, ranges, F.lit(False))
+
+
 class AppendTable:
-    """A table to which each micro-batch adds its rows."""
+    """A table to which each micro-batch adds its rows, in files that may be `sorted_by` a column."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, sorted_by: str | None = None):
         self.storage = VersionedTable(spark, root)
+        self.sorted_by = sorted_by
 
     def exists(self) -> bool:
         """Whether any batch has been stored."""
@@ -27,7 +42,7 @@ class AppendTable:
         """Store a batch unless an earlier attempt has, and return it as stored."""
         part = _batch_part(batch_id)
         if part not in self.storage.version().parts:
-            self.storage.append(part, rows)
+            self.storage.append(part, rows, sorted_by=self.sorted_by)
         return self.storage.read([part])
 
     def read(self) -> DataFrame:
@@ -35,10 +50,11 @@ class AppendTable:
         return self.storage.read()
 
     def find(self, keys: DataFrame) -> DataFrame:
-        """The rows with the given keys. Of the files that hold none of them, only the key columns are read."""
-        stored, file = self.read(), F.col("_metadata.file_path")
-        found = with_keys(stored.select(*keys.columns, file), keys).select("file_path").distinct()
-        return with_keys(stored.where(file.isin([row["file_path"] for row in found.collect()])), keys)
+        """The rows with the given keys, among whose columns is the whole number by which the table is sorted.
+
+        The scan skips the files and pages that lie outside the keys' ranges, so untouched history isn't read.
+        """
+        return with_keys(self.read().where(_within_ranges_of(keys, self.sorted_by)), keys)
 
 
 class UpsertTable:
@@ -78,14 +94,19 @@ class UpsertTable:
         if (batch_id + 1) % self.fold_every == 0:
             self._fold(batch_id)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, select: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows, or those of them that `select` keeps.
+
+        It is applied to the stored versions before they are compared. So where it keeps one version of a key, it
+        must keep all later ones, a deletion included.
+        """
         version = self.storage.version()
         batches = [part for part in version.parts if part != WHOLE]
-        changes = self.storage.read(batches, version)
+        changes = select(self.storage.read(batches, version))
         rows = self._latest(changes) if len(batches) > 1 else changes
         if WHOLE in version.parts:
-            rows = rows.unionByName(without_keys(self.storage.read([WHOLE], version), changes.select(*self.key)))
+            settled = select(self.storage.read([WHOLE], version))
+            rows = rows.unionByName(without_keys(settled, changes.select(*self.key), skewed=False))
         return rows.where("NOT _deleted").drop("_batch", "_deleted")
 
     def _latest(self, changes: DataFrame) -> DataFrame:

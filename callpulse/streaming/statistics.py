@@ -8,7 +8,7 @@ from callpulse.operators.dedup import dedup_utterances, tag_order
 from callpulse.operators.detail import qualifying_tags
 from callpulse.operators.statistics import GROUP_AND_TOPIC
 from callpulse.request import ReportRequest
-from callpulse.schema import CALENDAR, COUNT, DEVIATION, MEAN
+from callpulse.schema import CALENDAR, COUNT, DEVIATION, MEAN, PASSAGE_KEY
 from callpulse.sources.versioned import VersionedTable
 from callpulse.sources.workspace import materialize
 from callpulse.streaming.job import StreamJob
@@ -29,7 +29,7 @@ class GroupTopicStats(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, request: ReportRequest):
         super().__init__(spark, folder)
         self.request = request
-        self.moves = AppendTable(spark, f"{folder}/moves")
+        self.moves = AppendTable(spark, f"{folder}/moves", sorted_by="id")
         self.table = VersionedTable(spark, f"{folder}/table")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ class GroupTopicStats(StreamJob):
             return arrived
         arrived = materialize(arrived)
         # A passage's best recorded row is the one that counts now, and it keeps its place in a tie.
-        counted = dedup_utterances(self.moves.find(arrived.select("id"))).withColumn("step", F.lit(_LEAVES))
+        counted = dedup_utterances(self.moves.find(arrived.select(*PASSAGE_KEY))).withColumn("step", F.lit(_LEAVES))
         newcomer_wins = F.first("step").over(tag_order(ties=["step"])) == _ENTERS
         return arrived.unionByName(counted).withColumn("moves", newcomer_wins).where("moves").drop("moves")
 

@@ -111,6 +111,29 @@ def test_a_better_copy_takes_its_passage_out_of_the_earlier_cell(spark, tmp_path
     assert tuples(third, "topics") == [("E",)]
 
 
+def rows_read(spark) -> dict[int, int]:
+    """How many rows each of the session's latest stages has read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(200)
+    return {stages.apply(at).stageId(): stages.apply(at).inputRecords() for at in range(stages.size())}
+
+
+@pytest.mark.parametrize(
+    ("job", "arguments"), [(GroupTopicStats, [REQUEST]), (StressAlerts, [["AAA"]]), (DeliverySessions, [])]
+)
+def test_a_small_batch_does_not_read_the_history_that_it_leaves_untouched(spark, tmp_path, send, job, arguments):
+    def call(number: int) -> dict:
+        return passage(number, score=4.0, created_at=at(60 * number))
+
+    running = job(spark, str(tmp_path), *arguments)
+    send(running, *map(call, range(20_000)))
+    last_stage = max(rows_read(spark))
+    send(running, call(20_001), call(20_002))
+    assert 2 <= sum(rows for stage, rows in rows_read(spark).items() if stage > last_stage) < 200
+
+
 def test_a_late_row_joins_two_deliveries(spark, tmp_path, send):
     job = DeliverySessions(spark, str(tmp_path))
     assert send(job, *(passage(call, created_at=at(time)) for call, time in [(1, 0), (2, 60), (2, 90.01)])).count() == 3
