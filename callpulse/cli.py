@@ -63,7 +63,7 @@ def _tickers(args: argparse.Namespace) -> None:
 
 
 def _detail(args: argparse.Namespace) -> None:
-    _deliver(detail_report(*_inputs(build_session(), args)), args)
+    _deliver(detail_report(*_inputs(build_session(), args), args.for_display), args)
 
 
 def _trend(args: argparse.Namespace) -> None:
@@ -104,7 +104,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("tickers", _tickers, "the tickers from which groups can be formed", source, returns)
-    command("detail", _detail, "the passages that a request selects", reads, returns)
+    detail = command("detail", _detail, "the passages that a request selects", reads, returns)
+    detail.add_argument("--for-display", action="store_true", help="give year and sequence as plain text")
     command("trend", _trend, "the quarterly series of a request", reads, returns)
     command("publish", _publish, "write the detail table and all three trend reports", reads, writes)
     command("export", _export, "write the detail table as CSV", reads, writes)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callpulse.functions.text import whole_number_text
 from callpulse.operators.dedup import dedup_utterances, digest_texts
 from callpulse.operators.groups import assign_groups, group_listings, group_membership
+from callpulse.operators.joins import fits_broadcast
 from callpulse.operators.selection import confident_tags, filter_quarter_range, filter_tickers
 from callpulse.request import ReportRequest
 from callpulse.schema import PASSAGE_KEY, SCALAR_COLUMNS, UTTERANCE_COLUMNS, require_columns
@@ -16,16 +17,24 @@ from callpulse.schema import PASSAGE_KEY, SCALAR_COLUMNS, UTTERANCE_COLUMNS, req
 def qualifying_tags(utterances: DataFrame, request: ReportRequest, keep_text: bool = True) -> DataFrame:
     """One row per tag that passes all filters of the request, with `group_name`; repeats are still in.
 
-    One join both selects the tickers and names their groups. It comes last, so that little is left to
-    shuffle when the groups are too many to broadcast. Without `keep_text`, `text` holds a digest.
+    One join both selects the tickers and names their groups. It comes before the tags are exploded, or last if
+    the groups are too many to broadcast, so that little is left to shuffle.
+
+    Without `keep_text`, `text` holds a digest.
     """
     require_columns(utterances, UTTERANCE_COLUMNS)
     rows = filter_quarter_range(utterances.select(*UTTERANCE_COLUMNS), request.start, request.end)
     if not isinstance(request.groups, DataFrame):
         rows = filter_tickers(rows, [ticker for _, tickers in request.groups for ticker in tickers])
-    tags = confident_tags(rows, request.topics, request.threshold)
+
+    def tags_of(passages: DataFrame) -> DataFrame:
+        tags = confident_tags(passages, request.topics, request.threshold)
+        return tags if keep_text else digest_texts(tags)
+
     membership = group_membership(group_listings(utterances.sparkSession, request.groups))
-    return assign_groups(tags if keep_text else digest_texts(tags), membership, how="inner")
+    if fits_broadcast(membership):
+        return tags_of(assign_groups(rows, membership, how="inner"))
+    return assign_groups(tags_of(rows), membership, how="inner", skew_of=rows)
 
 
 def project_detail(tags: DataFrame, *further: str) -> DataFrame:

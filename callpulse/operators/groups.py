@@ -42,9 +42,11 @@ def membership_overrides(listings: DataFrame) -> DataFrame:
     )
 
 
-def assign_groups(df: DataFrame, membership: DataFrame, how: str = "left") -> DataFrame:
+def assign_groups(
+    df: DataFrame, membership: DataFrame, how: str = "left", skew_of: DataFrame | None = None
+) -> DataFrame:
     """Add `group_name`. A ticker without a group gets null, or is dropped under `how="inner"`."""
-    return join_lookup(df, membership.select("ticker", "group_name"), ["ticker"], how)
+    return join_lookup(df, membership.select("ticker", "group_name"), ["ticker"], how, skew_of=skew_of)
 
 
 def observed_values(df: DataFrame, column: str) -> DataFrame:

@@ -29,6 +29,11 @@ def _broadcast_limit(df: DataFrame) -> int:
     return max(settings.autoBroadcastJoinThreshold(), ALWAYS_BROADCAST_BYTES)
 
 
+def fits_broadcast(lookup: DataFrame, lookup_bytes: int | None = None) -> bool:
+    """Whether `join_lookup` would broadcast this lookup."""
+    return (_estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= _broadcast_limit(lookup)
+
+
 def _unused_name(name: str, *tables: DataFrame) -> str:
     taken = {column.lower() for table in tables for column in table.columns}
     while name.lower() in taken:
@@ -90,8 +95,7 @@ def join_lookup(
         lookup_bytes: The lookup's size, where it is larger than the files it is read from, as after exploding
             lists. By default the size is Spark's estimate from those files.
     """
-    size = _estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes
-    if size <= _broadcast_limit(lookup):
+    if fits_broadcast(lookup, lookup_bytes):
         return _join(rows, F.broadcast(lookup), keys, how, nulls_match)
     if lookup_bytes is not None:
         # Going by its own estimate, Spark might still broadcast it.

@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callpulse.functions.quarters import quarters_of_years
+from callpulse.functions.quarters import is_quarter_key, quarters_of_years
 from callpulse.functions.scores import measures
 from callpulse.operators.joins import attach_totals, join_lookup
-from callpulse.schema import CALENDAR, PERIOD
+from callpulse.schema import CALENDAR, MEASURES, PERIOD
 from callpulse.sources.workspace import materialize
 
 
@@ -30,59 +30,93 @@ def quarter_spine(stats: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return year_bounds(stats, per).select(*per, F.explode(quarters).alias(PERIOD))
 
 
-def _with_axis(rows: DataFrame, source: DataFrame, value: Column, per: Sequence[str]) -> DataFrame:
-    """Add `_axis`: the list of the distinct values that `source` has in each row's panel."""
-    axis = source.groupBy(*per).agg(F.collect_set(value).alias("_axis"))
-    return join_lookup(rows, axis, per) if per else attach_totals(rows, axis)
+def _value_lists(dims: Sequence[str]) -> list[Column]:
+    """Aggregates for the observed values of each dimension after the first, null being a value too."""
+    return [F.collect_set(F.struct(dim)).alias(f"_all_{dim}") for dim in dims[1:]]
 
 
-def _series_keys(stats: DataFrame, dims: Sequence[str], per: Sequence[str]) -> DataFrame:
-    """Every combination of each dimension's observed values, null being a value too."""
-    series = stats.select(*per, dims[0]).distinct()
+def _with_axes(rows: DataFrame, axes: DataFrame, per: Sequence[str], axes_bytes: int | None = None) -> DataFrame:
+    """Add to each row the columns of its panel's one row in `axes`."""
+    if per:
+        return join_lookup(rows, axes, per, skewed=False, lookup_bytes=axes_bytes)
+    return attach_totals(rows, axes)
+
+
+def _on_spine(
+    rows: DataFrame, stats: DataFrame, spine: DataFrame, dims: Sequence[str], per: Sequence[str]
+) -> DataFrame:
+    """Add the `_quarters` of `spine` and the `_value_lists` of `stats`."""
+    rows = _with_axes(rows, spine.groupBy(*per).agg(F.collect_set(PERIOD).alias("_quarters")), per)
+    return _with_axes(rows, stats.groupBy(*per).agg(*_value_lists(dims)), per) if dims[1:] else rows
+
+
+def _every_series(rows: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Repeat each row for every combination of the values in its `_value_lists`."""
     for dim in dims[1:]:
-        series = _with_axis(series, stats, F.struct(dim), per).select(*series.columns, F.inline("_axis"))
-    return series
+        rows = rows.select("*", F.inline(f"_all_{dim}"))
+    return rows
 
 
 def dimension_grid(stats: DataFrame, dims: Sequence[str], spine: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Every combination of each dimension's observed values and the quarters of `spine`."""
-    series = _with_axis(_series_keys(stats, dims, per), spine, F.col(PERIOD), per)
-    return series.withColumn(PERIOD, F.explode("_axis")).drop("_axis")
+    firsts = _on_spine(stats.select(*per, dims[0]).distinct(), stats, spine, dims, per)
+    return _every_series(firsts, dims).select(*per, *dims, F.explode("_quarters").alias(PERIOD))
 
 
-def fill_quarter_gaps(stats: DataFrame, spine: DataFrame, dims: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """Align `stats` to the `dimension_grid`. Added cells are null in every other column, counts included.
+def _cell_list(values: Sequence[str]) -> Column:
+    """An aggregate for the cells of a series. Malformed quarters are on no spine, so the calendar bounds the list."""
+    return F.collect_list(F.when(is_quarter_key(), F.struct(PERIOD, *values))).alias("_cells")
+
+
+def _by_first_dimension(series: DataFrame, dims: Sequence[str], per: Sequence[str]) -> DataFrame:
+    """One row per value of the first dimension. With further dimensions, `_cells` becomes a map by their values."""
+    if not dims[1:]:
+        return series
+    entries = F.collect_list(F.struct(F.struct(*dims[1:]), "_cells"))
+    return series.groupBy(*per, dims[0]).agg(F.map_from_entries(entries).alias("_cells"))
 
-    Rows off the spine are dropped. Two rows for one cell fail the job, since neither can stand for it.
-    Only observed cells are shuffled; each series adds its gaps afterwards.
-    """
-    keys, quarter = [*per, *dims], F.col(PERIOD)
-    values = [name for name in stats.columns if name not in (*keys, PERIOD)]
-    on_spine = _with_axis(stats, spine, quarter, per).where(F.array_contains("_axis", quarter))
-    series = (
-        on_spine.select(*keys, F.struct(PERIOD, *values).alias("_cell"))
-        .unionByName(_series_keys(stats, dims, per), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(F.collect_list("_cell").alias("_cells"))
-    )
+
+def _filled(firsts: DataFrame, dims: Sequence[str], per: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The dense rows of `_by_first_dimension` rows that have their axes."""
+    keys, series = [*per, *dims], _every_series(firsts, dims)
+    cells = F.coalesce(F.try_element_at("_cells", F.struct(*dims[1:])), F.array()) if dims[1:] else F.col("_cells")
+    on_spine = F.filter(cells, lambda cell: F.array_contains("_quarters", cell[PERIOD]))
 
     def empty_cell(key: Column) -> Column:
         return F.struct(key.alias(PERIOD), *(F.lit(None).alias(name) for name in values))
 
     observed = F.col("_cells")[PERIOD]
-    filled = F.concat("_cells", F.transform(F.array_except("_axis", observed), empty_cell))
+    filled = F.concat("_cells", F.transform(F.array_except("_quarters", observed), empty_cell))
     clash = F.concat(F.lit("several rows for the panel cell of a quarter in "), F.to_json(F.struct(*keys)))
-    cells = F.when(F.size(F.array_distinct(observed)) < F.size(observed), F.raise_error(clash)).otherwise(filled)
-    return _with_axis(series, spine, quarter, per).select(*keys, F.inline(cells))
+    checked = F.when(F.size(F.array_distinct(observed)) < F.size(observed), F.raise_error(clash)).otherwise(filled)
+    return series.withColumn("_cells", on_spine).select(*keys, F.inline(checked))
+
+
+def fill_quarter_gaps(stats: DataFrame, spine: DataFrame, dims: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """Align `stats` to the `dimension_grid`. Added cells are null in every other column, counts included.
 
+    Rows off the spine are dropped. Two rows for one cell fail the job, since neither can stand for it.
+    Only observed cells are shuffled; each series adds its gaps afterwards.
+    """
+    values = [name for name in stats.columns if name not in (*per, *dims, PERIOD)]
+    firsts = _by_first_dimension(stats.groupBy(*per, *dims).agg(_cell_list(values)), dims, per)
+    return _filled(_on_spine(firsts, stats, spine, dims, per), dims, per, values)
 
-def dense_panel(detail: DataFrame, dims: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+
+def dense_panel(
+    detail: DataFrame, dims: Sequence[str], per: Sequence[str] = (), axes_bytes: int | None = None
+) -> DataFrame:
     """The three measures for every cell of `dims` and quarter, over the whole years that `detail` touches.
 
-    A row needs all three calendar columns and belongs to the quarter that its key names. The detail is
-    read once, when this function is called; the axes and the panel come from the stored cells.
+    A row needs all three calendar columns and belongs to the quarter that its key names. The detail is read once,
+    when this function is called. The stored cells are then read once for all axes and once for the series.
+    With `per`, `axes_bytes` bounds the size of all panels' keys and further dimensions, for the broadcast check.
     """
-    years = F.array(F.min("calendar_year"), F.max("calendar_year")).alias("_years")
-    cells = materialize(detail.dropna(subset=list(CALENDAR)).groupBy(*per, *dims, PERIOD).agg(*measures(), years))
-    spine = quarter_spine(cells.select(*per, F.explode("_years").alias("calendar_year")), per)
-    return fill_quarter_gaps(cells.drop("_years"), spine, dims, per)
+    year = F.col("calendar_year").cast("int")
+    years = F.min(year).alias("first_year"), F.max(year).alias("last_year")
+    cells = materialize(detail.dropna(subset=list(CALENDAR)).groupBy(*per, *dims, PERIOD).agg(*measures(), *years))
+    bounds = F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")
+    axes = cells.groupBy(*per).agg(*bounds, *_value_lists(dims))
+    series = cells.repartition(*per, dims[0]).groupBy(*per, *dims).agg(_cell_list(MEASURES))
+    firsts = _with_axes(_by_first_dimension(series, dims, per), axes, per, axes_bytes)
+    return _filled(firsts.withColumn("_quarters", quarters_of_years("first_year", "last_year")), dims, per, MEASURES)

@@ -4,7 +4,7 @@ The work is keyed by a digest of each request's `content`, not by its id. So a r
 is worked out once, and only its finished rows are repeated.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import QUARTER_NAMES, named_quarter_key
@@ -22,6 +22,9 @@ from callpulse.schema import MEAN, MEASURES, PERIOD, UTTERANCE_COLUMNS, require_
 
 _SETTINGS = ("start_key", "end_key", "threshold", "measure", "grouping_by")
 
+# What a row of a request takes up, at most, beside its topic, ticker and group name.
+_ROW_BYTES = 160
+
 
 def _bound(side: str) -> Column:
     year, quarter = F.col(f"{side}_year"), F.col(f"{side}_quarter")
@@ -71,58 +74,76 @@ def _answerable(requests: DataFrame) -> DataFrame:
 
 def _for_each_owner(answers: DataFrame, answerable: DataFrame) -> DataFrame:
     """Replace `content` by the `request_id` of every request that has it."""
-    owned = join_lookup(answers, answerable.select("content", "request_id"), ["content"])
+    owned = join_lookup(answers, answerable.select("content", "request_id"), ["content"], skewed=False)
     return owned.select("request_id", *answers.columns).drop("content")
 
 
-def _winning_tags(utterances: DataFrame, answerable: DataFrame, keep_text: bool) -> DataFrame:
+def _extent(answerable: DataFrame) -> Row:
+    """The widest range and lowest threshold of all requests, and the sizes of their lists once exploded."""
+
+    def total_bytes(values: str) -> Column:
+        return F.octet_length(F.concat_ws("", values)).cast("long")
+
+    tickers, topics = (F.size(name).cast("long") for name in ("tickers", "wanted_topics"))
+    topic_bytes = topics * _ROW_BYTES + total_bytes("wanted_topics")
+    ticker_bytes = tickers * (16 + total_bytes("ticker_groups.name")) + total_bytes("tickers")
+    return answerable.agg(
+        F.min("start_key").alias("start"),
+        F.max("end_key").alias("end"),
+        F.zeroifnull(F.min("threshold")).alias("threshold"),
+        F.zeroifnull(F.sum(topic_bytes)).alias("topic_bytes"),
+        F.zeroifnull(F.sum(ticker_bytes)).alias("ticker_bytes"),
+        F.zeroifnull(F.sum(tickers * topic_bytes + topics * ticker_bytes)).alias("pair_bytes"),
+    ).first()
+
+
+def _winning_tags(utterances: DataFrame, answerable: DataFrame, extent: Row, keep_text: bool) -> DataFrame:
     """For each `content`, the winning tag of each passage that it selects, beside its `_SETTINGS`.
 
-    Tags meet only the requests that name their ticker. The widest range and the lowest threshold of all
-    requests are applied to the scan first.
+    Rows that no request wants, by ticker or by the `extent`, go before their tags are exploded. A tag then meets
+    only the requests that name both its ticker and its topic.
     """
     require_columns(utterances, UTTERANCE_COLUMNS)
+    rows = filter_quarter_range(utterances.select(*UTTERANCE_COLUMNS), extent.start, extent.end)
+    named = answerable.select(F.explode("tickers").alias("ticker"))
+    requested = join_lookup(rows, named, ["ticker"], "left_semi", lookup_bytes=extent.ticker_bytes)
+    tags = filter_topic_score(explode_topics(requested), extent.threshold)
+
     settings = ("content", *_SETTINGS, "wanted_topics")
     listings = answerable.select(*settings, F.posexplode("ticker_groups").alias("group_no", "_group")).select(
         *settings, "group_no", F.col("_group.name").alias("group_name"), F.explode("_group.tickers").alias("ticker")
     )
-    start, end, threshold, listed_bytes = listings.agg(
-        F.min("start_key"),
-        F.max("end_key"),
-        F.zeroifnull(F.min("threshold")),
-        F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))))),
-    ).first()
-
-    rows = filter_quarter_range(utterances.select(*UTTERANCE_COLUMNS), start, end)
-    tags = filter_topic_score(explode_topics(rows if keep_text else digest_texts(rows)), threshold)
-    membership = group_membership(listings, settings)
-    offered = join_lookup(tags, membership, ["ticker"], lookup_bytes=listed_bytes)
-    qualifying = offered.where(
-        F.col(PERIOD).between(F.col("start_key"), F.col("end_key"))
-        & (F.col("topic_score") >= F.col("threshold"))
-        & F.array_contains("wanted_topics", F.col("topic_label"))
+    wanted = group_membership(listings, settings).withColumn("topic_label", F.explode("wanted_topics"))
+    offered = join_lookup(
+        tags if keep_text else digest_texts(tags),
+        wanted.drop("wanted_topics", "group_no"),
+        ["ticker", "topic_label"],
+        skew_of=explode_topics(rows),
+        lookup_bytes=extent.pair_bytes,
     )
-    return dedup_utterances(qualifying, per=["content"])
+    in_range = F.col(PERIOD).between(F.col("start_key"), F.col("end_key"))
+    return dedup_utterances(offered.where(in_range & (F.col("topic_score") >= F.col("threshold"))), per=["content"])
 
 
 def request_details(utterances: DataFrame, requests: DataFrame) -> DataFrame:
     """The detail table of every request that has no problem, under its `request_id`."""
     answerable = _answerable(requests)
-    winners = _winning_tags(utterances, answerable, keep_text=True)
+    winners = _winning_tags(utterances, answerable, _extent(answerable), keep_text=True)
     return _for_each_owner(project_detail(winners, "group_name", "content"), answerable)
 
 
 def request_trends(utterances: DataFrame, requests: DataFrame) -> DataFrame:
     """The trend report of every request that has no problem. A dimension that it does not use is null."""
     answerable = _answerable(requests)
+    extent = _extent(answerable)
     by_topic, by_group = F.col("grouping_by") == BY_TOPIC, F.col("grouping_by") == BY_GROUP
     facts = (
-        _winning_tags(utterances, answerable, keep_text=False)
+        _winning_tags(utterances, answerable, extent, keep_text=False)
         .where(by_topic | F.col("group_name").isNotNull())
         .withColumn("group_name", F.when(~by_topic, F.col("group_name")))
         .withColumn("topics", F.when(~by_group, F.col("topic_label")))
     )
-    panel = dense_panel(facts, GROUP_AND_TOPIC, per=["content", "measure", "grouping_by"])
+    panel = dense_panel(facts, GROUP_AND_TOPIC, ["content", "measure", "grouping_by"], extent.topic_bytes)
     tag = F.coalesce(*(F.when(F.col("measure") == name, tag) for name, tag in MEASURE_TAGS.items()))
     value = F.coalesce(*(F.when(F.col("measure") == name, F.col(name).cast("double")) for name in MEASURES))
     points = measure_point(GROUP_AND_TOPIC, tag, value), F.when(by_topic, volume_point())
@@ -144,9 +165,9 @@ def empty_selections(utterances: DataFrame, requests: DataFrame) -> DataFrame:
     answerable = _answerable(requests)
     named = answerable.select("request_id", "content", _named_selections())
     found = (
-        _winning_tags(utterances, answerable, keep_text=False)
+        _winning_tags(utterances, answerable, _extent(answerable), keep_text=False)
         .select("content", F.col("topic_label").alias("topic"), "ticker", F.col("group_name").alias("group"))
         .unpivot("content", ["topic", "ticker", "group"], "kind", "selection")
         .distinct()
     )
-    return join_lookup(named, found, found.columns, "left_anti").drop("content")
+    return join_lookup(named, found, found.columns, "left_anti", skewed=False).drop("content")

@@ -5,19 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callpulse.operators.detail import detail_facts, detail_rows, sort_detail
+from callpulse.operators.detail import detail_facts, detail_rows, format_whole_numbers, sort_detail
 from callpulse.operators.panel import dense_panel
 from callpulse.operators.series import measure_point, select_measure, slice_series, to_series, volume_point
 from callpulse.operators.statistics import GROUP, GROUP_AND_TOPIC, TOPIC
 from callpulse.request import BY_GROUP, BY_TOPIC, BY_TOPIC_AND_GROUP, ReportRequest, measure_tag
 from callpulse.schema import MEAN, PERIOD
+from callpulse.sources.workspace import materialize
 
 _SAMPLE_TICKETS = 1_000_000
 
 
-def detail_report(utterances: DataFrame, request: ReportRequest) -> DataFrame:
-    """The passages that the request selects, without repeats, with topic and group, in reading order."""
-    return sort_detail(detail_rows(utterances, request))
+def detail_report(utterances: DataFrame, request: ReportRequest, for_display: bool = False) -> DataFrame:
+    """The passages that the request selects, without repeats, with topic and group, in reading order.
+
+    `for_display` turns `year` and `sequence` into text without decimals or separators.
+    """
+    detail = sort_detail(detail_rows(utterances, request))
+    return format_whole_numbers(detail) if for_display else detail
 
 
 def call_sample_preview(utterances: DataFrame, request: ReportRequest, share: float = 0.1, seed: int = 0) -> DataFrame:
@@ -74,6 +79,12 @@ def trend_report(utterances: DataFrame, request: ReportRequest) -> DataFrame:
     return _TRENDS[request.grouping](detail_facts(utterances, request), request.measure)
 
 
+def detail_and_trend(utterances: DataFrame, request: ReportRequest) -> tuple[DataFrame, DataFrame]:
+    """`detail_report` and `trend_report` from one pass over the labeled table, made when this function is called."""
+    detail = materialize(detail_rows(utterances, request))
+    return sort_detail(detail), _TRENDS[request.grouping](detail, request.measure)
+
+
 def series_slice(
     utterances: DataFrame, request: ReportRequest, group: str | None = None, topic: str | None = None
 ) -> DataFrame:

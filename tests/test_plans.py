@@ -38,6 +38,16 @@ def test_copies_of_a_passage_are_reduced_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 1, Partial", plan("detail_report"))
 
 
+def test_tags_meet_saved_requests_by_ticker_and_topic(plan):
+    assert re.search(r"Left keys \[2\]: \[ticker#\d+, topic_label#\d+\]", plan("request_detail_batch"))
+
+
+@pytest.mark.parametrize("name", ["detail_report", "request_detail_batch"])
+def test_tickers_from_a_table_are_selected_before_the_tags_are_exploded(plan, name):
+    text = plan(name)
+    assert re.search(r"Left keys \[1\]: \[ticker#", text).start() < text.index("explode(topics#")
+
+
 def test_the_top_passages_are_chosen_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 5, Partial", plan("top_stress_passages"))
 
@@ -68,6 +78,7 @@ def test_scans_read_only_what_they_need(plan, name, columns):
         "multi_topic_stats",
         "question_answer_stress",
         "request_detail_batch",
+        "revision_impact",
         "stats_all_levels",
         "threshold_sweep",
     ],
@@ -81,6 +92,10 @@ def test_reports_need_neither_python_nor_a_product_of_tables(plan, name):
     assert not re.search("Python|Pandas|CartesianProduct|NestedLoop", plan(name))
 
 
+def test_a_panel_reads_its_stored_cells_once_for_the_axes_and_once_for_the_series(plan):
+    assert plan("group_topic_trend_report").count("ReadSchema") == 2
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
     rows = spark.range(10**12)
     assert "BroadcastHashJoin" in plan_of(join_lookup(rows, spark.range(1000), ["id"]))

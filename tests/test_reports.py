@@ -6,7 +6,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from callpulse import ReportRequest, SchemaError, detail_report, scan_utterances, series_slice, trend_report
+from callpulse import (
+    ReportRequest,
+    SchemaError,
+    detail_and_trend,
+    detail_report,
+    scan_utterances,
+    series_slice,
+    trend_report,
+)
 from callpulse.operators import groups, panel, statistics
 from callpulse.operators.detail import detail_facts, format_whole_numbers
 from callpulse.request import GROUPINGS
@@ -66,6 +74,20 @@ def test_detail_holds_each_qualifying_passage_once_in_reading_order(utterances):
     ]
 
 
+def test_a_detail_for_display_has_its_numbers_as_text_but_in_their_order(spark):
+    rows = table(spark, [passage(1, sequence, period="2020 Q2", year=2020) for sequence in (1000, 9)])
+    shown = detail_report(rows, REQUEST, for_display=True).collect()
+    assert [(row.year, row.sequence) for row in shown] == [("2020", "9"), ("2020", "1000")]
+
+
+def test_detail_and_trend_come_from_one_pass(spark, utterances, tmp_path):
+    utterances.write.parquet(str(tmp_path / "labeled"))
+    detail, trend = detail_and_trend(spark.read.parquet(str(tmp_path / "labeled")), REQUEST)
+    assert not any("labeled" in path for path in detail.inputFiles() + trend.inputFiles())
+    assert positions(detail) == positions(detail_report(utterances, REQUEST))
+    assert trend.collect() == trend_report(utterances, REQUEST).collect()
+
+
 def test_repeats_are_removed_after_the_filters(utterances):
     assert positions(detail_report(utterances, replace(REQUEST, topics=["M"]))) == [(1, 2), (3, 1), (4, 1), (2, 2)]
 
