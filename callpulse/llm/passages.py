@@ -23,6 +23,7 @@ from callpulse.operators.joins import join_lookup
 # An alignment may go on for this many words beyond the ends of its chain.
 _MARGIN = 100
 _WHOLE_TEXT = 2**31 - 1
+_SEEDS = "seed long, text_id long, position int, first_position int"
 _CHAINS = "array<array<struct<target: int, source: int, words: int>>>"
 _SPANS = "array<struct<start: int, end: int, edits: int>>"
 _CUT = "struct<text: string, n_removed: long, found: array<struct<entry: int, start: int, end: int, words: int>>>"
@@ -49,14 +50,22 @@ class PassageSearch:
         return 2 * self.seed_words + 2
 
 
+def _minimizers(hashes: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:
+    """The places whose hash is the lowest of some `width` consecutive ones of one text.
+
+    No window's minimum exceeds a hash in it, so these are the hashes that equal the highest minimum around them.
+    """
+    lowest = sliding_minimum(hashes, width)
+    within_a_text = owners[width - 1 :] == owners[: len(lowest)]
+    highest_lowest = ~sliding_minimum(~np.pad(lowest * within_a_text, width - 1), width)
+    return np.flatnonzero(hashes == highest_lowest[: len(hashes)])
+
+
 def _seeds(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Each text's seeds with their positions, and the first position of the same seed in that text."""
     hashes, offsets = Words.of(Texts.of(batch["text"])).grams(width)
-    owners, padding = owners_of(offsets), np.zeros(width - 1, np.uint64)
-    lowest = sliding_minimum(hashes, width)
-    lowest = lowest * (owners[width - 1 :] == owners[: len(lowest)])
-    highest_lowest = ~sliding_minimum(~np.concatenate([padding, lowest, padding]), width)
-    chosen = np.flatnonzero(hashes == highest_lowest[: len(hashes)])
+    owners = owners_of(offsets)
+    chosen = _minimizers(hashes, owners, width)
     chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
     seeds, owners = hashes[chosen], owners[chosen]
     positions = (chosen - offsets[owners]).astype(np.int32)
@@ -73,8 +82,7 @@ def _seeds(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """`(text_id, source_id, matches)`: the seeds of a text that occur first in an earlier one, if they span enough."""
-    seed = partial(_seeds, search.seed_words)
-    seeds = map_blocks(texts.select("text_id", "text"), seed, "seed long, text_id long, position int, first_position int")
+    seeds = map_blocks(texts.select("text_id", "text"), partial(_seeds, search.seed_words), _SEEDS)
     origins = seeds.groupBy("seed").agg(
         F.min("text_id").alias("source_id"),
         F.min_by("first_position", "text_id").alias("source"),
@@ -155,8 +163,8 @@ def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
         excerpt = F.slice("words", skipped + 1, last[side] + last["words"] + _MARGIN - skipped)
         return rows.withColumn(side, excerpt).drop("words")
 
-    sourced = with_excerpt(join_lookup(chains, words.toDF("source_id", "source_doc_id", "words"), ["source_id"]), "source")
-    excerpts = with_excerpt(sourced.join(words.drop("first_id"), "text_id"), "target")
+    sourced = join_lookup(chains, words.toDF("source_id", "source_doc_id", "words"), ["source_id"])
+    excerpts = with_excerpt(with_excerpt(sourced, "source").join(words.drop("first_id"), "text_id"), "target")
     spans = F.inline(F.arrow_udf(align, _SPANS)("chain", "target", "source"))
     return store(excerpts.select("text_id", "source_id", "source_doc_id", spans))
 
@@ -219,12 +227,11 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     """
     found, spans, cut = names = [spare_name("passages") for _ in range(3)]
     first_id = F.col(found)["first_id"]
-    whole = F.struct(
-        F.lit(0).alias("start"), F.lit(_WHOLE_TEXT).alias("end"), F.lit(0).alias("edits"), first_id.alias("source_doc_id")
-    )
+    whole = F.expr(f"struct(0 AS start, {_WHOLE_TEXT} AS end, 0 AS edits)").withField("source_doc_id", first_id)
+    is_first_copy = first_id.eqNullSafe(F.col("doc_id"))
     rows = (
         with_findings(docs, partial(_spans_by_text, search), found)
-        .withColumn(spans, F.when(first_id.eqNullSafe(F.col("doc_id")), F.col(found)["spans"]).otherwise(F.array(whole)))
+        .withColumn(spans, F.when(is_first_copy, F.col(found)["spans"]).otherwise(F.array(whole)))
         .withColumn(cut, per_block(partial(_cut, search.min_words), _CUT, F.col("text").cast("string"), F.col(spans)))
     )
 

@@ -4,6 +4,9 @@ The CGK embedding (Chakraborty, Goldenberg and Koucký, 2016) walks over a windo
 current word and moves on if a coin, fixed by the step and the word, says so. Walks over two windows that differ by
 an edit soon fall into step again, so few edits mean few differing steps. A hash of a few sampled steps then makes
 near windows collide, and every collision is verified by the exact edit distance.
+
+Items of about one length share their windows, one starting at every word. An edit spoils only a few of an item's
+word pairs and triples, so a window with too few of the benchmark's can hold no match and is not walked over.
 """
 
 from collections.abc import Iterator
@@ -139,7 +142,7 @@ class WalkIndex:
         found = np.zeros(_PROBES, bool)
         while found.mean() < recall:
             if len(group.rounds) == _MAX_ROUNDS:
-                raise ValueError(f"recall stays at {found.mean():.2f} for items of {sizes.min()} words; allow fewer edits")
+                raise ValueError(f"items of {sizes.min()} words reach a recall of only {found.mean():.2f}")
             group.rounds.append(_Round(int(sizes.min()), self._words, items, random))
             for pairs in group.rounds[-1].collisions(hashes, *windows):
                 probed = owners[pairs % 2**32]
@@ -149,7 +152,8 @@ class WalkIndex:
     def _known_before(self, hashes: np.ndarray) -> dict[int, np.ndarray]:
         """For each gram width, how many of the grams that start before each word occur in some item."""
         padded = np.append(hashes, np.zeros(max(_GRAM_WIDTHS), np.uint64))
-        return {width: offsets_of(self._known_grams[self._slots(hash_windows(padded, width))]) for width in _GRAM_WIDTHS}
+        slots = {width: self._slots(hash_windows(padded, width)) for width in _GRAM_WIDTHS}
+        return {width: offsets_of(self._known_grams[own]) for width, own in slots.items()}
 
     @staticmethod
     def _windows(group: _SizeClass, known_before: dict, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

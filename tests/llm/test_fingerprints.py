@@ -49,8 +49,8 @@ def test_odd_rows_have_defined_fingerprints(spark):
     assert [prints.index(own) for own in prints] == [0, 0, 0, 3, 3, 3, 6, 7]
     assert {len(own) for own in prints} == {256} and passed_through(rows)
 
-    others = (F.lit(other).cast("string") for other in (prints[6], prints[7], prints[0], None))
-    same, half, unrelated, unknown = spark.range(1).select(*(likeness(F.lit(prints[6]), each) for each in others)).first()
+    others = [F.lit(other).cast("string") for other in (prints[6], prints[7], prints[0], None)]
+    same, half, unrelated, unknown = spark.range(1).select(*(likeness(others[0], each) for each in others)).first()
     assert (same, unknown) == (1, None)
     assert 0 <= unrelated < 0.06 and half == pytest.approx(0.5, abs=0.1)
 

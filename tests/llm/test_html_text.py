@@ -25,6 +25,7 @@ PAGES = {
         <div><div><p>A reader<p>{REMARK}</div></div><div>All rights reserved.</div>""",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>Buy boots<tr><td>All rights reserved.</table>",
     "one form": f'<form><div class="nav">{MENU}</div><div>{BODY}</div><div class="footer">Imprint</div></form>',
+    "sections": f"<article><div>{BODY.replace('<h2>', '</div><div><h2>')}</div></article><div>Imprint</div>",
     "headline in a header": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}<form>Subscribe</form>",
 }
 
@@ -76,4 +77,5 @@ def test_odd_pages_have_defined_texts(spark, tree):
 
 
 def test_a_tree_without_examples_keeps_nothing(spark):
-    assert tuples(extract_main_text(pages(spark, [BODY]), fit_block_tree(example_pages(spark).limit(0))), "text") == [("",)]
+    untaught = fit_block_tree(example_pages(spark).limit(0))
+    assert tuples(extract_main_text(pages(spark, [BODY]), untaught), "text") == [("",)]

@@ -80,8 +80,9 @@ def test_odd_texts_survive_the_round_trip(spark, vocabulary, processor):
     rows = rows_of(sampled)
     assert [len({tuple(each["ids"]) for each in row["segmentations"]}) for row in rows] == [1, 1, 2, 3, 2] + [3] * 7
     for row in rows:
-        assert all(each["round_trip"] and each["log_prob"] <= 0 >= each["log_inclusion"] for each in row["segmentations"])
-        assert {processor.decode(each["ids"]) for each in row["segmentations"]} == {row["text"] or ""}
+        for each in row["segmentations"]:
+            assert each["round_trip"] and processor.decode(each["ids"]) == (row["text"] or "")
+            assert each["log_prob"] <= 0 and each["log_inclusion"] <= 0
     assert rows[-1] == rows[-2] and passed_through(rows)
 
     decoded = decode_pieces(sampled.select("text", F.inline("segmentations")), vocabulary, into="decoded")

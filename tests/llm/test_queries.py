@@ -29,7 +29,8 @@ def test_every_page_gives_the_blocks_of_its_article(spark, data_dir):
         blocks = re.split("</?p>|</h1>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", each)).split()) for each in blocks)))
 
-    expected = [(number, article(page)) for number, page in tuples(read_table(spark, data_dir, "pages"), "page_id", "html")]
+    pages = tuples(read_table(spark, data_dir, "pages"), "page_id", "html")
+    expected = [(number, article(page)) for number, page in pages]
     assert tuples(queries.page_texts(spark, data_dir), "page_id", "text") == expected
 
 

@@ -27,7 +27,8 @@ def sentence(draw: Random, *added: str) -> str:
 def model(spark):
     draw = Random(1)
     texts = [sentence(draw, insult) for insult in INSULTS * 10] + [sentence(draw) for _ in range(300)]
-    return fit_toxicity(documents(spark, texts), labels(spark, [(at, int(at < 40)) for at in range(340)]), landmarks=128)
+    known = labels(spark, [(at, int(at < 40)) for at in range(len(texts))])
+    return fit_toxicity(documents(spark, texts), known, landmarks=128)
 
 
 def test_the_kernel_sums_over_common_subsequences_and_landmarks_reproduce_it():
@@ -40,7 +41,7 @@ def test_the_kernel_sums_over_common_subsequences_and_landmarks_reproduce_it():
 
     some = ["a", "aaaaaa", "nitwit", "niitwit", "ntwit", "twin", "市场市场", "blockhead"]
     vectors = list(map(vector, some))
-    products = np.array([[sum(value * other[key] for key, value in one.items()) for other in vectors] for one in vectors])
+    products = np.array([[sum(one[key] * other[key] for key in one) for other in vectors] for one in vectors])
     expected = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
     landmarks = Landmarks(SubsequenceKernel(), some[:5])
     assert landmarks.similarities(some) == pytest.approx(expected[:, :5], abs=1e-5)
