@@ -14,8 +14,8 @@ ALWAYS_BROADCAST_BYTES = 1 << 20
 
 # A key is hot if it has more rows than this, and more than half of what one task would get by an even deal.
 HOT_ROWS = 2000
-# Any further key has under a thousandth of the rows, and is left to adaptive execution.
-MOST_HOT_KEYS = 1000
+# Any further key has less than half a percent of the rows, and is left to adaptive execution.
+MOST_HOT_KEYS = 256
 # The keys of a stream cannot be counted beforehand, so each is spread over this many tasks.
 STREAM_SALTS = 16
 
