@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable
 from difflib import get_close_matches
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,16 +24,20 @@ _MODULES = (
 )
 
 
-def named_queries() -> dict[str, Query]:
-    """Every public function of the query modules, under its own name."""
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """Every public function of a query module, under its own name."""
     return {
         name: member
-        for module in map(import_module, _MODULES)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def named_queries() -> dict[str, Query]:
+    """The queries about company calls."""
+    return {name: query for module in _MODULES for name, query in queries_of(import_module(module)).items()}
+
+
 def find_query(name: str) -> Query:
     """The query of that name; an unknown name raises `ValueError` with the closest known ones."""
     queries = named_queries()
