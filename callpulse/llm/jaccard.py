@@ -96,15 +96,27 @@ def _ordered_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _cell_members(ordered: DataFrame, threshold: Fraction, sets_per_tile: int) -> DataFrame:
-    """`(cell, text_id, tiles)`, such that any two similar sets are in some cell together."""
-    prefix = F.slice("tokens", 1, (F.size("tokens") - _least_overlap(threshold) + 1).cast("int"))
-    postings = ordered.select(F.explode(prefix).alias("token"), "text_id", F.size("tokens").alias("length"))
-    elected = postings.groupBy("token").agg(F.min(F.xxhash64("text_id")).alias("cell"), F.count("*").alias("count"))
+    """`(cell, text_id)` such that any two similar sets share a cell, with its `tiles`, `count` and `smallest` set.
+
+    Two sets need only meet through the first token that they share. So a token doesn't count for a set that has
+    too few `left` from there on to match even the token's smallest set.
+    """
+    length = F.size("tokens").alias("length")
+    prefix = F.slice("tokens", 1, (length - _least_overlap(threshold) + 1).cast("int"))
+    postings = ordered.select("text_id", "size", length, F.posexplode(prefix).alias("place", "token"))
+    elected = postings.groupBy("token").agg(
+        F.min(F.xxhash64("text_id")).alias("cell"), F.min("size").alias("least_size"), F.count("*").alias("count")
+    )
+    left = (F.col("length") - F.col("place")).cast("long")
+    may_match = left * threshold.denominator >= (F.col("size") + F.col("least_size") - left) * threshold.numerator
     members = join_lookup(postings, store(elected.where("count > 1")), ["token"], counted_in="count")
-    members = store(members.select("cell", "text_id", "length").distinct())
-    tiles = F.ceil(F.sum(F.greatest(F.col("length") / _TOKENS_PER_TILE, F.lit(1 / sets_per_tile))))
-    cells = store(members.groupBy("cell").agg(tiles.alias("tiles"), F.count("*").alias("count")))
-    return join_lookup(members.drop("length"), cells, ["cell"], counted_in="count")
+    members = store(members.where(may_match).select("cell", "text_id", "size", "length").distinct())
+
+    load = F.greatest(F.col("length") / _TOKENS_PER_TILE, F.lit(1 / sets_per_tile))
+    cells = members.groupBy("cell").agg(
+        F.ceil(F.sum(load)).alias("tiles"), F.count("*").alias("count"), F.min_by("text_id", "size").alias("smallest")
+    )
+    return join_lookup(members.select("cell", "text_id"), store(cells.where("count > 1")), ["cell"], counted_in="count")
 
 
 def _join_tile(threshold: Fraction, spanning: bool, tile: pa.Table) -> pa.Table:
@@ -130,10 +142,14 @@ def _each_of(count: Column) -> Column:
 
 
 def _within_tiles(members: DataFrame) -> DataFrame:
-    """Deal each cell over its tiles. A crowded cell is dealt twice, so that a large group grows together."""
+    """Deal each cell over its tiles, in a way that lets a large group grow together at once.
+
+    A crowded cell is dealt twice. Its smallest set, the nearest to a template that the others add to, is in all tiles.
+    """
     turns = members.withColumn("turn", _each_of(F.least("tiles", F.lit(2))))
-    tile = _dealt("tiles", F.col("turn"))
-    return turns.select("cell", tile.alias("tile"), "turn", "text_id", F.col("text_id").alias("group"))
+    dealt = F.array(_dealt("tiles", F.col("turn")))
+    tiles = F.when(F.col("text_id") == F.col("smallest"), F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(dealt)
+    return turns.select("cell", F.explode(tiles).alias("tile"), "turn", "text_id", F.col("text_id").alias("group"))
 
 
 def _across_tiles(members: DataFrame) -> DataFrame:

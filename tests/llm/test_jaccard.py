@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from callpulse.llm import jaccard
 from callpulse.llm.arrays import offsets_of
 from callpulse.llm.jaccard import near_duplicate_groups, similar_pairs
 from callpulse.llm.queries import duplicate_groups
@@ -77,6 +78,23 @@ def test_groups_are_exact_when_cells_span_many_tiles(spark, texts, as_on_a_clust
     assert tuples(found, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_thousands_of_texts_from_one_template_are_not_paired_with_one_another(spark, monkeypatch):
+    join_tiles, placed = jaccard._join_tiles, []
+
+    def counting(rows, *arguments, **settings):
+        placed.append(rows.count())
+        return join_tiles(rows, *arguments, **settings)
+
+    monkeypatch.setattr(jaccard, "_join_tiles", counting)
+    template = prose(Random(3), 64)
+    added = [number % 20 + 3 for number in range(3000)]
+    texts = [" ".join([template, *(f"w{number}x{at}" for at in range(count))]) for number, count in enumerate(added)]
+    found = near_duplicate_groups(documents(spark, texts), sets_per_tile=32)
+    # Two texts share 60 shingles, and so link if they add at most 20 together.
+    assert tuples(found, "doc_id", "component_id") == [(at, at * (count > 17)) for at, count in enumerate(added)]
+    assert sum(placed) < 20 * len(texts)
+
+
 def test_pairs_are_all_links_between_different_texts(spark, texts):
     assert tuples(similar_pairs(documents(spark, [*texts, *texts[:20]]), sets_per_tile=16)) == all_links(texts)
 
