@@ -4,7 +4,7 @@ Boosted trees over text statistics propose rules, a lasso keeps a few of them, a
 expression. Scoring is a scan that never leaves the JVM.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -18,6 +18,7 @@ from callpulse.llm.learning import Condition, grow_tree, labelled_texts, lasso_l
 
 Rule = tuple[Condition, ...]
 
+_SHORT_LINE_BYTES = 30
 _RULE_DEPTH = 3
 _LEARNING_RATE = 0.5
 
@@ -40,6 +41,9 @@ def with_statistics(docs: DataFrame, into: str = "statistics") -> DataFrame:
     def counted(characters: str) -> Column:
         return F.length(F.regexp_replace(marks, f"[^{characters}]+", ""))
 
+    def line_share(holds: Callable[[Column], Column]) -> Column:
+        return share(F.size(F.filter(lines, holds)), F.size(lines))
+
     n_words, n_lines = F.size(words), F.size(lines)
     echoes = F.filter(words, lambda word, index: word == F.get(words, index - 1))
     statistics = {
@@ -51,7 +55,10 @@ def with_statistics(docs: DataFrame, into: str = "statistics") -> DataFrame:
         "echoed_word_share": share(F.size(echoes), n_words),
         "distinct_word_share": share(F.size(F.array_distinct(words)), n_words),
         "repeated_line_share": share(n_lines - F.size(F.array_distinct(lines)), n_lines),
-        "closed_line_share": share(F.size(F.filter(lines, lambda line: line.endswith("."))), n_lines),
+        "closed_line_share": line_share(lambda line: line.endswith(".")),
+        "trailing_off_line_share": line_share(lambda line: line.endswith("...") | line.endswith("…")),
+        "bullet_line_share": line_share(lambda line: F.left(line, F.lit(1)).isin("-", "*", "•")),
+        "short_line_share": line_share(lambda line: F.octet_length(line) < _SHORT_LINE_BYTES),
         "stops_per_word": share(counted(".?。"), n_words),
         "commas_per_word": share(counted(",，"), n_words),
         "characters_per_word": share(length, n_words),
