@@ -31,7 +31,7 @@ _ROWS_DECODED_AT_ONCE = 256
 def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     """Read a SentencePiece model with byte fallback; by default `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`.
 
-    Only the driver needs the file. A unigram model's scores are log probabilities. A BPE model only ranks its
+    Executors don't need the file. A unigram model's scores are log probabilities. A BPE model only ranks its
     pieces, so they get probabilities by Zipf's law. Texts are never normalised, which keeps decoding exact.
     """
     model = sentencepiece.SentencePieceProcessor(model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from callpulse.llm import queries
+from callpulse.llm.__main__ import main
 from callpulse.sources.tables import read_table
 from tests.compare import tuples
 
@@ -45,7 +46,8 @@ def test_every_quoted_item_is_a_leak_without_edits(spark, data_dir):
     assert tuples(queries.benchmark_leaks(spark, data_dir).where("edits = 0"), "doc_id", "item_id") == expected
 
 
-def test_every_document_gets_segmentations_that_decode_to_it(spark, tiny_dir):
-    found = queries.sampled_segmentations(spark, tiny_dir).drop("ids").toPandas()
+def test_the_command_line_saves_segmentations_that_decode_to_their_documents(spark, tiny_dir, tmp_path):
+    main(["sampled_segmentations", "--data", tiny_dir, "--save", str(tmp_path / "saved")])
+    found = spark.read.parquet(str(tmp_path / "saved")).drop("ids").toPandas()
     assert found["round_trip"].all()
     assert found["doc_id"].nunique() == read_table(spark, tiny_dir, "documents").count()
