@@ -1,6 +1,8 @@
 """Chaining the seeds that two texts share, and aligning a chain to find the passages along it."""
 
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
+from operator import eq
 from typing import NamedTuple
 
 from callpulse.llm.alignment import edit_distance, extend
@@ -85,19 +87,34 @@ def best_chains(anchors: Sequence[Anchor], overlap: int) -> Iterator[list[Anchor
             yield chain[::-1]
 
 
+def _confirmed(anchor: Anchor, target: list[int], source: list[int]) -> Anchor:
+    """The anchor as far as its words are really equal."""
+    here, there, words = anchor
+    equal = map(eq, target[here : here + words], source[there : there + words])
+    return Anchor(here, there, sum(takewhile(bool, equal)))
+
+
+def _extended(start: tuple, end: tuple, edits: int, target: list[int], source: list[int]) -> Passage:
+    before = extend(target[: start[0]][::-1], source[: start[1]][::-1])
+    after = extend(target[end[0] :], source[end[1] :])
+    return Passage(start[0] - before.one, end[0] + after.one, before.edits + edits + after.edits)
+
+
 def align_chain(chain: Sequence[Anchor], target: list[int], source: list[int]) -> Iterator[Passage]:
     """Align the gaps between a chain's anchors, cut it at gaps that differ too much, and extend each part's ends."""
-    start = end = chain[0][:2]
-    edits = 0
-    for anchor in [*chain, None]:
-        if anchor:
-            shift = max(end[0] - anchor.target, end[1] - anchor.source, 0)
-            gap = edit_distance(target[end[0] : anchor.target + shift], source[end[1] : anchor.source + shift])
-        if not anchor or gap > _MOST_EDITS_IN_A_GAP:
-            before = extend(target[: start[0]][::-1], source[: start[1]][::-1])
-            after = extend(target[end[0] :], source[end[1] :])
-            yield Passage(start[0] - before.one, end[0] + after.one, before.edits + edits + after.edits)
-            if not anchor:
-                return
-            start, edits, gap = anchor[:2], 0, 0
-        end, edits = (anchor.target + anchor.words, anchor.source + anchor.words), edits + gap
+    start, end, edits = None, (0, 0), 0
+    for anchor in chain:
+        anchor = _confirmed(anchor, target, source)
+        overlap = max(end[0] - anchor.target, end[1] - anchor.source, 0)
+        if anchor.words <= overlap:
+            continue
+        begin = anchor.target + overlap, anchor.source + overlap
+        gap = edit_distance(target[end[0] : begin[0]], source[end[1] : begin[1]]) if start else 0
+        if gap > _MOST_EDITS_IN_A_GAP:
+            yield _extended(start, end, edits, target, source)
+            start, edits = begin, 0
+        else:
+            start, edits = start or begin, edits + gap
+        end = anchor.target + anchor.words, anchor.source + anchor.words
+    if start:
+        yield _extended(start, end, edits, target, source)

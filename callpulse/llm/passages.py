@@ -97,17 +97,29 @@ def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
     )
 
 
+def _with_periods(owners: np.ndarray, targets: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Add the guess that a seed which recurs in the target recurs at the same distance in the source.
+
+    Only a seed's first place in the source is known, which in periodic text would leave nothing to chain.
+    """
+    order = np.lexsort((targets, sources, owners))
+    firsts, counts = runs(changes(owners[order], sources[order]))
+    distances = targets[order] - np.repeat(targets[order[firsts]], counts)
+    again = order[distances > 0]
+    guesses = sources[again] + distances[distances > 0]
+    return np.append(owners, owners[again]), np.append(targets, targets[again]), np.append(sources, guesses)
+
+
 def _chain(search: PassageSearch, matches: pa.Array) -> pa.Array:
     """The long chains of each list of matches. Seeds that touch on one diagonal first merge into an anchor."""
     values, offsets = list_parts(matches)
-    targets, sources = (field.to_numpy() for field in values.flatten())
-    owners = owners_of(offsets)
+    owners, targets, sources = _with_periods(owners_of(offsets), *(field.to_numpy() for field in values.flatten()))
     order = np.lexsort((targets, targets - sources, owners))
-    targets, sources = targets[order], sources[order]
+    owners, targets, sources = owners[order], targets[order], sources[order]
     firsts, counts = runs(changes(owners, targets - sources) | (np.diff(targets, prepend=0) > search.seed_words))
     words = targets[firsts + counts - 1] - targets[firsts] + search.seed_words
     anchors = list(map(Anchor, targets[firsts].tolist(), sources[firsts].tolist(), words.tolist()))
-    bounds = np.searchsorted(firsts, offsets).tolist()
+    bounds = np.searchsorted(owners[firsts], np.arange(len(offsets))).tolist()
     found = [
         [
             chain

@@ -70,6 +70,9 @@ def test_odd_rows_have_defined_results(spark):
         (6, f"{inner} {inner}", f"{inner} {inner}"),
         (7, " ".join(long), " ".join(long)),
         (8, "Début:\n" + "\t".join(long[100:]) + "\n", "Début:"),
+        (9, f"one {'ha ho ' * 200}two", f"one {'ha ho ' * 200}two"),
+        (10, f"three {'ha ho ' * 202}four", "three ha ho ha ho four"),
+        (11, f"{twice} again {twice}", "again"),
         (None, f"{twice.replace('k', 'K')} fin", "fin"),
     ]
     docs = documents(spark, [case[1] for case in cases], [case[0] for case in cases])
