@@ -10,7 +10,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import chain, compress
 from random import Random
 from typing import NamedTuple
 
@@ -39,7 +39,11 @@ _INSULT_PRECISION = 0.95
 _LEAST_PRECISION = 0.7
 _LEFT_OVER_EVIDENCE = 7.0
 _MINING_ROUNDS = 2
+# A word of toxic texts alone is relabelled as an insult from this margin on.
+_SUSPECT_MARGIN = -0.6
 _SLOPE = 6.0
+# The score of a text with some insult, but fewer than are needed.
+_TOO_FEW_SCORE = 0.25
 _REMEMBERED_TOKENS = 400_000
 
 
@@ -165,21 +169,25 @@ def _with_insertions(insults: list[str], count: int, draw: Random) -> list[str]:
 
 
 def _fit_machine(
-    insults: list[str], clean_counts: dict[str, int], kernel: SubsequenceKernel, landmarks: int, cost: float
-) -> WordMachine:
-    """Fit against some clean words, then again with those added that came closest to being taken for insults."""
-    draw, part = Random(0), max(landmarks // 4, 1)
-    clean = sorted(clean_counts.keys() - set(insults))
-    variants = [word for word in _with_insertions(insults, 2 * part, draw) if word not in clean_counts]
+    insults: list[str], suspects: list[str], clean: list[str], kernel: SubsequenceKernel, landmarks: int, cost: float
+) -> tuple[WordMachine, list[str]]:
+    """The machine, and the insults that it has ended up with.
+
+    It is fitted against some clean words, then again with those added that came closest to being taken for insults.
+    On the way, the `suspects` that resemble insults join them, as in multiple-instance learning.
+    """
+    draw, part, is_clean = Random(0), max(landmarks // 4, 1), set(clean)
     ordinary, closest = draw.sample(clean, min(len(clean), 2 * landmarks)), []
     for rounds_left in range(_MINING_ROUNDS, -1, -1):
-        chosen = list(dict.fromkeys([*[*insults, *variants][: 2 * part], *closest, *ordinary]))[:landmarks]
-        negatives = list(dict.fromkeys([*closest, *ordinary]))
-        machine = fit_word_machine(Landmarks(kernel, chosen), [*insults, *variants], negatives, cost)
+        positives = insults + [word for word in _with_insertions(insults, 2 * part, draw) if word not in is_clean]
+        chosen = list(dict.fromkeys([*positives[: 2 * part], *closest, *ordinary]))[:landmarks]
+        machine = fit_word_machine(Landmarks(kernel, chosen), positives, list(dict.fromkeys(closest + ordinary)), cost)
         if rounds_left:
             ranked = [clean[at] for at in np.argsort(-machine.margins(clean), kind="stable")[:landmarks]]
-            closest, ordinary = [*closest, *ranked[:part]], [*ordinary, *ranked[part:]]
-    return machine
+            closest, ordinary = closest + ranked[:part], ordinary + ranked[part:]
+        if rounds_left == 1:
+            insults = insults + list(compress(suspects, machine.margins(suspects) > _SUSPECT_MARGIN))
+    return machine, insults
 
 
 def _insults_needed(examples: DataFrame, insults: list[str]) -> int:
@@ -221,11 +229,15 @@ def fit_toxicity(
         clean, toxic = examples.where("label = 0"), examples.where("label = 1").select("words").toArrow()
         counted = clean.select(F.explode("words").alias("word")).groupBy("word").count().toArrow()
         clean_counts = dict(zip(counted["word"].to_pylist(), counted["count"].to_pylist()))
-        insults = _find_insults(toxic["words"].combine_chunks(), clean_counts, clean.count()) if clean_counts else []
+        toxic_texts = toxic["words"].combine_chunks()
+        insults = _find_insults(toxic_texts, clean_counts, clean.count()) if clean_counts else []
         if not insults:
             return ToxicityModel(WordMachine(kernel, pd.Index(np.empty(0, np.uint64)), np.empty(0), -1.0))
-        needed = _insults_needed(examples, insults)
-    return ToxicityModel(_fit_machine(insults, clean_counts, kernel, landmarks, cost), needed)
+        toxic_words, counts = toxic_texts.flatten().value_counts().flatten()
+        suspects = set(toxic_words.filter(pc.greater(counts, 1)).to_pylist()).difference(clean_counts, insults)
+        harmless = sorted(clean_counts.keys() - set(insults))
+        machine, insults = _fit_machine(insults, sorted(suspects), harmless, kernel, landmarks, cost)
+        return ToxicityModel(machine, _insults_needed(examples, insults))
 
 
 def _scores(model: ToxicityModel, known: dict[str, float], texts: pa.Array) -> pa.Array:
@@ -240,11 +252,12 @@ def _scores(model: ToxicityModel, known: dict[str, float], texts: pa.Array) -> p
     np.maximum.at(margins, readers, model.machine.margins(list(chain.from_iterable(readings))))
     known.update(zip(new, margins.tolist()))
     margins = np.fromiter(map(known.get, tokens), float, len(tokens))[uses]
-    for _ in range(model.insults_needed):
-        worst = np.full(len(texts), -np.inf)
-        np.maximum.at(worst, owners, margins)
-        margins[margins == worst[owners]] = -np.inf
-    return pa.array(sigmoid(_SLOPE * worst))
+    worst = np.full((model.insults_needed, len(texts)), -np.inf)
+    for next_worst in worst:
+        np.maximum.at(next_worst, owners, margins)
+        margins[margins == next_worst[owners]] = -np.inf
+    chances = sigmoid(_SLOPE * worst)
+    return pa.array(_TOO_FEW_SCORE * chances[0] + (1 - _TOO_FEW_SCORE) * chances[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
