@@ -6,15 +6,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callpulse.llm.arrays import hash_spans, hash_windows, offsets_of, ranges
 
 # A task works on this much text at a time, or on one longer text, which bounds its memory.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 BLOCK_ROWS = 4096
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Texts(NamedTuple):
     """The UTF-8 bytes of some texts, end to end. Text `i` is `data[offsets[i]:offsets[i + 1]]`."""
@@ -75,6 +77,15 @@ def blocks(texts: pa.Array, max_rows: int = BLOCK_ROWS) -> Iterator[slice]:
         start = stop
 
 
+def _send_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have Spark send a task a few blocks at a time.
+
+    A batch is held several times over outside the heap, and by default has up to 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * BLOCK_BYTES)
+
+
 def per_block(
     function: Callable[..., pa.Array], returns: str, text: Column, *others: Column, max_rows: int = BLOCK_ROWS
 ) -> Column:
@@ -85,7 +96,9 @@ def per_block(
             columns = batch.flatten()
             for block in blocks(columns[0], max_rows):
                 yield function(*(column[block] for column in columns))
+        pa.default_memory_pool().release_unused()
 
+    _send_small_batches(SparkSession.active())
     arguments = (column.alias(f"_{number}") for number, column in enumerate((text, *others)))
     return F.arrow_udf(apply, returns)(F.struct(*arguments))
 
@@ -97,7 +110,9 @@ def map_blocks(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatc
         for batch in batches:
             for block in blocks(batch["text"]):
                 yield function(batch[block])
+        pa.default_memory_pool().release_unused()
 
+    _send_small_batches(df.sparkSession)
     return df.mapInArrow(apply, schema)
 
 
