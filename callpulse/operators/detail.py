@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from callpulse.functions.text import whole_number_text
 from callpulse.operators.dedup import dedup_utterances, digest_texts
 from callpulse.operators.groups import assign_groups, group_listings, group_membership
-from callpulse.operators.joins import fits_broadcast
+from callpulse.operators.joins import fits_broadcast, shuffle_partitions
 from callpulse.operators.selection import confident_tags, filter_quarter_range, filter_tickers
 from callpulse.request import ReportRequest
 from callpulse.schema import PASSAGE_KEY, SCALAR_COLUMNS, UTTERANCE_COLUMNS, require_columns
@@ -66,7 +66,7 @@ def sort_detail(detail: DataFrame, most_partitions: int | None = None) -> DataFr
     A hash of the passage settles ties. That makes the order repeatable and lets a crowded position span tasks.
     """
     order = ("calendar_year", "calendar_quarter", "id", "sequence", F.xxhash64(*PASSAGE_KEY))
-    if most_partitions and int(detail.sparkSession.conf.get("spark.sql.shuffle.partitions")) > most_partitions:
+    if most_partitions and shuffle_partitions(detail) > most_partitions:
         return detail.repartitionByRange(most_partitions, *order).sortWithinPartitions(*order)
     return detail.orderBy(*order)
 

@@ -29,6 +29,11 @@ def _broadcast_limit(df: DataFrame) -> int:
     return max(settings.autoBroadcastJoinThreshold(), ALWAYS_BROADCAST_BYTES)
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks over which the session of `df` spreads a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(lookup: DataFrame, lookup_bytes: int | None = None) -> bool:
     """Whether `join_lookup` would broadcast this lookup."""
     return (_estimated_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= _broadcast_limit(lookup)
@@ -62,7 +67,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], counted_in: str | None = None
     else:
         sketch = F.expr(f"approx_top_k(item, {MOST_HOT_KEYS}, {MOST_HOT_KEYS})")
         total, commonest = rows.select(hashed).agg(F.count("*"), sketch).first()
-    portion = max(total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / 2, HOT_ROWS)
+    portion = max(total / shuffle_partitions(rows) / 2, HOT_ROWS)
     return {key: 2 * math.ceil(count / portion) for key, count in commonest if count > portion}
 
 
@@ -82,8 +87,8 @@ def join_lookup(
 
     The result has the columns of `rows`, then those of the lookup other than `keys`.
 
-    The limit is `spark.sql.autoBroadcastJoinThreshold`. Beyond it the keys are counted, when this function is
-    called. Each hot key is spread over tasks by its share of the rows, and only its lookup rows are repeated.
+    The limit is `spark.sql.autoBroadcastJoinThreshold`. If both sides exceed it, the keys are counted when this
+    function is called. Each hot key is spread over tasks by its share, and only its lookup rows are repeated.
     A row's salt is the number of its partition, so a task that is run again sends it to the same place.
 
     Args:
@@ -105,7 +110,7 @@ def join_lookup(
         row_salts = lookup_salts = F.lit(STREAM_SALTS)
     else:
         counted = skew_of if skew_of is not None else lookup if counted_in else rows
-        hot = hot_keys(counted, keys, counted_in) if skewed else {}
+        hot = hot_keys(counted, keys, counted_in) if skewed and not fits_broadcast(rows) else {}
         logger.info("the lookup by %s may be too large to broadcast; %d keys are hot", ", ".join(keys), len(hot))
         if not hot:
             return _join(rows, lookup, keys, how, nulls_match)

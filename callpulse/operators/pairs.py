@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callpulse.operators.joins import join_lookup
+from callpulse.operators.joins import join_lookup, shuffle_partitions
 
 TILE_SIZE = 256
 
@@ -23,12 +23,11 @@ def tiled_pairs(rows: DataFrame, keys: Sequence[str], member: str, tile_size: in
     """
     sized = join_lookup(rows, rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_size).alias("_strips")), keys)
     tile = [*keys, "_row", "_column"]
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def strips(own: str, across: str) -> DataFrame:
         placed = sized.withColumn(own, F.pmod(F.xxhash64(member), "_strips"))
         repeated = placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col("_strips") - 1)))
-        return repeated.drop("_strips").repartition(tasks, *tile)
+        return repeated.drop("_strips").repartition(shuffle_partitions(rows), *tile)
 
     one, other = side(strips("_row", "_column"), "a", *tile), side(strips("_column", "_row"), "b", *tile)
     return one.join(other.hint("merge"), tile).drop("_row", "_column")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import is_quarter_key, quarters_of_years
 from callpulse.functions.scores import measures
-from callpulse.operators.joins import attach_totals, join_lookup
+from callpulse.operators.joins import attach_totals, join_lookup, shuffle_partitions
 from callpulse.schema import CALENDAR, MEASURES, PERIOD
 from callpulse.sources.workspace import materialize
 
@@ -117,6 +117,7 @@ def dense_panel(
     cells = materialize(detail.dropna(subset=list(CALENDAR)).groupBy(*per, *dims, PERIOD).agg(*measures(), *years))
     bounds = F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")
     axes = cells.groupBy(*per).agg(*bounds, *_value_lists(dims))
-    series = cells.repartition(*per, dims[0]).groupBy(*per, *dims).agg(_cell_list(MEASURES))
+    # Adaptive execution would merge these tasks by their input, which is far smaller than the dense output.
+    series = cells.repartition(shuffle_partitions(cells), *per, dims[0]).groupBy(*per, *dims).agg(_cell_list(MEASURES))
     firsts = _with_axes(_by_first_dimension(series, dims, per), axes, per, axes_bytes)
     return _filled(firsts.withColumn("_quarters", quarters_of_years("first_year", "last_year")), dims, per, MEASURES)

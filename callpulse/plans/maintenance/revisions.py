@@ -3,9 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callpulse.operators.detail import qualifying_tags
 from callpulse.operators.joins import join_lookup
-from callpulse.request import ReportRequest
 from callpulse.schema import REVISIONS, SCALAR_COLUMNS, UTTERANCE_COLUMNS, require_columns
 from callpulse.sources.versioned import VersionedTable
 
