@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from callpulse.llm.arrays import changes, mix, offsets_of, owners_of, ranges, runs
+from callpulse.llm.arrays import mix, offsets_of, owners_of, ranges
 from callpulse.llm.texts import Texts
 
 
@@ -98,17 +98,17 @@ class Lattice:
     def _find_edges(vocabulary: Vocabulary, data: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
         """State, size and piece of all edges, by state and longest first. Bytes spell a character with no piece."""
         found, covered = [], np.zeros(len(data), bool)
-        states, steps, size = np.arange(len(data), dtype=np.int32), np.full(len(data), -1), 0
+        states, steps, size = np.arange(len(data)), np.full(len(data), -1), 0
         while len(states):
             steps = vocabulary.trie_steps.get_indexer(256 * (steps + 1) + data[states + size])
-            states, steps, size = states[steps >= 0], steps[steps >= 0], size + 1
-            ids = vocabulary.trie_ids[steps]
-            starts, ids = states[ids >= 0], ids[ids >= 0]
+            ids, size = vocabulary.trie_ids[steps], size + 1
+            whole = np.flatnonzero((steps >= 0) & (ids >= 0))
+            starts, ids = states[whole], ids[whole]
             found.insert(0, (starts, np.full(len(starts), size, np.int32), ids))
             covered[starts[vocabulary.is_character[ids]]] = True
-            longer = left[states] > size
+            longer = np.flatnonzero((steps >= 0) & (left[states] > size))
             states, steps = states[longer], steps[longer]
-        starts = np.flatnonzero(~covered).astype(np.int32)
+        starts = np.flatnonzero(~covered)
         found.append((starts, np.ones(len(starts), np.int32), vocabulary.byte_ids[data[starts]]))
         columns = [np.concatenate(column) for column in zip(*found)]
         order = np.argsort(columns[0], kind="stable")
@@ -117,13 +117,14 @@ class Lattice:
     def _normalise(self, scores: np.ndarray, left: np.ndarray) -> np.ndarray:
         """Each edge's share of the weight of all paths from its state, summed backwards from the units' ends."""
         onward = np.zeros(len(left) + 1)
-        order = np.argsort(left)
-        for first, count in zip(*runs(changes(left[order]))):
-            states = np.sort(order[first : first + count])
-            counts = self.first_edges[states + 1] - self.first_edges[states]
-            edges = ranges(self.first_edges[states], counts)
-            scores[edges] += onward[self.next_states[edges]]
-            onward[states] = np.logaddexp.reduceat(scores[edges], offsets_of(counts)[:-1])
+        states = np.flatnonzero(left == 1)
+        while len(states):
+            firsts = self.first_edges[states]
+            counts = self.first_edges[states + 1] - firsts
+            edges = ranges(firsts, counts)
+            scores[edges] = totals = scores[edges] + onward[self.next_states[edges]]
+            onward[states] = np.logaddexp.reduceat(totals, offsets_of(counts)[:-1])
+            states = states[left[states - 1] > 1] - 1
         return scores - onward[self.states]
 
     def draw(self, seeds: np.ndarray) -> Draw:
@@ -142,4 +143,5 @@ class Lattice:
             states = self.next_states[edges]
             going = np.flatnonzero(states >= 0)
             positions, states, keys = positions[going] + self._sizes[edges[going]], states[going], keys[going]
-        return Draw(chosen[chosen >= 0], offsets_of(chosen >= 0)[self._unit_bounds])
+        edges = chosen[np.flatnonzero(chosen >= 0)].astype(np.int64)
+        return Draw(edges, np.append(0, np.flatnonzero(self.next_states[edges] < 0) + 1))

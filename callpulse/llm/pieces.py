@@ -6,6 +6,7 @@ as the highest perturbed value among them (Maddison, Tarlow and Minka, "A* sampl
 """
 
 import heapq
+import math
 import os
 from functools import partial
 from typing import NamedTuple
@@ -26,6 +27,10 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 _SAMPLES = "array<struct<ids: array<int>, log_prob: double, log_inclusion: double, round_trip: boolean>>"
 _ROWS_DECODED_AT_ONCE = 256
+# The more text shares a lattice, the more of its words are repeats.
+_LATTICE_BYTES = 1 << 20
+# Noise made of 53 random bits cannot lift a set of paths over one that is this many times as likely.
+_OUT_OF_REACH = 2.0**64
 
 
 def load_vocabulary(model_path: str | None = None) -> Vocabulary:
@@ -77,7 +82,20 @@ def _descend(
         state = lattice.next_states[detour[-1]]
     next_unit = lattice.text_units[text] + np.count_nonzero(lattice.next_states[start] < 0) + 1
     rest = draw.edges[draw.unit_offsets[next_unit] : draw.unit_offsets[lattice.text_units[text + 1]]]
-    return np.concatenate([start, detour, rest], dtype=np.int32)
+    return np.concatenate([start, detour, rest])
+
+
+def _leaving_masses(lattice: Lattice, path: np.ndarray, barred: tuple[int, ...], wanted: int) -> np.ndarray:
+    """The chance of leaving `path` at each step, as far as that could be among the `wanted` highest after noise."""
+    at_start, depth = lattice.chances[_open_edges(lattice, lattice.states[path[0]], barred)].sum(), 384
+    while True:
+        chances = lattice.chances[path[:depth]]
+        staying, masses = chances.cumprod(), 1 - chances
+        masses[1:] *= staying[:-1]
+        masses[0] = at_start
+        if depth >= len(path) or np.count_nonzero(masses > staying[-1] * _OUT_OF_REACH) >= wanted:
+            return masses
+        depth *= 4
 
 
 def _split(
@@ -86,22 +104,19 @@ def _split(
     """The node's other paths, by the step at which they leave `path`: the `wanted` sets with the highest values."""
     if not len(path):
         return []
-    chances = lattice.chances[path[node.step :]]
-    # Masses are relative to the shared start, and each set's Gumbel is minus the log of an exponential waiting time.
-    masses = 1 - chances
-    masses[1:] *= np.cumprod(chances[:-1])
     barred = (*node.barred, int(path[node.step]))
-    masses[0] = lattice.chances[_open_edges(lattice, lattice.states[barred[-1]], barred)].sum()
+    masses = _leaving_masses(lattice, path[node.step :], barred, wanted)
+    # Masses are relative to the shared start, and each set's Gumbel is minus the log of an exponential waiting time.
     speeds = masses / random.standard_exponential(len(masses))
     shared = lattice.log_chances[path[: node.step]].sum()
     return [
         _Node(
-            np.logaddexp(node.cost, -shared - np.log(speeds[at])),
+            np.logaddexp(node.cost, -shared - math.log(speeds[at])),
             number,
             node.step + at,
             (int(path[node.step + at]),) if at else barred,
         )
-        for at in np.argpartition(speeds, -min(wanted, len(speeds)))[-wanted:].tolist()
+        for at in speeds.argpartition(-min(wanted, len(speeds)))[-wanted:].tolist()
         if speeds[at] > 0
     ]
 
@@ -162,8 +177,8 @@ def sample_segmentations(
     """
     if samples < 1 or alpha < 0:
         raise ValueError("samples must be at least 1 and alpha at least 0")
-    sample = partial(_sample, vocabulary, samples, alpha)
-    return docs.withColumn("segmentations", per_block(sample, _SAMPLES, whole_text(), F.xxhash64(F.lit(seed), key)))
+    sample, seeds = partial(_sample, vocabulary, samples, alpha), F.xxhash64(F.lit(seed), key)
+    return docs.withColumn("segmentations", per_block(sample, _SAMPLES, whole_text(), seeds, max_bytes=_LATTICE_BYTES))
 
 
 def decode_pieces(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", into: str = "text") -> DataFrame:

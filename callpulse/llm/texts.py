@@ -66,12 +66,12 @@ class Words(NamedTuple):
         return hash_windows(self.hashes, width)[ranges(self.offsets[:-1], counts)], offsets_of(counts)
 
 
-def blocks(texts: pa.Array, max_rows: int = BLOCK_ROWS) -> Iterator[slice]:
-    """Cut a column into runs of whole texts of about `BLOCK_BYTES`."""
+def blocks(texts: pa.Array, max_rows: int = BLOCK_ROWS, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut a column into runs of whole texts within both limits; a longer text is a run of its own."""
     offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
@@ -86,15 +86,13 @@ def _send_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 8 * BLOCK_BYTES)
 
 
-def per_block(
-    function: Callable[..., pa.Array], returns: str, text: Column, *others: Column, max_rows: int = BLOCK_ROWS
-) -> Column:
-    """The column that `function` computes from blocks of `text` and the same rows of other columns."""
+def per_block(function: Callable[..., pa.Array], returns: str, text: Column, *others: Column, **limits: int) -> Column:
+    """The column that `function` computes from `blocks` of `text` and the same rows of other columns."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for block in blocks(columns[0], max_rows):
+            for block in blocks(columns[0], **limits):
                 yield function(*(column[block] for column in columns))
         pa.default_memory_pool().release_unused()
 

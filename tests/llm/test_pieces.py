@@ -78,7 +78,8 @@ def test_odd_texts_survive_the_round_trip(spark, vocabulary, processor):
     docs = with_clashing(documents(spark, texts, [*range(10), None, None]), "segmentations")
     sampled = sample_segmentations(docs, vocabulary)
     rows = rows_of(sampled)
-    assert [len({tuple(each["ids"]) for each in row["segmentations"]}) for row in rows] == [1, 1, 2, 3, 2] + [3] * 7
+    different = [len({tuple(each["ids"]) for each in row["segmentations"]}) for row in rows]
+    assert different == [1, 1, 2, 3, 2, 3, 2, 3, 3, 3, 3, 3]
     for row in rows:
         for each in row["segmentations"]:
             assert each["round_trip"] and processor.decode(each["ids"]) == (row["text"] or "")
