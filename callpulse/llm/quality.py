@@ -19,6 +19,7 @@ from callpulse.llm.learning import Condition, grow_tree, labelled_texts, lasso_l
 Rule = tuple[Condition, ...]
 
 _SHORT_LINE_BYTES = 30
+_SEGMENT_WORDS = 200
 _RULE_DEPTH = 3
 _LEARNING_RATE = 0.5
 
@@ -46,6 +47,11 @@ def with_statistics(docs: DataFrame, into: str = "statistics") -> DataFrame:
 
     n_words, n_lines = F.size(words), F.size(lines)
     echoes = F.filter(words, lambda word, index: word == F.get(words, index - 1))
+    # Counted over the whole text, the share of distinct words would fall with its length.
+    segments = F.sequence(F.lit(1), F.greatest(n_words, F.lit(1)), F.lit(_SEGMENT_WORDS))
+    distinct = F.aggregate(
+        segments, F.lit(0), lambda total, start: total + F.size(F.array_distinct(F.slice(words, start, _SEGMENT_WORDS)))
+    )
     statistics = {
         "symbol_share": share(counted(r"\p{S}#%&*@_\\"), length),
         "capital_share": share(counted(r"\p{Lu}"), length),
@@ -53,7 +59,7 @@ def with_statistics(docs: DataFrame, into: str = "statistics") -> DataFrame:
         "punctuation_share": share(counted(r"\p{P}"), length),
         "non_prose_share": share(F.length(marks), length),
         "echoed_word_share": share(F.size(echoes), n_words),
-        "distinct_word_share": share(F.size(F.array_distinct(words)), n_words),
+        "distinct_word_share": share(distinct, n_words),
         "repeated_line_share": share(n_lines - F.size(F.array_distinct(lines)), n_lines),
         "closed_line_share": line_share(lambda line: line.endswith(".")),
         "trailing_off_line_share": line_share(lambda line: line.endswith("...") | line.endswith("…")),
