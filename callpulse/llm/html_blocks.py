@@ -160,6 +160,7 @@ def _furniture(elements: list[_Element], plain: np.ndarray) -> np.ndarray:
     """Which blocks are marked as page furniture.
 
     A form, or a name such as `with-sidebar`, doesn't count on an element that wraps the headline and most words.
+    Nor does `header` on running text, where it means a heading.
     """
     words_before = np.append(0, plain.cumsum())
     # For each block, where the first headline or main element ends that begins no earlier.
@@ -171,7 +172,8 @@ def _furniture(elements: list[_Element], plain: np.ndarray) -> np.ndarray:
     def is_furniture(element: _Element) -> bool:
         if element.tag in _FURNITURE_TAGS and element.tag != "form":
             return True
-        if element.tag == "body" or not (element.tag == "form" or element.names & _FURNITURE_NAMES):
+        names = element.names - {"header"} if element.tag in _TEXT_TAGS else element.names
+        if element.tag == "body" or not (element.tag == "form" or names & _FURNITURE_NAMES):
             return False
         has_most_words = 2 * (words_before[element.end] - words_before[element.first]) > words_before[-1]
         return not (has_most_words and title_ends[element.first] <= element.end)
@@ -179,14 +181,23 @@ def _furniture(elements: list[_Element], plain: np.ndarray) -> np.ndarray:
     return _covered(list(filter(is_furniture, elements)), len(plain))
 
 
-def _innermost(elements: list[_Element], plain: np.ndarray, share: float, holding: int | None = None) -> np.ndarray:
-    """The blocks of the innermost layout element with several blocks, over `share` of the words and that block."""
+def _largest_run(containers: list[_Element], plain: np.ndarray) -> int:
+    """The most words that one container holds outside the containers within it, which come first in the list."""
+    unclaimed, largest = plain.copy(), 0
+    for container in containers:
+        own = unclaimed[container.first : container.end]
+        largest, own[:] = max(largest, own.sum()), 0
+    return largest
+
+
+def _innermost(containers: list[_Element], plain: np.ndarray, least: float, holding: int | None = None) -> np.ndarray:
+    """The blocks of the innermost container with several blocks, more than `least` words and the block `holding`."""
     words_before = np.append(0, plain.cumsum())
-    for element in elements:
-        if element.tag not in _TEXT_TAGS and element.tag != "section" and element.end - element.first > 1:
-            large = words_before[element.end] - words_before[element.first] > share * words_before[-1]
-            if large and (holding is None or element.first <= holding < element.end):
-                return _covered([element], len(plain))
+    for container in containers:
+        first, end = container.first, container.end
+        if end - first > 1 and words_before[end] - words_before[first] > least:
+            if holding is None or first <= holding < end:
+                return _covered([container], len(plain))
     return np.ones(len(plain), bool)
 
 
@@ -207,14 +218,17 @@ def flatten(html: str) -> tuple[list[Block], np.ndarray]:
     )
     level = np.maximum(main, 2 * article)
     headlines = _covered([element for element in elements if element.tag == "h1"], count)
-    bulk = _innermost(elements, plain, 0.5)
+    containers = [element for element in elements if element.tag not in _TEXT_TAGS and element.tag != "section"]
+    bulk = under_headline = _innermost(containers, plain, plain.sum() / 2)
     titles = np.flatnonzero(headlines & (plain > 0))
+    if len(titles):
+        under_headline = _innermost(containers, plain, _largest_run(containers, plain) / 3, titles[0])
     features = {
         "in_furniture": furniture,
         "levels_outside_article": np.maximum(level[plain > 0].max(initial=0) - level, 0),
         "article_level": level,
         "is_headline": headlines,
-        "under_headline": _innermost(elements, plain, 0.2, titles[0]) if len(titles) else bulk,
+        "under_headline": under_headline,
         "in_bulk": bulk,
     }
     for name, values in (("words", words), ("link_density", density)):

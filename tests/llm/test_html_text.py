@@ -10,7 +10,7 @@ from tests.llm.corpus import documents, passed_through, rows_of, with_clashing
 
 FIRST = "The river rose by two metres overnight, and the lower town was cleared before dawn without any injuries."
 SECOND = "Engineers expect the water to fall by Friday, although the old bridge will stay closed for another month."
-BODY = f"<h1>Flood</h1><p>{FIRST}<h2>Outlook</h2><p>{SECOND}<p>More soon.</p>"
+BODY = f"<h1>Flood</h1><p>{FIRST}<h2 class='sub-header'>Outlook</h2><p>{SECOND}<p>More soon.</p>"
 ARTICLE = f"Flood\n{FIRST}\nOutlook\n{SECOND}\nMore soon."
 MENU = '<a href="/">Home</a> <a href="/news">News</a> <a href="/sport">Sport</a>'
 REMARK = "I have lived here for forty years and have never seen anything like it, so thanks to all who helped."
@@ -22,10 +22,10 @@ PAGES = {
         <div class="page with-sidebar"><div class="menu">{MENU}</div><div class="entry-content">{BODY}
         <div class="ad-slot">Buy boots</div></div><div class="sidebar">About the author of this blog</div></div>""",
     "bare": f"""<div>{MENU}</div><div>We use cookies on this site.</div><div>{BODY}</div>
-        <div><div><p>A reader<p>{REMARK}</div></div><div>All rights reserved.</div>""",
+        <div>{f'<div><p>A reader<p>{REMARK}</div>' * 30}</div><div>All rights reserved.</div>""",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>Buy boots<tr><td>All rights reserved.</table>",
     "one form": f'<form><div class="nav">{MENU}</div><div>{BODY}</div><div class="footer">Imprint</div></form>',
-    "sections": f"<article><div>{BODY.replace('<h2>', '</div><div><h2>')}</div></article><div>Imprint</div>",
+    "sections": f"<article><div>{BODY.replace('<h2', '</div><div><h2')}</div></article><div>Imprint</div>",
     "headline in a header": f"<article><header>{BODY.replace('</h1>', '</h1></header>')}<form>Subscribe</form>",
 }
 
