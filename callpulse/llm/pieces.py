@@ -163,9 +163,16 @@ def _sample(vocabulary: Vocabulary, count: int, alpha: float, texts: pa.Array, s
 
 
 def sample_segmentations(
-    docs: DataFrame, vocabulary: Vocabulary, *, samples: int = 3, alpha: float = 0.5, key: str = "doc_id", seed: int = 0
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    *,
+    samples: int = 3,
+    alpha: float = 0.5,
+    key: str = "doc_id",
+    seed: int = 0,
+    into: str = "segmentations",
 ) -> DataFrame:
-    """Add `segmentations`: that many distinct encodings of the whole `text`, or all of them if there are fewer.
+    """Add a list of `samples` distinct encodings of the whole `text`, or all of them if there are fewer.
 
     A segmentation's probability goes by the product of its pieces' probabilities to the power `alpha`. Each comes,
     in the order drawn, with its `ids`, its `log_prob`, its `log_inclusion` (the log chance of being in the sample,
@@ -178,7 +185,7 @@ def sample_segmentations(
     if samples < 1 or alpha < 0:
         raise ValueError("samples must be at least 1 and alpha at least 0")
     sample, seeds = partial(_sample, vocabulary, samples, alpha), F.xxhash64(F.lit(seed), key)
-    return docs.withColumn("segmentations", per_block(sample, _SAMPLES, whole_text(), seeds, max_bytes=_LATTICE_BYTES))
+    return docs.withColumn(into, per_block(sample, _SAMPLES, whole_text(), seeds, max_bytes=_LATTICE_BYTES))
 
 
 def decode_pieces(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", into: str = "text") -> DataFrame:
