@@ -19,6 +19,7 @@ from callpulse.operators.series import measure_point, to_series, volume_point
 from callpulse.operators.statistics import GROUP_AND_TOPIC
 from callpulse.request import BY_GROUP, BY_TOPIC, DEFAULT_THRESHOLD, GROUPINGS, MEASURE_TAGS
 from callpulse.schema import MEAN, MEASURES, PERIOD, UTTERANCE_COLUMNS, require_columns
+from callpulse.sources.workspace import materialize
 
 _SETTINGS = ("start_key", "end_key", "threshold", "measure", "grouping_by")
 
@@ -67,9 +68,12 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 
 
 def _answerable(requests: DataFrame) -> DataFrame:
-    """The `_checked` requests without a problem, with the digest of their `content`."""
+    """The `_checked` requests without a problem, with the digest of their `content`.
+
+    They are stored, so that the several uses of them neither repeat the checks nor see different requests.
+    """
     content = text_digest(F.to_json(F.struct("ticker_groups", "wanted_topics", *_SETTINGS)))
-    return _checked(requests).where(F.col("problem").isNull()).withColumn("content", content)
+    return materialize(_checked(requests).withColumn("content", content)).where(F.col("problem").isNull())
 
 
 def _for_each_owner(answers: DataFrame, answerable: DataFrame) -> DataFrame:
