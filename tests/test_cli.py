@@ -73,7 +73,7 @@ def test_export_writes_csv(asking, tmp_path):
 
 def test_run_passes_settings_to_a_named_query(spark, awkward_dir, tmp_path):
     saved = str(tmp_path / "out")
-    main(["run", "keyword_trend", "--data", awkward_dir, "--set", "keywords", "CAFÉ thank caf (", "--save", saved])
+    main(["run", "keyword_trend", "--data", awkward_dir, "--set", "keywords", "CAFÉ thank caf", "--save", saved])
     assert tuples(spark.read.parquet(saved).select("keyword").distinct()) == [("café",), ("thank",)]
 
 
@@ -97,4 +97,5 @@ def test_mistakes_end_with_a_message_before_anything_is_written(asking, awkward_
     assert "absent.json" in complaint(capsys, "publish", *asking(), "--request", "absent.json", *output)
     assert "unknown query" in complaint(capsys, "run", "tickers", "--data", awkward_dir)
     assert "has no setting 'x'" in complaint(capsys, "run", "ticker_list", "--data", awkward_dir, "--set", "x", "1")
+    assert "letters only" in complaint(capsys, "run", "keyword_trend", "--data", awkward_dir, "--set", "keywords", "(")
     assert not (tmp_path / "out").exists()

@@ -97,7 +97,9 @@ def test_a_panel_reads_its_stored_cells_once_for_the_axes_and_once_for_the_serie
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
-    rows = spark.range(10**12)
-    assert "BroadcastHashJoin" in plan_of(join_lookup(rows, spark.range(1000), ["id"]))
-    assert "Broadcast" not in plan_of(join_lookup(rows, spark.range(10**9), ["id"]))
-    assert "Broadcast" not in plan_of(join_lookup(rows, spark.range(1000), ["id"], lookup_bytes=10**10))
+    def joined(lookup_rows: int, **settings) -> str:
+        return plan_of(join_lookup(spark.range(10**12), spark.range(lookup_rows), ["id"], skewed=False, **settings))
+
+    assert "BroadcastHashJoin" in joined(1000)
+    assert "Broadcast" not in joined(10**9)
+    assert "Broadcast" not in joined(1000, lookup_bytes=10**10)
