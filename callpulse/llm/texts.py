@@ -98,7 +98,8 @@ def per_block(function: Callable[..., pa.Array], returns: str, text: Column, *ot
 
     _send_small_batches(SparkSession.active())
     arguments = (column.alias(f"_{number}") for number, column in enumerate((text, *others)))
-    return F.arrow_udf(apply, returns)(F.struct(*arguments))
+    # Spark would run a deterministic function once more for every filter on its result, even an inferred one.
+    return F.arrow_udf(apply, returns).asNondeterministic()(F.struct(*arguments))
 
 
 def map_blocks(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:

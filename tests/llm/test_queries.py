@@ -9,6 +9,7 @@ from callpulse.llm import queries
 from callpulse.llm.__main__ import main
 from callpulse.sources.tables import read_table
 from tests.compare import tuples
+from tests.test_plans import plan_of
 
 
 @pytest.mark.parametrize(
@@ -46,6 +47,11 @@ def test_every_quoted_item_is_a_leak_without_edits(spark, data_dir):
     assert tuples(queries.benchmark_leaks(spark, data_dir).where("edits = 0"), "doc_id", "item_id") == expected
 
 
+def test_exploding_and_filtering_the_samples_does_not_draw_them_again(spark, tiny_dir):
+    plan = plan_of(queries.sampled_segmentations(spark, tiny_dir).where("round_trip"))
+    assert plan.count(") ArrowEvalPython") == 1
+
+
 def test_the_command_line_saves_segmentations_that_decode_to_their_documents(spark, tiny_dir, tmp_path):
     main(["sampled_segmentations", "--data", tiny_dir, "--save", str(tmp_path / "saved")])
     found = spark.read.parquet(str(tmp_path / "saved")).drop("ids").toPandas()
