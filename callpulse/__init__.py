@@ -1,7 +1,7 @@
 """Quarterly stress trends in scored, topic-tagged company calls, computed on Spark."""
 
 from callpulse.operators.groups import distinct_tickers
-from callpulse.plans.reports.single import detail_and_trend, detail_report, series_slice, trend_report
+from callpulse.plans.reports.single import detail_and_trend, detail_report, series_slice, trend_report, whole_report
 from callpulse.request import ReportRequest
 from callpulse.schema import SchemaError
 from callpulse.sources.tables import scan_utterances
@@ -19,4 +19,5 @@ __all__ = [
     "scratch_scope",
     "series_slice",
     "trend_report",
+    "whole_report",
 ]

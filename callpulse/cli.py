@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callpulse.catalog import find_query, named_queries, query_settings
 from callpulse.operators.groups import distinct_tickers
 from callpulse.plans.maintenance.publish import export_detail, publish_reports
-from callpulse.plans.reports.single import detail_report, trend_report
+from callpulse.plans.reports.single import detail_report, trend_report, whole_report
 from callpulse.plans.standard import standard_request
 from callpulse.request import ReportRequest
 from callpulse.schema import UTTERANCE_COLUMNS
@@ -70,6 +70,10 @@ def _trend(args: argparse.Namespace) -> None:
     _deliver(trend_report(*_inputs(build_session(), args)), args)
 
 
+def _submit(args: argparse.Namespace) -> None:
+    _deliver(whole_report(*_inputs(build_session(), args)), args)
+
+
 def _publish(args: argparse.Namespace) -> None:
     print(json.dumps(publish_reports(*_inputs(build_session(), args), args.output), indent=2))
 
@@ -107,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     detail = command("detail", _detail, "the passages that a request selects", reads, returns)
     detail.add_argument("--for-display", action="store_true", help="give year and sequence as plain text")
     command("trend", _trend, "the quarterly series of a request", reads, returns)
+    command("submit", _submit, "the passages and the series of a request, from one pass", reads, returns)
     command("publish", _publish, "write the detail table and all three trend reports", reads, writes)
     command("export", _export, "write the detail table as CSV", reads, writes)
     command("list", _list, "list the named queries")

@@ -138,6 +138,16 @@ def group_topic_trend_report(spark: SparkSession, data_dir: str, measure: str =
     return _trend_report(spark, data_dir, BY_TOPIC_AND_GROUP, measure)
 
 
+def report_submit(spark: SparkSession, data_dir: str, measure: str = MEAN, grouping: str = BY_TOPIC) -> DataFrame:
+    """The whole answer to the standard request: its detail table, ready for display, and the chosen trend.
+
+    Both come from one reading of the labeled table, so the chart always agrees with the passages shown beside it.
+    `report_part` tells them apart.
+    """
+    request = standard_request(spark, data_dir, grouping=grouping, measure=measure)
+    return single.whole_report(read_utterances(spark, data_dir), request)
+
+
 def series_slice(
     spark: SparkSession,
     data_dir: str,

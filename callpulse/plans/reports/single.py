@@ -16,13 +16,17 @@ from callpulse.sources.workspace import materialize
 _SAMPLE_TICKETS = 1_000_000
 
 
+def _for_reading(detail: DataFrame, for_display: bool) -> DataFrame:
+    ordered = sort_detail(detail)
+    return format_whole_numbers(ordered) if for_display else ordered
+
+
 def detail_report(utterances: DataFrame, request: ReportRequest, for_display: bool = False) -> DataFrame:
     """The passages that the request selects, without repeats, with topic and group, in reading order.
 
     `for_display` turns `year` and `sequence` into text without decimals or separators.
     """
-    detail = sort_detail(detail_rows(utterances, request))
-    return format_whole_numbers(detail) if for_display else detail
+    return _for_reading(detail_rows(utterances, request), for_display)
 
 
 def call_sample_preview(utterances: DataFrame, request: ReportRequest, share: float = 0.1, seed: int = 0) -> DataFrame:
@@ -79,10 +83,23 @@ def trend_report(utterances: DataFrame, request: ReportRequest) -> DataFrame:
     return _TRENDS[request.grouping](detail_facts(utterances, request), request.measure)
 
 
-def detail_and_trend(utterances: DataFrame, request: ReportRequest) -> tuple[DataFrame, DataFrame]:
+def detail_and_trend(
+    utterances: DataFrame, request: ReportRequest, for_display: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """`detail_report` and `trend_report` from one pass over the labeled table, made when this function is called."""
     detail = materialize(detail_rows(utterances, request))
-    return sort_detail(detail), _TRENDS[request.grouping](detail, request.measure)
+    return _for_reading(detail, for_display), _TRENDS[request.grouping](detail, request.measure)
+
+
+def whole_report(utterances: DataFrame, request: ReportRequest) -> DataFrame:
+    """`detail_and_trend` for display in one table: the rows whose `report_part` is `detail`, then those of `trend`.
+
+    Each part keeps its order, and is null in the columns that only the other has.
+    """
+    detail, trend = detail_and_trend(utterances, request, for_display=True)
+    return detail.select(F.lit("detail").alias("report_part"), "*").unionByName(
+        trend.withColumn("report_part", F.lit("trend")), allowMissingColumns=True
+    )
 
 
 def series_slice(

@@ -53,6 +53,13 @@ def test_trend_shows_the_series_of_a_request(asking, capsys):
     assert capsys.readouterr().out.count("Mine - count") >= 4
 
 
+def test_submit_saves_the_passages_and_the_series(spark, asking, tmp_path):
+    saved = str(tmp_path / "report")
+    main(["submit", *asking(grouping="Groups", measure="count"), "--save", saved])
+    parts = spark.read.parquet(saved).select("report_part", "series").distinct()
+    assert tuples(parts) == [("detail", None), ("trend", "Mine - count")]
+
+
 def test_detail_of_the_standard_request_can_be_saved(spark, awkward_dir, tmp_path):
     saved = str(tmp_path / "detail")
     main(["detail", "--source", table_path(awkward_dir, "utterances"), "--standard", awkward_dir, "--save", saved])
