@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callpulse.plans.companies import classification, coverage, history, lineage, profiles, ranking
-from callpulse.plans.standard import standard_facts
+from callpulse.plans.companies import classification, coverage, history, lineage, point_in_time, profiles, ranking
+from callpulse.plans.standard import standard_facts, standard_request
 from callpulse.sources.tables import read_table, read_utterances
 
 
@@ -57,6 +57,14 @@ def company_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.company_trend_forecast(read_utterances(spark, data_dir))
 
 
+def point_in_time_stress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's stress over the trailing year, as it was known at the start of every month.
+
+    Join a backtest on `ticker` and `as_of`: rows that were loaded on or after that day have no part in the figure.
+    """
+    return point_in_time.point_in_time_stress(read_utterances(spark, data_dir), standard_request(spark, data_dir))
+
+
 def ticker_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present ticker of every renamed or acquired company.
 
