@@ -104,20 +104,22 @@ def fill_quarter_gaps(stats: DataFrame, spine: DataFrame, dims: Sequence[str], p
 
 
 def dense_panel(
-    detail: DataFrame, dims: Sequence[str], per: Sequence[str] = (), axes_bytes: int | None = None
+    detail: DataFrame, dims: Sequence[str], per: Sequence[str] = (), axes_bytes: int | None = None, **further: Column
 ) -> DataFrame:
     """The three measures for every cell of `dims` and quarter, over the whole years that `detail` touches.
 
     A row needs all three calendar columns and belongs to the quarter that its key names. The detail is read once,
     when this function is called. The stored cells are then read once for all axes and once for the series.
     With `per`, `axes_bytes` bounds the size of all panels' keys and further dimensions, for the broadcast check.
+    Any `further` aggregates become columns after the measures, and are null in the gaps like them.
     """
     year = F.col("calendar_year").cast("int")
     years = F.min(year).alias("first_year"), F.max(year).alias("last_year")
-    cells = materialize(detail.dropna(subset=list(CALENDAR)).groupBy(*per, *dims, PERIOD).agg(*measures(), *years))
+    values, aggregates = [*MEASURES, *further], [*measures(), *(value.alias(name) for name, value in further.items())]
+    cells = materialize(detail.dropna(subset=list(CALENDAR)).groupBy(*per, *dims, PERIOD).agg(*aggregates, *years))
     bounds = F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")
     axes = cells.groupBy(*per).agg(*bounds, *_value_lists(dims))
     # Adaptive execution would merge these tasks by their input, which is far smaller than the dense output.
-    series = cells.repartition(shuffle_partitions(cells), *per, dims[0]).groupBy(*per, *dims).agg(_cell_list(MEASURES))
+    series = cells.repartition(shuffle_partitions(cells), *per, dims[0]).groupBy(*per, *dims).agg(_cell_list(values))
     firsts = _with_axes(_by_first_dimension(series, dims, per), axes, per, axes_bytes)
-    return _filled(firsts.withColumn("_quarters", quarters_of_years("first_year", "last_year")), dims, per, MEASURES)
+    return _filled(firsts.withColumn("_quarters", quarters_of_years("first_year", "last_year")), dims, per, values)

@@ -15,6 +15,19 @@ from callpulse.sources.workspace import materialize, scratch_scope
 _ORIGIN = ("line_id", "file_name", "received_at")
 
 
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted lines as labeled rows, and the others with `payload` and `status`. Both keep their origin.
+
+    The lines are decoded once, when this function is called.
+    """
+    is_accepted = F.col("status") == ACCEPTED
+    decoded = materialize(decode_lines(lines).withColumn("payload", F.when(~is_accepted, F.col("payload"))))
+    return (
+        decoded.where(is_accepted).select(*UTTERANCE_COLUMNS, *_ORIGIN),
+        decoded.where(~is_accepted).select(*_ORIGIN, "payload", "status"),
+    )
+
+
 class FeedStore:
     """Two tables below a folder: the `accepted` lines as labeled rows, and the `quarantine` with the rest."""
 
@@ -28,12 +41,10 @@ class FeedStore:
         A line goes to exactly one table, so a load that stopped between the two completes when repeated.
         """
         require_columns(lines, (*_ORIGIN, "payload"), "the feed")
-        is_accepted = F.col("status") == ACCEPTED
-        decoded = decode_lines(self._new_lines(lines)).withColumn("payload", F.when(~is_accepted, F.col("payload")))
         with scratch_scope():
-            decoded = materialize(decoded)
-            _add_rows(self.accepted, decoded.where(is_accepted).select(*UTTERANCE_COLUMNS, *_ORIGIN))
-            _add_rows(self.quarantine, decoded.where(~is_accepted).select(*_ORIGIN, "payload", "status"))
+            accepted, refused = split_lines(self._new_lines(lines))
+            _add_rows(self.accepted, accepted)
+            _add_rows(self.quarantine, refused)
 
     def _new_lines(self, lines: DataFrame) -> DataFrame:
         lines = lines.select(*_ORIGIN, "payload")

@@ -1,5 +1,6 @@
 """Publishing a request's detail table and its three trend reports together, and exporting the detail as CSV."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,10 +24,11 @@ TRENDS = {
 }
 
 
-def _write_with_checksum(df: DataFrame, path: str) -> str:
-    """Write `df` and return a checksum of its rows that doesn't depend on their order."""
+def write_with_checksum(df: DataFrame, path: str, ignoring: Collection[str] = ()) -> str:
+    """Write `df` and return a checksum of its rows in any order, if need be `ignoring` some columns."""
+    columns = [name for name in df.columns if name not in ignoring]
     # The hash passes over nulls, so it is also told where they are.
-    row_hash = F.xxhash64(*df.columns, *(F.isnull(name) for name in df.columns))
+    row_hash = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
     totals = F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(20,0)")).alias("hash")
     seen = Observation()
     df.observe(seen, *totals).write.parquet(path)
@@ -50,7 +52,7 @@ def publish_reports(utterances: DataFrame, request: ReportRequest, output: str)
     publication = VersionedTable(spark, output)
     draft = publication.draft()
     try:
-        content = f"{request.measure}:{_write_with_checksum(detail, draft.path(DETAIL))}"
+        content = f"{request.measure}:{write_with_checksum(detail, draft.path(DETAIL))}"
         is_new = content != publication.version().mark
         if is_new:
             _write_trends(spark.read.schema(detail.schema).parquet(draft.path(DETAIL)), request.measure, draft)

@@ -9,7 +9,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from callpulse.plans.companies.classification import latest_sectors
-from callpulse.plans.maintenance import backfill, impact, load, publish, refresh
+from callpulse.plans.maintenance import backfill, impact, load, nightly, publish, refresh
 from callpulse.plans.maintenance.ingest import FeedStore
 from callpulse.plans.maintenance.revisions import RevisedTable, with_tag_counts
 from callpulse.plans.standard import standard_facts, standard_request
@@ -73,6 +73,18 @@ def utterance_upsert(spark: SparkSession, data_dir: str, output: str | None = No
     return with_tag_counts(table.merged.read())
 
 
+def feed_to_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Bring the delivered lines and the revisions into a copy of the labeled table, and publish its dense panel.
+
+    This is the nightly run. Readers get the table and the panel of one run, and `new_call_count` shows them which
+    cells rest on calls that the table didn't have before.
+    """
+    output = output or new_folder(spark, "nightly")
+    utterances, request = read_utterances(spark, data_dir), standard_request(spark, data_dir)
+    lines, revisions = (read_table(spark, data_dir, name) for name in ("feed_lines", "utterance_revisions"))
+    return nightly.run_nightly(utterances, lines, revisions, request, output)[nightly.PANEL]
+
+
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the standard report that the pending revisions would change.
 

@@ -18,6 +18,11 @@ def is_usable() -> Column:
     return F.coalesce(addressed & F.col("change_kind").isin(UPSERT, DELETE), F.lit(False))
 
 
+def unusable_revisions(revisions: DataFrame) -> DataFrame:
+    """The revisions that a merge passes over, each once, for a quarantine."""
+    return revisions.where(~is_usable()).distinct()
+
+
 def revised_positions(revisions: DataFrame) -> DataFrame:
     """The distinct positions of the usable revisions."""
     require_columns(revisions, REVISIONS.names, "the table of revisions")
@@ -66,5 +71,5 @@ class RevisedTable:
     def merge(self, utterances: DataFrame, revisions: DataFrame) -> None:
         """Store `apply_revisions`. The inputs stay untouched, and `utterances` may be the stored table itself."""
         merged = apply_revisions(utterances, revisions)
-        self.quarantine.replace(revisions.where(~is_usable()).distinct())
+        self.quarantine.replace(unusable_revisions(revisions))
         self.merged.replace(merged)
