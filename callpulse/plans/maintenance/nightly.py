@@ -64,7 +64,7 @@ def run_nightly(
 
     All four `OUTPUTS` appear below `output` in one step, and are returned as `read_nightly` gives them. The inputs
     stay untouched, so a run that was stopped is simply started again. If the outputs equal those that are
-    published, nothing changes.
+    published, nothing changes. To go on from an earlier run's table, give only the lines that came since.
     """
     require_columns(utterances, UTTERANCE_COLUMNS)
     require_columns(lines, FEED_LINES.names, "the feed")
