@@ -1,6 +1,6 @@
 """Chaining the seeds that two texts share, and aligning a chain to find the passages along it."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import takewhile
 from operator import eq
 from typing import NamedTuple
@@ -94,27 +94,42 @@ def _confirmed(anchor: Anchor, target: list[int], source: list[int]) -> Anchor:
     return Anchor(here, there, sum(takewhile(bool, equal)))
 
 
-def _extended(start: tuple, end: tuple, edits: int, target: list[int], source: list[int]) -> Passage:
-    before = extend(target[: start[0]][::-1], source[: start[1]][::-1])
-    after = extend(target[end[0] :], source[end[1] :])
-    return Passage(start[0] - before.one, end[0] + after.one, before.edits + edits + after.edits)
-
-
-def align_chain(chain: Sequence[Anchor], target: list[int], source: list[int]) -> Iterator[Passage]:
-    """Align the gaps between a chain's anchors, cut it at gaps that differ too much, and extend each part's ends."""
-    start, end, edits = None, (0, 0), 0
+def _parts(chain: Sequence[Anchor], target: list[int], source: list[int]) -> Iterator[list[tuple[Anchor, int]]]:
+    """The chain, cut at gaps that differ too much. Each anchor comes with the edits before it in its part."""
+    part, end, edits = [], (0, 0), 0
     for anchor in chain:
         anchor = _confirmed(anchor, target, source)
         overlap = max(end[0] - anchor.target, end[1] - anchor.source, 0)
         if anchor.words <= overlap:
             continue
-        begin = anchor.target + overlap, anchor.source + overlap
-        gap = edit_distance(target[end[0] : begin[0]], source[end[1] : begin[1]]) if start else 0
+        anchor = Anchor(anchor.target + overlap, anchor.source + overlap, anchor.words - overlap)
+        gap = edit_distance(target[end[0] : anchor.target], source[end[1] : anchor.source]) if part else 0
+        edits += gap
         if gap > _MOST_EDITS_IN_A_GAP:
-            yield _extended(start, end, edits, target, source)
-            start, edits = begin, 0
-        else:
-            start, edits = start or begin, edits + gap
+            yield part
+            part, edits = [], 0
+        part.append((anchor, edits))
         end = anchor.target + anchor.words, anchor.source + anchor.words
-    if start:
-        yield _extended(start, end, edits, target, source)
+    if part:
+        yield part
+
+
+def align_chain(
+    chain: Sequence[Anchor], target: list[int], source: list[int], admits: Callable[[int, int], bool]
+) -> Iterator[Passage]:
+    """Align the gaps between a chain's anchors, cut it at gaps that differ too much, and extend each part's ends.
+
+    `admits` judges a number of words and their edits. Of a part that it refuses, the longest pieces that it admits
+    are given, so that heavy edits beside a passage do not hide it.
+    """
+    for part in _parts(chain, target, source):
+        (first, _), (last, total) = part[0], part[-1]
+        before = extend(target[: first.target][::-1], source[: first.source][::-1])
+        after = extend(target[last.target + last.words :], source[last.source + last.words :])
+        starts = [(first.target - before.one, -before.edits), *((anchor.target, edits) for anchor, edits in part)]
+        ends = [(anchor.target + anchor.words, edits) for anchor, edits in part]
+        ends.append((ends[-1][0] + after.one, total + after.edits))
+        for start, spent in starts:
+            if fitting := [at for at, (end, edits) in enumerate(ends) if admits(end - start, edits - spent)]:
+                (end, edits), *ends = ends[fitting[-1] :]
+                yield Passage(start, end, edits - spent)

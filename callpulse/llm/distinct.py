@@ -4,9 +4,10 @@ Texts are told apart by their SHA-256, never by `doc_id`. So any number of copie
 repeated ids do no harm.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callpulse.functions.text import text_digest
@@ -17,18 +18,29 @@ from callpulse.sources.workspace import materialize, materialize_only
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write `df` to the shared folder, and let Spark drop the shuffle files behind it at once.
 
     Otherwise they would pile up from step to step until the application happens to collect its garbage.
     """
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _dropping_shuffles(df.sparkSession):
         return materialize(df)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def store_only(build: Callable[..., DataFrame], df: DataFrame, *arguments: object) -> DataFrame:
+    """`store` the result of `build(df, *arguments)`, and discard the tables that it stored on the way."""
+    with _dropping_shuffles(df.sparkSession):
+        return materialize_only(build, df, *arguments)
 
 
 def _digest() -> Column:

@@ -1,30 +1,36 @@
 """Removing the passages that a document repeats, exactly or nearly, from an earlier one.
 
-Seeds are the word k-mers that have the lowest hash in some window. Each is joined with its first occurrence in the
-corpus only, so the matches grow with the corpus, not with the square of a passage's copies. The matches of two
-texts are chained in order, and each chain is aligned against the words themselves.
+Seeds are all word k-mers, so short that the edits allowed cannot spoil all of a passage's. Each is joined with its
+first occurrence in the corpus, so the matches grow with the corpus, not with the square of a passage's copies. The
+matches of two texts are chained in order, and each chain is aligned against the words themselves.
 """
 
+import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callpulse.llm.arrays import changes, offsets_of, owners_of, runs, sliding_minimum
+from callpulse.llm.arrays import changes, offsets_of, owners_of, runs
 from callpulse.llm.chaining import Anchor, align_chain, best_chains
 from callpulse.llm.columns import spare_name, with_fields
-from callpulse.llm.distinct import store, with_findings
+from callpulse.llm.distinct import store, store_only, with_findings
 from callpulse.llm.texts import Texts, Words, list_array, list_parts, map_blocks, per_block, struct_array
-from callpulse.operators.joins import join_lookup
+from callpulse.operators.joins import join_lookup, shuffle_partitions
 
 # An alignment may go on for this many words beyond the ends of its chain.
 _MARGIN = 100
 _WHOLE_TEXT = 2**31 - 1
-_SEEDS = "seed long, text_id long, position int, first_position int"
-_CHAINS = "array<array<struct<target: int, source: int, words: int>>>"
+# The seeds are shuffled in this many parts, one after the other, as they take more room than the text.
+_PASSES = 2
+# One bucket, which a task holds in memory, has the seeds or matches of about this much text.
+_BUCKET_BYTES = 4 << 20
+_SEEDS = "bucket int, seeds binary, text_ids binary, positions binary"
+_MATCHES = "text_id long, source_id long, target int, source int, words int"
+_CHAINS = "text_id long, source_id long, chain array<struct<target: int, source: int, words: int>>"
 _SPANS = "array<struct<start: int, end: int, edits: int>>"
 _CUT = "struct<text: string, n_removed: long, found: array<struct<entry: int, start: int, end: int, words: int>>>"
 
@@ -33,7 +39,7 @@ _CUT = "struct<text: string, n_removed: long, found: array<struct<entry: int, st
 class PassageSearch:
     """A passage has at least `min_words` words, of which at most `max_edit_share` are edited.
 
-    Seeds have `seed_words` words, and any unedited run of `2 * seed_words - 1` words holds one.
+    Seeds have at most `seed_words` words, and fewer if the edits allowed could spoil all seeds of that length.
     """
 
     min_words: int = 50
@@ -44,91 +50,139 @@ class PassageSearch:
         if not (1 <= self.seed_words <= self.min_words / 4 and 0 <= self.max_edit_share < 1):
             raise ValueError("needs 1 <= seed_words <= min_words / 4 and 0 <= max_edit_share < 1")
 
+    def _intact(self, width: int) -> int:
+        """The runs of `width` words that every passage leaves unedited, as one edit spoils at most `width`."""
+        return math.ceil(self.min_words * (1 - width * self.max_edit_share) - width + 1 - 1e-9)
+
     @property
-    def min_span(self) -> int:
-        """The words that a chain must span to be aligned. The seeds of an unedited passage always do."""
-        return 2 * self.seed_words + 2
+    def seed_width(self) -> int:
+        """The words of the longest seeds of which every passage keeps one."""
+        return max((width for width in range(1, self.seed_words + 1) if self._intact(width) > 0), default=1)
 
+    @property
+    def min_seeds(self) -> int:
+        """The seeds that every passage shares with its source."""
+        return self._intact(self.seed_width)
 
-def _minimizers(hashes: np.ndarray, owners: np.ndarray, width: int) -> np.ndarray:
-    """The places whose hash is the lowest of some `width` consecutive ones of one text.
+    def admits(self, words: int, edits: int) -> bool:
+        """Whether so many words with so many edits are a passage."""
+        return words >= self.min_words and edits <= self.max_edit_share * words
 
-    No window's minimum exceeds a hash in it, so these are the hashes that equal the highest minimum around them.
-    """
-    lowest = sliding_minimum(hashes, width)
-    within_a_text = owners[width - 1 :] == owners[: len(lowest)]
-    highest_lowest = ~sliding_minimum(~np.pad(lowest * within_a_text, width - 1), width)
-    return np.flatnonzero(hashes == highest_lowest[: len(hashes)])
 
-
-def _seeds(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each text's seeds with their positions, and the first position of the same seed in that text."""
+def _seeds(width: int, part: int, buckets: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One part of a block's seeds with their texts and positions, packed into a row for each bucket."""
     hashes, offsets = Words.of(Texts.of(batch["text"])).grams(width)
-    owners = owners_of(offsets)
-    chosen = _minimizers(hashes, owners, width)
-    chosen = chosen[np.argsort(hashes[chosen], kind="stable")]
-    seeds, owners = hashes[chosen], owners[chosen]
-    positions = (chosen - offsets[owners]).astype(np.int32)
-    firsts, counts = runs(changes(seeds, owners))
+    chosen = np.flatnonzero(hashes % _PASSES == part)
+    dealt = (hashes[chosen] // _PASSES % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(dealt, kind="stable")
+    chosen, dealt = chosen[order], dealt[order]
+    owners, firsts = owners_of(offsets)[chosen], np.flatnonzero(changes(dealt))
+
+    def packed(values: np.ndarray) -> pa.Array:
+        bounds = (np.append(firsts, len(values)) * values.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+
     return pa.record_batch(
         {
-            "seed": seeds.view(np.int64),
-            "text_id": batch["text_id"].take(owners),
-            "position": positions,
-            "first_position": np.repeat(positions[firsts], counts),
+            "bucket": dealt[firsts].astype(np.int32),
+            "seeds": packed(hashes[chosen]),
+            "text_ids": packed(batch["text_id"].to_numpy()[owners]),
+            "positions": packed((chosen - offsets[owners]).astype(np.int32)),
         }
     )
 
 
-def _shared_seeds(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """`(text_id, source_id, matches)`: the seeds of a text that occur first in an earlier one, if they span enough."""
-    seeds = map_blocks(texts.select("text_id", "text"), partial(_seeds, search.seed_words), _SEEDS)
-    origins = seeds.groupBy("seed").agg(
-        F.min("text_id").alias("source_id"),
-        F.min_by("first_position", "text_id").alias("source"),
-        F.count("*").alias("count"),
-    )
-    return (
-        join_lookup(seeds, store(origins.where("count > 1")), ["seed"], counted_in="count")
-        .where("source_id < text_id")
-        .groupBy("text_id", "source_id")
-        .agg(F.collect_list(F.struct("position", "source")).alias("matches"))
-        .where(F.array_max("matches.position") - F.array_min("matches.position") >= search.min_span - search.seed_words)
+def _first_occurrences(width: int, bucket: pa.Table) -> pa.Table:
+    """A match with its first occurrence for each seed of a bucket that an earlier text has too."""
+    seeds, ids, positions = (
+        Texts.of(bucket[name].combine_chunks()).data.view(kind)
+        for name, kind in (("seeds", np.uint64), ("text_ids", np.int64), ("positions", np.int32))
     )
+    order = np.argsort(seeds)
+    counts = runs(changes(seeds[order]))[1]
+    order, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
+    ids, positions, firsts = ids[order], positions[order], offsets_of(counts)[:-1]
+    source_ids = np.repeat(np.minimum.reduceat(ids, firsts), counts)
+    later = ids > source_ids
+    sources = np.repeat(np.minimum.reduceat(np.where(later, _WHOLE_TEXT, positions), firsts), counts)
+    columns = {"text_id": ids, "source_id": source_ids, "target": positions, "source": sources}
+    return pa.table({**columns, "words": np.full(len(ids), width, np.int32)}).filter(later)
+
 
+def _matches(texts: DataFrame, width: int, part: int, buckets: int) -> DataFrame:
+    """Store one part of the runs of `width` words that occur first in an earlier text."""
 
-def _with_periods(owners: np.ndarray, targets: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, ...]:
+    def elect(bucket: pa.Table) -> pa.Table:
+        return _first_occurrences(width, bucket)
+
+    seeds = map_blocks(texts.select("text_id", "text"), partial(_seeds, width, part, buckets), _SEEDS)
+    return store(seeds.groupBy("bucket").applyInArrow(elect, _MATCHES))
+
+
+def _with_periods(owners: np.ndarray, targets: np.ndarray, sources: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
     """Add the guess that a seed which recurs in the target recurs at the same distance in the source.
 
     Only a seed's first place in the source is known, which in periodic text would leave nothing to chain.
     """
-    order = np.lexsort((targets, sources, owners))
-    firsts, counts = runs(changes(owners[order], sources[order]))
+    order = np.lexsort((targets, words, owners << 32 | sources))
+    firsts, counts = runs(changes(owners[order], sources[order], words[order]))
     distances = targets[order] - np.repeat(targets[order[firsts]], counts)
     again = order[distances > 0]
-    guesses = sources[again] + distances[distances > 0]
-    return np.append(owners, owners[again]), np.append(targets, targets[again]), np.append(sources, guesses)
-
-
-def _chain(search: PassageSearch, matches: pa.Array) -> pa.Array:
-    """The long chains of each list of matches. Seeds that touch on one diagonal first merge into an anchor."""
-    values, offsets = list_parts(matches)
-    owners, targets, sources = _with_periods(owners_of(offsets), *(field.to_numpy() for field in values.flatten()))
-    order = np.lexsort((targets, targets - sources, owners))
-    owners, targets, sources = owners[order], targets[order], sources[order]
-    firsts, counts = runs(changes(owners, targets - sources) | (np.diff(targets, prepend=0) > search.seed_words))
-    words = targets[firsts + counts - 1] - targets[firsts] + search.seed_words
-    anchors = list(map(Anchor, targets[firsts].tolist(), sources[firsts].tolist(), words.tolist()))
-    bounds = np.searchsorted(owners[firsts], np.arange(len(offsets))).tolist()
+    guesses = owners[again], targets[again], sources[again] + distances[distances > 0], words[again]
+    return [np.append(*both) for both in zip((owners, targets, sources, words), guesses)]
+
+
+def _joined(begins: np.ndarray, starts: np.ndarray, ends: np.ndarray, gap: int) -> tuple[np.ndarray, ...]:
+    """The first index, size and end of each run of spans at most `gap` apart, in groups that are sorted by start."""
+    bases = np.cumsum(begins) << 32
+    reach = np.maximum.accumulate(bases + ends) - bases
+    firsts, counts = runs(begins | (starts > np.roll(reach, 1) + gap))
+    return firsts, counts, reach[firsts + counts - 1]
+
+
+def _anchors(matches: pa.Table) -> list[np.ndarray]:
+    """The columns of the matches after those that touch on one diagonal have merged; by text, source and position."""
+    ids, source_ids, *places = (matches[name].to_numpy() for name in ("text_id", "source_id", *Anchor._fields))
+    order = np.lexsort((source_ids, ids))
+    begins = changes(ids[order], source_ids[order])
+    ids, source_ids = ids[order[begins]], source_ids[order[begins]]
+    owners, targets, sources, words = _with_periods(np.cumsum(begins) - 1, *(column[order] for column in places))
+    order = np.lexsort((targets, (owners << 33) + (targets - sources)))
+    owners, targets, sources, words = (column[order] for column in (owners, targets, sources, words))
+    firsts, _, ends = _joined(changes(owners, targets - sources), targets, targets + words, 0)
+    words[firsts] = ends - targets[firsts]
+    firsts = firsts[np.lexsort((targets[firsts], owners[firsts]))]
+    return [ids[owners[firsts]], source_ids[owners[firsts]], targets[firsts], sources[firsts], words[firsts]]
+
+
+def _chain(search: PassageSearch, matches: pa.Table) -> pa.Table:
+    """The chains of some texts, wherever one source has as many seeds close together as a passage would give it."""
+    ids, source_ids, targets, sources, words = _anchors(matches)
+    anchors = list(map(Anchor, targets.tolist(), sources.tolist(), words.tolist()))
+    firsts, counts, _ = _joined(changes(ids, source_ids), targets, targets + words, 2 * search.min_words)
+    enough = np.add.reduceat(words - search.seed_width + 1, firsts) >= search.min_seeds
     found = [
-        [
-            chain
-            for chain in best_chains(anchors[first:end], search.seed_words - 1)
-            if chain[-1].target + chain[-1].words - chain[0].target >= search.min_span
-        ]
-        for first, end in zip(bounds, bounds[1:])
+        (first, chain)
+        for first, count in zip(firsts[enough].tolist(), counts[enough].tolist())
+        for chain in best_chains(anchors[first : first + count], search.seed_width - 1)
     ]
-    return pa.array(found, pa.list_(pa.list_(pa.struct([(name, pa.int32()) for name in Anchor._fields]))))
+    rows = np.array([first for first, _ in found], int)
+    anchor = pa.struct([(name, pa.int32()) for name in Anchor._fields])
+    chains = pa.array([chain for _, chain in found], pa.list_(anchor))
+    return pa.table({"text_id": ids[rows], "source_id": source_ids[rows], "chain": chains})
+
+
+def _chains(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """The chains between each text and the first holders of its seeds."""
+
+    def chain(matches: pa.Table) -> pa.Table:
+        return _chain(search, matches)
+
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(size // _BUCKET_BYTES, 2 * shuffle_partitions(texts))
+    parts = [_matches(texts, search.seed_width, part, buckets) for part in range(_PASSES)]
+    matches = reduce(DataFrame.union, parts).withColumn("bucket", F.pmod(F.hash("text_id"), F.lit(buckets)))
+    return matches.groupBy("bucket").applyInArrow(chain, _CHAINS)
 
 
 def _word_hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -136,39 +190,30 @@ def _word_hashes(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.drop_columns("text").append_column("words", list_array(words.offsets, words.hashes.astype(np.int32)))
 
 
+def _involved(texts: DataFrame, chains: DataFrame) -> DataFrame:
+    """The rows of the texts that are on either side of some chain."""
+    ids = store(chains.select(F.explode(F.array("text_id", "source_id")).alias("text_id")).distinct())
+    return join_lookup(texts, ids, ["text_id"], skewed=False)
+
+
 def _align(search: PassageSearch, chains: pa.Array, targets: pa.Array, sources: pa.Array) -> pa.Array:
     """The passages along each chain, given both texts' words from `_MARGIN` before it."""
     found = []
     for anchors, target, source in zip(chains.to_pylist(), targets, sources):
         skipped, skipped_there = (max(anchors[0][side] - _MARGIN, 0) for side in ("target", "source"))
         chain = [Anchor(each["target"] - skipped, each["source"] - skipped_there, each["words"]) for each in anchors]
-        passages = align_chain(chain, target.values.to_numpy().tolist(), source.values.to_numpy().tolist())
-        found.append(
-            [
-                (skipped + start, skipped + end, edits)
-                for start, end, edits in passages
-                if end - start >= search.min_words and edits <= search.max_edit_share * (end - start)
-            ]
-        )
+        target, source = target.values.to_numpy().tolist(), source.values.to_numpy().tolist()
+        passages = align_chain(chain, target, source, search.admits)
+        found.append([(skipped + start, skipped + end, edits) for start, end, edits in passages])
     return pa.array(found, pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "end", "edits")])))
 
 
-def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """`(text_id, source_id, source_doc_id, start, end, edits)`, with positions in words."""
-
-    def chain(matches: pa.Array) -> pa.Array:
-        return _chain(search, matches)
+def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """Store the passages along the chains."""
 
     def align(chains: pa.Array, targets: pa.Array, sources: pa.Array) -> pa.Array:
         return _align(search, chains, targets, sources)
 
-    chains = F.explode(F.arrow_udf(chain, _CHAINS)("matches")).alias("chain")
-    chains = store(_shared_seeds(texts, search).select("text_id", "source_id", chains))
-    involved = store(chains.select(F.explode(F.array("text_id", "source_id")).alias("text_id")).distinct())
-    needed = join_lookup(texts, involved, ["text_id"], skewed=False).select("text_id", "first_id", "text")
-    id_type = dict(texts.dtypes)["first_id"]
-    words = store(map_blocks(needed, _word_hashes, f"text_id long, first_id {id_type}, words array<int>"))
-
     def with_excerpt(rows: DataFrame, side: str) -> DataFrame:
         first, last = F.element_at("chain", 1), F.element_at("chain", -1)
         skipped = F.greatest(first[side] - _MARGIN, F.lit(0))
@@ -181,6 +226,15 @@ def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return store(excerpts.select("text_id", "source_id", "source_doc_id", spans))
 
 
+def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    """`(text_id, source_id, source_doc_id, start, end, edits)`, with positions in words."""
+    chains = store_only(_chains, texts, search)
+    needed = _involved(texts, chains).select("text_id", "first_id", "text")
+    id_type = dict(texts.dtypes)["first_id"]
+    words = store(map_blocks(needed, _word_hashes, f"text_id long, first_id {id_type}, words array<int>"))
+    return _aligned(chains, words, search)
+
+
 def _spans_by_text(search: PassageSearch, texts: DataFrame) -> DataFrame:
     """`(text_id, spans)` for the texts with passages, and with no spans for those that are only a source."""
     passages = _passages(texts, search)
@@ -203,6 +257,20 @@ def _without_words(text: bytes, starts: np.ndarray, spans: list[tuple[int, int]]
     return kept.rstrip() if gone[-1] else kept
 
 
+def _distinct_spans(hashes: np.ndarray, spans: list[dict]) -> list[tuple[int, int, int]]:
+    """Entry, start and end of the spans, but for those whose words all recur in a longer one that they overlap.
+
+    These are the same passage found once more, or periodic text aligned again some periods further on.
+    """
+    places = [(entry, span["start"], min(span["end"], len(hashes))) for entry, span in enumerate(spans)]
+    kept: list[tuple[int, int, int]] = []
+    for entry, first, end in sorted(places, key=lambda place: place[1] - place[2]):
+        own = hashes[first:end].tobytes()
+        if not any(low < end and first < high and own in hashes[low:high].tobytes() for _, low, high in kept):
+            kept.append((entry, first, end))
+    return sorted(kept)
+
+
 def _cut(min_words: int, texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     """Each text without its spans of words, the characters removed, and the spans that count, in characters."""
     kept, removed, found = texts.to_pylist(), np.zeros(len(texts), int), [[] for _ in texts]
@@ -213,8 +281,7 @@ def _cut(min_words: int, texts: pa.Array, spans: pa.Array) -> pa.StructArray:
     for at, row in enumerate(touched):
         own, base = slice(*words.offsets[at : at + 2]), block.offsets[at]
         starts, ends, counted = words.starts[own], words.ends[own], []
-        for entry, span in enumerate(spans[row].as_py()):
-            first, end = span["start"], min(span["end"], len(starts))
+        for entry, first, end in _distinct_spans(words.hashes[own], spans[row].as_py()):
             if end - first >= min_words:
                 counted.append((first, end))
                 places = characters[[starts[first], ends[end - 1]]] - characters[base]

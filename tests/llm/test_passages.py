@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from callpulse.llm.chaining import GAP_COST, Anchor, best_chains, chain_scores
+from callpulse.llm.chaining import GAP_COST, Anchor, align_chain, best_chains, chain_scores
 from callpulse.llm.passages import PassageSearch, remove_repeated_passages
 from tests.llm.corpus import documents, edited, passed_through, prose, rows_of, with_clashing, words
 
@@ -56,6 +56,26 @@ def test_edited_passages_are_found_and_the_text_around_them_stays(spark):
     assert sum(passage["words"] >= 85 for _, passage in found) >= 98
 
 
+def replaced(draw: Random, original: list[str], places: range) -> str:
+    return " ".join(prose(draw, 1) if at in places else word for at, word in enumerate(original))
+
+
+def test_evenly_spread_edits_up_to_the_limit_do_not_hide_a_passage(spark):
+    draw = Random(8)
+    originals = [words(draw, 60) for _ in range(30)]
+    copies = [replaced(draw, original, range(3, 57, 5 + at % 6)) for at, original in enumerate(originals)]
+    texts = [*map(" ".join, originals), *(f"before{at} {copy} after{at}" for at, copy in enumerate(copies))]
+    rows = rows_of(remove_repeated_passages(documents(spark, texts)))
+    assert [row["text"] for row in rows] == [*texts[:30], *(f"before{at} after{at}" for at in range(30))]
+
+
+def test_heavy_edits_beside_a_passage_do_not_hide_it():
+    source = list(range(300))
+    target = [word if word < 60 or word % 10 >= 6 else -1 for word in source]
+    chain = [Anchor(0, 0, 60), *(Anchor(at, at, 4) for at in range(66, 300, 10))]
+    assert list(align_chain(chain, target, source, PassageSearch().admits)) == [(0, 90, 18)]
+
+
 def test_odd_rows_have_defined_results(spark):
     draw = Random(7)
     twice, inner, long = prose(draw, 60), prose(draw, 60), words(draw, 60_000)
