@@ -49,6 +49,19 @@ class _FenwickMaximum:
         return greatest
 
 
+def common_runs(target: list[int], source: list[int], width: int) -> list[Anchor]:
+    """Every run of at least `width` words that both texts have, at its full length."""
+    places: dict[tuple, list[int]] = {}
+    for there, seed in enumerate(zip(*(source[shift:] for shift in range(width)))):
+        places.setdefault(seed, []).append(there)
+    return [
+        _confirmed(Anchor(here, there, len(target)), target, source)
+        for here, seed in enumerate(zip(*(target[shift:] for shift in range(width))))
+        for there in places.get(seed, ())
+        if not (here and there and target[here - 1] == source[there - 1])
+    ]
+
+
 def chain_scores(anchors: Sequence[Anchor], overlap: int) -> tuple[list[float], list[int]]:
     """The score of the best chain that ends in each anchor, and the anchor before it there, or -1.
 

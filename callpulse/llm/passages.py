@@ -3,6 +3,9 @@
 Seeds are all word k-mers, so short that the edits allowed cannot spoil all of a passage's. Each is joined with its
 first occurrence in the corpus, so the matches grow with the corpus, not with the square of a passage's copies. The
 matches of two texts are chained in order, and each chain is aligned against the words themselves.
+
+The first holder of a seed may have only a fragment of the passage. So every window of a passage's least length is a
+seed too, which no fragment can hold, and texts in which the same fragments lie side by side are compared directly.
 """
 
 import math
@@ -11,11 +14,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callpulse.llm.arrays import changes, offsets_of, owners_of, runs
-from callpulse.llm.chaining import Anchor, align_chain, best_chains
+from callpulse.llm.chaining import Anchor, align_chain, best_chains, common_runs
 from callpulse.llm.columns import spare_name, with_fields
 from callpulse.llm.distinct import store, store_only, with_findings
 from callpulse.llm.texts import Texts, Words, list_array, list_parts, map_blocks, per_block, struct_array
@@ -28,9 +31,12 @@ _WHOLE_TEXT = 2**31 - 1
 _PASSES = 2
 # One bucket, which a task holds in memory, has the seeds or matches of about this much text.
 _BUCKET_BYTES = 4 << 20
+# Each further election tries this many times as many sources as all before it.
+_TURN_GROWTH = 16
 _SEEDS = "bucket int, seeds binary, text_ids binary, positions binary"
 _MATCHES = "text_id long, source_id long, target int, source int, words int"
-_CHAINS = "text_id long, source_id long, chain array<struct<target: int, source: int, words: int>>"
+_CHAIN = "array<struct<target: int, source: int, words: int>>"
+_CHAINS = f"text_id long, source_id long, chain {_CHAIN}, enough boolean, stretch int"
 _SPANS = "array<struct<start: int, end: int, edits: int>>"
 _CUT = "struct<text: string, n_removed: long, found: array<struct<entry: int, start: int, end: int, words: int>>>"
 
@@ -64,6 +70,11 @@ class PassageSearch:
         """The seeds that every passage shares with its source."""
         return self._intact(self.seed_width)
 
+    @property
+    def min_span(self) -> int:
+        """The words that the seeds of several sources must span together to be taken for parts of one passage."""
+        return self.min_words - int(self.min_words * self.max_edit_share)
+
     def admits(self, words: int, edits: int) -> bool:
         """Whether so many words with so many edits are a passage."""
         return words >= self.min_words and edits <= self.max_edit_share * words
@@ -155,21 +166,39 @@ def _anchors(matches: pa.Table) -> list[np.ndarray]:
     return [ids[owners[firsts]], source_ids[owners[firsts]], targets[firsts], sources[firsts], words[firsts]]
 
 
+def _stretches(search: PassageSearch, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each anchor, where the run of close anchors of any source around it starts, or -1 if that run is short."""
+    order = np.lexsort((starts, ids))
+    firsts, counts, reach = _joined(changes(ids[order]), starts[order], ends[order], search.min_words // 4)
+    begins, stretches = starts[order[firsts]], np.empty(len(ids), int)
+    stretches[order] = np.repeat(np.where(reach - begins >= search.min_span, begins, -1), counts)
+    return stretches
+
+
 def _chain(search: PassageSearch, matches: pa.Table) -> pa.Table:
-    """The chains of some texts, wherever one source has as many seeds close together as a passage would give it."""
+    """The chains of some texts whose source has `enough` seeds nearby for a passage, or that lie in a `stretch`."""
     ids, source_ids, targets, sources, words = _anchors(matches)
-    anchors = list(map(Anchor, targets.tolist(), sources.tolist(), words.tolist()))
+    stretches = _stretches(search, ids, targets, targets + words)
     firsts, counts, _ = _joined(changes(ids, source_ids), targets, targets + words, 2 * search.min_words)
     enough = np.add.reduceat(words - search.seed_width + 1, firsts) >= search.min_seeds
-    found = [
-        (first, chain)
-        for first, count in zip(firsts[enough].tolist(), counts[enough].tolist())
-        for chain in best_chains(anchors[first : first + count], search.seed_width - 1)
-    ]
-    rows = np.array([first for first, _ in found], int)
-    anchor = pa.struct([(name, pa.int32()) for name in Anchor._fields])
-    chains = pa.array([chain for _, chain in found], pa.list_(anchor))
-    return pa.table({"text_id": ids[rows], "source_id": source_ids[rows], "chain": chains})
+    groups, chains, lying_in = [], [], []
+    for group in np.flatnonzero(enough | (np.maximum.reduceat(stretches, firsts) >= 0)):
+        own = slice(firsts[group], firsts[group] + counts[group])
+        anchors = list(map(Anchor, targets[own].tolist(), sources[own].tolist(), words[own].tolist()))
+        stretch_of = dict(zip(anchors, stretches[own].tolist()))
+        for chain in best_chains(anchors, search.seed_width - 1) if anchors[1:] else [anchors]:
+            groups.append(group)
+            chains.append(chain)
+            lying_in.append(max(map(stretch_of.get, chain)))
+    return pa.table(
+        {
+            "text_id": ids[firsts[groups]],
+            "source_id": source_ids[firsts[groups]],
+            "chain": pa.array(chains, pa.list_(pa.struct([(name, pa.int32()) for name in Anchor._fields]))),
+            "enough": enough[groups],
+            "stretch": pa.array(lying_in, pa.int32()),
+        }
+    )
 
 
 def _chains(texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -180,7 +209,8 @@ def _chains(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // _BUCKET_BYTES, 2 * shuffle_partitions(texts))
-    parts = [_matches(texts, search.seed_width, part, buckets) for part in range(_PASSES)]
+    widths = search.seed_width, search.min_words
+    parts = [_matches(texts, width, part, buckets) for width in widths for part in range(_PASSES)]
     matches = reduce(DataFrame.union, parts).withColumn("bucket", F.pmod(F.hash("text_id"), F.lit(buckets)))
     return matches.groupBy("bucket").applyInArrow(chain, _CHAINS)
 
@@ -196,23 +226,27 @@ def _involved(texts: DataFrame, chains: DataFrame) -> DataFrame:
     return join_lookup(texts, ids, ["text_id"], skewed=False)
 
 
-def _align(search: PassageSearch, chains: pa.Array, targets: pa.Array, sources: pa.Array) -> pa.Array:
-    """The passages along each chain, given both texts' words from `_MARGIN` before it."""
-    found = []
+def _align(search: PassageSearch, reseed: bool, chains: pa.Array, targets: pa.Array, sources: pa.Array) -> pa.Array:
+    """The passages along each chain, given both texts' words from `_MARGIN` before it.
+
+    With `reseed` the chain only tells where to look, and all seeds that the two excerpts share are chained anew.
+    """
+    found, width = [], search.seed_width
     for anchors, target, source in zip(chains.to_pylist(), targets, sources):
         skipped, skipped_there = (max(anchors[0][side] - _MARGIN, 0) for side in ("target", "source"))
         chain = [Anchor(each["target"] - skipped, each["source"] - skipped_there, each["words"]) for each in anchors]
         target, source = target.values.to_numpy().tolist(), source.values.to_numpy().tolist()
-        passages = align_chain(chain, target, source, search.admits)
+        tried = best_chains(common_runs(target, source, width), width - 1) if reseed else [chain]
+        passages = sorted({passage for each in tried for passage in align_chain(each, target, source, search.admits)})
         found.append([(skipped + start, skipped + end, edits) for start, end, edits in passages])
     return pa.array(found, pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "end", "edits")])))
 
 
-def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch, reseed: bool = False) -> DataFrame:
     """Store the passages along the chains."""
 
     def align(chains: pa.Array, targets: pa.Array, sources: pa.Array) -> pa.Array:
-        return _align(search, chains, targets, sources)
+        return _align(search, reseed, chains, targets, sources)
 
     def with_excerpt(rows: DataFrame, side: str) -> DataFrame:
         first, last = F.element_at("chain", 1), F.element_at("chain", -1)
@@ -226,13 +260,79 @@ def _aligned(chains: DataFrame, words: DataFrame, search: PassageSearch) -> Data
     return store(excerpts.select("text_id", "source_id", "source_doc_id", spans))
 
 
+def _uncut(rows: DataFrame, passages: DataFrame, *spans: str) -> DataFrame:
+    """The rows of which none of these spans lies within a passage of their text."""
+
+    def holds_one(passage: Column) -> Column:
+        return F.exists(F.array(*spans), lambda span: (passage.start <= span.start) & (span.end <= passage.end))
+
+    cut = passages.groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("cut"))
+    return rows.join(cut, "text_id", "left").where(~F.exists("cut", holds_one).eqNullSafe(True)).drop("cut")
+
+
+def _fragment_pairs(fragments: DataFrame, search: PassageSearch) -> DataFrame:
+    """`(pair, text_id, stretch, one, other, turn)` for any two fragments that may begin and end one passage.
+
+    `pair` tells where both occur first, and so is the same in every text that has them. `turn` numbers those texts.
+    """
+    size, width = search.min_words, search.seed_width
+    last = "element_at(chain, -1)"
+    places = F.explode(F.expr(f"sequence(chain[0].source div {size}, ({last}.source + {last}.words) div {size})"))
+    placed = fragments.withColumn("at", places).select("text_id", "stretch", "span", F.xxhash64("source_id", "at"))
+    one, other = (placed.toDF("text_id", "stretch", side, f"{side}_origin") for side in ("one", "other"))
+    span, added = F.expr("other.end - one.start"), F.expr("least(other.start - one.start, other.end - one.end)")
+    return (
+        one.join(other, ["text_id", "stretch"])
+        .where(F.expr("other.start - one.end") <= size)
+        .where((span >= size) & (added > 0) | (span >= search.min_span) & (added >= width))
+        .select(F.xxhash64("one_origin", "other_origin").alias("pair"), "text_id", "stretch", "one", "other")
+        .withColumn("turn", F.dense_rank().over(Window.partitionBy("pair").orderBy("text_id")))
+    )
+
+
+def _meetings(seekers: DataFrame, elected: DataFrame) -> DataFrame:
+    """A chain of just two ends for each two stretches that have a pair of fragments in common."""
+    sources = elected.selectExpr("pair", "text_id AS source_id", "stretch AS there", "one.start", "other.end")
+    ends = (
+        F.expr(f"struct({edge}({side}.{name}) AS target, {edge}({name}) AS source, 0 AS words)")
+        for edge, side, name in (("min", "one", "start"), ("max", "other", "end"))
+    )
+    return (
+        join_lookup(seekers, sources, ["pair"])
+        .where("source_id < text_id")
+        .groupBy("text_id", "source_id", "stretch", "there")
+        .agg(F.array(*ends).alias("chain"))
+        .drop("stretch", "there")
+    )
+
+
+def _with_hidden(passages: DataFrame, chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
+    """Add the passages whose seeds went to earlier texts that have only fragments of them.
+
+    Sources that were left too few seeds are aligned after all. And the holders of each pair of fragments take turns
+    as the source, ever more at once, until each later holder has its passage or has met all before it.
+    """
+    span = F.expr("struct(chain[0].target AS start, element_at(chain, -1).target + element_at(chain, -1).words AS end)")
+    fragments = store(_uncut(chains.where("stretch >= 0").withColumn("span", span), passages, "span"))
+    holders = store(_fragment_pairs(fragments, search))
+    turn, done = F.col("turn"), 1
+    sparse = fragments.where("NOT enough").select("text_id", "source_id", "chain")
+    waiting = store(sparse.union(_meetings(holders.where(turn > 1), holders.where(turn == 1))))
+    while not waiting.isEmpty():
+        passages = passages.union(_aligned(waiting, _involved(words, waiting), search, reseed=True))
+        seekers = _uncut(holders.where(turn > done + 1), passages, "one", "other")
+        waiting = store(_meetings(seekers, holders.where(turn.between(done + 1, _TURN_GROWTH * done))))
+        done *= _TURN_GROWTH
+    return passages
+
+
 def _passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """`(text_id, source_id, source_doc_id, start, end, edits)`, with positions in words."""
     chains = store_only(_chains, texts, search)
     needed = _involved(texts, chains).select("text_id", "first_id", "text")
     id_type = dict(texts.dtypes)["first_id"]
     words = store(map_blocks(needed, _word_hashes, f"text_id long, first_id {id_type}, words array<int>"))
-    return _aligned(chains, words, search)
+    return _with_hidden(_aligned(chains.where("enough"), words, search), chains, words, search)
 
 
 def _spans_by_text(search: PassageSearch, texts: DataFrame) -> DataFrame:

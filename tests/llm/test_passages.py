@@ -69,6 +69,24 @@ def test_evenly_spread_edits_up_to_the_limit_do_not_hide_a_passage(spark):
     assert [row["text"] for row in rows] == [*texts[:30], *(f"before{at} after{at}" for at in range(30))]
 
 
+def test_earlier_fragments_do_not_hide_a_passage(spark):
+    draw, kept, copies = Random(9), [], []
+    for size, fragments in [(60, [(0, 45), (15, 60)]), (55, [(0, 45)]), (50, [(0, 49), (1, 50)])]:
+        original = words(draw, size)
+        kept += [*(" ".join(original[start:end]) for start, end in fragments * 3), " ".join(original)]
+        copies += [" ".join(original), replaced(draw, original, range(5, size, 10))]
+    # The first text to have both ends of this one differs too much between them, so a second is elected.
+    original = words(draw, 60)
+    kept += [" ".join(original[:45]), " ".join(original[15:]), replaced(draw, original, range(24, 36))]
+    kept.append(" ".join(original))
+    copies.append(replaced(draw, original, range(5, 60, 10)))
+    texts = [f"before{at} {text} after{at}" for at, text in enumerate(kept + copies)]
+    rows = rows_of(remove_repeated_passages(documents(spark, texts)))
+    assert [row["text"] for row in rows[len(kept) :]] == [f"before{at} after{at}" for at in range(len(kept), len(rows))]
+    assert [row["text"] for row in rows[: len(kept) - 1]] == texts[: len(kept) - 1]
+    assert [row["is_shared"] for row in rows[:7]] == [False] * 6 + [True]
+
+
 def test_heavy_edits_beside_a_passage_do_not_hide_it():
     source = list(range(300))
     target = [word if word < 60 or word % 10 >= 6 else -1 for word in source]
