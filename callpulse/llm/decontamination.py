@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from callpulse.llm.columns import whole_text
 from callpulse.llm.texts import list_array, per_block, struct_array
-from callpulse.llm.walk_index import WalkIndex
+from callpulse.llm.walk_index import MIN_CHARS, WalkIndex
 from callpulse.sources.workspace import materialize
 
 
@@ -22,9 +22,11 @@ class LeakSearch:
     Attributes:
         max_edit_share: The share of an item's words that may be inserted, deleted or replaced.
         recall: The share of the most heavily edited leaks to be found. Unedited ones always are.
-        min_words: Shorter items are ignored, as they occur in clean text by chance.
+        min_words: Shorter items must be quoted without edits, as near matches occur in clean text by chance.
         shard_bytes: About this much benchmark text is indexed and sent to the tasks at once. A larger benchmark
             takes one pass over the documents for each such shard.
+        min_chars: Items under `min_words` are ignored if they have fewer letters and digits than this, as clean text
+            has them word for word. A letter of a script without spaces counts twice.
     """
 
     max_edit_share: float = 0.2
@@ -32,10 +34,13 @@ class LeakSearch:
     min_words: int = 8
     shard_bytes: int = 2 << 20
     seed: int = 0
+    min_chars: int = MIN_CHARS
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_edit_share < 0.5 and 0 < self.recall <= 1 and self.min_words >= 2):
             raise ValueError("needs 0 <= max_edit_share < 0.5, 0 < recall <= 1 and min_words >= 2")
+        if self.min_chars < 1:
+            raise ValueError("needs min_chars >= 1")
 
 
 def _leaks(index: WalkIndex, item_ids: pa.Array, texts: pa.Array) -> pa.ListArray:
@@ -52,7 +57,7 @@ def _leaks_by_shard(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).toArrow()
         ids, texts = (part.combine_chunks() for part in own.sort_by([(name, "ascending") for name in items.columns]))
-        index = WalkIndex(texts, search.max_edit_share, search.recall, search.min_words, search.seed)
+        index = WalkIndex(texts, search.max_edit_share, search.recall, search.min_words, search.seed, search.min_chars)
         yield per_block(partial(_leaks, index, ids), f"array<struct<{leak}>>", whole_text())
 
 

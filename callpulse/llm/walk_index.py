@@ -9,6 +9,7 @@ Items of about one length share their windows, one starting at every word. An ed
 word pairs and triples, so a window with too few of the benchmark's can hold no match and is not walked over.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -30,12 +31,41 @@ _PROBES = 300
 _SIZE_CLASS_RATIO = 1.25
 _STEPS_AT_ONCE = 1 << 20
 _GRAM_WIDTHS = (3, 2)
+_HEAD_BYTES = 20
+_UNSPACED_SCRIPTS = ("THAI ", "LAO ", "KHMER ", "MYANMAR ")
+
+MIN_CHARS = 20
+
+
+def _plain(texts: pa.Array) -> Texts:
+    spaced = Texts.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]+", " "))
+    return Texts(_ASCII_WORD_BYTES[spaced.data], spaced.offsets)
 
 
 def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits in lower case, so that neither case nor punctuation hides an item."""
-    spaced = Texts.of(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7f\pL\pM\pN]+", " "))
-    return Words.of(Texts(_ASCII_WORD_BYTES[spaced.data], spaced.offsets))
+    return Words.of(_plain(texts))
+
+
+def _single_spaced(texts: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray]:
+    """The `plain_words` with one space after each, the byte at which each starts, and each text's first word."""
+    plain = _plain(texts)
+    words = Words.of(plain)
+    sizes = words.ends - words.starts + 1
+    data, starts = plain.data.take(ranges(words.starts, sizes), mode="clip"), offsets_of(sizes)
+    data[starts[1:] - 1] = 32
+    return Texts(data, starts[words.offsets]), starts, words.offsets
+
+
+def _is_unspaced(letter: str) -> bool:
+    """Whether the letter is of a script in which words, or their endings, run on without a space."""
+    return unicodedata.east_asian_width(letter) in "WH" or unicodedata.name(letter, "").startswith(_UNSPACED_SCRIPTS)
+
+
+def _is_boundary(data: bytes, at: int) -> bool:
+    """Whether a word may begin or end just before this byte."""
+    before, after = data[max(at - 4, 0) : at].decode(errors="ignore"), data[at : at + 4].decode(errors="ignore")
+    return not at or any(letter == " " or _is_unspaced(letter) for letter in before[-1:] + after[:1])
 
 
 class Match(NamedTuple):
@@ -96,21 +126,66 @@ class _SizeClass(NamedTuple):
     rounds: list[_Round]
 
 
+class _ShortItems:
+    """Items that are matched without edits, by the bytes of their words with one space between them.
+
+    A quotation begins and ends where a word does, or anywhere in a script that puts no spaces between words.
+    """
+
+    def __init__(self, texts: pa.Array, items: np.ndarray, min_chars: int):
+        joined, _, _ = _single_spaced(texts.take(items))
+        spelt = [each[:-1] for each in joined.spans(joined.offsets[:-1], joined.offsets[1:]).to_pylist()]
+        self._items: dict[bytes, list[int]] = {}
+        for item, quote in zip(items.tolist(), spelt):
+            if sum(1 + _is_unspaced(letter) for letter in quote.decode() if letter != " ") >= min_chars:
+                self._items.setdefault(quote, []).append(item)
+        self._head = min([_HEAD_BYTES, *map(len, self._items)])
+        self._lengths: dict[int, set[int]] = {}
+        for quote in self._items:
+            head = hash_windows(np.frombuffer(quote[: self._head], np.uint8), self._head)
+            self._lengths.setdefault(int(head[0]), set()).add(len(quote))
+        self._heads = pd.Index(np.array(list(self._lengths), np.uint64))
+
+    def search(self, texts: pa.Array) -> Iterator[Match]:
+        """Every quotation, by text and position."""
+        if not self._items:
+            return
+        joined, starts, firsts = _single_spaced(texts)
+        data, heads = joined.data.tobytes(), hash_windows(joined.data, self._head)
+        hits = np.flatnonzero(self._heads.get_indexer(heads) >= 0)
+        for at, text in zip(hits.tolist(), (np.searchsorted(joined.offsets, hits, "right") - 1).tolist()):
+            for end in (at + length for length in self._lengths[int(heads[at])]):
+                items = self._items.get(data[at:end]) if end < joined.offsets[text + 1] else None
+                if items and _is_boundary(data, at) and _is_boundary(data, end):
+                    first, last = (np.searchsorted(starts, [at, end - 1], "right") - 1 - firsts[text]).tolist()
+                    yield from (Match(text, item, 0, first, last + 1) for item in items)
+
+
 class WalkIndex:
     """The items of a benchmark, hashed in as many rounds as `recall` takes.
 
     A passage matches an item if at most `max_edit_share` of the item's words must be edited. Rounds are added
     until that share of probes is found, a probe being an item with all the edits allowed at random places.
-    Items with fewer than `min_words` words are left out.
+    Items with fewer than `min_words` words match only without edits, and are left out if they also have fewer than
+    `min_chars` letters and digits.
     """
 
-    def __init__(self, texts: pa.Array, max_edit_share: float, recall: float, min_words: int, seed: int):
+    def __init__(
+        self,
+        texts: pa.Array,
+        max_edit_share: float,
+        recall: float,
+        min_words: int,
+        seed: int,
+        min_chars: int = MIN_CHARS,
+    ):
         self._words, random = plain_words(texts), np.random.default_rng(seed)
         self._sizes = np.diff(self._words.offsets)
         self._allowed = (self._sizes * max_edit_share + 1e-9).astype(int)
         self._known_grams = np.zeros(64 << len(self._words.hashes).bit_length(), bool)
         for width in _GRAM_WIDTHS:
             self._known_grams[self._slots(self._words.grams(width)[0])] = True
+        self._short = _ShortItems(texts, np.flatnonzero(self._sizes < min_words), min_chars)
         self._classes: list[_SizeClass] = []
         items = np.flatnonzero(self._sizes >= min_words)
         while len(items):
@@ -189,4 +264,6 @@ class WalkIndex:
             if edits <= self._allowed[item]:
                 match = Match(text, item, edits, int(low + start), int(low + end))
                 best[text, item] = min(match, best.get((text, item), match))
+        for match in self._short.search(texts):
+            best.setdefault((match.text, match.item), match)
         return sorted(best.values())

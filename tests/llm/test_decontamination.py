@@ -75,6 +75,17 @@ def test_odd_rows_have_defined_results_in_any_number_of_shards(spark, shard_byte
     assert [row["doc_id"] for row in kept] == [0, 1, 2, 3, 4] and passed_through(kept)
 
 
+def test_short_but_distinctive_items_leak_when_quoted_exactly(spark):
+    # These questions and the texts that quote them are made up for the test.
+    question, unspaced = "Which moon of Zorvath has violet geysers?", "蓝色星球有几颗卫星，哪一颗最大"
+    items = benchmark(spark, [question, unspaced, "Is it true?", None])
+    texts = [f"Quiz: {question.upper().replace(' ', ',  ')} {question}", f"好。请问{unspaced}呢？", unspaced]
+    texts += [question.replace("violet", "green"), f"Sand{question}", question[:25], question[25:], "Is it true?", None]
+    docs = documents(spark, texts)
+    assert tuples(find_leaks(docs, items)) == [(0, 0, 0, 1, 8), (1, 1, 0, 1, 3), (2, 1, 0, 0, 2)]
+    assert [row["doc_id"] for row in rows_of(decontaminate(docs, items))] == [3, 4, 5, 6, 7, 8]
+
+
 def test_empty_tables_leak_nothing(spark):
     texts = [prose(Random(3), 20)]
     assert find_leaks(documents(spark, []), benchmark(spark, texts)).collect() == []
