@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.text import words
+from callpulse.operators.joins import hot_keys, tasks_for
 from callpulse.operators.selection import with_catalog
 from callpulse.plans.models.features import FIRST_TEST_YEAR, TRAIN, hashed, split_by_year, token_counter
 from callpulse.request import DEFAULT_THRESHOLD
@@ -16,6 +17,8 @@ from callpulse.sources.workspace import materialize
 
 UNLABELED = "unlabeled"
 
+_TEXT_KEY = ["id", "text"]
+
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -44,6 +47,23 @@ class TopicModel:
         )
 
 
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    """The `best` tag and `last_year` of each text, in tasks of a fixed size.
+
+    Most texts occur once, so merging before the shuffle would only hold a whole input split in memory. That is done
+    just for the texts whose copies would crowd one task.
+    """
+
+    def merged(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*_TEXT_KEY).agg(F.min("best").alias("best"), F.max("last_year").alias("last_year"))
+
+    tasks = tasks_for(rows)
+    if hot := hot_keys(rows, _TEXT_KEY):
+        is_hot = F.xxhash64(*_TEXT_KEY).isin(*hot)
+        rows = rows.where(~is_hot).union(merged(rows.where(is_hot)))
+    return merged(rows.repartition(tasks, *_TEXT_KEY))
+
+
 def labeled_texts(utterances: DataFrame, catalog: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Each distinct `(id, text)` with its most confident catalog topic as `known_topic`, and its `data_split`."""
 
@@ -52,12 +72,11 @@ def labeled_texts(utterances: DataFrame, catalog: DataFrame, first_test_year: in
 
     ranked = F.transform(F.filter("topics", is_usable), lambda tag: F.struct(-tag["score"], tag.label.alias("label")))
     split = F.when(F.col("known_topic").isNull(), UNLABELED).otherwise(split_by_year("last_year", first_test_year))
-    return (
-        with_catalog(utterances.dropna(subset=["id", "text"]), catalog)
-        .groupBy("id", "text")
-        .agg(F.min(F.array_min(ranked))["label"].alias("known_topic"), F.max("calendar_year").alias("last_year"))
-        .select("id", "text", "known_topic", split.alias("data_split"))
+    rows = with_catalog(utterances.dropna(subset=_TEXT_KEY), catalog).select(
+        *_TEXT_KEY, F.array_min(ranked).alias("best"), F.col("calendar_year").alias("last_year")
     )
+    texts = _merge_copies(rows).withColumn("known_topic", F.col("best.label"))
+    return texts.select(*_TEXT_KEY, "known_topic", split.alias("data_split"))
 
 
 def topic_tagger(utterances: DataFrame, catalog: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:

@@ -6,11 +6,14 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from callpulse.operators import joins
 from callpulse.plans.models import queries
 from callpulse.plans.models.imputation import stress_score_imputation
-from callpulse.plans.models.tagger import topic_tagger
+from callpulse.plans.models.tagger import labeled_texts, topic_tagger
 from callpulse.schema import PERIOD, SCORE
+from callpulse.sources.workspace import materialize
 from tests.build import INF, NAN, passage, table
 from tests.compare import assert_same_rows, defined_rows, tuples
 
@@ -55,6 +58,20 @@ def test_the_tagger_learns_nothing_from_the_test_years(spark, catalog):
     ]
 
 
+def test_more_texts_are_labeled_in_more_tasks_not_in_larger_ones(spark, catalog, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_BYTES", 2000)
+    copies = [passage(-1, tags=[("Costs", 0.95)])] * 3000 + [passage(-1, period="2021 Q1", tags=[("Staff", 1.0)])]
+    for count in (2000, 8000):
+        rows = [passage(number, number, tags=[("Costs", 1.0)]) for number in range(count)]
+        texts = labeled_texts(materialize(table(spark, rows + copies)), catalog)
+        result = texts.withColumn("task", F.spark_partition_id()).toPandas()
+        assert result.value_counts(["known_topic", "data_split"]).to_dict() == {
+            ("Costs", "train"): count,
+            ("Staff", "test"): 1,
+        }
+        assert result["task"].value_counts().max() < 400
+
+
 def test_imputed_scores_beat_the_mean_on_later_years(spark, data_dir):
     result = queries.stress_score_imputation(spark, data_dir).toPandas()
     train, test = split_of(result, "train"), split_of(result, "test")
