@@ -4,7 +4,9 @@ The work is keyed by a digest of each request's `content`, not by its id. So a r
 is worked out once, and only its finished rows are repeated.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from callpulse.functions.quarters import QUARTER_NAMES, named_quarter_key
@@ -12,7 +14,7 @@ from callpulse.functions.text import text_digest
 from callpulse.operators.dedup import dedup_utterances, digest_texts
 from callpulse.operators.detail import project_detail
 from callpulse.operators.groups import group_membership
-from callpulse.operators.joins import join_lookup
+from callpulse.operators.joins import fits_broadcast, join_lookup, tasks_for
 from callpulse.operators.panel import dense_panel
 from callpulse.operators.selection import explode_topics, filter_quarter_range, filter_topic_score
 from callpulse.operators.series import measure_point, to_series, volume_point
@@ -25,6 +27,8 @@ _SETTINGS = ("start_key", "end_key", "threshold", "measure", "grouping_by")
 
 # What a row of a request takes up, at most, beside its topic, ticker and group name.
 _ROW_BYTES = 160
+# A detail row is worked out for at most this many equal requests at once.
+_OWNERS_PER_ROW = 64
 
 
 def _bound(side: str) -> Column:
@@ -101,53 +105,76 @@ def _extent(answerable: DataFrame) -> Row:
     ).first()
 
 
-def _winning_tags(utterances: DataFrame, answerable: DataFrame, extent: Row, keep_text: bool) -> DataFrame:
-    """For each `content`, the winning tag of each passage that it selects, beside its `_SETTINGS`.
+def _requests_by_topic(answerable: DataFrame, carried: Sequence[str]) -> DataFrame:
+    """One row for each `ticker` and `topic_label` that a request names, with the ticker's `group_name`."""
+    fields = ("start_key", "end_key", "threshold", *carried)
+    settings = (*fields, "wanted_topics")
+    listings = answerable.select(*settings, F.posexplode("ticker_groups").alias("group_no", "_group")).select(
+        *settings, "group_no", F.col("_group.name").alias("group_name"), F.explode("_group.tickers").alias("ticker")
+    )
+    wanted = group_membership(listings, settings).withColumn("topic_label", F.explode("wanted_topics"))
+    return wanted.drop("wanted_topics", "group_no")
+
+
+def _winning_tags(
+    utterances: DataFrame, answerable: DataFrame, extent: Row, per: Sequence[str], keep_text: bool
+) -> DataFrame:
+    """The winning tag of each passage that a request selects, `per` these columns, of which `content` is one.
 
-    Rows that no request wants, by ticker or by the `extent`, go before their tags are exploded. A tag then meets
-    only the requests that name both its ticker and its topic.
+    Rows that no request wants go before their tags are exploded, as far as that takes no shuffle. A tag
+    then meets only the requests that name both its ticker and its topic.
     """
     require_columns(utterances, UTTERANCE_COLUMNS)
     rows = filter_quarter_range(utterances.select(*UTTERANCE_COLUMNS), extent.start, extent.end)
+    requested = rows.where(F.array_max("topics.score") >= extent.threshold)
     named = answerable.select(F.explode("tickers").alias("ticker"))
-    requested = join_lookup(rows, named, ["ticker"], "left_semi", lookup_bytes=extent.ticker_bytes)
+    if fits_broadcast(named, extent.ticker_bytes):
+        requested = join_lookup(requested, named, ["ticker"], "left_semi", lookup_bytes=extent.ticker_bytes)
     tags = filter_topic_score(explode_topics(requested), extent.threshold)
-
-    settings = ("content", *_SETTINGS, "wanted_topics")
-    listings = answerable.select(*settings, F.posexplode("ticker_groups").alias("group_no", "_group")).select(
-        *settings, "group_no", F.col("_group.name").alias("group_name"), F.explode("_group.tickers").alias("ticker")
-    )
-    wanted = group_membership(listings, settings).withColumn("topic_label", F.explode("wanted_topics"))
     offered = join_lookup(
         tags if keep_text else digest_texts(tags),
-        wanted.drop("wanted_topics", "group_no"),
+        _requests_by_topic(answerable, per),
         ["ticker", "topic_label"],
         skew_of=explode_topics(rows),
         lookup_bytes=extent.pair_bytes,
+        tasks=tasks_for(rows),
     )
     in_range = F.col(PERIOD).between(F.col("start_key"), F.col("end_key"))
-    return dedup_utterances(offered.where(in_range & (F.col("topic_score") >= F.col("threshold"))), per=["content"])
+    return dedup_utterances(offered.where(in_range & (F.col("topic_score") >= F.col("threshold"))), per)
+
+
+def _with_owners(answerable: DataFrame) -> DataFrame:
+    """Store one row for each `content` and `part` of the requests that have it, with their ids as `owners`."""
+    place = F.row_number().over(Window.partitionBy("content").orderBy("request_id"))
+    parts = answerable.withColumn("part", F.ceil(place / _OWNERS_PER_ROW))
+    alike = [name for name in parts.columns if name != "request_id"]
+    return materialize(parts.groupBy(*alike).agg(F.collect_list(F.struct("request_id")).alias("owners")))
 
 
 def request_details(utterances: DataFrame, requests: DataFrame) -> DataFrame:
-    """The detail table of every request that has no problem, under its `request_id`."""
+    """The detail table of every request that has no problem, under its `request_id`.
+
+    The ids travel with the tags, which spares the finished rows and their texts another shuffle.
+    """
     answerable = _answerable(requests)
-    winners = _winning_tags(utterances, answerable, _extent(answerable), keep_text=True)
-    return _for_each_owner(project_detail(winners, "group_name", "content"), answerable)
+    per = ["content", "part", "owners"]
+    winners = _winning_tags(utterances, _with_owners(answerable), _extent(answerable), per, keep_text=True)
+    details = project_detail(winners, "group_name", "owners")
+    return details.select(F.inline("owners"), "*").drop("owners")
 
 
 def request_trends(utterances: DataFrame, requests: DataFrame) -> DataFrame:
     """The trend report of every request that has no problem. A dimension that it does not use is null."""
     answerable = _answerable(requests)
-    extent = _extent(answerable)
+    extent, per = _extent(answerable), ["content", "measure", "grouping_by"]
     by_topic, by_group = F.col("grouping_by") == BY_TOPIC, F.col("grouping_by") == BY_GROUP
     facts = (
-        _winning_tags(utterances, answerable, extent, keep_text=False)
+        _winning_tags(utterances, answerable, extent, per, keep_text=False)
         .where(by_topic | F.col("group_name").isNotNull())
         .withColumn("group_name", F.when(~by_topic, F.col("group_name")))
         .withColumn("topics", F.when(~by_group, F.col("topic_label")))
     )
-    panel = dense_panel(facts, GROUP_AND_TOPIC, ["content", "measure", "grouping_by"], extent.topic_bytes)
+    panel = dense_panel(facts, GROUP_AND_TOPIC, per, extent.topic_bytes)
     tag = F.coalesce(*(F.when(F.col("measure") == name, tag) for name, tag in MEASURE_TAGS.items()))
     value = F.coalesce(*(F.when(F.col("measure") == name, F.col(name).cast("double")) for name in MEASURES))
     points = measure_point(GROUP_AND_TOPIC, tag, value), F.when(by_topic, volume_point())
@@ -169,7 +196,7 @@ def empty_selections(utterances: DataFrame, requests: DataFrame) -> DataFrame:
     answerable = _answerable(requests)
     named = answerable.select("request_id", "content", _named_selections())
     found = (
-        _winning_tags(utterances, answerable, _extent(answerable), keep_text=False)
+        _winning_tags(utterances, answerable, _extent(answerable), ["content"], keep_text=False)
         .select("content", F.col("topic_label").alias("topic"), "ticker", F.col("group_name").alias("group"))
         .unpivot("content", ["topic", "ticker", "group"], "kind", "selection")
         .distinct()
