@@ -2,11 +2,25 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from callpulse.llm.chaining import GAP_COST, Anchor, align_chain, best_chains, chain_scores
+from callpulse.llm import passages
+from callpulse.llm.alignment import Readings
+from callpulse.llm.arrays import offsets_of
+from callpulse.llm.chaining import (
+    GAP_COST,
+    Anchor,
+    align_anchors,
+    align_chain,
+    alignable,
+    best_chains,
+    chain_scores,
+    common_runs,
+)
+from callpulse.llm.distinct import distinct_texts
 from callpulse.llm.passages import PassageSearch, remove_repeated_passages
 from tests.llm.corpus import documents, edited, passed_through, prose, rows_of, with_clashing, words
 
@@ -94,6 +108,50 @@ def test_heavy_edits_beside_a_passage_do_not_hide_it():
     assert list(align_chain(chain, target, source, PassageSearch().admits)) == [(0, 90, 18)]
 
 
+def stuttering_pairs(count: int) -> list[tuple[list[int], list[int]]]:
+    """Texts of few words, many of them in runs, each beside the text from which it was edited."""
+    draw, pairs = Random(10), []
+    for _ in range(count):
+        source = [word for _ in range(12) for word in [draw.randrange(25)] * draw.choice([1, 1, 2, 6, 20])]
+        target = list(source)
+        for place in draw.choices(range(len(source)), k=draw.randrange(20)):
+            target[place : place + draw.randrange(3)] = [draw.randrange(60)] * draw.randrange(3)
+        pairs.append((target, source))
+    return pairs
+
+
+def test_anchors_aligned_together_give_the_passages_of_each_alone():
+    admits, cases = PassageSearch().admits, []
+    for target, source in stuttering_pairs(60):
+        guesses = [Anchor(0, 500, 4), Anchor(0, 0, 500), Anchor(5, 5, 4)]
+        cases += [(target, source, anchor) for anchor in common_runs(target, source, 4) + guesses]
+    *sides, anchors = zip(*cases)
+    sizes = [np.array(list(map(len, texts))) for texts in sides]
+    readings = (Readings(np.concatenate(texts), offsets_of(own)[:-1], own) for texts, own in zip(sides, sizes))
+    found = align_anchors(*readings, np.array(anchors).T, admits)
+    alone = [[at, *each] for at, (*texts, anchor) in enumerate(cases) for each in align_chain([anchor], *texts, admits)]
+    assert len(alone) > 100 and sorted(found.T.tolist()) == sorted(alone)
+
+
+def test_texts_with_too_few_shared_words_are_ruled_out_but_none_with_a_passage():
+    def is_kept(text: list[int], other: list[int], least: int) -> bool:
+        return len(alignable(np.zeros(len(text), int), np.flatnonzero(np.isin(text, other)), least, 0.8)) > 0
+
+    for target, source in stuttering_pairs(150):
+        chains = best_chains(common_runs(target, source, 4), 3)
+        if any(passage for chain in chains for passage in align_chain(chain, target, source, PassageSearch().admits)):
+            assert is_kept(target, source, 50) and is_kept(source, target, 40)
+    assert [is_kept([1, *[0] * size, 2], [0] * 60, 50) for size in (49, 50)] == [False, True]
+
+
+def test_periodic_text_takes_a_few_rows_not_one_for_each_word(spark):
+    search = PassageSearch()
+    tiles = passages._chains(distinct_texts(documents(spark, ["la " * 20, "la " * 900])), search)
+    pairs = passages._fragment_pairs(passages._fragments(tiles), search).select("pair", "text_id").collect()
+    assert tiles.count() == 1
+    assert len(pairs) == len(set(pairs)) > 0
+
+
 def test_odd_rows_have_defined_results(spark):
     draw = Random(7)
     twice, inner, long = prose(draw, 60), prose(draw, 60), words(draw, 60_000)
