@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, passed_through, prose, rows_of
+from tests.llm.corpus import CLASHING, documents, passed_through, prose, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -50,11 +50,20 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, corpus, tmp_pat
     result = corpus_pipeline.run(spark, str(tmp_path))
     rows = rows_of(result)
     assert [(row["doc_id"], row["text"]) for row in rows] == list(expected.items())
-    assert result.columns == [*docs.column_names, "n_tokens", "log_prob", "log_inclusion", "round_trip"]
+    added = ["segmentations", "n_tokens", "log_prob", "log_inclusion", "round_trip"]
+    assert result.columns == [*docs.column_names, *added]
     assert all(row["n_chars"] == len(row["text"]) and row["n_tokens"] == len(row["ids"]) for row in rows)
     assert all(row["round_trip"] for row in rows) and passed_through(rows)
 
 
+def test_encoding_gives_three_distinct_segmentations_of_which_ids_is_the_first(spark, tmp_path):
+    docs = documents(spark, [prose(Random(2), 40), "", None])
+    rows = rows_of(corpus_pipeline.encode(spark, docs, str(tmp_path)))
+    assert [len({tuple(drawn["ids"]) for drawn in row["segmentations"]}) for row in rows] == [3, 1, 1]
+    assert all(drawn["round_trip"] for row in rows for drawn in row["segmentations"])
+    assert all(row[name] == value for row in rows for name, value in row["segmentations"][0].items())
+
+
 def test_an_empty_table_passes_through_every_stage_with_its_columns(spark, corpus, tmp_path):
     table, items, _ = corpus
     pq.write_table(items, tmp_path / "benchmark.parquet")
