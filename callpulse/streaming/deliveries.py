@@ -34,7 +34,9 @@ class DeliverySessions(StreamJob):
         self._gap = gap_minutes * 60_000_000
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        loaded = F.timestamp_diff("MICROSECOND", _epoch(), "created_at").alias("created_at")
+        # `timestamp_diff` would go through the session's zone, and move the times that its clocks skip in spring.
+        seconds = (F.col("created_at") - _epoch()).cast("decimal(19,6)")
+        loaded = (seconds * 1_000_000).cast("long").alias("created_at")
         return arrivals.dropna(subset=["ticker", "created_at"]).select("ticker", "id", loaded)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
